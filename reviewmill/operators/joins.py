@@ -1,0 +1,86 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Aggregates need no help, since Spark reduces each key before the shuffle. A join has no such step,
+and adaptive execution does not split a join that reads straight from an aggregate. So hot keys are
+measured, their rows are spread over several salts, and their partner rows are copied to each salt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this is hot, and gets one salt for each such number of rows.
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 20_000
+# Bounds the broadcast list. A key beyond it is joined unsalted and has under 1/20,000 of the rows.
+MAX_HOT_KEYS = 20_000
+
+# The most that ``prefilter`` broadcasts, and what a key costs there beyond its own text.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_BYTES_PER_ENTRY = 64
+
+
+class Salting:
+    """How to spread the hot keys of a table, measured once and usable for any number of joins.
+
+    ``sizes`` has one row per key with the number of rows it stands for. The sizes only steer the
+    balance: a join gives the same rows whatever they are. Without hot keys it is a plain join.
+    """
+
+    def __init__(self, sizes: DataFrame, on: Sequence[str], size: Column):
+        heaviest = sizes.where(size > ROWS_PER_SALT).orderBy(size.desc()).limit(MAX_HOT_KEYS)
+        salts = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+        hot = heaviest.select(*(F.col(name).alias(f"hot_{name}") for name in on), salts.alias("salts"))
+        found = hot.toArrow()
+        self._hot = sizes.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+        self._on = list(on)
+        self.keys = self._on if self._hot is None else [*on, "salt"]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+        """Count the keys of ``rows``, which reads their key columns once."""
+        return cls(rows.groupBy(*on).count(), on, F.col("count"))
+
+    def split(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+        """The large side, salted by a hash of ``spread``, so that a retried task salts alike."""
+        return self._salted(rows, F.pmod(F.xxhash64(*spread), "salts").cast("int"))
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """The other side, with one copy of a row for each salt of its key."""
+        return self._salted(partners, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+
+    def join(self, rows: DataFrame, partners: DataFrame, spread: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or any left join. ``spread`` names columns that differ among the rows of a key."""
+        return self.split(rows, spread).join(self.copy(partners), self.keys, how).drop("salt")
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self._hot is None:
+            return rows
+        same_key = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in self._on]
+        marked = rows.join(F.broadcast(self._hot), same_key, "left").fillna({"salts": 1})
+        return marked.select(*rows.columns, salt.alias("salt"))
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(partners, on, how)`` with the hot keys of ``rows`` spread over several tasks."""
+    return Salting.measure(rows, on).join(rows, partners, spread, how)
+
+
+def with_group_figures(rows: DataFrame, on: Sequence[str], spread: Sequence[str], *figures: Column) -> DataFrame:
+    """The rows with aggregates of their group, like a window that no single task has to hold."""
+    return salted_join(rows, rows.groupBy(*on).agg(*figures), on, spread)
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A superset of the rows that match ``keys``, found without shuffling them.
+
+    While the keys measure small enough to broadcast, only matching rows remain. Beyond that all
+    rows are returned, so the caller's result must not depend on the other rows being gone.
+    """
+    entry_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
+    if (keys.agg(F.sum(entry_bytes)).first()[0] or 0) > MAX_BROADCAST_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -1,0 +1,50 @@
+"""Positions within groups, without sending a whole group through one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewmill.functions.ordering import sort_columns
+from reviewmill.storage.scratch import materialize
+
+DEFAULT_LIMIT = 10
+
+
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+    """The rows with their position, from 1, in their group. Group columns must not be null.
+
+    Rows are sorted in parallel ranges and counted within each. A window over one summary row per
+    group and range then tells how many rows of the group lie in earlier ranges. The sorted rows are
+    written once, because range borders are sampled and both uses must see the same ones.
+    """
+    full_order = sort_columns([*group, *order])
+    in_ranges = rows.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
+    placed = materialize(
+        in_ranges.withColumns({"range_no": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
+    )
+    pieces = placed.groupBy(*group, "range_no").agg(F.count("*").alias("size"), F.max("slot").alias("last_slot"))
+    last_position = F.sum("size").over(Window.partitionBy(*group).orderBy("range_no"))
+    shifts = pieces.select(*group, "range_no", (last_position - F.col("last_slot")).alias("shift"))
+    position = F.col("slot") + F.col("shift")
+    return placed.join(shifts, [*group, "range_no"]).select(*rows.columns, position.alias(name))
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``place``; ties at the cut are not extended.
+
+    Up to a threshold Spark keeps only the leaders of each partition before it shuffles. Longer
+    rankings would lose that step, so they are numbered in parallel instead.
+    """
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranking = Window.partitionBy(*group).orderBy(*sort_columns(order))
+        return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
+    leaders = number_rows(rows, group, order, "place").where(F.col("place") <= limit)
+    return leaders.withColumn("place", F.col("place").cast("int"))
+
+
+def longest_limit(questions: DataFrame) -> int:
+    """The greatest ``row_limit`` asked for, and at least 1."""
+    return max(questions.agg(F.max("row_limit")).first()[0] or 1, 1)

@@ -1,0 +1,73 @@
+"""Working space in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+Intermediate results are written there as Parquet. Unlike cached blocks they outlive a lost
+executor, and unlike RDD checkpoints they allow column pruning and tell the optimizer their size.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewmill.storage.folders import Folder
+
+
+class Scratch(Folder):
+    """A new, uniquely named folder that is removed when its ``with`` block or the application ends.
+
+    This is the only place where the library deletes anything, and only what it made here.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_root(spark)}/reviewmill-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._location)
+        self._latest_step: str | None = None
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them read back, without their lineage."""
+        return self._written(rows, uuid.uuid4().hex)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Keep the next state of a loop and free the one before it."""
+        step = uuid.uuid4().hex
+        kept = self._written(rows, step)
+        if self._latest_step:
+            self._files.delete(self._entry(self._latest_step), True)
+        self._latest_step = step
+        return kept
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to another place inside this folder."""
+        self._files.mkdirs(self._entry(new_name).getParent())
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def _written(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self.path}/{name}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once; the result stays readable until the application ends."""
+    return Scratch(rows.sparkSession).keep(rows)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master == "local" or context.master.startswith("local["):
+        return f"file:{tempfile.gettempdir()}"
+    raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
