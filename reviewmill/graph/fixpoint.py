@@ -1,0 +1,24 @@
+"""Repeating a DataFrame step until it changes nothing."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
+
+from reviewmill.storage.scratch import Scratch
+
+
+def until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], progress: Column) -> DataFrame:
+    """Apply ``step`` until the aggregate ``progress``, which any change must move, stays the same.
+
+    Each state is written to the shared folder and measured while it is written. Plans stay short,
+    and a lost executor costs at most one step.
+    """
+    scratch = Scratch(rows.sparkSession)
+    measured = None
+    while True:
+        observation = Observation()
+        rows = scratch.advance(rows.observe(observation, progress.alias("progress")))
+        if observation.get == measured:
+            return rows
+        measured = observation.get
+        rows = step(rows)
