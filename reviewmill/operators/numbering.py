@@ -18,6 +18,8 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     group and range then tells how many rows of the group lie in earlier ranges. The sorted rows are
     written once, because range borders are sampled and both uses must see the same ones.
     """
+    if not group:
+        return number_rows(rows.withColumn("everything", F.lit(0)), ["everything"], order, name).drop("everything")
     full_order = sort_columns([*group, *order])
     in_ranges = rows.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     placed = materialize(
