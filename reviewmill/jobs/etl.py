@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from reviewmill.jobs.parallel import run_together
 from reviewmill.operators import summaries
 from reviewmill.operators.cleaning import lenient_rows, strict_rows, type_reviews
-from reviewmill.operators.counters import COUNTERS, PRODUCT, Counter, all_counters
+from reviewmill.operators.counters import COUNTERS, CUSTOMER_COUNTERS, Counter, counts_for_every_day, customer_days
 from reviewmill.operators.keyed import with_customer
 from reviewmill.sources import csv_files
 from reviewmill.storage.scratch import Scratch
+from reviewmill.storage.tables import Table
 from reviewmill.storage.warehouse import ALL_TABLES, REVIEW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,33 +88,38 @@ def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int | None, ta
     pending = [name for name in tables if stamp not in warehouse.tables[name].stamps()]
     log.info("load %d: writing %s", load_seq, ", ".join(pending) or "nothing")
 
-    lenient = lenient_rows(typed)
-    strict = strict_rows(typed).withColumn("load_seq", F.lit(load_seq))
+    lenient, strict = lenient_rows(typed), strict_rows(typed)
     contents = {
         "product_reviews": lambda: summaries.product_review_stats(lenient),
         "customer_reviews": lambda: summaries.customer_verified_totals(lenient),
         "monthly_product_trends": lambda: summaries.product_month_trends(lenient),
         "reviews_by_product": lambda: strict,
         "reviews_by_customer": lambda: with_customer(strict),
+        **{counter.table: partial(counts_for_every_day, strict, counter) for counter in COUNTERS},
     }
-    loads = [partial(warehouse.tables[name].load, contents[name](), stamp) for name in pending if name in contents]
-    counters = [counter for counter in COUNTERS if counter.table in pending]
-    if counters:
-        loads.append(partial(_load_counters, strict, warehouse, counters, stamp))
+    loads = []
+    sharing = [counter for counter in CUSTOMER_COUNTERS if counter.table in pending]
+    if len(sharing) > 1:
+        loads.append(partial(_load_customer_counters, strict, warehouse, sharing, load_seq))
+        pending = [name for name in pending if all(name != counter.table for counter in sharing)]
+    loads += [partial(_load_table, warehouse.tables[name], contents[name](), load_seq) for name in pending]
     run_together(warehouse.spark, loads)
 
 
-def _load_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[Counter], stamp: str) -> None:
+def _load_table(table: Table, rows: DataFrame, load_seq: int) -> None:
+    table.load(rows.withColumn("load_seq", F.lit(load_seq)), load_stamp(load_seq))
+
+
+def _load_customer_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[Counter], load_seq: int) -> None:
+    """Several customer counters come from one shared aggregate."""
     with Scratch(warehouse.spark) as scratch:
-        counts = all_counters(strict, per=["load_seq"])
-        if len(counters) > 1:
-            counts = scratch.keep(counts)
-        # Every strict row adds to the product counter, so its days are the days of the load.
-        days = counts.where(F.col("counter") == PRODUCT.name).select("review_date", "load_seq").distinct()
-        loads = [
-            partial(warehouse.counters[counter].replace_days, days, counts.where(F.col("counter") == counter.name), stamp)
-            for counter in counters
-        ]
+        shared = scratch.keep(customer_days(strict))
+        days = shared.select("review_date").distinct()
+        loads = []
+        for counter in counters:
+            counted = with_customer(shared).where(F.col(counter.name) > 0).withColumnRenamed(counter.name, "review_count")
+            claimed = counted.unionByName(days, allowMissingColumns=True)
+            loads.append(partial(_load_table, warehouse.counters[counter], claimed, load_seq))
         run_together(warehouse.spark, loads)
 
 

@@ -54,32 +54,30 @@ def daily_counts(strict: DataFrame, counter: Counter) -> DataFrame:
     return counted.groupBy("review_date", counter.id_column).agg(F.count("*").alias("review_count"))
 
 
-def customer_days(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Per day and known customer, ``reviews`` and one column for each customer counter."""
-    counts = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
-    days = with_customer(strict).groupBy(*per, "review_date", "customer_id")
-    return days.agg(F.count("*").alias("reviews"), *counts)
-
-
-def product_counter_rows(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The product counter in the shape of ``all_counters``."""
-    days = strict.groupBy(*per, "review_date", "product_id").agg(F.count("*").alias("review_count"))
-    no_customer = F.lit(None).cast("int").alias("customer_id")
-    return days.select(F.lit(PRODUCT.name).alias("counter"), "review_date", "product_id", no_customer, "review_count", *per)
+def counts_for_every_day(strict: DataFrame, counter: Counter) -> DataFrame:
+    """``daily_counts``, where a day's uncounted rows leave one row with a null id and a count of 0."""
+    counted_id = F.when(counter.counts(), F.col(counter.id_column))
+    days = strict.withColumn(counter.id_column, counted_id).groupBy("review_date", counter.id_column)
+    return days.agg(F.count(counter.id_column).alias("review_count"))
 
 
-def customer_counter_rows(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The three customer counters in the shape of ``all_counters``; they share one shuffle."""
-    names = [counter.name for counter in CUSTOMER_COUNTERS]
-    stacked = customer_days(strict, per).unpivot([*per, "review_date", "customer_id"], names, "counter", "review_count")
-    no_product = F.lit(None).cast("string").alias("product_id")
-    counted = stacked.where(F.col("review_count") > 0)
-    return counted.select("counter", "review_date", no_product, "customer_id", "review_count", *per)
+def customer_days(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Per day and customer, null included, ``reviews`` and one column for each customer counter."""
+    counts = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
+    return strict.groupBy(*per, "review_date", "customer_id").agg(F.count("*").alias("reviews"), *counts)
 
 
 def all_counters(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """All four counters, told apart by ``counter``; the id that a counter does not use is null.
+    """All four counters from two shuffles, told apart by ``counter``; the unused id is null.
 
     ``per`` names further columns to count separately by, such as ``load_seq``.
     """
-    return product_counter_rows(strict, per).unionByName(customer_counter_rows(strict, per))
+    products = strict.groupBy(*per, "review_date", "product_id").agg(
+        F.lit(PRODUCT.name).alias("counter"), F.count("*").alias("review_count")
+    )
+    names = [counter.name for counter in CUSTOMER_COUNTERS]
+    customers = customer_days(with_customer(strict), per).unpivot(
+        [*per, "review_date", "customer_id"], names, "counter", "review_count"
+    )
+    both = products.unionByName(customers.where(F.col("review_count") > 0), allowMissingColumns=True)
+    return both.select(*COUNTER_KEY, "review_count", *per)

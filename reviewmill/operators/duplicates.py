@@ -1,12 +1,12 @@
 """Repeated review ids, and the gap they open between the counters and the keyed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
-from reviewmill.operators import keyed
-from reviewmill.operators.counters import COUNTER_KEY, customer_counter_rows, product_counter_rows
+from reviewmill.operators.counters import COUNTER_KEY, CUSTOMER_COUNTERS, PRODUCT
 from reviewmill.operators.joins import Salting
+from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, winners, with_customer
 from reviewmill.storage.scratch import materialize
 
 
@@ -35,18 +35,32 @@ def duplicate_reviews(strict: DataFrame) -> DataFrame:
 
 def counter_drift(strict: DataFrame) -> DataFrame:
     """The counter rows that exceed the same count taken over the keyed review tables."""
-    by_product = _beside(strict, keyed.reviews_by_product(strict, up_to="review_date"))
-    by_customer = _beside(strict, keyed.reviews_by_customer(strict))
-    counts = product_counter_rows(by_product, ["stored"]).unionByName(customer_counter_rows(by_customer, ["stored"]))
-    stored, count = F.col("stored"), F.col("review_count")
-    compared = counts.groupBy(*COUNTER_KEY).agg(
-        F.sum(F.when(stored, 0).otherwise(count)).alias("counter_count"),
-        F.sum(F.when(stored, count).otherwise(0)).alias("stored_count"),
+    compared = _product_drift(strict).unionByName(_customer_drift(strict), allowMissingColumns=True)
+    surplus = (F.col("counter_count") - F.col("stored_count")).alias("surplus")
+    return compared.select(*COUNTER_KEY, "counter_count", "stored_count", surplus).where(F.col("surplus") > 0)
+
+
+def _product_drift(strict: DataFrame) -> DataFrame:
+    """A key's copies count on their own days, and its one stored row on the latest of them."""
+    days = strict.groupBy(*BY_PRODUCT.key, "review_date").agg(F.count("*").alias("copies"))
+    is_stored = F.col("review_date") == F.max("review_date").over(Window.partitionBy(*BY_PRODUCT.key))
+    return days.withColumn("stored", is_stored).groupBy("review_date", "product_id").agg(
+        F.lit(PRODUCT.name).alias("counter"),
+        F.sum("copies").alias("counter_count"),
+        F.count_if("stored").alias("stored_count"),
     )
-    surplus = F.col("counter_count") - F.col("stored_count")
-    return compared.withColumn("surplus", surplus).where(F.col("surplus") != 0)
 
 
-def _beside(strict: DataFrame, stored: DataFrame) -> DataFrame:
-    counted = strict.select(*stored.columns, F.lit(False).alias("stored"))
-    return counted.unionByName(stored.withColumn("stored", F.lit(True)))
+def _customer_drift(strict: DataFrame) -> DataFrame:
+    """The aggregate that picks a key's stored row also counts its copies."""
+    copies = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
+    stored = winners(with_customer(strict), BY_CUSTOMER, *copies)
+    compared = [
+        F.struct(
+            F.lit(counter.name).alias("counter"),
+            F.sum(counter.name).alias("counter_count"),
+            F.count_if(counter.counts()).alias("stored_count"),
+        )
+        for counter in CUSTOMER_COUNTERS
+    ]
+    return stored.groupBy("review_date", "customer_id").agg(F.inline(F.array(compared)))

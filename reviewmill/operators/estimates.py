@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.counters import COUNTERS, Counter
 from reviewmill.operators.periods import join_periods
+from reviewmill.storage.scratch import materialize
 
 # 2**14 entries per distinct-count sketch give a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -72,10 +73,11 @@ def dominant_keys(strict: DataFrame) -> DataFrame:
 
 def activity_quantiles(by_product: DataFrame, by_customer: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of the reviews per product and per customer, and of text length."""
+    lengths = materialize(by_product.select("product_id", F.length("review_body").cast("bigint").alias("value")))
     lists = {
-        "product_rows": by_product.groupBy("product_id").agg(F.count("*").alias("value")),
+        "product_rows": lengths.groupBy("product_id").agg(F.count("*").alias("value")),
         "customer_rows": by_customer.groupBy("customer_id").agg(F.count("*").alias("value")),
-        "body_length": by_product.select(F.length("review_body").cast("bigint").alias("value")).dropna(),
+        "body_length": lengths.dropna(),
     }
     members = reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("measure"), "value") for name, rows in lists.items()))
     estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], PERCENTILE_ACCURACY)

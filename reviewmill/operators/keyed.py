@@ -46,10 +46,13 @@ PRODUCT_REVIEW_ORDER = ("star_rating", "-review_id")
 CUSTOMER_REVIEW_ORDER = ("-review_date", "-review_id")
 
 
-def winners(rows: DataFrame, keying: Keying) -> DataFrame:
-    """One row per key. As an aggregate, it reduces a key with many copies before the shuffle."""
+def winners(rows: DataFrame, keying: Keying, *figures: Column) -> DataFrame:
+    """One row per key, optionally with aggregates over all the key's rows.
+
+    Being an aggregate itself, it reduces a key with many copies before the shuffle.
+    """
     best = F.max(F.struct(*keying.precedence)).alias("winner")
-    return rows.groupBy(*keying.key).agg(best).select(*keying.key, "winner.*")
+    return rows.groupBy(*keying.key).agg(best, *figures).select("*", "winner.*").drop("winner")
 
 
 def with_customer(reviews: DataFrame) -> DataFrame:

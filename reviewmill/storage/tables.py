@@ -196,11 +196,11 @@ class GroupedTable(MergedTable):
 
 
 class CounterTable(GroupedTable):
-    """Daily counts in which a load replaces whole days, even days for which it counts nothing."""
+    """Daily counts in which a load replaces whole days.
+
+    To replace a day on which it counts nothing, a load holds a row without a positive count for
+    that day. Readers never see such rows.
+    """
 
     def read(self, where: Column | None = None) -> DataFrame:
         return super().read(where).where(F.col("review_count") > 0)
-
-    def replace_days(self, days: DataFrame, counts: DataFrame, stamp: str | None = None) -> None:
-        """Store ``counts`` in place of all ``days``. A hidden row without a count claims each day."""
-        self.load(counts.unionByName(days, allowMissingColumns=True), stamp)
