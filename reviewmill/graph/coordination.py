@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_high, is_low
-from reviewmill.operators.joins import Salting
+from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import with_customer
 from reviewmill.storage.scratch import Scratch, materialize
 
@@ -37,16 +37,17 @@ def coordinated_raters(strict: DataFrame) -> DataFrame:
     with Scratch(strict.sparkSession) as scratch:
         visits = scratch.keep(rated.select(side, "product_id", "review_date", "customer_id").distinct())
         occasions = scratch.keep(_shared_occasions(visits))
-        by_occasion = Salting(occasions, _OCCASION, F.col("crowd"))
+        by_occasion = HotKeys(occasions, _OCCASION, F.col("crowd"))
         meetings = scratch.keep(by_occasion.join(visits, occasions, spread=["customer_id"]))
 
         raters = scratch.keep(_possible_partners(meetings))
-        by_rater = Salting(raters, _RATER, F.col("visits"))
+        by_rater = HotKeys(raters, _RATER, F.col("visits"))
         meetings = materialize(by_rater.join(meetings, raters, spread=_OCCASION))
 
         quieter = meetings.where(F.col("product_id") != F.col("busiest_product"))
-        found = _met_in_small_crowds(quieter, by_occasion).unionByName(_met_in_a_large_crowd(quieter, by_rater, scratch))
-        candidates = materialize(found.distinct())
+        in_small_crowds = _met_in_small_crowds(quieter, by_occasion)
+        in_a_large_crowd = _met_in_a_large_crowd(quieter, by_rater, scratch)
+        candidates = materialize(in_small_crowds.unionByName(in_a_large_crowd).distinct())
     return _verified(candidates, meetings)
 
 
@@ -66,14 +67,14 @@ def _possible_partners(meetings: DataFrame) -> DataFrame:
     return raters.where(F.col("products") >= MIN_SHARED_PRODUCTS).drop("products")
 
 
-def _met_in_small_crowds(meetings: DataFrame, by_occasion: Salting) -> DataFrame:
+def _met_in_small_crowds(meetings: DataFrame, by_occasion: HotKeys) -> DataFrame:
     seekers = _as_busier(meetings.where(F.col("crowd") <= F.col("visits")), _OCCASION)
     met = _ordered(by_occasion.join(meetings, seekers, spread=["customer_id"]))
     products = met.groupBy(_PAIR).agg(F.count_distinct("product_id").alias("products"))
     return products.where(F.col("products") > 1).drop("products")
 
 
-def _met_in_a_large_crowd(meetings: DataFrame, by_rater: Salting, scratch: Scratch) -> DataFrame:
+def _met_in_a_large_crowd(meetings: DataFrame, by_rater: HotKeys, scratch: Scratch) -> DataFrame:
     occasion = F.struct("crowd", "product_id", "review_date")
     large = meetings.where(F.col("crowd") > F.col("visits")).select(*_RATER, occasion.alias("large"))
     is_smaller = (occasion < F.col("large")) & (F.col("product_id") != F.col("large.product_id"))
@@ -82,7 +83,7 @@ def _met_in_a_large_crowd(meetings: DataFrame, by_rater: Salting, scratch: Scrat
     lists = scratch.keep(listed.select(*_OCCASION, *large_key, "customer_id", "visits"))
 
     both = [*_OCCASION, "large_product", "large_date"]
-    by_list = Salting(lists.groupBy(both).count(), both, F.pow("count", 2))
+    by_list = HotKeys(lists.groupBy(both).count(), both, F.pow("count", 2))
     return _ordered(by_list.join(lists, _as_busier(lists, both), spread=["customer_id"])).select(_PAIR)
 
 
@@ -90,7 +91,7 @@ def _verified(candidates: DataFrame, meetings: DataFrame) -> DataFrame:
     """Look up each visit of the less busy customer among those of the busier one."""
     visits = meetings.select(*_OCCASION, "customer_id")
     lookups = candidates.groupBy(_RATER).agg(F.sum("visits").alias("lookups"))
-    asked = Salting(lookups, _RATER, F.col("lookups")).join(candidates, visits, spread=["busier_id"])
+    asked = HotKeys(lookups, _RATER, F.col("lookups")).join(candidates, visits, spread=["busier_id"])
     shared = asked.join(visits.withColumnRenamed("customer_id", "busier_id"), [*_OCCASION, "busier_id"], "left_semi")
     ids = "customer_id", "busier_id"
     pairs = shared.groupBy(F.least(*ids).alias("customer_a"), F.greatest(*ids).alias("customer_b"), "side").agg(

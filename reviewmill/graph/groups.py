@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.graph.fixpoint import until_stable
 from reviewmill.graph.links import CUSTOMER, OTHER_SIDE, PRODUCT
-from reviewmill.operators.joins import Salting, with_group_figures
+from reviewmill.operators.joins import HotKeys, with_group_figures
 from reviewmill.storage.scratch import materialize
 
 CORE_MIN_LINKS = 3
@@ -19,7 +19,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     customer, anchor = F.col(CUSTOMER), F.col("anchor")
     # Tying each product's customers to its smallest one connects them without forming their pairs.
-    anchored = materialize(with_group_figures(materialize(links), [PRODUCT], [CUSTOMER], F.min(CUSTOMER).alias("anchor")))
+    smallest = F.min(CUSTOMER).alias("anchor")
+    anchored = materialize(with_group_figures(materialize(links), [PRODUCT], [CUSTOMER], smallest))
     edges = anchored.where(customer != anchor).select(customer.alias("upper"), anchor.alias("lower")).distinct()
     # A step only lowers the ends of edges or merges edges, so these two figures show any change.
     progress = F.struct(F.count("*"), F.sum(F.col("upper").cast("decimal(20)") + F.col("lower")))
@@ -37,11 +38,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
 def dense_core(links: DataFrame, min_links: int = CORE_MIN_LINKS) -> DataFrame:
     """The largest set of links in which every customer and product has at least ``min_links``."""
     links = materialize(links)
-    saltings = {side: Salting.measure(links, [side]) for side in OTHER_SIDE}
+    hot = {side: HotKeys.measure(links, [side]) for side in OTHER_SIDE}
 
     def with_link_count(rows: DataFrame, side: str, name: str) -> DataFrame:
         strong = rows.groupBy(side).agg(F.count("*").alias(name)).where(F.col(name) >= min_links)
-        return saltings[side].join(rows, strong, spread=[OTHER_SIDE[side]])
+        return hot[side].join(rows, strong, spread=[OTHER_SIDE[side]])
 
     def peel(rows: DataFrame) -> DataFrame:
         of_strong_customers = with_link_count(rows.select(CUSTOMER, PRODUCT), CUSTOMER, "customer_links")
@@ -52,12 +53,13 @@ def dense_core(links: DataFrame, min_links: int = CORE_MIN_LINKS) -> DataFrame:
 
 def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step on edges from an ``upper`` to a ``lower`` id."""
-    salting = Salting.measure(edges.select(F.explode(F.array("upper", "lower")).alias("node")), ["node"])
+    hot = HotKeys.measure(edges.select(F.explode(F.array("upper", "lower")).alias("node")), ["node"])
 
     def with_least_neighbour(rows: DataFrame, of_end: str) -> DataFrame:
         least = rows.groupBy(F.col("upper").alias("node")).agg(F.min("lower").alias("least"))
-        return salting.join(rows.withColumn("node", F.col(of_end)), least, spread=["upper", "lower"], how="left")
+        return hot.join(rows.withColumn("node", F.col(of_end)), least, spread=["upper", "lower"], how="left")
 
     shortened = with_least_neighbour(edges, "lower").select("upper", F.coalesce("least", "lower").alias("lower"))
     moved_end = F.when(F.col("lower") == F.col("least"), F.col("upper")).otherwise(F.col("lower"))
-    return with_least_neighbour(shortened, "upper").select(moved_end.alias("upper"), F.col("least").alias("lower")).distinct()
+    gathered = with_least_neighbour(shortened, "upper").select(moved_end.alias("upper"), F.col("least").alias("lower"))
+    return gathered.distinct()

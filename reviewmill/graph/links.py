@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from reviewmill.operators.joins import Salting
+from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import with_customer
 
 CUSTOMER, PRODUCT = "customer_id", "product_id"
@@ -24,13 +24,13 @@ class RatingGraph:
     """
 
     def __init__(self, links: DataFrame):
-        self._saltings = {side: Salting.measure(links, [side]) for side in OTHER_SIDE}
+        self._hot = {side: HotKeys.measure(links, [side]) for side in OTHER_SIDE}
         self._links = {
-            side: salting.split(links, [OTHER_SIDE[side]])
-            .repartition(*salting.keys)
-            .sortWithinPartitions(*salting.keys)
+            side: hot.salt(links, [OTHER_SIDE[side]])
+            .repartition(*hot.join_columns)
+            .sortWithinPartitions(*hot.join_columns)
             .persist()
-            for side, salting in self._saltings.items()
+            for side, hot in self._hot.items()
         }
 
     def __enter__(self) -> RatingGraph:
@@ -43,6 +43,6 @@ class RatingGraph:
     def gather(self, side: str, values: DataFrame, *figures: Column) -> DataFrame:
         """Per id of ``side``, aggregates over its links joined with the other side's ``values``."""
         source = OTHER_SIDE[side]
-        salting = self._saltings[source]
-        reached = self._links[source].join(salting.copy(values).hint("merge"), salting.keys)
+        hot = self._hot[source]
+        reached = self._links[source].join(hot.copy(values).hint("merge"), hot.join_columns)
         return reached.groupBy(side).agg(*figures)

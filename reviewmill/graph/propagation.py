@@ -37,4 +37,5 @@ def product_rank(links: DataFrame, iterations: int = RANK_ITERATIONS) -> DataFra
     start = links.groupBy(CUSTOMER).agg((1 / F.count("*")).alias("value"))
     products, _ = alternate(links, start, share, iterations)
     backers = links.groupBy(PRODUCT).agg(F.count("*").alias("backers"))
-    return backers.join(products, PRODUCT).select(PRODUCT, "backers", (F.col("value") * F.col("backers")).alias("score"))
+    score = (F.col("value") * F.col("backers")).alias("score")
+    return backers.join(products, PRODUCT).select(PRODUCT, "backers", score)

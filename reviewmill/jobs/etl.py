@@ -3,128 +3,125 @@
 A load overwrites the three collections, upserts the two review tables and replaces the days it
 holds in the four counters. So an export must carry all reviews of every day that it holds.
 
-Each table takes a load in one step and remembers its number. Starting a stopped run again with the
-same ``load_seq`` therefore does only what is left, and repeating a finished run does nothing.
+Each table takes a load in one step and remembers its number. Starting a stopped run again
+therefore does only what is left, and repeating a finished run does nothing.
 """
 
 import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.jobs.parallel import run_together
 from reviewmill.operators import summaries
 from reviewmill.operators.cleaning import lenient_rows, strict_rows, type_reviews
-from reviewmill.operators.counters import COUNTERS, CUSTOMER_COUNTERS, Counter, counts_for_every_day, customer_days
-from reviewmill.operators.keyed import with_customer
-from reviewmill.sources import csv_files
+from reviewmill.operators.counters import CUSTOMER_COUNTERS, PRODUCT, Counter, counter_load, counts_for_every_day
+from reviewmill.sources import csv_files, datasets
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import Table
 from reviewmill.storage.warehouse import ALL_TABLES, REVIEW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-_STAMP_PREFIX = "load-"
+# "csv": a CSV file or a folder of them. "deliveries": Parquet with the file_name and content of one CSV
+# file per row. "parquet": Parquet with the seven review columns as text.
+SOURCE_FORMATS = ("csv", "deliveries", "parquet")
+
+_SUMMARIES = {
+    "product_reviews": summaries.product_review_stats,
+    "customer_reviews": summaries.customer_verified_totals,
+    "monthly_product_trends": summaries.product_month_trends,
+}
 
 
 def run_etl(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    load_seq: int | None = None,
-    tables: Sequence[str] = ALL_TABLES,
+    spark: SparkSession, source: str, output: str, source_format: str = "csv", tables: Sequence[str] = ALL_TABLES
 ) -> Warehouse:
-    """Load the CSV file or folder ``source`` into the warehouse at ``output``.
+    """Load the export at ``source`` into the warehouse at ``output``, creating what is missing.
 
-    Without a ``load_seq`` the export is taken as newer than everything stored.
+    If the source's files are those of the latest load, that load is resumed. Otherwise they are a new
+    load, newer than everything stored.
     """
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"source_format must be one of {', '.join(SOURCE_FORMATS)}, not {source_format!r}")
     warehouse = Warehouse(spark, output)
-    load_files(csv_files.split_folder(spark, source), warehouse, load_seq, tables)
+    load_seq = warehouse.begin_load(datasets.fingerprint(spark, source))
+    if source_format == "csv":
+        load_files(csv_files.split_folder(spark, source), warehouse, load_seq, tables)
+    elif source_format == "deliveries":
+        files = datasets.read_as(spark, source, "review_files").select("file_name", "content")
+        load_files(csv_files.split_files(files), warehouse, load_seq, tables)
+    else:
+        load_export(datasets.read_as(spark, source, "raw_reviews"), warehouse, load_seq, tables)
     return warehouse
 
 
-def load_files(
-    records: DataFrame, warehouse: Warehouse, load_seq: int | None = None, tables: Sequence[str] = ALL_TABLES
-) -> None:
+def load_files(records: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str] = ALL_TABLES) -> None:
     """Load the records of CSV files, and report the files whose header lacks a column.
 
     The files are parsed and typed once. Each table then reads only its columns of that copy.
     """
-    if set(tables).isdisjoint(REVIEW_TABLES):
+    pending = _prepare(warehouse, load_seq, tables)
+    if not pending:
+        return
+    if set(pending).isdisjoint(REVIEW_TABLES):
         records = records.withColumn("review_body", F.lit(None).cast("string"))
     with Scratch(warehouse.spark) as scratch:
         typed = scratch.keep(type_reviews(records))
-        report = partial(_report_files, csv_files.incomplete_files(typed), warehouse)
-        load = partial(_load_typed, csv_files.reviews_in(typed), warehouse, load_seq, tables)
-        run_together(warehouse.spark, [load, report])
-
-
-def load_export(
-    export: DataFrame, warehouse: Warehouse, load_seq: int | None = None, tables: Sequence[str] = ALL_TABLES
-) -> None:
-    """Load an export that is already columnar, such as a Parquet dataset."""
-    _load_typed(type_reviews(export), warehouse, load_seq, tables)
-
+        _report_files(csv_files.incomplete_files(typed), warehouse, load_seq)
+        _load_typed(csv_files.reviews_in(typed), warehouse, load_seq, pending)
 
-def load_stamp(load_seq: int) -> str:
-    """The stamp by which a table remembers a load."""
-    return f"{_STAMP_PREFIX}{load_seq}"
 
+def load_export(export: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str] = ALL_TABLES) -> None:
+    """Load an export that is already columnar. Each table reads only its columns of it."""
+    _load_typed(type_reviews(export), warehouse, load_seq, _prepare(warehouse, load_seq, tables))
 
-def next_load_seq(warehouse: Warehouse) -> int:
-    """The number after the highest load that any table holds; 0 for an empty warehouse."""
-    stamps = {stamp for table in warehouse.tables.values() for stamp in table.stamps()}
-    numbers = (int(stamp.removeprefix(_STAMP_PREFIX)) for stamp in stamps if stamp.startswith(_STAMP_PREFIX))
-    return max(numbers, default=-1) + 1
 
-
-def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int | None, tables: Sequence[str]) -> None:
-    load_seq = next_load_seq(warehouse) if load_seq is None else load_seq
-    stamp = load_stamp(load_seq)
+def _prepare(warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> list[str]:
+    """Create the tables that are absent, and name those that still lack the load."""
     for name in tables:
         warehouse.tables[name].create()
-    pending = [name for name in tables if stamp not in warehouse.tables[name].stamps()]
+    pending = [name for name in tables if warehouse.tables[name].last_load() < load_seq]
     log.info("load %d: writing %s", load_seq, ", ".join(pending) or "nothing")
+    return pending
+
 
-    lenient, strict = lenient_rows(typed), strict_rows(typed)
-    contents = {
-        "product_reviews": lambda: summaries.product_review_stats(lenient),
-        "customer_reviews": lambda: summaries.customer_verified_totals(lenient),
-        "monthly_product_trends": lambda: summaries.product_month_trends(lenient),
-        "reviews_by_product": lambda: strict,
-        "reviews_by_customer": lambda: with_customer(strict),
-        **{counter.table: partial(counts_for_every_day, strict, counter) for counter in COUNTERS},
-    }
+def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> None:
+    strict = strict_rows(typed)
     loads = []
-    sharing = [counter for counter in CUSTOMER_COUNTERS if counter.table in pending]
-    if len(sharing) > 1:
-        loads.append(partial(_load_customer_counters, strict, warehouse, sharing, load_seq))
-        pending = [name for name in pending if all(name != counter.table for counter in sharing)]
-    loads += [partial(_load_table, warehouse.tables[name], contents[name](), load_seq) for name in pending]
+    for name in tables:
+        if name in _SUMMARIES:
+            loads.append(partial(_load_table, warehouse.tables[name], _SUMMARIES[name](lenient_rows(typed)), load_seq))
+        elif name in REVIEW_TABLES:
+            loads.append(partial(_load_table, warehouse.tables[name], strict, load_seq))
+    for same_id in ([PRODUCT], CUSTOMER_COUNTERS):
+        if counters := [counter for counter in same_id if counter.table in tables]:
+            loads.append(partial(_load_counters, strict, warehouse, counters, load_seq))
     run_together(warehouse.spark, loads)
 
 
-def _load_table(table: Table, rows: DataFrame, load_seq: int) -> None:
-    table.load(rows.withColumn("load_seq", F.lit(load_seq)), load_stamp(load_seq))
+def _load_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[Counter], load_seq: int) -> None:
+    """Counters of the same id come from one aggregate, which is computed once."""
 
+    def load(counter: Counter, counts: DataFrame) -> None:
+        _load_table(warehouse.counters[counter], counter_load(counts, counter), load_seq)
 
-def _load_customer_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[Counter], load_seq: int) -> None:
-    """Several customer counters come from one shared aggregate."""
+    counts = counts_for_every_day(strict, counters)
+    if len(counters) == 1:
+        load(counters[0], counts)
+        return
     with Scratch(warehouse.spark) as scratch:
-        shared = scratch.keep(customer_days(strict))
-        days = shared.select("review_date").distinct()
-        loads = []
-        for counter in counters:
-            counted = with_customer(shared).where(F.col(counter.name) > 0).withColumnRenamed(counter.name, "review_count")
-            claimed = counted.unionByName(days, allowMissingColumns=True)
-            loads.append(partial(_load_table, warehouse.counters[counter], claimed, load_seq))
-        run_together(warehouse.spark, loads)
-
-
-def _report_files(incomplete: DataFrame, warehouse: Warehouse) -> None:
-    observation = Observation()
-    warehouse.rejected_files.load(incomplete.observe(observation, F.count("*").alias("files")))
-    if count := observation.get["files"]:
-        log.warning("%d files lack a needed column; see %s", count, warehouse.rejected_files.folder.path)
+        shared = scratch.keep(counts)
+        run_together(warehouse.spark, [partial(load, counter, shared) for counter in counters])
+
+
+def _load_table(table: Table, rows: DataFrame, load_seq: int) -> None:
+    table.load(rows.withColumn("load_seq", F.lit(load_seq)), load_seq)
+
+
+def _report_files(incomplete: DataFrame, warehouse: Warehouse, load_seq: int) -> None:
+    warehouse.rejected_files.load(incomplete, load_seq)
+    if count := warehouse.rejected_files.read().count():
+        log.warning("files left out for lack of a column: %d, see %s", count, warehouse.rejected_files.folder.path)

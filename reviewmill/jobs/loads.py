@@ -1,4 +1,4 @@
-"""Applying numbered loads of changes to stored tables."""
+"""Applying numbered loads of changes to stored tables. ``updates`` are raw reviews with a ``load_seq``."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -6,14 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.jobs.etl import load_stamp
 from reviewmill.operators.changes import product_figure_changes
+from reviewmill.operators.cleaning import clean_strict
 from reviewmill.operators.keyed import BY_REVIEW
 from reviewmill.storage.layouts import ByKey
 from reviewmill.storage.scratch import materialize
 from reviewmill.storage.tables import KeyedTable, SummedTable
 from reviewmill.storage.warehouse import review_table
 
+# The number of the export that all later loads follow.
+FIRST_LOAD = 0
+
 
 def load_numbers(rows: DataFrame) -> list[int]:
     """The distinct ``load_seq`` values, oldest first."""
@@ -26,10 +29,15 @@ def each_load(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield load_seq, rows.where(F.col("load_seq") == load_seq)
 
 
-def merge_loads(table: KeyedTable, strict: DataFrame) -> None:
-    """Upsert strict rows load by load. Loads that the table already holds are passed over."""
-    for load_seq, rows in each_load(strict):
-        table.load(rows, load_stamp(load_seq))
+def as_first_load(rows: DataFrame) -> DataFrame:
+    """The rows with the ``load_seq`` of the first load."""
+    return rows.withColumn("load_seq", F.lit(FIRST_LOAD))
+
+
+def merge_loads(table: KeyedTable, updates: DataFrame) -> None:
+    """Upsert the strict rows of each load in turn. Loads up to the table's latest are passed over."""
+    for load_seq, rows in each_load(updates):
+        table.load(clean_strict(rows), load_seq)
 
 
 class ProductFigures:
@@ -54,18 +62,30 @@ class ProductFigures:
         mean = F.try_divide("rating_sum", "total_reviews").alias("avg_rating")
         return self.figures.read().select("product_id", "total_reviews", mean)
 
-    def refresh(self, strict: DataFrame) -> DataFrame:
-        """Apply new loads and return, per load, the new figures of the products that it changed.
+    def start(self, export: DataFrame) -> DataFrame:
+        """Store the first load and return the figures of all products, with its ``load_seq``."""
+        self.reviews.load(as_first_load(clean_strict(export)), FIRST_LOAD)
+        per_product = self.reviews.read().where("verified_purchase").groupBy("product_id")
+        sums = per_product.agg(F.count("*").alias("total_reviews"), F.sum("star_rating").alias("rating_sum"))
+        self.figures.load(sums, FIRST_LOAD)
+        return self.read().select(F.lit(FIRST_LOAD).alias("load_seq"), "*")
+
+    def refresh(self, updates: DataFrame) -> DataFrame:
+        """Apply the loads that are new and return, per load, the figures of the products that it changed.
 
         The stored reviews are read once for all loads. They are updated last, so a run that is
         repeated after a failure finds the same differences and adds only the missing ones.
         """
+        new = updates.where(F.col("load_seq") > self.reviews.last_load())
+        loads, strict = load_numbers(new), clean_strict(new)
         moves = materialize(product_figure_changes(self.reviews.read(), strict))
         changed = [self._figures_of(moves.limit(0))]
-        for load_seq, load in each_load(moves):
-            self.figures.load(load, load_stamp(load_seq))
+        for load_seq in loads:
+            load = moves.where(F.col("load_seq") == load_seq)
+            self.figures.load(load, load_seq)
             changed.append(self._figures_of(load))
-        self.reviews.load(strict)
+        if loads:
+            self.reviews.load(strict, loads[-1])
         return reduce(DataFrame.unionByName, changed)
 
     def _figures_of(self, moves: DataFrame) -> DataFrame:

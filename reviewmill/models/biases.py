@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.values import STARS
 from reviewmill.graph.links import CUSTOMER, PRODUCT
 from reviewmill.graph.propagation import alternate
-from reviewmill.operators.joins import Salting
+from reviewmill.operators.joins import HotKeys
 from reviewmill.storage.scratch import materialize
 
 # A bias is pulled toward zero as if its owner had this many more, perfectly average, ratings.
@@ -23,8 +23,8 @@ class BiasModel:
     """Biases fitted by alternating least squares; every row of ``ratings`` counts once."""
 
     def __init__(self, ratings: DataFrame, iterations: int = ITERATIONS):
-        pairs = ratings.groupBy(CUSTOMER, PRODUCT).agg(F.count("*").alias("ratings"), F.sum("star_rating").alias("stars"))
-        self._links = materialize(pairs)
+        pairs = ratings.groupBy(CUSTOMER, PRODUCT)
+        self._links = materialize(pairs.agg(F.count("*").alias("ratings"), F.sum("star_rating").alias("stars")))
         mean = self._links.agg(F.sum("stars") / F.sum("ratings")).first()[0]
         self.mean: float = sum(STARS) / len(STARS) if mean is None else mean
 
@@ -45,7 +45,7 @@ class BiasModel:
         """The rows with a ``predicted_rating`` on the scale. An unseen id has no bias."""
         scored = rows.withColumn("predicted_rating", F.lit(self.mean))
         for side, biases in ((PRODUCT, self._products), (CUSTOMER, self._customers)):
-            joined = Salting.measure(rows, [side]).join(scored, biases, spread=rows.columns, how="left")
+            joined = HotKeys.measure(rows, [side]).join(scored, biases, spread=rows.columns, how="left")
             shifted = F.col("predicted_rating") + F.coalesce("value", F.lit(0.0))
             scored = joined.select(*rows.columns, shifted.alias("predicted_rating"))
         clipped = F.least(F.greatest("predicted_rating", F.lit(min(STARS))), F.lit(max(STARS)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.values import is_high
 from reviewmill.graph.links import CUSTOMER, PRODUCT, RatingGraph
 from reviewmill.operators.joins import salted_join
-from reviewmill.operators.numbering import DEFAULT_LIMIT, number_rows, top_per_group
+from reviewmill.operators.numbering import DEFAULT_LIMIT, number_large_groups, top_per_group
 from reviewmill.storage.scratch import Scratch, materialize
 
 TASTES = tuple(f"taste_{number}" for number in range(10))
@@ -38,7 +38,7 @@ def recommend(history: DataFrame, today: datetime.date, limit: int = DEFAULT_LIM
     demand = backed.groupBy(PRODUCT).agg(F.sum(F.pow(0.5, age / HALF_LIFE_DAYS)).alias("demand"))
     appeal = lifts.join(demand, PRODUCT).unpivot([PRODUCT, "demand"], list(TASTES), "taste", "lift")
     scores = appeal.select("taste", PRODUCT, (F.col("demand") * F.col("lift")).cast("float").alias("score"))
-    rankings = number_rows(scores, ["taste"], ["-score", PRODUCT], "rank").drop("score")
+    rankings = number_large_groups(scores, ["taste"], ["-score", PRODUCT], "rank").drop("score")
     return first_unreviewed(tastes, rankings, reviewed, limit)
 
 
@@ -74,7 +74,8 @@ def _fit_tastes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         for _ in range(ITERATIONS):
             backers = scratch.advance(graph.gather(PRODUCT, memberships, F.count("*").alias("backers"), *sums))
             lifts = backers.select(PRODUCT, *_lifts(backers.agg(*sums).first()))
-            evidence = graph.gather(CUSTOMER, lifts.withColumns(logarithms), *sums).withColumn("best", F.greatest(*TASTES))
+            evidence = graph.gather(CUSTOMER, lifts.withColumns(logarithms), *sums)
+            evidence = evidence.withColumn("best", F.greatest(*TASTES))
             memberships = evidence.withColumns(exponentials).withColumns(normalized).drop("best")
         likeliest = F.coalesce(*(F.when(F.col(taste) == F.col("best"), taste) for taste in TASTES))
         return lifts, materialize(evidence.select(CUSTOMER, likeliest.alias("taste")))

@@ -9,7 +9,7 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_high, is_low
@@ -30,15 +30,20 @@ def reviewer_segments(by_customer: DataFrame, segments: int = SEGMENTS) -> DataF
     customers = materialize(by_customer.groupBy("customer_id").agg(*shares))
 
     cells = customers.groupBy([F.round(F.col(name) * GRID_STEPS) for name in SHARES])
-    summary = sorted(cells.agg(F.count("*").alias("weight"), F.array([F.avg(name) for name in SHARES]).alias("mean")).collect())
+    mean = F.array([F.avg(name) for name in SHARES]).alias("mean")
+    summary = sorted(cells.agg(F.count("*").alias("weight"), mean).collect())
     if not summary:
         return customers.withColumn("segment", F.lit(0))
     centres = _k_means(np.array([cell.mean for cell in summary]), np.array([cell.weight for cell in summary]), segments)
 
-    distances = F.array([reduce(add, ((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre))) for centre in centres])
+    distances = F.array([_squared_distance(centre) for centre in centres])
     return customers.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
 
 
+def _squared_distance(centre: list[float]) -> Column:
+    return reduce(add, ((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre)))
+
+
 def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> list[list[float]]:
     """The sorted centres of the best of several runs of Lloyd's algorithm on weighted points."""
     random = np.random.default_rng(0)
@@ -48,6 +53,7 @@ def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> list[list[f
         for _ in range(ITERATIONS):
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
             nearest = distances.argmin(axis=1)
-            centres = np.array([np.average(points, axis=0, weights=weights * (nearest == at)) for at in np.unique(nearest)])
+            members = (weights * (nearest == at) for at in np.unique(nearest))
+            centres = np.array([np.average(points, axis=0, weights=member) for member in members])
         runs.append((weights @ distances.min(axis=1), sorted(centres.tolist())))
     return min(runs)[1]

@@ -30,7 +30,8 @@ class SentimentModel:
 
     def __init__(self, training: DataFrame):
         sightings = _word_slots(training, ["is_low"]).dropna().groupBy("slot")
-        counts = materialize(sightings.agg(F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("high")))
+        by_class = F.count_if("is_low").alias("low"), F.count_if(~F.col("is_low")).alias("high")
+        counts = materialize(sightings.agg(*by_class))
         low_words, high_words = ((total or 0) + 1 for total in counts.agg(F.sum("low"), F.sum("high")).first())
         neutral = NEUTRAL_SIGHTINGS / (low_words + high_words)
         log_odds = F.log((F.col("low") / low_words + neutral) / (F.col("high") / high_words + neutral))

@@ -6,7 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.operators.numbering import number_rows
+from reviewmill.operators.numbering import number_all
 from reviewmill.storage.scratch import materialize
 
 # Every customer is credited with this many average reviews, so a few odd ones prove nothing.
@@ -42,14 +42,17 @@ def moderation_queue(customer_days: DataFrame) -> DataFrame:
     strongest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in counts))
     reason = F.when(score > 0, strongest["name"])
     scored = signals.select("customer_id", *_COUNTS, score.alias("score"), reason.alias("reason"))
-    return number_rows(scored, [], ["-score", "customer_id"], "queue_place")
+    return number_all(scored, ["-score", "customer_id"], "queue_place")
 
 
 def _excesses(customers: DataFrame, counts: dict[str, Column]) -> dict[str, Column]:
     """Per signal, by how many standard deviations a customer's share exceeds the mean; at least 0."""
     reviews = F.col("review_count")
     usual = customers.agg(*(F.sum(count) / F.sum(reviews) for count in counts.values())).first()
-    shares = [(count + BENEFIT_OF_DOUBT * (rate or 0.0)) / (reviews + BENEFIT_OF_DOUBT) for count, rate in zip(counts.values(), usual)]
+    shares = [
+        (count + BENEFIT_OF_DOUBT * (rate or 0.0)) / (reviews + BENEFIT_OF_DOUBT)
+        for count, rate in zip(counts.values(), usual)
+    ]
     spreads = customers.agg(*(F.struct(F.avg(share), F.stddev_pop(share)) for share in shares)).first()
     return {
         name: F.greatest((share - mean) / deviation, F.lit(0.0)) if (deviation or 0) > 1e-9 else F.lit(0.0)

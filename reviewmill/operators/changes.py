@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.operators.cleaning import clean_strict, strict_keeps, type_reviews
 from reviewmill.operators.counters import COUNTER_KEY, all_counters
-from reviewmill.operators.joins import Salting, prefilter
+from reviewmill.operators.joins import HotKeys, broadcast_calendar, prefilter
 from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, BY_REVIEW, Keying, winners, with_customer
 from reviewmill.storage.scratch import materialize
 
@@ -88,7 +88,7 @@ def stale_review_rows(strict: DataFrame) -> DataFrame:
     has_moved = (F.min(F.struct(*place)) != F.max(F.struct(*place))).alias("moved")
     moved = materialize(strict.groupBy("review_id").agg(latest, has_moved, F.count("*").alias("rows")).where("moved"))
     places = strict.groupBy("review_id", *place).agg(F.max("load_seq").alias("load_seq"))
-    candidates = materialize(Salting(moved, ["review_id"], F.col("rows")).join(places, moved, spread=place))
+    candidates = materialize(HotKeys(moved, ["review_id"], F.col("rows")).join(places, moved, spread=place))
     by_product = _left_behind(candidates, "reviews_by_product", BY_PRODUCT.up_to("customer_id"))
     by_customer = _left_behind(with_customer(candidates), "reviews_by_customer", BY_CUSTOMER.up_to("star_rating"))
     return by_product.unionByName(by_customer)
@@ -100,8 +100,8 @@ def stale_counter_rows(first: DataFrame, reloads: DataFrame) -> DataFrame:
     A store that has the count in its key keeps these rows beside the right ones until told otherwise.
     """
     latest_loads = reloads.groupBy("review_date").agg(F.max("load_seq").alias("latest_load"))
-    # One row per calendar day. The join also drops all days that were never reloaded.
-    reloaded = first.unionByName(reloads).join(F.broadcast(latest_loads), "review_date")
+    # The join also drops all days that were never reloaded.
+    reloaded = first.unionByName(reloads).join(broadcast_calendar(latest_loads), "review_date")
     counts = all_counters(reloaded, per=["load_seq", "latest_load"])
     in_latest = F.when(F.col("load_seq") == F.col("latest_load"), F.col("review_count")).otherwise(0)
     compared = counts.withColumn("current_count", F.max(in_latest).over(Window.partitionBy(*COUNTER_KEY)))

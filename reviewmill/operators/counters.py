@@ -54,11 +54,25 @@ def daily_counts(strict: DataFrame, counter: Counter) -> DataFrame:
     return counted.groupBy("review_date", counter.id_column).agg(F.count("*").alias("review_count"))
 
 
-def counts_for_every_day(strict: DataFrame, counter: Counter) -> DataFrame:
-    """``daily_counts``, where a day's uncounted rows leave one row with a null id and a count of 0."""
-    counted_id = F.when(counter.counts(), F.col(counter.id_column))
-    days = strict.withColumn(counter.id_column, counted_id).groupBy("review_date", counter.id_column)
-    return days.agg(F.count(counter.id_column).alias("review_count"))
+def counts_for_every_day(strict: DataFrame, counters: Sequence[Counter]) -> DataFrame:
+    """Per day and id, one column for each of some counters that share their id.
+
+    Every day also gets a row with a null id, by which it is known even to a counter that counts nothing on it.
+    """
+    id_column = counters[0].id_column
+    entries = strict.select(
+        "review_date",
+        F.explode(F.array(id_column, F.lit(None))).alias(id_column),
+        *(counter.counts().alias(counter.name) for counter in counters),
+    )
+    counts = (F.count_if(F.col(c.name) & F.col(id_column).isNotNull()).alias(c.name) for c in counters)
+    return entries.groupBy("review_date", id_column).agg(*counts)
+
+
+def counter_load(counts: DataFrame, counter: Counter) -> DataFrame:
+    """One counter of ``counts_for_every_day``: its ``daily_counts`` and, per day, a row with a count of 0."""
+    needed = counts.where((F.col(counter.name) > 0) | F.isnull(counter.id_column))
+    return needed.select("review_date", counter.id_column, F.col(counter.name).alias("review_count"))
 
 
 def customer_days(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:

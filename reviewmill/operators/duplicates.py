@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.operators.counters import COUNTER_KEY, CUSTOMER_COUNTERS, PRODUCT
-from reviewmill.operators.joins import Salting
+from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, winners, with_customer
 from reviewmill.storage.scratch import materialize
 
@@ -16,8 +16,8 @@ def duplicate_reviews(strict: DataFrame) -> DataFrame:
     digested = strict.withColumn("review_body", F.sha2("review_body", 256))
     versions = digested.groupBy(*REVIEW_COLUMNS).agg(F.count("*").alias("copies"))
     repeated_ids = materialize(strict.groupBy("review_id").count().where(F.col("count") > 1))
-    salting = Salting(repeated_ids, ["review_id"], F.col("count"))
-    repeated = salting.join(versions, repeated_ids, spread=REVIEW_COLUMNS, how="left_semi")
+    hot = HotKeys(repeated_ids, ["review_id"], F.col("count"))
+    repeated = hot.join(versions, repeated_ids, spread=REVIEW_COLUMNS, how="left_semi")
 
     # Inside a struct, null compares like any other value.
     differing = (

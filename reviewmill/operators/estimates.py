@@ -46,7 +46,8 @@ def daily_sketches(strict: DataFrame) -> DataFrame:
 def period_reach(sketches: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period, its reviews and estimated distinct reviewers and products, from ``daily_sketches``."""
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("reviewers", "products"))
-    merged = join_periods(sketches, periods).groupBy("period_id").agg(F.sum("review_count").alias("review_count"), *estimates)
+    per_period = join_periods(sketches, periods).groupBy("period_id")
+    merged = per_period.agg(F.sum("review_count").alias("review_count"), *estimates)
     return periods.select("period_id").join(merged, "period_id", "left").fillna(0)
 
 
@@ -71,7 +72,9 @@ def dominant_keys(strict: DataFrame) -> DataFrame:
     )
 
 
-def activity_quantiles(by_product: DataFrame, by_customer: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def activity_quantiles(
+    by_product: DataFrame, by_customer: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimated percentiles of the reviews per product and per customer, and of text length."""
     lengths = materialize(by_product.select("product_id", F.length("review_body").cast("bigint").alias("value")))
     lists = {
@@ -79,7 +82,8 @@ def activity_quantiles(by_product: DataFrame, by_customer: DataFrame, percentile
         "customer_rows": by_customer.groupBy("customer_id").agg(F.count("*").alias("value")),
         "body_length": lengths.dropna(),
     }
-    members = reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("measure"), "value") for name, rows in lists.items()))
+    named = (rows.select(F.lit(name).alias("measure"), "value") for name, rows in lists.items())
+    members = reduce(DataFrame.unionByName, named)
     estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], PERCENTILE_ACCURACY)
     summaries = members.groupBy("measure").agg(F.count("*").alias("population"), estimates.alias("estimate"))
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), "estimate")

@@ -23,8 +23,8 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 64
 
 
-class Salting:
-    """How to spread the hot keys of a table, measured once and usable for any number of joins.
+class HotKeys:
+    """The keys with too many rows for one task, measured once and usable for any number of joins.
 
     ``sizes`` has one row per key with the number of rows it stands for. The sizes only steer the
     balance: a join gives the same rows whatever they are. Without hot keys it is a plain join.
@@ -37,36 +37,53 @@ class Salting:
         found = hot.toArrow()
         self._hot = sizes.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
         self._on = list(on)
-        self.keys = self._on if self._hot is None else [*on, "salt"]
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+    def measure(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
         """Count the keys of ``rows``, which reads their key columns once."""
         return cls(rows.groupBy(*on).count(), on, F.col("count"))
 
-    def split(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    def __bool__(self) -> bool:
+        return self._hot is not None
+
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns on which the results of ``salt`` and ``copy`` meet."""
+        return [*self._on, "salt"] if self else self._on
+
+    def join(self, rows: DataFrame, partners: DataFrame, spread: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or any left join. ``spread`` names columns that differ among the rows of a key."""
+        return self.salt(rows, spread).join(self.copy(partners), self.join_columns, how).drop("salt")
+
+    def salt(self, rows: DataFrame, spread: Sequence[str]) -> DataFrame:
         """The large side, salted by a hash of ``spread``, so that a retried task salts alike."""
-        return self._salted(rows, F.pmod(F.xxhash64(*spread), "salts").cast("int"))
+        return self._with_salt(rows, F.pmod(F.xxhash64(*spread), "salts").cast("int")) if self else rows
 
     def copy(self, partners: DataFrame) -> DataFrame:
         """The other side, with one copy of a row for each salt of its key."""
-        return self._salted(partners, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        return self._with_salt(partners, F.explode(F.sequence(F.lit(0), F.col("salts") - 1))) if self else partners
 
-    def join(self, rows: DataFrame, partners: DataFrame, spread: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner or any left join. ``spread`` names columns that differ among the rows of a key."""
-        return self.split(rows, spread).join(self.copy(partners), self.keys, how).drop("salt")
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is hot."""
+        return self._matched(rows, "left_semi") if self else rows.limit(0)
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        if self._hot is None:
-            return rows
+    def other_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not hot."""
+        return self._matched(rows, "left_anti") if self else rows
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._matched(rows, "left").fillna({"salts": 1}).select(*rows.columns, salt.alias("salt"))
+
+    def _matched(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = [F.col(name).eqNullSafe(F.col(f"hot_{name}")) for name in self._on]
-        marked = rows.join(F.broadcast(self._hot), same_key, "left").fillna({"salts": 1})
-        return marked.select(*rows.columns, salt.alias("salt"))
+        return rows.join(F.broadcast(self._hot), same_key, how)
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """``rows.join(partners, on, how)`` with the hot keys of ``rows`` spread over several tasks."""
-    return Salting.measure(rows, on).join(rows, partners, spread, how)
+    return HotKeys.measure(rows, on).join(rows, partners, spread, how)
 
 
 def with_group_figures(rows: DataFrame, on: Sequence[str], spread: Sequence[str], *figures: Column) -> DataFrame:
@@ -84,3 +101,11 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if (keys.agg(F.sum(entry_bytes)).first()[0] or 0) > MAX_BROADCAST_BYTES:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def broadcast_calendar(per_day: DataFrame) -> DataFrame:
+    """Broadcast a few numbers per day or month.
+
+    Cleaning accepts the years 1 to 9999 only, so there are under 3.7 million days at any data size.
+    """
+    return F.broadcast(per_day)

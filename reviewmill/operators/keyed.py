@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,7 +52,9 @@ def winners(rows: DataFrame, keying: Keying, *figures: Column) -> DataFrame:
     Being an aggregate itself, it reduces a key with many copies before the shuffle.
     """
     best = F.max(F.struct(*keying.precedence)).alias("winner")
-    return rows.groupBy(*keying.key).agg(best, *figures).select("*", "winner.*").drop("winner")
+    # This aggregate sorts by its key, which is quickest with the most distinctive column first.
+    chosen = rows.groupBy(*reversed(keying.key)).agg(best, *figures)
+    return chosen.select(*keying.key, "winner.*", *chosen.columns[len(keying.key) + 1 :])
 
 
 def with_customer(reviews: DataFrame) -> DataFrame:

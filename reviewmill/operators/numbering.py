@@ -1,4 +1,4 @@
-"""Positions within groups, without sending a whole group through one task."""
+"""Positions within groups, without sending a large group through one task."""
 
 from collections.abc import Sequence
 
@@ -6,40 +6,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.ordering import sort_columns
+from reviewmill.operators.joins import HotKeys
 from reviewmill.storage.scratch import materialize
 
 DEFAULT_LIMIT = 10
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
-    """The rows with their position, from 1, in their group. Group columns must not be null.
+    """The rows with their position, from 1, in their group, by the method that suits the group's size."""
+    hot = HotKeys.measure(rows, group)
+    small = number_small_groups(hot.other_rows(rows), group, order, name)
+    return small.unionByName(number_large_groups(hot.hot_rows(rows), group, order, name)) if hot else small
 
-    Rows are sorted in parallel ranges and counted within each. A window over one summary row per
-    group and range then tells how many rows of the group lie in earlier ranges. The sorted rows are
-    written once, because range borders are sampled and both uses must see the same ones.
+
+def number_small_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` for any number of groups of which each is known to fit one task."""
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*sort_columns(order)))
+    return rows.withColumn(name, position.cast("bigint"))
+
+
+def number_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """``number_rows`` for groups of any size, of which there are at most ``MAX_HOT_KEYS``.
+
+    Rows are sorted in parallel ranges and counted within each. One summary row per group and range,
+    which is all that is broadcast, tells how many rows of the group lie in earlier ranges. The sorted
+    rows are written once, because range borders are sampled and both uses must see the same ones.
     """
-    if not group:
-        return number_rows(rows.withColumn("everything", F.lit(0)), ["everything"], order, name).drop("everything")
     full_order = sort_columns([*group, *order])
     in_ranges = rows.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     placed = materialize(
         in_ranges.withColumns({"range_no": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
     )
-    pieces = placed.groupBy(*group, "range_no").agg(F.count("*").alias("size"), F.max("slot").alias("last_slot"))
+    pieces = placed.groupBy(*group, "range_no").agg(
+        F.count("*").alias("size"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
+    )
     last_position = F.sum("size").over(Window.partitionBy(*group).orderBy("range_no"))
-    shifts = pieces.select(*group, "range_no", (last_position - F.col("last_slot")).alias("shift"))
-    position = F.col("slot") + F.col("shift")
-    return placed.join(shifts, [*group, "range_no"]).select(*rows.columns, position.alias(name))
+    shift = (last_position - F.col("last_slot")).alias("shift")
+    shifted = placed.join(F.broadcast(pieces.select("range_no", "first_slot", "last_slot", shift)), "range_no")
+    own_piece = shifted.where(F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
+    return own_piece.select(*rows.columns, (F.col("slot") + F.col("shift")).alias(name))
+
+
+def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """The rows with their position, from 1, among all rows."""
+    one_group = rows.withColumn("everything", F.lit(0))
+    return number_large_groups(one_group, ["everything"], order, name).drop("everything")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group with their ``place``; ties at the cut are not extended.
 
     Up to a threshold Spark keeps only the leaders of each partition before it shuffles. Longer
-    rankings would lose that step, so they are numbered in parallel instead.
+    rankings would lose that step, so they are numbered by group size instead.
     """
-    if limit < 1:
-        raise ValueError(f"limit must be at least 1, not {limit}")
+    check_limit(limit)
     if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranking = Window.partitionBy(*group).orderBy(*sort_columns(order))
         return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
@@ -47,6 +67,12 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], l
     return leaders.withColumn("place", F.col("place").cast("int"))
 
 
+def check_limit(limit: int) -> None:
+    """Refuse a ranking of less than one row."""
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
+
+
 def longest_limit(questions: DataFrame) -> int:
     """The greatest ``row_limit`` asked for, and at least 1."""
     return max(questions.agg(F.max("row_limit")).first()[0] or 1, 1)

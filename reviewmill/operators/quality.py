@@ -34,7 +34,8 @@ def column_profile(export: DataFrame) -> DataFrame:
     every_column = export.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.array([_cell(name, no_text, rows=0) for name in REVIEW_COLUMNS]))
     )
-    distinct = cells.unionByName(every_column).groupBy("column_name", "value", "length").agg(F.sum("rows").alias("rows"))
+    per_value = cells.unionByName(every_column).groupBy("column_name", "value", "length")
+    distinct = per_value.agg(F.sum("rows").alias("rows"))
 
     name, value = F.col("column_name"), F.col("value")
     unreadable = value.isNotNull() & (

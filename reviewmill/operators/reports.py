@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import month_number
 from reviewmill.functions.values import STARS, is_high, is_low
+from reviewmill.operators.joins import broadcast_calendar
 
 # A burst is a day with at least this many low ratings ...
 BURST_MIN_RATINGS = 3
@@ -70,17 +71,16 @@ def customer_scorecard(by_customer: DataFrame) -> DataFrame:
         F.max("streak").cast("bigint").alias("longest_streak"),
     )
     products = by_customer.groupBy("customer_id").agg(F.count_distinct("product_id").alias("products"))
-    return customers.join(products, "customer_id").select(
-        "customer_id", *_MOOD_COUNTS, "avg_rating", "products", "active_days", "first_date", "last_date", "longest_streak"
-    )
+    activity = "products", "active_days", "first_date", "last_date", "longest_streak"
+    return customers.join(products, "customer_id").select("customer_id", *_MOOD_COUNTS, "avg_rating", *activity)
 
 
 def month_growth(trends: DataFrame) -> DataFrame:
     """Dated monthly counts with the change on the month before, a running total and the month's share."""
     count = F.col("monthly_review_count")
     dated = trends.withColumn("month_no", month_number(F.col("year"), F.col("month")))
-    # One row per calendar month. The join also drops the undated rows.
-    totals = F.broadcast(dated.groupBy("month_no").agg(F.sum(count).alias("month_total")))
+    # The join also drops the undated rows.
+    totals = broadcast_calendar(dated.groupBy("month_no").agg(F.sum(count).alias("month_total")))
     calendar = Window.partitionBy("product_id").orderBy("month_no")
     previous = F.coalesce(F.sum(count).over(calendar.rangeBetween(-1, -1)), F.lit(0))
     return dated.join(totals, "month_no").select(
@@ -113,14 +113,14 @@ def _per_period(id_days: DataFrame, id_column: str, distinct_name: str, summed:
     """
     calendar = Window.partitionBy(id_column).orderBy("review_date")
     seen = id_days.withColumn("last_seen", F.lag("review_date").over(calendar))
-    newcomers = [
-        F.count_if(F.isnull("last_seen") | (F.col("last_seen") < _period_start(grain))).alias(grain) for grain in _GRAINS
-    ]
+    newcomers, periods = [], []
+    for grain in _GRAINS:
+        start = _period_start(grain)
+        newcomers.append(F.count_if(F.isnull("last_seen") | (F.col("last_seen") < start)).alias(grain))
+        periods.append(
+            F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), F.col(grain).alias(distinct_name))
+        )
     days = seen.groupBy("review_date").agg(*newcomers, *_sums(summed))
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), _period_start(grain).alias("period_start"), F.col(grain).alias(distinct_name))
-        for grain in _GRAINS
-    ]
     return days.select(F.inline(F.array(periods)), *summed)
 
 

@@ -11,8 +11,15 @@ from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions.dates import parse_iso_date
 from reviewmill.functions.values import null_if_empty, parse_parameter_int
 from reviewmill.operators.counters import COUNTERS
-from reviewmill.operators.joins import Salting
-from reviewmill.operators.numbering import DEFAULT_LIMIT, longest_limit, number_rows, top_per_group
+from reviewmill.operators.joins import HotKeys
+from reviewmill.operators.numbering import (
+    DEFAULT_LIMIT,
+    longest_limit,
+    number_large_groups,
+    number_small_groups,
+    top_per_group,
+)
+from reviewmill.storage.scratch import materialize
 
 REVIEW_ROUTES = ("product", "product_star", "customer")
 RANKING_ROUTES = tuple(counter.route for counter in COUNTERS)
@@ -64,7 +71,7 @@ def reply_rows() -> Column:
 def request_outcomes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
     """Per request, its ``status`` (other, invalid, empty or ok) and the length of its reply."""
     logged = parse_requests(requests).select("request_id", "served", "row_limit", *QUESTION)
-    sized = Salting.measure(logged, QUESTION).join(logged.distinct(), sizes, spread=["request_id"], how="left")
+    sized = HotKeys.measure(logged, QUESTION).join(logged.distinct(), sizes, spread=["request_id"], how="left")
     status = (
         F.when(~F.col("served"), "other")
         .when(F.isnull("asked"), "invalid")
@@ -75,26 +82,35 @@ def request_outcomes(requests: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def answer_review_requests(requests: DataFrame, by_product: DataFrame, by_customer: DataFrame) -> DataFrame:
-    """The whole reply, numbered in served order, to every valid review lookup in the log."""
+    """The whole reply, numbered in served order, to every valid review lookup in the log.
+
+    A reply of ordinary length is joined and numbered after one shuffle. The few very long ones are
+    joined with their broadcast questions and numbered in parallel ranges.
+    """
     questions = _questions(requests, REVIEW_ROUTES).drop("row_limit")
     # One leading sort value serves both orders: rising stars, or falling dates.
-    of_products = _as_product_replies(by_product.select(*REVIEW_COLUMNS, F.col("star_rating").alias("lead")))
-    of_customers = _as_customer_replies(by_customer.select(*REVIEW_COLUMNS, (-F.unix_date("review_date")).alias("lead")))
-    stored = of_products.unionByName(of_customers)
-    replies = Salting.measure(stored, QUESTION).join(stored, questions, spread=["review_id", "lead"])
-    numbered = number_rows(replies, QUESTION, ["lead", "-review_id"])
-    return numbered.select(*QUESTION, "row_no", "request_count", *REVIEW_COLUMNS)
+    of_products = by_product.select(*REVIEW_COLUMNS, F.col("star_rating").alias("lead"))
+    of_customers = by_customer.select(*REVIEW_COLUMNS, (-F.unix_date("review_date")).alias("lead"))
+    stored = _as_product_replies(of_products).unionByName(_as_customer_replies(of_customers))
+    order = ["lead", "-review_id"]
+
+    hot = HotKeys.measure(stored, QUESTION)
+    replies = number_small_groups(hot.other_rows(stored).join(questions, QUESTION), QUESTION, order, "row_no")
+    if hot:
+        long_replies = stored.join(F.broadcast(hot.hot_rows(questions)), QUESTION)
+        replies = replies.unionByName(number_large_groups(long_replies, QUESTION, order, "row_no"))
+    return replies.select(*QUESTION, "row_no", "request_count", *REVIEW_COLUMNS)
 
 
 def answer_ranking_requests(requests: DataFrame, counters: DataFrame) -> DataFrame:
     """The reply to every valid ranking request in the log. A day is ranked once for all its limits."""
-    questions = _questions(requests, RANKING_ROUTES).withColumn("review_date", F.col("asked").cast("date"))
+    questions = materialize(_questions(requests, RANKING_ROUTES).withColumn("review_date", F.col("asked").cast("date")))
     day = ["route", "review_date"]
     counts = counters.withColumn("route", _route_of_counter())
     limit = longest_limit(questions)
     leaders = top_per_group(counts, day, ["-review_count", "product_id", "customer_id"], limit)
-    salting = Salting(counts.groupBy(day).count(), day, F.least("count", F.lit(limit)))
-    replies = salting.join(leaders, questions, spread=["place"]).where(F.col("place") <= F.col("row_limit"))
+    hot = HotKeys(counts.groupBy(day).count(), day, F.least("count", F.lit(limit)))
+    replies = hot.join(leaders, questions, spread=["place"]).where(F.col("place") <= F.col("row_limit"))
     return replies.select(*day, "row_limit", "place", "request_count", "product_id", "customer_id", "review_count")
 
 
@@ -110,7 +126,8 @@ def _product_and_star(product: Column, star: Column) -> Column:
 def _as_product_replies(rows: DataFrame) -> DataFrame:
     """Each row under the two questions it answers: its product, and its product and star."""
     product = F.col("product_id")
-    asked = F.create_map(F.lit("product"), product, F.lit("product_star"), _product_and_star(product, F.col("star_rating")))
+    with_star = _product_and_star(product, F.col("star_rating"))
+    asked = F.create_map(F.lit("product"), product, F.lit("product_star"), with_star)
     return rows.select("*", F.explode(asked).alias(*QUESTION))
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.jobs import etl
-from reviewmill.jobs.loads import each_load
+from reviewmill.jobs.loads import FIRST_LOAD, each_load
 from reviewmill.plans import inputs
 from reviewmill.sources import csv_files
-from reviewmill.sources.datasets import read_dataset
+from reviewmill.sources.datasets import dataset_path, read_dataset
 from reviewmill.storage.scratch import Scratch
-from reviewmill.storage.warehouse import COLLECTIONS, SERVING_TABLES, Warehouse
+from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 
 
 def summary_collections_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +39,18 @@ def serving_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into all nine tables and report their sizes."""
-    files = read_dataset(spark, data_dir, "review_files").select("file_name", "content")
-    warehouse = Warehouse(spark, inputs.new_output(spark))
-    etl.load_files(csv_files.split_files(files), warehouse)
-    return warehouse.figures()
+    source = dataset_path(data_dir, "review_files")
+    return etl.run_etl(spark, source, inputs.new_output(spark), "deliveries").figures()
 
 
 def full_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after a run that ends with four tables stored, and after starting it again."""
-    output = inputs.new_output(spark)
-    attempts = {"stopped": (*COLLECTIONS, "reviews_by_product"), "finished": COLLECTIONS + SERVING_TABLES}
-    reports = []
-    for phase, tables in attempts.items():
-        warehouse = Warehouse(spark, output)
-        etl.load_export(inputs.export(spark, data_dir), warehouse, inputs.FIRST_LOAD, tables)
-        reports.append(warehouse.figures().select(F.lit(phase).alias("phase"), "*"))
+    source, output = dataset_path(data_dir, "raw_reviews"), inputs.new_output(spark)
+    attempts = {"stopped": (*COLLECTIONS, "reviews_by_product"), "finished": ALL_TABLES}
+    reports = [
+        etl.run_etl(spark, source, output, "parquet", tables).figures().select(F.lit(phase).alias("phase"), "*")
+        for phase, tables in attempts.items()
+    ]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -62,7 +59,7 @@ def full_etl_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, inputs.new_output(spark))
     reloads = each_load(read_dataset(spark, data_dir, "review_reloads"))
     reports = []
-    for load_seq, export in [(inputs.FIRST_LOAD, inputs.export(spark, data_dir)), *reloads]:
+    for load_seq, export in [(FIRST_LOAD, inputs.export(spark, data_dir)), *reloads]:
         etl.load_export(export, warehouse, load_seq)
         reports.append(warehouse.figures().select(F.lit(load_seq).alias("load_seq"), "*"))
     return reduce(DataFrame.unionByName, reports)
@@ -72,4 +69,4 @@ def _run_from_csv(spark: SparkSession, data_dir: str, tables: Sequence[str]) ->
     with Scratch(spark) as scratch:
         delivery = f"{scratch.path}/export"
         csv_files.write_export(inputs.export(spark, data_dir), delivery)
-        return etl.run_etl(spark, delivery, inputs.new_output(spark), tables=tables).stored_rows(tables)
+        return etl.run_etl(spark, delivery, inputs.new_output(spark), "csv", tables).stored_rows(tables)

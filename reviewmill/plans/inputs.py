@@ -1,17 +1,15 @@
 """The inputs and scratch outputs that the named queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewmill.jobs.etl import load_export
+from reviewmill.jobs.loads import FIRST_LOAD, as_first_load
 from reviewmill.operators import counters, keyed, requests
 from reviewmill.operators.cleaning import clean_lenient, clean_strict
 from reviewmill.sources.datasets import read_dataset
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.warehouse import Warehouse
 
-FIRST_LOAD = 0
-
 
 def export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review export, all text."""
@@ -30,12 +28,12 @@ def lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's strict rows as the load that all later ones follow."""
-    return strict(spark, data_dir).withColumn("load_seq", F.lit(FIRST_LOAD))
+    return as_first_load(strict(spark, data_dir))
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The strict rows of the later loads of changes."""
-    return clean_strict(read_dataset(spark, data_dir, "review_updates").drop("received_at"))
+    """The later loads of changes, all text."""
+    return read_dataset(spark, data_dir, "review_updates")
 
 
 def periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +44,8 @@ def periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the full reply to every question that the export can answer."""
     rows = strict(spark, data_dir)
-    return requests.reply_sizes(keyed.reviews_by_product(rows), keyed.reviews_by_customer(rows), counters.all_counters(rows))
+    by_product, by_customer = keyed.reviews_by_product(rows), keyed.reviews_by_customer(rows)
+    return requests.reply_sizes(by_product, by_customer, counters.all_counters(rows))
 
 
 def new_output(spark: SparkSession) -> str:

@@ -27,7 +27,8 @@ def date_in_format(text: str, number: int) -> str:
     }
     year = f"nullif({part['y']}, 0)" if "Y" in fields else f"1969 + ({part['y']} + 31) % 100"
     shape = separator.join(_FIELDS[field] for field in fields)
-    return f"CASE WHEN regexp_full_match({stripped}, '{shape}') THEN TRY(make_date({year}, {part['m']}, {part['d']})) END"
+    day = f"TRY(make_date({year}, {part['m']}, {part['d']}))"
+    return f"CASE WHEN regexp_full_match({stripped}, '{shape}') THEN {day} END"
 
 
 def strict_date(text: str, order: tuple[int, ...] = (1, 2, 3, 4, 5, 6)) -> str:
@@ -37,7 +38,8 @@ def strict_date(text: str, order: tuple[int, ...] = (1, 2, 3, 4, 5, 6)) -> str:
 
 def iso_date(text: str) -> str:
     """The day written exactly as YYYY-MM-DD."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
+    fits = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    return f"CASE WHEN {fits} AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
 
 
 def trimmed(text: str) -> str:
@@ -53,7 +55,8 @@ def integer(text: str) -> str:
 def rating(text: str) -> str:
     """The finite decimal number in a text."""
     number = f"TRY_CAST({trimmed(text)} AS DOUBLE)"
-    return rf"CASE WHEN regexp_full_match({trimmed(text)}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite({number}) THEN {number} END"
+    fits = rf"regexp_full_match({trimmed(text)}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+    return f"CASE WHEN {fits} AND isfinite({number}) THEN {number} END"
 
 
 def stars(text: str) -> str:

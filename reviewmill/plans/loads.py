@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.jobs.etl import load_export, load_stamp
-from reviewmill.jobs.loads import ProductFigures, each_load, merge_loads
+from reviewmill.jobs.etl import load_export
+from reviewmill.jobs.loads import FIRST_LOAD, ProductFigures, each_load, merge_loads
 from reviewmill.operators import changes
 from reviewmill.operators.cleaning import clean_strict
-from reviewmill.operators.keyed import BY_REVIEW, with_customer
+from reviewmill.operators.keyed import BY_REVIEW
 from reviewmill.plans import inputs
 from reviewmill.sources.datasets import read_dataset
 from reviewmill.storage.warehouse import COUNTER_TABLES, review_table
@@ -22,7 +22,7 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored by-customer table after merging every load of changes into it."""
     table = inputs.warehouse_with(spark, data_dir, "reviews_by_customer").reviews_by_customer
-    merge_loads(table, with_customer(inputs.updates(spark, data_dir)))
+    merge_loads(table, inputs.updates(spark, data_dir))
     return table.read()
 
 
@@ -30,7 +30,7 @@ def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table merged on the review id alone, where any edit replaces the old version."""
     table = review_table(spark, inputs.new_output(spark), BY_REVIEW)
     first_load = inputs.first_load(spark, data_dir)
-    table.load(first_load, load_stamp(inputs.FIRST_LOAD))
+    table.load(first_load, FIRST_LOAD)
     merge_loads(table, inputs.updates(spark, data_dir))
     return table.read().select(first_load.columns)
 
@@ -46,7 +46,7 @@ def reload_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the stored total and mean rating of each product that the load changed."""
     figures = ProductFigures(spark, inputs.new_output(spark))
-    first = figures.refresh(inputs.first_load(spark, data_dir))
+    first = figures.start(inputs.export(spark, data_dir))
     return first.unionByName(figures.refresh(inputs.updates(spark, data_dir)))
 
 
@@ -63,8 +63,7 @@ def stale_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, its rejected, superseded, inserted, updated, unchanged and late rows."""
-    updates = read_dataset(spark, data_dir, "review_updates")
-    return changes.load_change_summary(inputs.strict(spark, data_dir), updates)
+    return changes.load_change_summary(inputs.strict(spark, data_dir), inputs.updates(spark, data_dir))
 
 
 def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +72,5 @@ def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.first_load(spark, data_dir).unionByName(inputs.updates(spark, data_dir))
+    later = clean_strict(inputs.updates(spark, data_dir).drop("received_at"))
+    return inputs.first_load(spark, data_dir).unionByName(later)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmill.jobs.serving import top_of_day
 from reviewmill.operators import rankings
 from reviewmill.operators.counters import BACKER, HATER, PRODUCT, VERIFIED, Counter, daily_counts
-from reviewmill.operators.numbering import DEFAULT_LIMIT
+from reviewmill.operators.numbering import DEFAULT_LIMIT, check_limit
 from reviewmill.operators.periods import period_counts
 from reviewmill.plans import inputs
 
@@ -16,22 +16,30 @@ DAY = datetime.date(2024, 1, 15)
 LIMIT_EACH_DAY = 3
 
 
-def top_products_day(spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def top_products_day(
+    spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """The most reviewed products of a day."""
     return _top_of_day(spark, data_dir, PRODUCT, day, limit)
 
 
-def top_verified_customers_day(spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def top_verified_customers_day(
+    spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """The customers with the most verified reviews of a day."""
     return _top_of_day(spark, data_dir, VERIFIED, day, limit)
 
 
-def top_haters_day(spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def top_haters_day(
+    spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """The customers with the most one- and two-star reviews of a day."""
     return _top_of_day(spark, data_dir, HATER, day, limit)
 
 
-def top_backers_day(spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def top_backers_day(
+    spark: SparkSession, data_dir: str, day: datetime.date = DAY, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
     """The customers with the most four- and five-star reviews of a day."""
     return _top_of_day(spark, data_dir, BACKER, day, limit)
 
@@ -76,6 +84,7 @@ def _counts(spark: SparkSession, data_dir: str, counter: Counter) -> DataFrame:
 
 
 def _top_of_day(spark: SparkSession, data_dir: str, counter: Counter, day: datetime.date, limit: int) -> DataFrame:
+    check_limit(limit)
     return top_of_day(inputs.warehouse_with(spark, data_dir, counter.table), counter, day, limit)
 
 

@@ -31,12 +31,12 @@ def stream_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored by-product table under a stream of changes that arrive out of order."""
     table = inputs.warehouse_with(spark, data_dir, "reviews_by_product").reviews_by_product
-    return replay(read_dataset(spark, data_dir, "review_updates"), ReviewUpserts(table, inputs.new_output(spark)))
+    return replay(inputs.updates(spark, data_dir), ReviewUpserts(table, inputs.new_output(spark)))
 
 
 def stream_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a review in the stream of changes, passed on once."""
-    return replay(read_dataset(spark, data_dir, "review_updates"), DistinctReviews(spark, inputs.new_output(spark)))
+    return replay(inputs.updates(spark, data_dir), DistinctReviews(spark, inputs.new_output(spark)))
 
 
 def stream_hater_sprees(spark: SparkSession, data_dir: str) -> DataFrame:

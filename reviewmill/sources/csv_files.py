@@ -111,7 +111,8 @@ def _split_lines(text: DataFrame) -> DataFrame:
     """
     lines = _placed_lines(text)
     file_columns = ["file_name", "header_width", "missing_columns", "positions"]
-    single = lines.where(~F.col("enclosed") & F.col("filled")).select(*file_columns, "is_header", F.col("line").alias("record"))
+    outside = lines.where(~F.col("enclosed") & F.col("filled"))
+    single = outside.select(*file_columns, "is_header", F.col("line").alias("record"))
 
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
     joined = (
@@ -137,15 +138,16 @@ def _placed_lines(text: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     odd_before = F.col("odd_before_block") + F.count_if("odd").over(so_far) - F.col("odd").cast("int")
-    last_odd_line = F.coalesce(F.max(F.when(F.col("odd"), F.col("line_no"))).over(so_far), F.min("line_no").over(so_far))
+    last_odd_line = F.max(F.when(F.col("odd"), F.col("line_no"))).over(so_far)
     counted = lines.join(_block_summaries(lines), ["file_name", "block"]).withColumns(
         {
             "odd_before": odd_before,
-            "lines_open": F.col("line_no") - last_odd_line,
+            "lines_open": F.col("line_no") - F.coalesce(last_odd_line, F.min("line_no").over(so_far)),
             "is_header": F.col("has_header") & F.col("filled") & (F.count_if("filled").over(so_far) == 1),
         }
     )
-    return counted.withColumns({"enclosed": F.col("odd") | (F.col("odd_before") % 2 == 1), "pair_no": _checked_pair_no()})
+    enclosed = F.col("odd") | (F.col("odd_before") % 2 == 1)
+    return counted.withColumns({"enclosed": enclosed, "pair_no": _checked_pair_no()})
 
 
 def _checked_pair_no() -> Column:

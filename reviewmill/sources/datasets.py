@@ -1,6 +1,7 @@
 """The Parquet datasets of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewmill.columns import EXPORT_SCHEMA
 
@@ -26,5 +27,21 @@ SCHEMAS = {
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One dataset of a data folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One dataset of a data folder."""
+    return read_as(spark, dataset_path(data_dir, name), name)
+
+
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a dataset."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Any Parquet location, read with the declared schema of a dataset."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files below a path. None is opened."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"

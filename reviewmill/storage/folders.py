@@ -1,6 +1,6 @@
 """Folder operations on whatever file system Spark is configured for."""
 
-from __future__ import annotations
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,26 +11,37 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._location)
 
     def names(self) -> list[str]:
-        """Names of the entries directly inside; none if the folder does not exist."""
+        """Names of the entries directly inside, hidden ones apart; none if the folder does not exist."""
         if not self._files.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith("."))
 
     def has(self, name: str) -> bool:
         """Whether an entry exists below the folder."""
         return self._files.exists(self._entry(name))
 
+    def mark(self, name: str) -> None:
+        """Put an empty file into the folder, unless it is there."""
+        self._files.createNewFile(self._entry(name))
+
     def size_of(self, name: str) -> int:
         """Bytes held by an entry and everything below it."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    @cached_property
+    def _location(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _entry(self, name: str):
         return self._location.suffix(f"/{name}")

@@ -2,25 +2,34 @@
 
 Rows are range-partitioned and sorted on the full sort key. A busy product or day therefore spreads
 over as many tasks and files as it needs, and Parquet statistics exclude all other row groups.
+
+Directories get finer as a load gets larger, so a small load does not scatter into tiny files. The
+fineness is itself a directory level, which lets a reader prune every load with the same filter.
 """
 
+import datetime
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.ordering import sort_columns
 
-# A bucket directory holds the output of about this many writing tasks.
-TASKS_PER_BUCKET = 8
+_GIB = 2**30
+# A load gets one bucket directory for each such amount of input, up to a limit that keeps listing cheap.
+BYTES_PER_BUCKET = _GIB
+MAX_BUCKETS = 4096
+# From these amounts of input on, a load gets a directory per month or per day instead of per year.
+MONTHLY_FROM_BYTES = _GIB
+DAILY_FROM_BYTES = 100 * _GIB
 
 
 class Layout(Protocol):
-    """Directories and sort order of a table."""
+    """The column that a table is asked by, its directory columns with their types, and its row order."""
 
     lookup: str
-    directories: dict[str, str]
+    directories: ClassVar[dict[str, str]]
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with their directory columns, partitioned and sorted for writing."""
@@ -35,7 +44,7 @@ class AsWritten:
 
     lookup: str
 
-    directories = {}
+    directories: ClassVar = {}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -46,22 +55,17 @@ class AsWritten:
 
 @dataclass(frozen=True)
 class ByKey:
-    """Directories by hash of an id; there are far too many ids for one directory each.
-
-    The number of buckets grows with the session's shuffle partitions. It is itself a directory
-    level, so a reader prunes correctly without knowing how the table was written.
-    """
+    """Directories by hash of an id; there are far too many ids for one directory each."""
 
     lookup: str
     order: tuple[str, ...] = ()
 
-    directories = {"buckets": "int", "bucket": "int"}
+    directories: ClassVar = {"buckets": "int", "bucket": "int"}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bucketed = rows.withColumn("buckets", F.lit(max(1, tasks // TASKS_PER_BUCKET)))
-        bucketed = bucketed.withColumn("bucket", _bucket_of(F.col(self.lookup)))
-        return _in_ranges(bucketed, "buckets", "bucket", self.lookup, *self.order)
+        buckets = min(_input_bytes(rows) // BYTES_PER_BUCKET + 1, MAX_BUCKETS)
+        placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", _bucket_of(F.col(self.lookup)))
+        return _in_ranges(placed, *self.directories, self.lookup, *self.order)
 
     def holding(self, value) -> Column:
         return (F.col("bucket") == _bucket_of(F.lit(value))) & (F.col(self.lookup) == value)
@@ -69,24 +73,26 @@ class ByKey:
 
 @dataclass(frozen=True)
 class ByDate:
-    """Directories by month and rows sorted by day, which avoids a tiny file for every quiet day."""
+    """Directories by day, month or year, with the rows inside sorted by day."""
 
     lookup: str
     order: tuple[str, ...] = ()
 
-    directories = {"month_start": "date"}
+    directories: ClassVar = {"grain": "string", "first_day": "date"}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        monthly = rows.withColumn("month_start", F.trunc(self.lookup, "month"))
-        return _in_ranges(monthly, "month_start", self.lookup, *self.order)
+        size = _input_bytes(rows)
+        grain = "day" if size >= DAILY_FROM_BYTES else "month" if size >= MONTHLY_FROM_BYTES else "year"
+        placed = rows.withColumn("grain", F.lit(grain)).withColumn("first_day", _first_day(F.col(self.lookup)))
+        return _in_ranges(placed, *self.directories, self.lookup, *self.order)
 
-    def holding(self, value) -> Column:
+    def holding(self, value: datetime.date) -> Column:
         return self.between(value, value)
 
-    def between(self, first, last) -> Column:
+    def between(self, first: datetime.date, last: datetime.date) -> Column:
         """The condition, with directory pruning, for the days from ``first`` to ``last``."""
-        months = F.col("month_start").between(first.replace(day=1), last)
-        return months & F.col(self.lookup).between(first, last)
+        directories = F.col("first_day").between(_first_day(F.lit(first)), last)
+        return directories & F.col(self.lookup).between(first, last)
 
 
 def _bucket_of(value: Column) -> Column:
@@ -94,6 +100,17 @@ def _bucket_of(value: Column) -> Column:
     return F.pmod(F.hash(value.cast("string")), F.col("buckets"))
 
 
+def _first_day(day: Column) -> Column:
+    grain = F.col("grain")
+    return F.when(grain == "year", F.trunc(day, "year")).when(grain == "month", F.trunc(day, "month")).otherwise(day)
+
+
 def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     columns = sort_columns(order)
     return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind the rows, as ``explain("cost")`` shows it. No data is read."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))

@@ -1,14 +1,12 @@
 """Parquet tables that take loads without rewriting what they already hold.
 
-Every write goes to a new numbered folder and counts only once Spark has marked it ``_SUCCESS``.
-So a load costs what the load holds, a failed write changes nothing, and a running reader is never
-disturbed. Reading combines the current folders with an ordinary DataFrame step that depends on the
-kind of table. Nothing is ever deleted; ``superseded`` names what a retention policy may remove.
+Every load is an ordinary Spark write to a new numbered folder, and counts only once Spark has marked
+it ``_SUCCESS``. So a load costs what the load holds, a failed write changes nothing, and a running
+reader is never disturbed. Reading combines the current folders with one DataFrame step that depends
+on the kind of table. Nothing is ever deleted; ``superseded`` names what a retention policy may remove.
 A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 import re
 from collections.abc import Sequence
 from functools import cached_property, reduce
@@ -18,34 +16,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewmill.operators.joins import broadcast_calendar
 from reviewmill.operators.keyed import Keying, winners
 from reviewmill.storage.folders import Folder
-from reviewmill.storage.layouts import ByDate, Layout
+from reviewmill.storage.layouts import Layout
 
+# The ``last_load`` of a table that has taken no numbered load.
+NO_LOAD = -1
 # With more current folders than this, the newer and smaller ones are rewritten as one.
 MAX_CURRENT_FOLDERS = 12
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)(?:-([a-z]+-\d+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)(?:-load-(\d+))?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class Write(NamedTuple):
-    """One folder of a table. It stands for the writes numbered ``first`` to ``last``."""
+class _Write(NamedTuple):
+    """One folder of a table. It stands for the writes ``first`` to ``last`` and loads up to ``load``."""
 
     first: int
     last: int
-    stamp: str | None
+    load: int
 
     @property
     def name(self) -> str:
-        return f"{self.first:06d}-{self.last:06d}" + (f"-{self.stamp}" if self.stamp else "")
+        return f"{self.first:06d}-{self.last:06d}" + ("" if self.load == NO_LOAD else f"-load-{self.load}")
 
 
 class Table:
     """A table that each load replaces whole.
 
-    A load may carry a stamp such as ``load-3`` or ``batch-17``. A table ignores a load whose stamp
-    it already holds, which makes restarted jobs and replayed stream batches harmless.
+    Loads may be numbered from 0 upward. A table passes over a load unless its number is above all it
+    has taken, which makes restarted jobs and replayed stream batches harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, file_format: str = "parquet"):
@@ -65,111 +66,123 @@ class Table:
         self.folder.create()
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The rows as they stand now. ``where`` may use the lookup and directory columns."""
+        """The rows as they stand now, whatever is loaded later.
+
+        ``where`` may use the lookup and directory columns.
+        """
         return self._read(self._current(), where)
 
     def find(self, value) -> DataFrame:
         """The rows with one value of the lookup column."""
         return self.read(self.layout.holding(value))
 
-    def load(self, rows: DataFrame, stamp: str | None = None) -> None:
-        """Replace the table's content."""
-        if stamp not in self.stamps():
-            self._write(rows, Write(0, self._next_number(), stamp))
+    def load(self, rows: DataFrame, number: int | None = None) -> None:
+        """Take the rows in one step, unless the table already has the load of this ``number``."""
+        taken = self.last_load()
+        if number is None:
+            self._take(rows, taken)
+        elif number < 0:
+            raise ValueError(f"loads are numbered from 0, not {number}")
+        elif number > taken:
+            self._take(rows, number)
+
+    def last_load(self) -> int:
+        """The highest load number that the table has taken."""
+        return next((write.load for write in self._newest_first() if self._is_finished(write)), NO_LOAD)
 
-    def stamps(self) -> set[str]:
-        """Stamps of the loads that the table has taken."""
-        return {write.stamp for write in self._finished() if write.stamp}
+    def compact(self) -> None:
+        """Rewrite the table as one folder, after which reading it needs no shuffle."""
+        self._rewrite(self._current())
 
     def superseded(self) -> list[str]:
         """Paths that no new reader needs: replaced content and writes that never finished."""
         current = self._current()
-        newest = current[-1].last if current else -1
-        old = [write for write in self._writes() if write.last < newest and write not in current]
-        return [f"{self.folder.path}/{write.name}" for write in old]
+        older = (write for write in self._newest_first() if current and write.last < current[-1].last)
+        return [self._path(write) for write in older if write not in current]
+
+    def _take(self, rows: DataFrame, load: int) -> None:
+        self._write(rows, _Write(0, self._next_write(), load))
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         """The content that two or more folders, oldest first, stand for together."""
-        return parts[-1]
+        return reduce(DataFrame.unionByName, parts)
 
-    def _writes(self) -> list[Write]:
+    def _newest_first(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        writes = (Write(int(match[1]), int(match[2]), match[3]) for match in matches)
-        return sorted(writes, key=lambda write: write.last)
+        writes = (_Write(*map(int, match.groups(NO_LOAD))) for match in matches)
+        return sorted(writes, key=lambda write: write.last, reverse=True)
+
+    def _current(self) -> list[_Write]:
+        """The finished folders that no later one stands for, oldest first."""
+        current: list[_Write] = []
+        for write in self._newest_first():
+            if (not current or write.last < current[0].first) and self._is_finished(write):
+                current.insert(0, write)
+        return current
 
-    def _finished(self) -> list[Write]:
-        return [write for write in self._writes() if self.folder.has(f"{write.name}/_SUCCESS")]
+    def _is_finished(self, write: _Write) -> bool:
+        return self.folder.has(f"{write.name}/_SUCCESS")
 
-    def _current(self) -> list[Write]:
-        current: list[Write] = []
-        for write in self._finished():
-            current = [older for older in current if older.last < write.first] + [write]
-        return current
+    def _next_write(self) -> int:
+        return next((write.last + 1 for write in self._newest_first()), 0)
 
-    def _next_number(self) -> int:
-        return max((write.last for write in self._writes()), default=-1) + 1
+    def _path(self, write: _Write) -> str:
+        return f"{self.folder.path}/{write.name}"
 
-    def _read(self, writes: Sequence[Write], where: Column | None = None) -> DataFrame:
+    def _read(self, writes: Sequence[_Write], where: Column | None = None) -> DataFrame:
         if not writes:
             fields = StructType.fromDDL(self.schema)
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
         directories = (f"{name} {kind}" for name, kind in self.layout.directories.items())
         reader = self.spark.read.format(self.file_format).schema(", ".join([self.schema, *directories]))
-        parts = [reader.load(f"{self.folder.path}/{write.name}") for write in writes]
+        parts = [reader.load(self._path(write)) for write in writes]
         if where is not None:
             parts = [part.where(where) for part in parts]
         parts = [part.drop(*self.layout.directories) for part in parts]
         return parts[0] if len(parts) == 1 else self._combine(parts).select(self.columns)
 
-    def _write(self, rows: DataFrame, write: Write) -> None:
-        if not _FOLDER_NAME.fullmatch(write.name):
-            raise ValueError(f"a stamp is a word, a hyphen and a number, not {write.stamp!r}")
+    def _write(self, rows: DataFrame, write: _Write) -> None:
         writer = self.layout.arrange(rows.select(self.columns)).write.format(self.file_format)
-        writer.options(**_MARK_SUCCESS).partitionBy(*self.layout.directories).save(f"{self.folder.path}/{write.name}")
+        writer.options(**_MARK_SUCCESS).partitionBy(*self.layout.directories).save(self._path(write))
 
+    def _rewrite(self, writes: Sequence[_Write]) -> None:
+        if len(writes) > 1:
+            self._write(self._read(writes), _Write(writes[0].first, self._next_write(), writes[-1].load))
 
-class MergedTable(Table):
-    """A table in which each load joins the earlier ones; subclasses say how."""
 
-    def load(self, rows: DataFrame, stamp: str | None = None) -> None:
-        """Merge the rows into the table."""
-        if stamp in self.stamps():
-            return
-        number = self._next_number()
-        self._write(rows, Write(number, number, stamp))
+class AppendedTable(Table):
+    """A table in which each load is added to the earlier ones. Its subclasses merge them as well."""
+
+    def _take(self, rows: DataFrame, load: int) -> None:
+        number = self._next_write()
+        self._write(rows, _Write(number, number, load))
         current = self._current()
         if len(current) > MAX_CURRENT_FOLDERS:
             sizes = [self.folder.size_of(write.name) for write in current]
             # A folder is left alone until the loads after it have grown as large as it is.
-            outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-            self._rewrite(current[min(next(outgrown, len(sizes)), len(sizes) - 2) :])
+            outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+            self._rewrite(current[next(outgrown, -2) :])
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, after which reading it needs no shuffle."""
-        self._rewrite(self._current())
 
-    def _rewrite(self, writes: Sequence[Write]) -> None:
-        if len(writes) > 1:
-            self._write(self._read(writes), Write(writes[0].first, self._next_number(), writes[-1].stamp))
+class KeyedTable(AppendedTable):
+    """One row per key: a loaded row replaces the stored one if it ranks higher (an upsert).
 
-
-class KeyedTable(MergedTable):
-    """One row per key: a loaded row replaces the stored one if it ranks higher (an upsert)."""
+    A load may repeat a key. Rows with a null in the key cannot be looked up and are left out.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, keying: Keying):
         super().__init__(spark, path, schema, layout)
         self.keying = keying
 
-    def load(self, rows: DataFrame, stamp: str | None = None) -> None:
-        """Upsert the rows, which may repeat a key."""
-        super().load(winners(rows, self.keying), stamp)
+    def _take(self, rows: DataFrame, load: int) -> None:
+        super()._take(winners(rows.dropna(subset=self.keying.key), self.keying), load)
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return winners(reduce(DataFrame.unionByName, parts), self.keying)
+        return winners(super()._combine(parts), self.keying)
 
 
-class SummedTable(MergedTable):
-    """One row per key: the other columns of a loaded row are added to the stored ones."""
+class SummedTable(AppendedTable):
+    """One row per key, also in a load: the other columns of a loaded row are added to the stored ones."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, key: Sequence[str]):
         super().__init__(spark, path, schema, layout)
@@ -177,30 +190,31 @@ class SummedTable(MergedTable):
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
-        return reduce(DataFrame.unionByName, parts).groupBy(*self.key).agg(*sums)
+        return super()._combine(parts).groupBy(*self.key).agg(*sums)
 
 
-class GroupedTable(MergedTable):
+class GroupedTable(AppendedTable):
     """A load replaces all stored rows of each lookup value that it holds; other values stay."""
 
     def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        group = self.layout.lookup
         numbered = [part.withColumn("part_no", F.lit(at)) for at, part in enumerate(parts)]
-        later = reduce(DataFrame.unionByName, numbered[1:])
-        owners = later.groupBy(group).agg(F.max("part_no").alias("owner"))
-        if isinstance(self.layout, ByDate):
-            # One row per calendar day.
-            owners = F.broadcast(owners)
-        rows = numbered[0].unionByName(later).join(owners, group, "left")
+        later = super()._combine(numbered[1:])
+        rows = numbered[0].unionByName(later).join(self._owners(later), self.layout.lookup, "left")
         return rows.where(F.col("part_no") == F.coalesce("owner", F.lit(0)))
 
+    def _owners(self, later: DataFrame) -> DataFrame:
+        return later.groupBy(self.layout.lookup).agg(F.max("part_no").alias("owner"))
+
 
 class CounterTable(GroupedTable):
     """Daily counts in which a load replaces whole days.
 
-    To replace a day on which it counts nothing, a load holds a row without a positive count for
-    that day. Readers never see such rows.
+    To replace a day on which it counts nothing, a load holds a row with a count of 0 for that day.
+    Readers never see such rows.
     """
 
     def read(self, where: Column | None = None) -> DataFrame:
         return super().read(where).where(F.col("review_count") > 0)
+
+    def _owners(self, later: DataFrame) -> DataFrame:
+        return broadcast_calendar(super()._owners(later))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewmill.columns import strict_schema
 from reviewmill.operators import keyed
 from reviewmill.operators.counters import COUNTERS, Counter
+from reviewmill.storage.folders import Folder
 from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
 from reviewmill.storage.tables import CounterTable, KeyedTable, Table
 
@@ -30,7 +31,8 @@ def review_table(spark: SparkSession, path: str, keying: keyed.Keying, order: tu
 class Warehouse:
     """The served tables below one root folder, each in a folder of its name.
 
-    ``rejected_files`` lists the files that the latest load from CSV had to leave out.
+    ``rejected_files`` lists the files that the latest load from CSV had to leave out, and the folder
+    ``loads`` records which source each run was started on.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -65,6 +67,17 @@ class Warehouse:
         )
         self.tables: dict[str, Table] = {name: getattr(self, name) for name in COLLECTIONS + REVIEW_TABLES}
         self.tables.update({counter.table: table for counter, table in self.counters.items()})
+        self._loads = Folder(spark, f"{root}/loads")
+
+    def begin_load(self, fingerprint: str) -> int:
+        """The number of the latest load if it came from this source; otherwise a new, higher number."""
+        begun = self._loads.names()
+        numbers = [int(name.partition("-")[0]) for name in begun]
+        latest = max(*numbers, *(table.last_load() for table in self.tables.values()))
+        if f"{latest}-{fingerprint}" in begun:
+            return latest
+        self._loads.mark(f"{latest + 1}-{fingerprint}")
+        return latest + 1
 
     def stored_rows(self, names: Sequence[str]) -> DataFrame:
         """The rows of several tables, tagged by ``table_name``; columns a table lacks are null."""
@@ -78,7 +91,8 @@ class Warehouse:
     def figures(self) -> DataFrame:
         """Per table, its rows, the reviews they stand for and the distinct keys it can be asked for."""
         entries = _stacked({name: _entries(table) for name, table in self.tables.items()}, "table_name")
-        every_table = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(self.tables))).alias("table_name"))
+        names = F.explode(F.lit(list(self.tables))).alias("table_name")
+        every_table = self.spark.range(1, numPartitions=1).select(names)
         return (
             entries.unionByName(every_table, allowMissingColumns=True)
             .groupBy("table_name")

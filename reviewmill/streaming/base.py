@@ -46,11 +46,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-def batch_stamp(batch_id: int) -> str:
-    """The stamp by which a table recognizes a replayed batch."""
-    return f"batch-{batch_id}"
-
-
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the caller's session can be left as it was."""

@@ -69,5 +69,4 @@ class ReviewUpserts(StreamJob):
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        keyed = clean_strict(stream).dropna(subset=self.table.keying.key)
-        return keyed.writeStream.foreachBatch(lambda batch, _: self.table.load(batch))
+        return clean_strict(stream).writeStream.foreachBatch(lambda batch, _: self.table.load(batch))

@@ -10,8 +10,8 @@ from reviewmill.operators.joins import prefilter
 from reviewmill.operators.sprees import LOW_RATING_COLUMNS, low_ratings, sprees
 from reviewmill.storage.layouts import AsWritten, ByKey
 from reviewmill.storage.scratch import Scratch
-from reviewmill.storage.tables import GroupedTable, SummedTable
-from reviewmill.streaming.base import StreamJob, batch_stamp
+from reviewmill.storage.tables import AppendedTable, GroupedTable
+from reviewmill.streaming.base import StreamJob
 
 
 class HaterSprees(StreamJob):
@@ -25,12 +25,8 @@ class HaterSprees(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.ratings = SummedTable(
-            spark,
-            f"{path}/low_ratings",
-            f"{strict_schema(*LOW_RATING_COLUMNS)}, copies bigint",
-            AsWritten("customer_id"),
-            LOW_RATING_COLUMNS,
+        self.ratings = AppendedTable(
+            spark, f"{path}/low_ratings", strict_schema(*LOW_RATING_COLUMNS), AsWritten("customer_id")
         )
         self.table = GroupedTable(
             spark,
@@ -46,8 +42,7 @@ class HaterSprees(StreamJob):
         return low_ratings(clean_strict(stream)).writeStream.foreachBatch(self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        stamp = batch_stamp(batch_id)
-        self.ratings.load(batch.groupBy(*LOW_RATING_COLUMNS).agg(F.count("*").alias("copies")), stamp)
+        self.ratings.load(batch, batch_id)
         with Scratch(self.spark) as scratch:
             histories = scratch.keep(prefilter(self.ratings.read(), batch.select("customer_id")))
-            self.table.load(sprees(histories), stamp)
+            self.table.load(sprees(histories), batch_id)

@@ -12,7 +12,7 @@ from reviewmill.operators.cleaning import clean_lenient, clean_strict
 from reviewmill.operators.counters import COUNTER_KEY, all_counters
 from reviewmill.storage.layouts import ByDate, ByKey
 from reviewmill.storage.tables import SummedTable
-from reviewmill.streaming.base import StreamJob, batch_stamp
+from reviewmill.streaming.base import StreamJob
 
 
 class DailyCounters(StreamJob):
@@ -35,7 +35,7 @@ class DailyCounters(StreamJob):
         return clean_strict(stream).drop("review_id", "review_body").writeStream.foreachBatch(self._add)
 
     def _add(self, strict: DataFrame, batch_id: int) -> None:
-        self.table.load(all_counters(strict), batch_stamp(batch_id))
+        self.table.load(all_counters(strict), batch_id)
 
 
 class ProductStats(StreamJob):
@@ -67,4 +67,4 @@ class ProductStats(StreamJob):
             F.count("star_rating").alias("ratings"),
             F.sum("star_rating").alias("rating_sum"),
         )
-        self.table.load(sums, batch_stamp(batch_id))
+        self.table.load(sums, batch_id)

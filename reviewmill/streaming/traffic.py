@@ -9,7 +9,7 @@ from reviewmill.operators.requests import QUESTION, parse_requests, reply_rows
 from reviewmill.storage.layouts import AsWritten
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import SummedTable
-from reviewmill.streaming.base import StreamJob, batch_stamp
+from reviewmill.streaming.base import StreamJob
 
 WINDOW = "5 minutes"
 
@@ -54,7 +54,7 @@ class RequestTraffic(StreamJob):
                 _total(F.col("uncached")).alias("uncached_requests"),
                 _total(reply_rows()).alias("rows_served"),
             )
-            self.table.load(traffic, batch_stamp(batch_id))
+            self.table.load(traffic, batch_id)
 
 
 def _total(per_request: Column) -> Column:
