@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"[^"]*")*+'
 _FIELD = rf"{_QUOTED}[^,\n]*(?<!\r(?=\n))"
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z)(?>{_FIELD})(?:,{_FIELD})*+"
+_FIELD_AND_COMMA = r'("[^"]*(?:""[^"]*)*+(?=",)|[^,]*)"?,'
 
 
 def split_records(text: Column) -> Column:
@@ -25,16 +26,15 @@ def first_record(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*),"), 1)
+    """The fields of a record. A quoted one keeps its opening quote as a mark for ``unquote``."""
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
     """The value of a field; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    inner = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '"'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def has_odd_quotes(line: Column) -> Column:

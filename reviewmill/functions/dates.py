@@ -5,8 +5,9 @@ year 0000. So a pattern decides which format a text has, the text is rewritten a
 and a cast decides whether that day exists. Unreadable text gives null, with ANSI mode on or off.
 """
 
+import datetime
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 MONTH_FIRST = ("YYYY-M-D", "M-D-YY", "M/D/YY", "YYYY/M/D", "D-M-YY", "D/M/YY")
 DAY_FIRST = ("YYYY-M-D", "YYYY/M/D", "D-M-YY", "D/M/YY", "M-D-YY", "M/D/YY")
 
+_FIELD = re.compile("[YMD]+")
 _FIELD_PATTERNS = {
-    "YYYY": r"(?<year>(?!0000)\d{4})",
-    "YY": r"(?<year>\d\d)",
-    "M": r"(?<month>1[0-2]|0?[1-9])",
-    "D": r"(?: (?=\d(?!\d)))?(?<day>3[01]|[12]\d|0?[1-9])",
+    "YYYY": r"(?!0000)(\d{4})",
+    "YY": r"(\d\d)",
+    "M": r"(1[0-2]|0?[1-9])",
+    "D": r"(?: (?=\d(?!\d)))?(3[01]|[12]\d|0?[1-9])",
 }
-_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 # Two-digit years from 69 to 99 lie in the 1900s, the others in the 2000s.
-_ENDS_IN_1900S = rf"(?:69|[7-9]\d){_PADDING}\z"
+_ENDS_IN_1900S = r"\A\D*\d+\D+\d+\D(?:69|[7-9])"
+_BEGINS_WITH_CENTURY = r"\A\D*\d{4}"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -39,14 +42,21 @@ def parse_review_date(text: Column, formats: Sequence[str] = MONTH_FIRST) -> Col
     so it cannot be the month of a later format. Plain ISO days, the bulk of any export, skip
     the rewriting.
     """
-    rewritten = _first_fit(text, formats, lambda fmt: _as_year_month_day(text, fmt))
-    return F.when(text.rlike(_ISO_DAY), text).otherwise(rewritten).try_cast("date")
+    pattern = _pattern(formats)
+    century = F.when(text.rlike(_BEGINS_WITH_CENTURY), "").when(text.rlike(_ENDS_IN_1900S), "19").otherwise("20")
+    rewritten = F.concat(century, F.regexp_replace(text, pattern, _year_month_day(formats)))
+    return F.when(text.rlike(_ISO_DAY), text).when(text.rlike(pattern), rewritten).try_cast("date")
 
 
 def date_format_number(text: Column) -> Column:
     """Position, from 1, of the format in ``MONTH_FIRST`` that reads the text; null if none."""
-    number = _first_fit(text, MONTH_FIRST, lambda fmt: F.lit(MONTH_FIRST.index(fmt) + 1))
-    return F.when(parse_review_date(text).isNotNull(), number)
+    fitting = (F.when(text.rlike(_pattern([fmt])), number) for number, fmt in enumerate(MONTH_FIRST, 1))
+    return F.when(parse_review_date(text).isNotNull(), F.coalesce(*fitting))
+
+
+def date_literal(day: datetime.date) -> Column:
+    """A day of any year as a column; ``lit`` fails on years below 1000."""
+    return F.lit(day.isoformat()).cast("date")
 
 
 def month_number(year: Column, month: Column) -> Column:
@@ -54,17 +64,15 @@ def month_number(year: Column, month: Column) -> Column:
     return year * 12 + month - 1
 
 
-def _pattern(fmt: str) -> str:
-    fields = re.sub("[YMD]+", lambda field: _FIELD_PATTERNS[field.group()], fmt)
-    return rf"\A{_PADDING}{fields}{_PADDING}\z"
-
-
-def _first_fit(text: Column, formats: Sequence[str], result: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(_pattern(fmt)), result(fmt)) for fmt in formats))
+def _pattern(formats: Sequence[str]) -> str:
+    """One pattern with an alternative per format and a group per field."""
+    alternatives = _FIELD.sub(lambda field: _FIELD_PATTERNS[field.group()], "|".join(formats))
+    return rf"\A{_PADDING}(?:{alternatives}){_PADDING}\z"
 
 
-def _as_year_month_day(text: Column, fmt: str) -> Column:
-    rewritten = F.regexp_replace(text, _pattern(fmt), "${year}-${month}-${day}")
-    if "YYYY" in fmt:
-        return rewritten
-    return F.concat(F.when(text.rlike(_ENDS_IN_1900S), "19").otherwise("20"), rewritten)
+def _year_month_day(formats: Sequence[str]) -> str:
+    """The replacement for ``_pattern``. It names the groups of all formats; all but one format's are empty."""
+    groups = {"Y": "", "M": "", "D": ""}
+    for number, field in enumerate(_FIELD.findall("|".join(formats)), 1):
+        groups[field[0]] += f"${number}"
+    return "-".join(groups.values())

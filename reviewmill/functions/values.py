@@ -13,8 +13,7 @@ STARS = (1, 2, 3, 4, 5)
 LOW_STARS = (1, 2)
 HIGH_STARS = (4, 5)
 
-_PLAIN_STARS = tuple(map(str, STARS))
-_INTEGER = r"[+-]?\d++"
+_INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
 
 
@@ -30,16 +29,13 @@ def is_missing(text: Column) -> Column:
 
 def parse_rating(text: Column) -> Column:
     """The finite decimal number in the text, uncut."""
-    number = F.when(_is_padded(text, _DECIMAL), text.try_cast("double"))
-    finite = F.when(F.abs(number) < float("inf"), number)
-    return F.when(text.isin(*_PLAIN_STARS), text.try_cast("int")).otherwise(finite)
+    number = text.try_cast("double")
+    return _plain_stars(text).when(_is_padded(text, _DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_stars(text: Column) -> Column:
     """The decimal number in the text cut toward zero; null if that exceeds 32 bits."""
-    cut = text.try_cast("double").try_cast("int")
-    plain = F.when(text.isin(*_PLAIN_STARS), text.try_cast("int"))
-    return plain.when(_is_padded(text, _DECIMAL), cut)
+    return _plain_stars(text).when(_is_padded(text, _DECIMAL), text.try_cast("double").try_cast("int"))
 
 
 def parse_customer_id(text: Column) -> Column:
@@ -78,6 +74,12 @@ def is_high() -> Column:
     return F.col("star_rating").isin(*HIGH_STARS)
 
 
+def _plain_stars(text: Column) -> Column:
+    """A first ``when`` branch that reads the bare digits of nearly all ratings without a pattern."""
+    stars = F.find_in_set(text, F.lit(",".join(map(str, STARS))))
+    return F.when(stars > 0, stars)
+
+
 def _is_padded(text: Column, pattern: str) -> Column:
     """Whether the text is ``pattern`` in any case, apart from outer ASCII white space."""
-    return text.rlike(rf"\A\s*+(?i:{pattern})\s*+\z")
+    return text.rlike(rf"\A\s*(?i:{pattern})\s*\z")

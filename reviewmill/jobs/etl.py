@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from reviewmill.jobs.parallel import run_together
 from reviewmill.operators import summaries
 from reviewmill.operators.cleaning import lenient_rows, strict_rows, type_reviews
-from reviewmill.operators.counters import CUSTOMER_COUNTERS, PRODUCT, Counter, counter_load, counts_for_every_day
-from reviewmill.sources import csv_files, datasets
+from reviewmill.operators.counters import COUNTERS, Counter, count_together, counter_load
+from reviewmill.sources import csv_files, csv_records, datasets
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import Table
 from reviewmill.storage.warehouse import ALL_TABLES, REVIEW_TABLES, Warehouse
@@ -52,7 +52,7 @@ def run_etl(
         load_files(csv_files.split_folder(spark, source), warehouse, load_seq, tables)
     elif source_format == "deliveries":
         files = datasets.read_as(spark, source, "review_files").select("file_name", "content")
-        load_files(csv_files.split_files(files), warehouse, load_seq, tables)
+        load_files(csv_records.split_files(files), warehouse, load_seq, tables)
     else:
         load_export(datasets.read_as(spark, source, "raw_reviews"), warehouse, load_seq, tables)
     return warehouse
@@ -67,11 +67,11 @@ def load_files(records: DataFrame, warehouse: Warehouse, load_seq: int, tables:
     if not pending:
         return
     if set(pending).isdisjoint(REVIEW_TABLES):
-        records = records.withColumn("review_body", F.lit(None).cast("string"))
+        records = records.drop("review_body")
     with Scratch(warehouse.spark) as scratch:
         typed = scratch.keep(type_reviews(records))
-        _report_files(csv_files.incomplete_files(typed), warehouse, load_seq)
-        _load_typed(csv_files.reviews_in(typed), warehouse, load_seq, pending)
+        _report_files(csv_records.incomplete_files(typed), warehouse, load_seq)
+        _load_typed(csv_records.reviews_in(typed), warehouse, load_seq, pending)
 
 
 def load_export(export: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str] = ALL_TABLES) -> None:
@@ -88,40 +88,36 @@ def _prepare(warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> list
     return pending
 
 
+def _report_files(incomplete: DataFrame, warehouse: Warehouse, load_seq: int) -> None:
+    warehouse.rejected_files.load(incomplete, load_seq)
+    if count := warehouse.rejected_files.read().count():
+        log.warning("files left out for lack of a column: %d, see %s", count, warehouse.rejected_files.folder.path)
+
+
 def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> None:
     strict = strict_rows(typed)
     loads = []
+    if counters := [counter for counter in COUNTERS if counter.table in tables]:
+        loads.append(partial(_load_counters, strict, warehouse, counters, load_seq))
     for name in tables:
         if name in _SUMMARIES:
             loads.append(partial(_load_table, warehouse.tables[name], _SUMMARIES[name](lenient_rows(typed)), load_seq))
         elif name in REVIEW_TABLES:
             loads.append(partial(_load_table, warehouse.tables[name], strict, load_seq))
-    for same_id in ([PRODUCT], CUSTOMER_COUNTERS):
-        if counters := [counter for counter in same_id if counter.table in tables]:
-            loads.append(partial(_load_counters, strict, warehouse, counters, load_seq))
     run_together(warehouse.spark, loads)
 
 
 def _load_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[Counter], load_seq: int) -> None:
-    """Counters of the same id come from one aggregate, which is computed once."""
+    """All counters come from one aggregate, which is computed once."""
 
     def load(counter: Counter, counts: DataFrame) -> None:
         _load_table(warehouse.counters[counter], counter_load(counts, counter), load_seq)
 
-    counts = counts_for_every_day(strict, counters)
-    if len(counters) == 1:
-        load(counters[0], counts)
-        return
+    counts = count_together(strict, counters)
     with Scratch(warehouse.spark) as scratch:
-        shared = scratch.keep(counts)
+        shared = scratch.keep(counts) if len(counters) > 1 else counts
         run_together(warehouse.spark, [partial(load, counter, shared) for counter in counters])
 
 
 def _load_table(table: Table, rows: DataFrame, load_seq: int) -> None:
     table.load(rows.withColumn("load_seq", F.lit(load_seq)), load_seq)
-
-
-def _report_files(incomplete: DataFrame, warehouse: Warehouse, load_seq: int) -> None:
-    warehouse.rejected_files.load(incomplete, load_seq)
-    if count := warehouse.rejected_files.read().count():
-        log.warning("files left out for lack of a column: %d, see %s", count, warehouse.rejected_files.folder.path)

@@ -1,18 +1,17 @@
 """Applying numbered loads of changes to stored tables. ``updates`` are raw reviews with a ``load_seq``."""
 
 from collections.abc import Iterator
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewmill.operators.changes import product_figure_changes
+from reviewmill.columns import strict_schema
+from reviewmill.operators.changes import FIGURE_COLUMNS, product_figure_changes
 from reviewmill.operators.cleaning import clean_strict
-from reviewmill.operators.keyed import BY_REVIEW
-from reviewmill.storage.layouts import ByKey
+from reviewmill.operators.keyed import BY_REVIEW, Keying, winners
+from reviewmill.storage.layouts import AsWritten, ByKey
 from reviewmill.storage.scratch import materialize
 from reviewmill.storage.tables import KeyedTable, SummedTable
-from reviewmill.storage.warehouse import review_table
 
 # The number of the export that all later loads follow.
 FIRST_LOAD = 0
@@ -43,12 +42,18 @@ def merge_loads(table: KeyedTable, updates: DataFrame) -> None:
 class ProductFigures:
     """Each product's verified review total and mean rating, kept in step with edits of reviews.
 
-    Two tables lie below ``path``: the current version of every review, and the figures, which
-    each load moves by the difference it makes.
+    Two tables lie below ``path``: what the current version of every review adds to its product, and
+    the figures, which each load moves by the difference it makes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.reviews = review_table(spark, f"{path}/current_reviews", BY_REVIEW)
+        self.reviews = KeyedTable(
+            spark,
+            f"{path}/current_reviews",
+            f"{strict_schema('review_id', *FIGURE_COLUMNS)}, load_seq int",
+            AsWritten("review_id"),
+            Keying(BY_REVIEW.key, FIGURE_COLUMNS).across_loads(),
+        )
         self.figures = SummedTable(
             spark,
             f"{path}/product_figures",
@@ -59,12 +64,11 @@ class ProductFigures:
 
     def read(self) -> DataFrame:
         """The figures as they stand. A product that lost all verified reviews has 0 and no mean."""
-        mean = F.try_divide("rating_sum", "total_reviews").alias("avg_rating")
-        return self.figures.read().select("product_id", "total_reviews", mean)
+        return _with_mean(self.figures.read())
 
     def start(self, export: DataFrame) -> DataFrame:
         """Store the first load and return the figures of all products, with its ``load_seq``."""
-        self.reviews.load(as_first_load(clean_strict(export)), FIRST_LOAD)
+        self.reviews.load(as_first_load(winners(clean_strict(export), BY_REVIEW)), FIRST_LOAD)
         per_product = self.reviews.read().where("verified_purchase").groupBy("product_id")
         sums = per_product.agg(F.count("*").alias("total_reviews"), F.sum("star_rating").alias("rating_sum"))
         self.figures.load(sums, FIRST_LOAD)
@@ -79,15 +83,25 @@ class ProductFigures:
         new = updates.where(F.col("load_seq") > self.reviews.last_load())
         loads, strict = load_numbers(new), clean_strict(new)
         moves = materialize(product_figure_changes(self.reviews.read(), strict))
-        changed = [self._figures_of(moves.limit(0))]
+        changed = self._after_each(moves)
         for load_seq in loads:
-            load = moves.where(F.col("load_seq") == load_seq)
-            self.figures.load(load, load_seq)
-            changed.append(self._figures_of(load))
+            self.figures.load(moves.where(F.col("load_seq") == load_seq), load_seq)
         if loads:
-            self.reviews.load(strict, loads[-1])
-        return reduce(DataFrame.unionByName, changed)
-
-    def _figures_of(self, moves: DataFrame) -> DataFrame:
-        figures = moves.select("load_seq", "product_id").join(self.read(), "product_id")
-        return figures.select("load_seq", "product_id", "total_reviews", "avg_rating")
+            self.reviews.load(winners(strict, BY_REVIEW.across_loads()), loads[-1])
+        return changed
+
+    def _after_each(self, moves: DataFrame) -> DataFrame:
+        """The figures that each move leads to: the stored ones, less the moves already in them, plus those so far."""
+        product = Window.partitionBy("product_id")
+        is_stored = F.col("load_seq") <= self.figures.last_load()
+        totals = {
+            name: F.sum(name).over(product.orderBy("load_seq"))
+            - F.sum(F.when(is_stored, F.col(name)).otherwise(0)).over(product)
+            for name in ("total_reviews", "rating_sum")
+        }
+        steps = moves.unionByName(self.figures.read(), allowMissingColumns=True)
+        return _with_mean(steps.withColumns(totals).dropna(subset="load_seq"))
+
+
+def _with_mean(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("avg_rating", F.try_divide("rating_sum", "total_reviews")).drop("rating_sum")

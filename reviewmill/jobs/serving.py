@@ -9,6 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewmill.functions.dates import date_literal
 from reviewmill.operators.counters import Counter
 from reviewmill.operators.keyed import CUSTOMER_REVIEW_ORDER, PRODUCT_REVIEW_ORDER
 from reviewmill.operators.numbering import DEFAULT_LIMIT, number_rows, top_per_group
@@ -63,6 +64,6 @@ def top_of_period(
     """The leaders in one counter summed over a period, both ends included."""
     table = warehouse.counters[counter]
     counts = table.read(table.layout.between(date_from, date_to))
-    period = F.lit(date_from).alias("date_from"), F.lit(date_to).alias("date_to")
+    period = date_literal(date_from).alias("date_from"), date_literal(date_to).alias("date_to")
     sums = counts.groupBy(*period, counter.id_column).agg(F.sum("review_count").alias("review_count"))
     return top_per_group(sums, ["date_from", "date_to"], counter.order, limit)

@@ -4,6 +4,8 @@ Every window here runs over rows that were first reduced to one per load, so a k
 repeated very often never fills a task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +18,14 @@ from reviewmill.storage.scratch import materialize
 
 # A review is late if it arrives this many days after its date, or more.
 LATE_AFTER_DAYS = 2
+# All that a review adds to the figures of a product.
+FIGURE_COLUMNS = ("product_id", "star_rating", "verified_purchase")
 
 
-def successive_winners(strict: DataFrame, keying: Keying) -> DataFrame:
-    """Each key's winner in every load, with the one of its ``previous`` load and whether it ``changed``."""
-    per_load = winners(strict, Keying((*keying.key, "load_seq"), keying.precedence))
-    values = F.struct(*keying.precedence)
-    compared = per_load.withColumn("previous", F.lag(values).over(Window.partitionBy(*keying.key).orderBy("load_seq")))
-    return compared.withColumn("changed", ~values.eqNullSafe(F.col("previous")))
-
-
-def version_history(strict: DataFrame) -> DataFrame:
+def version_history(first: DataFrame, later: DataFrame) -> DataFrame:
     """Every version of each review, current from ``from_load`` until ``to_load`` (null if it still is)."""
     by_load = Window.partitionBy("review_id").orderBy("load_seq")
-    versions = successive_winners(strict, BY_REVIEW).where("changed")
+    versions = _successive_winners(first, later, BY_REVIEW).where("changed")
     return versions.select(
         *REVIEW_COLUMNS,
         F.row_number().over(by_load).alias("version_no"),
@@ -47,8 +43,10 @@ def load_change_summary(stored: DataFrame, updates: DataFrame) -> DataFrame:
         F.count_if(kept).alias("strict_rows"),
         F.count_if(kept & late).alias("late_rows"),
     )
+    strict = clean_strict(updates)
+    compared = _successive_winners(_touched(stored, strict, BY_PRODUCT.key), strict, BY_PRODUCT)
     is_new = F.isnull("previous")
-    merged = _against_stored(stored, clean_strict(updates), BY_PRODUCT).groupBy("load_seq").agg(
+    merged = compared.groupBy("load_seq").agg(
         F.count("*").alias("keys"),
         F.count_if(is_new).alias("inserted_rows"),
         F.count_if(~is_new & F.col("changed")).alias("updated_rows"),
@@ -70,9 +68,12 @@ def product_figure_changes(stored: DataFrame, strict: DataFrame) -> DataFrame:
     """Per load of ``strict`` and product, how its verified review count and rating sum move.
 
     A new version of a review adds its own share and takes back that of the version before it,
-    which is in an earlier load or among the ``stored`` current reviews.
+    which is in an earlier load or among the ``stored`` ones, of which there is one per review id.
     """
-    versions = _against_stored(stored, strict, BY_REVIEW).where("changed")
+    columns = ["review_id", "load_seq", *FIGURE_COLUMNS]
+    arrived = winners(strict, BY_REVIEW.per_load()).select(columns)
+    known = _touched(stored, strict, BY_REVIEW.key).select(columns).unionByName(arrived)
+    versions = _beside_previous(known, BY_REVIEW.key, FIGURE_COLUMNS).where("changed").dropna(subset="load_seq")
     shares = versions.select("load_seq", F.inline(F.array(_share("", 1), _share("previous.", -1))))
     moves = shares.where("verified").groupBy("load_seq", "product_id").agg(
         F.sum("reviews").alias("total_reviews"), F.sum("stars").alias("rating_sum")
@@ -99,10 +100,7 @@ def stale_counter_rows(first: DataFrame, reloads: DataFrame) -> DataFrame:
 
     A store that has the count in its key keeps these rows beside the right ones until told otherwise.
     """
-    latest_loads = reloads.groupBy("review_date").agg(F.max("load_seq").alias("latest_load"))
-    # The join also drops all days that were never reloaded.
-    reloaded = first.unionByName(reloads).join(broadcast_calendar(latest_loads), "review_date")
-    counts = all_counters(reloaded, per=["load_seq", "latest_load"])
+    counts = all_counters(_on_reloaded_days(first, reloads), per=["load_seq", "latest_load"])
     in_latest = F.when(F.col("load_seq") == F.col("latest_load"), F.col("review_count")).otherwise(0)
     compared = counts.withColumn("current_count", F.max(in_latest).over(Window.partitionBy(*COUNTER_KEY)))
     return (
@@ -112,11 +110,40 @@ def stale_counter_rows(first: DataFrame, reloads: DataFrame) -> DataFrame:
     )
 
 
-def _against_stored(stored: DataFrame, strict: DataFrame, keying: Keying) -> DataFrame:
-    """``successive_winners`` of new loads, where the stored rows come before the first of them."""
-    touched = prefilter(stored, strict.select(*keying.key)).select(*REVIEW_COLUMNS)
-    loads = strict.select(*REVIEW_COLUMNS, "load_seq").unionByName(touched, allowMissingColumns=True)
-    return successive_winners(loads, keying).where(F.col("load_seq").isNotNull())
+def withdrawn_reviews(first: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The reviews that a day once held and that its latest export no longer does, as they last stood.
+
+    A reload replaces a day's counts but only adds to the review tables, so these are still being served.
+    """
+    last_seen = Keying(("review_date", "review_id"), ("load_seq", "product_id", "customer_id", "star_rating"))
+    reviews = winners(_on_reloaded_days(first, reloads), last_seen, F.max("latest_load").alias("latest_load_seq"))
+    return reviews.where(F.col("load_seq") < F.col("latest_load_seq")).withColumnRenamed("load_seq", "last_load_seq")
+
+
+def _on_reloaded_days(first: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The rows of all loads on the days that were reloaded, each with its day's ``latest_load``."""
+    latest_loads = reloads.groupBy("review_date").agg(F.max("load_seq").alias("latest_load"))
+    return first.unionByName(reloads).join(broadcast_calendar(latest_loads), "review_date")
+
+
+def _touched(stored: DataFrame, strict: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows that new loads may replace. Their null ``load_seq`` sorts before all loads."""
+    return prefilter(stored, strict.select(*key)).withColumn("load_seq", F.lit(None).cast("int"))
+
+
+def _successive_winners(first: DataFrame, later: DataFrame, keying: Keying) -> DataFrame:
+    """Each key's winner in the ``first`` load and in every ``later`` one, as ``_beside_previous`` gives them."""
+    # Partitioned like the winners of the first load, the later ones spare it a second shuffle.
+    arrived = winners(later, keying.per_load()).repartition(*keying.grouping)
+    both = winners(first, keying.across_loads()).unionByName(arrived)
+    return _beside_previous(both, keying.grouping, keying.precedence)
+
+
+def _beside_previous(versions: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Rows that are unique per key and load, with the key's ``previous`` values and whether they ``changed``."""
+    values = F.struct(*compared)
+    paired = versions.withColumn("previous", F.lag(values).over(Window.partitionBy(*key).orderBy("load_seq")))
+    return paired.withColumn("changed", ~values.eqNullSafe(F.col("previous")))
 
 
 def _share(version: str, sign: int) -> Column:

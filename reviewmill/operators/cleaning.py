@@ -34,10 +34,13 @@ def type_reviews(export: DataFrame) -> DataFrame:
     """Every row under both profiles at once, so that one pass over an export can serve both.
 
     The seven columns hold the strict values. ``lenient_keeps``, ``lenient_rating`` and
-    ``lenient_date`` hold what the lenient profile sees differently.
+    ``lenient_date`` hold what the lenient profile sees differently. Jobs that do not need the text
+    may leave ``review_body`` out.
     """
-    others = [name for name in export.columns if name not in REVIEW_COLUMNS]
-    return export.select(*_typed_columns(export.sparkSession.sparkContext), *others)
+    given = export.columns
+    text = [values.null_if_empty(F.col("review_body")).alias("review_body")] if "review_body" in given else []
+    others = [name for name in given if name not in REVIEW_COLUMNS]
+    return export.select(*_typed_columns(export.sparkSession.sparkContext), *text, *others)
 
 
 def strict_keeps() -> Column:
@@ -86,7 +89,6 @@ def _typed_columns(context: SparkContext) -> tuple[Column, ...]:
         "star_rating": values.parse_stars(raw["star_rating"]),
         "review_date": parse_review_date(raw["review_date"]),
         "verified_purchase": verified,
-        "review_body": values.null_if_empty(raw["review_body"]),
         "lenient_keeps": lenient_keeps & ~values.is_nan(raw["star_rating"]),
         "lenient_rating": values.parse_rating(raw["star_rating"]),
         "lenient_date": parse_iso_date(raw["review_date"]),

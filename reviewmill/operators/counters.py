@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +46,9 @@ BACKER = Counter("backer", "customer_id", is_high, "customer_backers_by_date", "
 CUSTOMER_COUNTERS = (VERIFIED, HATER, BACKER)
 COUNTERS = (PRODUCT, *CUSTOMER_COUNTERS)
 
+ID_COLUMNS = ("product_id", "customer_id")
 # What identifies a row of ``all_counters``.
-COUNTER_KEY = ("counter", "review_date", "product_id", "customer_id")
+COUNTER_KEY = ("counter", "review_date", *ID_COLUMNS)
 
 
 def daily_counts(strict: DataFrame, counter: Counter) -> DataFrame:
@@ -54,44 +57,40 @@ def daily_counts(strict: DataFrame, counter: Counter) -> DataFrame:
     return counted.groupBy("review_date", counter.id_column).agg(F.count("*").alias("review_count"))
 
 
-def counts_for_every_day(strict: DataFrame, counters: Sequence[Counter]) -> DataFrame:
-    """Per day and id, one column for each of some counters that share their id.
+def count_together(strict: DataFrame, counters: Sequence[Counter], per: Sequence[str] = ()) -> DataFrame:
+    """Several counters from one scan and one shuffle, each in a column of its name.
 
-    Every day also gets a row with a null id, by which it is known even to a counter that counts nothing on it.
+    A row is about one day and one id, and has a 0 for every counter of the other kind of id. Each day
+    also has rows without any id, by which it is known even to a counter that counts nothing on it.
+    ``per`` names further columns to count separately by, such as ``load_seq``.
     """
-    id_column = counters[0].id_column
-    entries = strict.select(
-        "review_date",
-        F.explode(F.array(id_column, F.lit(None))).alias(id_column),
-        *(counter.counts().alias(counter.name) for counter in counters),
-    )
-    counts = (F.count_if(F.col(c.name) & F.col(id_column).isNotNull()).alias(c.name) for c in counters)
-    return entries.groupBy("review_date", id_column).agg(*counts)
+    day = [*per, "review_date"]
+    ids = {
+        name: F.when(reduce(or_, (F.col(c.name) for c in counters if c.id_column == name)), F.col(name))
+        for name in dict.fromkeys(counter.id_column for counter in counters)
+    }
+    counted = strict.withColumns({counter.name: counter.counts() for counter in counters}).withColumns(ids)
+    groups = counted.groupingSets([day, *([*day, name] for name in ids)], *day, *ids)
+    counts = groups.agg(*(F.count_if(counter.name).alias(counter.name) for counter in counters))
+    return counts.withColumns({c.name: F.when(F.isnull(c.id_column), 0).otherwise(F.col(c.name)) for c in counters})
 
 
 def counter_load(counts: DataFrame, counter: Counter) -> DataFrame:
-    """One counter of ``counts_for_every_day``: its ``daily_counts`` and, per day, a row with a count of 0."""
-    needed = counts.where((F.col(counter.name) > 0) | F.isnull(counter.id_column))
+    """One counter of ``count_together``: its ``daily_counts`` and, for every day, rows with a count of 0."""
+    has_no_id = reduce(and_, (F.isnull(name) for name in ID_COLUMNS if name in counts.columns))
+    needed = counts.where((F.col(counter.name) > 0) | has_no_id)
     return needed.select("review_date", counter.id_column, F.col(counter.name).alias("review_count"))
 
 
-def customer_days(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Per day and customer, null included, ``reviews`` and one column for each customer counter."""
-    counts = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
-    return strict.groupBy(*per, "review_date", "customer_id").agg(F.count("*").alias("reviews"), *counts)
-
-
 def all_counters(strict: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """All four counters from two shuffles, told apart by ``counter``; the unused id is null.
+    """The rows of all four counters, told apart by ``counter``; the unused id is null."""
+    names = [counter.name for counter in COUNTERS]
+    counts = count_together(strict, COUNTERS, per)
+    stacked = counts.unpivot([*per, "review_date", *ID_COLUMNS], names, "counter", "review_count")
+    return stacked.where(F.col("review_count") > 0).select(*COUNTER_KEY, "review_count", *per)
 
-    ``per`` names further columns to count separately by, such as ``load_seq``.
-    """
-    products = strict.groupBy(*per, "review_date", "product_id").agg(
-        F.lit(PRODUCT.name).alias("counter"), F.count("*").alias("review_count")
-    )
-    names = [counter.name for counter in CUSTOMER_COUNTERS]
-    customers = customer_days(with_customer(strict), per).unpivot(
-        [*per, "review_date", "customer_id"], names, "counter", "review_count"
-    )
-    both = products.unionByName(customers.where(F.col("review_count") > 0), allowMissingColumns=True)
-    return both.select(*COUNTER_KEY, "review_count", *per)
+
+def customer_days(strict: DataFrame) -> DataFrame:
+    """Per day and known customer, ``reviews`` and one column for each customer counter."""
+    counts = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
+    return with_customer(strict).groupBy("review_date", "customer_id").agg(F.count("*").alias("reviews"), *counts)

@@ -19,10 +19,19 @@ class Keying:
     key: tuple[str, ...]
     precedence: tuple[str, ...]
 
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        """The key with its last and most distinctive column first, which is the quickest to sort by."""
+        return self.key[::-1]
+
     def across_loads(self) -> Keying:
         """The same keying for rows of several loads, where the highest ``load_seq`` wins."""
         return replace(self, precedence=("load_seq", *self.precedence))
 
+    def per_load(self) -> Keying:
+        """The same keying with a winner in each load."""
+        return replace(self, key=("load_seq", *self.key))
+
     def up_to(self, column: str) -> Keying:
         """The same winners without the columns after ``column``, to keep texts out of a shuffle."""
         return replace(self, precedence=self.precedence[: self.precedence.index(column) + 1])
@@ -52,8 +61,7 @@ def winners(rows: DataFrame, keying: Keying, *figures: Column) -> DataFrame:
     Being an aggregate itself, it reduces a key with many copies before the shuffle.
     """
     best = F.max(F.struct(*keying.precedence)).alias("winner")
-    # This aggregate sorts by its key, which is quickest with the most distinctive column first.
-    chosen = rows.groupBy(*reversed(keying.key)).agg(best, *figures)
+    chosen = rows.groupBy(*keying.grouping).agg(best, *figures)
     return chosen.select(*keying.key, "winner.*", *chosen.columns[len(keying.key) + 1 :])
 
 

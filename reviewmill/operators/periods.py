@@ -39,8 +39,12 @@ def join_periods(daily: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def period_counts(counts: DataFrame, id_column: str, periods: DataFrame) -> DataFrame:
-    """A daily counter summed per period and id, with the number of days that had reviews."""
-    per_period = join_periods(counts, periods).groupBy("period_id", id_column)
+    """A daily counter summed per period and id, with the number of days that had reviews.
+
+    An id has at most one row per day, so its rows can meet in one task. That happens before the
+    periods multiply them, and the sums then need no further shuffle.
+    """
+    per_period = join_periods(counts.repartition(id_column), periods).groupBy("period_id", id_column)
     return per_period.agg(F.sum("review_count").alias("review_count"), F.count("*").alias("active_days"))
 
 

@@ -7,7 +7,7 @@ from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions import dates, values
 from reviewmill.operators.cleaning import clean_strict, strict_keeps, type_reviews
 from reviewmill.operators.joins import with_group_figures
-from reviewmill.sources.csv_files import split_files
+from reviewmill.sources.csv_records import split_files
 from reviewmill.storage.scratch import materialize
 
 

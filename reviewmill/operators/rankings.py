@@ -30,7 +30,8 @@ def top_each_period(counts: DataFrame, counter: Counter, periods: DataFrame) ->
 def rolling_top(counts: DataFrame, counter: Counter, days: int = 7, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The leaders of every window of ``days`` days, each with its place in the window before."""
     window_ends = F.explode(F.array([F.date_add("review_date", ahead) for ahead in range(days)]))
-    in_windows = counts.withColumn("window_end", window_ends)
+    # An id has at most one row per day. They are shuffled before the windows multiply them.
+    in_windows = counts.repartition(counter.id_column).withColumn("window_end", window_ends)
     sums = in_windows.groupBy("window_end", counter.id_column).agg(F.sum("review_count").alias("review_count"))
     leaders = top_per_group(sums, ["window_end"], counter.order, limit)
 

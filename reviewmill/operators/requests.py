@@ -4,7 +4,7 @@ A request asks a *question*: a route and an ``asked`` text, which is a product i
 and a star joined by a slash, a customer number or a day. Each distinct question is answered once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
@@ -24,6 +24,8 @@ from reviewmill.storage.scratch import materialize
 REVIEW_ROUTES = ("product", "product_star", "customer")
 RANKING_ROUTES = tuple(counter.route for counter in COUNTERS)
 QUESTION = ["route", "asked"]
+# How long the service keeps a reply in its cache.
+CACHE_SECONDS = 300
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -114,6 +116,32 @@ def answer_ranking_requests(requests: DataFrame, counters: DataFrame) -> DataFra
     return replies.select(*day, "row_limit", "place", "request_count", "product_id", "customer_id", "review_count")
 
 
+def repeated_requests(requests: DataFrame, seconds: int = CACHE_SECONDS) -> DataFrame:
+    """Per route, the valid requests that repeat one made less than ``seconds`` before.
+
+    A cache that keeps replies for so long can serve no other request, so this bounds what it saves.
+    Requests that bypass the cache neither repeat nor are repeated. Equal requests are first counted
+    per time slot of that length: all but the earliest in a slot are repeats.
+    """
+    valid = parse_requests(requests).where(F.col("asked").isNotNull()).distinct()
+    cached_at = F.when(~F.col("uncached"), F.col("requested_at"))
+    slots = valid.groupBy(*QUESTION, "row_limit", F.window("requested_at", f"{seconds} seconds")).agg(
+        F.count("*").alias("requests"),
+        F.count(cached_at).alias("cached"),
+        F.min(cached_at).alias("earliest"),
+        F.max(cached_at).alias("latest"),
+    )
+    in_time = Window.partitionBy(*QUESTION, "row_limit").orderBy("earliest")
+    expiry = F.lag("latest").over(in_time) + F.make_dt_interval(secs=F.lit(seconds))
+    is_miss = (F.col("cached") > 0) & F.coalesce(F.col("earliest") >= expiry, F.lit(True))
+    routes = slots.withColumn("is_miss", is_miss).groupBy("route").agg(
+        F.sum("requests").alias("valid_requests"),
+        F.sum(F.col("requests") - F.col("cached")).alias("uncached_requests"),
+        (F.sum("cached") - F.count_if("is_miss")).alias("repeated_requests"),
+    )
+    return routes.withColumn("repeated_share", F.col("repeated_requests") / F.col("valid_requests"))
+
+
 def _questions(requests: DataFrame, routes: tuple[str, ...]) -> DataFrame:
     valid = parse_requests(requests).where(F.col("route").isin(*routes) & F.col("asked").isNotNull())
     return valid.groupBy(*QUESTION, "row_limit").agg(F.count_distinct("request_id").alias("request_count"))

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.operators.quality import file_audit
-from reviewmill.sources import csv_files, events
+from reviewmill.sources import csv_records, events
 from reviewmill.sources.datasets import read_dataset
 
 
 def read_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered CSV files, each bound by its own header."""
     files = read_dataset(spark, data_dir, "review_files").select("file_id", "content")
-    return csv_files.reviews_in(csv_files.split_files(files))
+    return csv_records.reviews_in(csv_records.split_files(files))
 
 
 def review_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

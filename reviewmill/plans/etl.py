@@ -10,7 +10,7 @@ from reviewmill.jobs import etl
 from reviewmill.jobs.loads import FIRST_LOAD, each_load
 from reviewmill.plans import inputs
 from reviewmill.sources import csv_files
-from reviewmill.sources.datasets import dataset_path, read_dataset
+from reviewmill.sources.datasets import dataset_path
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 
@@ -57,7 +57,7 @@ def full_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_etl_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after loading the export and after each later export of whole days."""
     warehouse = Warehouse(spark, inputs.new_output(spark))
-    reloads = each_load(read_dataset(spark, data_dir, "review_reloads"))
+    reloads = each_load(inputs.reloads(spark, data_dir))
     reports = []
     for load_seq, export in [(FIRST_LOAD, inputs.export(spark, data_dir)), *reloads]:
         etl.load_export(export, warehouse, load_seq)

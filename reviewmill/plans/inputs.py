@@ -36,6 +36,11 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "review_updates")
 
 
+def reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later exports of whole days, all text."""
+    return read_dataset(spark, data_dir, "review_reloads")
+
+
 def periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting periods."""
     return read_dataset(spark, data_dir, "report_periods")

@@ -8,7 +8,6 @@ from reviewmill.operators import changes
 from reviewmill.operators.cleaning import clean_strict
 from reviewmill.operators.keyed import BY_REVIEW
 from reviewmill.plans import inputs
-from reviewmill.sources.datasets import read_dataset
 from reviewmill.storage.warehouse import COUNTER_TABLES, review_table
 
 
@@ -38,7 +37,7 @@ def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four stored counters after each later export has replaced the days it holds."""
     warehouse = inputs.warehouse_with(spark, data_dir, *COUNTER_TABLES)
-    for load_seq, export in each_load(read_dataset(spark, data_dir, "review_reloads")):
+    for load_seq, export in each_load(inputs.reloads(spark, data_dir)):
         load_export(export, warehouse, load_seq, COUNTER_TABLES)
     return warehouse.stored_counters()
 
@@ -52,13 +51,17 @@ def refresh_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_counter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outdated rows to delete from a counter store whose key includes the count."""
-    reloads = clean_strict(read_dataset(spark, data_dir, "review_reloads"))
-    return changes.stale_counter_rows(inputs.first_load(spark, data_dir), reloads)
+    return changes.stale_counter_rows(inputs.first_load(spark, data_dir), clean_strict(inputs.reloads(spark, data_dir)))
+
+
+def withdrawn_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that are still served although the latest export of their day no longer holds them."""
+    return changes.withdrawn_reviews(inputs.first_load(spark, data_dir), clean_strict(inputs.reloads(spark, data_dir)))
 
 
 def stale_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old versions that edits of key columns leave behind in the two review tables."""
-    return changes.stale_review_rows(_all_loads(spark, data_dir))
+    return changes.stale_review_rows(inputs.first_load(spark, data_dir).unionByName(_later_loads(spark, data_dir)))
 
 
 def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +71,8 @@ def load_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each review, with the loads in which it was current."""
-    return changes.version_history(_all_loads(spark, data_dir))
+    return changes.version_history(inputs.first_load(spark, data_dir), _later_loads(spark, data_dir))
 
 
-def _all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    later = clean_strict(inputs.updates(spark, data_dir).drop("received_at"))
-    return inputs.first_load(spark, data_dir).unionByName(later)
+def _later_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_strict(inputs.updates(spark, data_dir).drop("received_at"))

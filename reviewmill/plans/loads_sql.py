@@ -52,6 +52,18 @@ STALE_COUNTER_ROWS = f"""
      AND old.customer_id IS NOT DISTINCT FROM new.customer_id
     WHERE old.review_count IS DISTINCT FROM new.review_count GROUP BY ALL"""
 
+WITHDRAWN_REVIEWS = f"""
+    WITH exported AS (
+        SELECT *, max(load_seq) OVER (PARTITION BY review_date) AS latest_load_seq
+        FROM ({sql.strict_of(sql.WITH_RELOADS, "load_seq")}))
+    SELECT review_date, review_id, load_seq AS last_load_seq, product_id, customer_id, star_rating,
+           latest_load_seq
+    FROM exported ANTI JOIN (SELECT * FROM exported WHERE load_seq = latest_load_seq) still_held
+         USING (review_date, review_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY review_date, review_id
+        ORDER BY load_seq DESC, product_id DESC, customer_id DESC NULLS LAST, star_rating DESC) = 1"""
+
 STALE_REVIEW_ROWS = f"""
     WITH kept AS (
         SELECT 'reviews_by_product' AS table_name, * FROM ({UPSERT_REVIEWS})

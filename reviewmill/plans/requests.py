@@ -26,5 +26,10 @@ def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_ranking_requests(_log(spark, data_dir), warehouse.stored_counters())
 
 
+def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, the requests that repeat one of the last five minutes: the most that a reply cache can save."""
+    return requests.repeated_requests(_log(spark, data_dir))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "api_requests")

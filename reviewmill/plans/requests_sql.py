@@ -10,7 +10,8 @@ _REQUESTS = f"""
                 WHEN route = 'customer' THEN customer_id IS NOT NULL
                 WHEN counter IS NOT NULL
                 THEN review_date IS NOT NULL AND coalesce(row_limit, 0) >= 1 END AS is_valid
-    FROM (SELECT DISTINCT request_id, route, nullif(product_id, '') AS product_id,
+    FROM (SELECT DISTINCT request_id, requested_at, route, nullif(product_id, '') AS product_id,
+                 coalesce(lower(no_cache) IN ('1', 'true'), false) AS uncached,
                  {sql.integer("star_rating")} AS star_rating,
                  {sql.integer("customer_id")} AS customer_id,
                  {sql.iso_date("review_date")} AS review_date,
@@ -70,3 +71,18 @@ ANSWER_RANKING_REQUESTS = f"""
           FROM ({_REQUESTS}) WHERE is_valid GROUP BY ALL)
     JOIN ({sql.all_counters(STRICT)}) USING (counter, review_date)
     QUALIFY place <= row_limit"""
+
+REPEATED_REQUESTS = f"""
+    SELECT route, count(*) AS valid_requests, count(*) FILTER (uncached) AS uncached_requests,
+           count(*) FILTER (NOT uncached AND requested_at < previous + INTERVAL 300 SECONDS)
+               AS repeated_requests,
+           repeated_requests / valid_requests AS repeated_share
+    FROM (SELECT *, lag(requested_at) OVER (
+                        PARTITION BY route, uncached,
+                                     CASE WHEN route LIKE 'product%' THEN product_id END,
+                                     CASE WHEN route = 'product_star' THEN star_rating END,
+                                     CASE WHEN route = 'customer' THEN customer_id END,
+                                     CASE WHEN counter IS NOT NULL THEN (review_date, row_limit) END
+                        ORDER BY requested_at) AS previous
+          FROM ({_REQUESTS}) WHERE is_valid)
+    GROUP BY route"""

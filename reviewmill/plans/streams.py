@@ -20,12 +20,12 @@ def stream_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four daily counters, kept current while reviews stream in."""
-    return replay(inputs.export(spark, data_dir), DailyCounters(spark, inputs.new_output(spark)))
+    return replay(_without_texts(spark, data_dir), DailyCounters(spark, inputs.new_output(spark)))
 
 
 def stream_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's verified total and mean rating, kept current while reviews stream in."""
-    return replay(inputs.export(spark, data_dir), ProductStats(spark, inputs.new_output(spark)))
+    return replay(_without_texts(spark, data_dir), ProductStats(spark, inputs.new_output(spark)))
 
 
 def stream_upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,14 @@ def stream_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hater_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of low ratings by one customer, detected while reviews stream in."""
-    return replay(inputs.export(spark, data_dir), HaterSprees(spark, inputs.new_output(spark)))
+    return replay(_without_texts(spark, data_dir), HaterSprees(spark, inputs.new_output(spark)))
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and reply sizes per route and five minutes, while requests stream in."""
     job = RequestTraffic(spark, inputs.new_output(spark), materialize(inputs.reply_sizes(spark, data_dir)))
     return replay(read_dataset(spark, data_dir, "api_requests"), job)
+
+
+def _without_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.export(spark, data_dir).drop("review_body")

@@ -1,28 +1,23 @@
-"""Review exports delivered as CSV files.
+"""Review exports delivered as a CSV file or a folder of them.
 
-Spark's CSV reader does not fit these deliveries. It binds all files by the position of one header,
-while their column order differs from file to file, and with line breaks in review texts it reads each
-file in a single task. Here every file is bound by its own header and large files are read in parallel.
-
-The ``split_*`` functions return *records*: the columns that identify the file, ``is_header``,
-``header_width``, ``record_width``, ``missing_columns`` and the seven review columns as text.
+Spark's CSV source does not fit these deliveries. It binds all files by the positions in one header,
+while their column order differs. With line breaks in review texts it reads each file in a single
+task, and it either alters CRLF inside a text or misreads files whose line ends differ. So files are
+read with the text source and split by column expressions, small ones whole and large ones in blocks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
-from reviewmill.functions import csv_text
-from reviewmill.functions.barrier import evaluated_once
+from reviewmill.sources.csv_blocks import split_lines
+from reviewmill.sources.csv_records import reviews_in, split_files
 
 # A file up to this size is split within one task, without a shuffle.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-# A quoted field that stays open for this many lines is taken for broken quoting.
-MAX_RECORD_LINES = 100_000
-EXPORT_RECORDS_PER_FILE = 50_000
+EXPORT_RECORDS_PER_FILE = 20_000
 
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
-_RECORD_COLUMNS = ("is_header", "header_width", "record_width", "missing_columns")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -30,6 +25,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return reviews_in(split_folder(spark, path))
 
 
+def split_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file or of all files below a folder, with their ``file_name``."""
+    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    large_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    records = split_files(_named_contents(small_files))
+    return records if large_lines.isEmpty() else records.unionByName(split_lines(large_lines))
+
+
+def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of ``file_name`` and ``content`` for each file that lands in a folder, read whole."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _named_contents(reader.text(path, wholetext=True, recursiveFileLookup=True))
+
+
 def write_export(export: DataFrame, path: str) -> None:
     """Write an export to a new folder as CSV files from which ``read_export`` restores every text."""
     export.select(*REVIEW_COLUMNS).write.option("maxRecordsPerFile", EXPORT_RECORDS_PER_FILE).csv(
@@ -43,129 +53,5 @@ def write_export(export: DataFrame, path: str) -> None:
     )
 
 
-def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of ``file_name`` and ``content`` for each file that lands in a folder, read whole."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named_contents(reader.text(path, wholetext=True, recursiveFileLookup=True))
-
-
-def reviews_in(records: DataFrame) -> DataFrame:
-    """The data records of the files whose header names all seven columns."""
-    return records.where(~F.col("is_header") & F.isnull("missing_columns")).drop(*_RECORD_COLUMNS)
-
-
-def incomplete_files(records: DataFrame) -> DataFrame:
-    """The files that ``reviews_in`` leaves out, with the columns their header lacks."""
-    refused = records.where(F.col("is_header") & F.col("missing_columns").isNotNull())
-    return refused.select("file_name", "missing_columns")
-
-
-def split_files(files: DataFrame) -> DataFrame:
-    """The records of files given as rows with a ``content``. A file without any has one row of nulls."""
-    content = F.col("content")
-    described = _with_header_layout(files.withColumn("header", csv_text.first_record(content)))
-    numbered = described.select("*", F.posexplode_outer(csv_text.split_records(content)).alias("record_no", "record"))
-    return _bind_fields(numbered.withColumn("is_header", F.col("record_no") == 0).drop("content", "record_no"))
-
-
-def split_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or of all files below a folder, with their ``file_name``."""
-    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    large_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    records = split_files(_named_contents(small_files))
-    return records if large_lines.isEmpty() else records.unionByName(_split_lines(large_lines))
-
-
 def _named_contents(whole_texts: DataFrame) -> DataFrame:
     return whole_texts.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
-
-
-def _with_header_layout(rows: DataFrame) -> DataFrame:
-    """Replace ``header`` by its width, the review columns it lacks and the ``positions`` of all seven."""
-    names = F.col("header")
-    parsed = rows.withColumn("header", evaluated_once(F.transform(csv_text.split_fields(names), csv_text.unquote)))
-    missing = F.array_except(F.lit(sorted(REVIEW_COLUMNS)), names)
-    layout = {
-        "header_width": F.array_size(names),
-        "missing_columns": F.when(F.array_size(missing) > 0, F.array_join(missing, ",")),
-        "positions": F.array([F.array_position(names, name).cast("int") - 1 for name in REVIEW_COLUMNS]),
-    }
-    return parsed.withColumns(layout).drop("header")
-
-
-def _bind_fields(records: DataFrame) -> DataFrame:
-    """Replace ``record`` and ``positions`` by the record's width and its seven review columns."""
-    split = records.withColumn("fields", evaluated_once(csv_text.split_fields(F.col("record"))))
-    fields = {name: F.get("fields", F.col("positions")[at]) for at, name in enumerate(REVIEW_COLUMNS)}
-    picked = split.withColumns({"record_width": F.array_size("fields"), **fields})
-    values = {name: csv_text.unquote(F.col(name)) for name in REVIEW_COLUMNS}
-    return picked.withColumns(values).drop("record", "positions", "fields")
-
-
-def _split_lines(text: DataFrame) -> DataFrame:
-    """The records of files that are read line by line, in parallel blocks.
-
-    Lines with an odd number of quotes come in pairs that enclose one record; every line outside
-    such a pair is a record of its own. Only the enclosed lines are grouped and joined again.
-    """
-    lines = _placed_lines(text)
-    file_columns = ["file_name", "header_width", "missing_columns", "positions"]
-    outside = lines.where(~F.col("enclosed") & F.col("filled"))
-    single = outside.select(*file_columns, "is_header", F.col("line").alias("record"))
-
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    joined = (
-        lines.where("enclosed")
-        .groupBy(*file_columns, "pair_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("record"), F.bool_or("is_header").alias("is_header"))
-    )
-    records = single.unionByName(joined.drop("pair_no"))
-    record = F.col("record")
-    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return _bind_fields(records.withColumn("record", without_cr))
-
-
-def _placed_lines(text: DataFrame) -> DataFrame:
-    """Each line with its file's header layout and the pair of odd lines that encloses it, if any."""
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        csv_text.has_odd_quotes(F.col("value")).alias("odd"),
-        (~F.col("value").isin("", "\r")).alias("filled"),
-    )
-    so_far = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    odd_before = F.col("odd_before_block") + F.count_if("odd").over(so_far) - F.col("odd").cast("int")
-    last_odd_line = F.max(F.when(F.col("odd"), F.col("line_no"))).over(so_far)
-    counted = lines.join(_block_summaries(lines), ["file_name", "block"]).withColumns(
-        {
-            "odd_before": odd_before,
-            "lines_open": F.col("line_no") - F.coalesce(last_odd_line, F.min("line_no").over(so_far)),
-            "is_header": F.col("has_header") & F.col("filled") & (F.count_if("filled").over(so_far) == 1),
-        }
-    )
-    enclosed = F.col("odd") | (F.col("odd_before") % 2 == 1)
-    return counted.withColumns({"enclosed": enclosed, "pair_no": _checked_pair_no()})
-
-
-def _checked_pair_no() -> Column:
-    """Fail with the file's name rather than gather the rest of a large file in one task."""
-    broken = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_name"))
-    return F.when(F.col("lines_open") > MAX_RECORD_LINES, broken).otherwise(F.floor(F.col("odd_before") / 2))
-
-
-def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block, what it needs to know about the blocks before it."""
-    first_filled = F.min_by("line", F.when(F.col("filled"), F.col("line_no")))
-    blocks = lines.groupBy("file_name", "block").agg(F.count_if("odd").alias("odd"), first_filled.alias("first_line"))
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    summaries = blocks.select(
-        "file_name",
-        "block",
-        (F.sum("odd").over(so_far) - F.col("odd")).alias("odd_before_block"),
-        (F.count("first_line").over(so_far) == 1).alias("has_header"),
-        F.rtrim(F.first("first_line", ignorenulls=True).over(so_far), F.lit("\r")).alias("header"),
-    )
-    return _with_header_layout(summaries)

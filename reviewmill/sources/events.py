@@ -1,6 +1,6 @@
 """Shop events as a second source of reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Event types in the order of the stars they stand for, from one to five.
@@ -23,10 +23,20 @@ def reviews_from_events(events: DataFrame) -> DataFrame:
     verified = F.pmod("event_id", F.lit(10)) < VERIFIED_IN_TEN
     return events.select(
         F.concat(F.lit("R"), F.col("event_id").cast("string")).alias("review_id"),
-        F.concat(F.lit("P"), F.get_json_object("props", "$.k")).alias("product_id"),
+        F.concat(F.lit("P"), _json_member(F.col("props"), "k")).alias("product_id"),
         F.col("user_id").cast("string").alias("customer_id"),
         F.when(stars > 0, stars.cast("string")).alias("star_rating"),
         review_date.alias("review_date"),
         F.when(verified, "1").otherwise("0").alias("verified_purchase"),
         F.concat("event_type", F.lit(" "), "props").alias("review_body"),
     )
+
+
+def _json_member(text: Column, name: str) -> Column:
+    """A member of a JSON object as text; null if the JSON is malformed.
+
+    Spark's lookup alone ignores what follows the object, which the brackets bring into view, and it
+    accepts single quotes, so texts that have one are also checked by the strict parser.
+    """
+    member = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), f"$[0].{name}")
+    return F.when(~text.contains("'") | F.try_parse_json(text).isNotNull(), member)

@@ -1,10 +1,11 @@
 """How a table's rows are arranged in Parquet, so that a lookup reads a sliver of it.
 
-Rows are range-partitioned and sorted on the full sort key. A busy product or day therefore spreads
-over as many tasks and files as it needs, and Parquet statistics exclude all other row groups.
+Every file is sorted on the lookup column and the served order, so Parquet statistics exclude the
+pages of other keys. A large load is also divided into directories and range-partitioned on the full
+sort key, which spreads a busy product or day over as many tasks and files as it needs. A small load
+has only a few files anyway, so it goes into one directory and is spared that shuffle.
 
-Directories get finer as a load gets larger, so a small load does not scatter into tiny files. The
-fineness is itself a directory level, which lets a reader prune every load with the same filter.
+Directory names say how finely their load was divided, so one filter prunes loads of any size.
 """
 
 import datetime
@@ -14,13 +15,14 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.functions.dates import date_literal
 from reviewmill.functions.ordering import sort_columns
 
 _GIB = 2**30
 # A load gets one bucket directory for each such amount of input, up to a limit that keeps listing cheap.
 BYTES_PER_BUCKET = _GIB
 MAX_BUCKETS = 4096
-# From these amounts of input on, a load gets a directory per month or per day instead of per year.
+# From these amounts of input on, a load gets a directory per month or per day.
 MONTHLY_FROM_BYTES = _GIB
 DAILY_FROM_BYTES = 100 * _GIB
 
@@ -40,7 +42,7 @@ class Layout(Protocol):
 
 @dataclass(frozen=True)
 class AsWritten:
-    """No directories and no order, which saves a shuffle for tables that are read whole."""
+    """No directories and no order, for tables that are read whole."""
 
     lookup: str
 
@@ -64,8 +66,9 @@ class ByKey:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         buckets = min(_input_bytes(rows) // BYTES_PER_BUCKET + 1, MAX_BUCKETS)
-        placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", _bucket_of(F.col(self.lookup)))
-        return _in_ranges(placed, *self.directories, self.lookup, *self.order)
+        bucket = _bucket_of(F.col(self.lookup)) if buckets > 1 else F.lit(0)
+        placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
+        return _sorted(placed, [*self.directories, self.lookup, *self.order], across_tasks=buckets > 1)
 
     def holding(self, value) -> Column:
         return (F.col("bucket") == _bucket_of(F.lit(value))) & (F.col(self.lookup) == value)
@@ -73,26 +76,31 @@ class ByKey:
 
 @dataclass(frozen=True)
 class ByDate:
-    """Directories by day, month or year, with the rows inside sorted by day."""
+    """Directories by day or month, each named after its first and last day."""
 
     lookup: str
     order: tuple[str, ...] = ()
 
-    directories: ClassVar = {"grain": "string", "first_day": "date"}
+    directories: ClassVar = {"first_day": "date", "last_day": "date"}
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        size = _input_bytes(rows)
-        grain = "day" if size >= DAILY_FROM_BYTES else "month" if size >= MONTHLY_FROM_BYTES else "year"
-        placed = rows.withColumn("grain", F.lit(grain)).withColumn("first_day", _first_day(F.col(self.lookup)))
-        return _in_ranges(placed, *self.directories, self.lookup, *self.order)
+        size, day = _input_bytes(rows), F.col(self.lookup)
+        if size >= DAILY_FROM_BYTES:
+            first, last = day, day
+        elif size >= MONTHLY_FROM_BYTES:
+            first, last = F.trunc(day, "month"), F.last_day(day)
+        else:
+            first, last = date_literal(datetime.date.min), date_literal(datetime.date.max)
+        placed = rows.withColumns({"first_day": first, "last_day": last})
+        return _sorted(placed, [*self.directories, self.lookup, *self.order], across_tasks=size >= MONTHLY_FROM_BYTES)
 
     def holding(self, value: datetime.date) -> Column:
         return self.between(value, value)
 
     def between(self, first: datetime.date, last: datetime.date) -> Column:
         """The condition, with directory pruning, for the days from ``first`` to ``last``."""
-        directories = F.col("first_day").between(_first_day(F.lit(first)), last)
-        return directories & F.col(self.lookup).between(first, last)
+        start, end = date_literal(first), date_literal(last)
+        return (F.col("first_day") <= end) & (F.col("last_day") >= start) & F.col(self.lookup).between(start, end)
 
 
 def _bucket_of(value: Column) -> Column:
@@ -100,14 +108,10 @@ def _bucket_of(value: Column) -> Column:
     return F.pmod(F.hash(value.cast("string")), F.col("buckets"))
 
 
-def _first_day(day: Column) -> Column:
-    grain = F.col("grain")
-    return F.when(grain == "year", F.trunc(day, "year")).when(grain == "month", F.trunc(day, "month")).otherwise(day)
-
-
-def _in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+def _sorted(rows: DataFrame, order: list[str], across_tasks: bool) -> DataFrame:
+    """``order`` must begin with all directory columns, or Spark replaces it by its own sort on these alone."""
     columns = sort_columns(order)
-    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+    return (rows.repartitionByRange(*columns) if across_tasks else rows).sortWithinPartitions(*columns)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -1,15 +1,17 @@
 """Parquet tables that take loads without rewriting what they already hold.
 
-Every load is an ordinary Spark write to a new numbered folder, and counts only once Spark has marked
-it ``_SUCCESS``. So a load costs what the load holds, a failed write changes nothing, and a running
-reader is never disturbed. Reading combines the current folders with one DataFrame step that depends
-on the kind of table. Nothing is ever deleted; ``superseded`` names what a retention policy may remove.
+Plain Parquet has no upsert, and rewriting a large table for every small load is out of the question.
+So each load is an ordinary Spark write to a new ``part`` directory, which counts once Spark has marked
+it ``_SUCCESS``: a load costs what it holds, a failed write changes nothing, and a running reader is
+never disturbed. Reading combines the current parts with one DataFrame step that depends on the kind of
+table. Nothing is ever deleted; ``superseded`` names what a retention policy may remove.
+
 A table has one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +25,15 @@ from reviewmill.storage.layouts import Layout
 
 # The ``last_load`` of a table that has taken no numbered load.
 NO_LOAD = -1
-# With more current folders than this, the newer and smaller ones are rewritten as one.
-MAX_CURRENT_FOLDERS = 12
+# With more current parts than this, the newer and smaller ones are rewritten as one.
+MAX_CURRENT_PARTS = 12
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)(?:-load-(\d+))?")
+_PART_DIRECTORY = re.compile(r"part=(\d+)-(\d+)(?:-load-(\d+))?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class _Write(NamedTuple):
-    """One folder of a table. It stands for the writes ``first`` to ``last`` and loads up to ``load``."""
+class _Part(NamedTuple):
+    """One directory of a table. It stands for the writes ``first`` to ``last`` and loads up to ``load``."""
 
     first: int
     last: int
@@ -39,7 +41,12 @@ class _Write(NamedTuple):
 
     @property
     def name(self) -> str:
-        return f"{self.first:06d}-{self.last:06d}" + ("" if self.load == NO_LOAD else f"-load-{self.load}")
+        """The value of the ``part`` column; current parts sort by it from oldest to newest."""
+        return f"{self.first:09d}-{self.last:09d}" + ("" if self.load == NO_LOAD else f"-load-{self.load}")
+
+    @property
+    def directory(self) -> str:
+        return f"part={self.name}"
 
 
 class Table:
@@ -88,66 +95,67 @@ class Table:
 
     def last_load(self) -> int:
         """The highest load number that the table has taken."""
-        return next((write.load for write in self._newest_first() if self._is_finished(write)), NO_LOAD)
+        return next((part.load for part in self._newest_first() if self._is_finished(part)), NO_LOAD)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, after which reading it needs no shuffle."""
+        """Rewrite the table as one part, after which reading it needs no shuffle."""
         self._rewrite(self._current())
 
     def superseded(self) -> list[str]:
         """Paths that no new reader needs: replaced content and writes that never finished."""
         current = self._current()
-        older = (write for write in self._newest_first() if current and write.last < current[-1].last)
-        return [self._path(write) for write in older if write not in current]
+        older = (part for part in self._newest_first() if current and part.last < current[-1].last)
+        return [self._path(part) for part in older if part not in current]
 
     def _take(self, rows: DataFrame, load: int) -> None:
-        self._write(rows, _Write(0, self._next_write(), load))
-
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """The content that two or more folders, oldest first, stand for together."""
-        return reduce(DataFrame.unionByName, parts)
-
-    def _newest_first(self) -> list[_Write]:
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self.folder.names()))
-        writes = (_Write(*map(int, match.groups(NO_LOAD))) for match in matches)
-        return sorted(writes, key=lambda write: write.last, reverse=True)
-
-    def _current(self) -> list[_Write]:
-        """The finished folders that no later one stands for, oldest first."""
-        current: list[_Write] = []
-        for write in self._newest_first():
-            if (not current or write.last < current[0].first) and self._is_finished(write):
-                current.insert(0, write)
+        self._write(rows, _Part(0, self._next_write(), load))
+
+    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
+        """What the rows of two or more parts stand for together; ``oldest`` is the first ``part``."""
+        return rows
+
+    def _newest_first(self) -> list[_Part]:
+        matches = filter(None, map(_PART_DIRECTORY.fullmatch, self.folder.names()))
+        parts = (_Part(*map(int, match.groups(NO_LOAD))) for match in matches)
+        return sorted(parts, key=lambda part: part.last, reverse=True)
+
+    def _current(self) -> list[_Part]:
+        """The finished parts that no later one stands for, oldest first."""
+        current: list[_Part] = []
+        for part in self._newest_first():
+            if (not current or part.last < current[0].first) and self._is_finished(part):
+                current.insert(0, part)
         return current
 
-    def _is_finished(self, write: _Write) -> bool:
-        return self.folder.has(f"{write.name}/_SUCCESS")
+    def _is_finished(self, part: _Part) -> bool:
+        return self.folder.has(f"{part.directory}/_SUCCESS")
 
     def _next_write(self) -> int:
-        return next((write.last + 1 for write in self._newest_first()), 0)
+        return next((part.last + 1 for part in self._newest_first()), 0)
 
-    def _path(self, write: _Write) -> str:
-        return f"{self.folder.path}/{write.name}"
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder.path}/{part.directory}"
 
-    def _read(self, writes: Sequence[_Write], where: Column | None = None) -> DataFrame:
-        if not writes:
+    def _read(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
+        if not parts:
             fields = StructType.fromDDL(self.schema)
             return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
         directories = (f"{name} {kind}" for name, kind in self.layout.directories.items())
-        reader = self.spark.read.format(self.file_format).schema(", ".join([self.schema, *directories]))
-        parts = [reader.load(self._path(write)) for write in writes]
+        schema = ", ".join([self.schema, "part string", *directories])
+        rows = self.spark.read.load(list(map(self._path, parts)), self.file_format, schema, basePath=self.folder.path)
         if where is not None:
-            parts = [part.where(where) for part in parts]
-        parts = [part.drop(*self.layout.directories) for part in parts]
-        return parts[0] if len(parts) == 1 else self._combine(parts).select(self.columns)
+            rows = rows.where(where)
+        if len(parts) > 1:
+            rows = self._combine(rows, parts[0].name)
+        return rows.select(self.columns)
 
-    def _write(self, rows: DataFrame, write: _Write) -> None:
+    def _write(self, rows: DataFrame, part: _Part) -> None:
         writer = self.layout.arrange(rows.select(self.columns)).write.format(self.file_format)
-        writer.options(**_MARK_SUCCESS).partitionBy(*self.layout.directories).save(self._path(write))
+        writer.options(**_MARK_SUCCESS).partitionBy(*self.layout.directories).save(self._path(part))
 
-    def _rewrite(self, writes: Sequence[_Write]) -> None:
-        if len(writes) > 1:
-            self._write(self._read(writes), _Write(writes[0].first, self._next_write(), writes[-1].load))
+    def _rewrite(self, parts: Sequence[_Part]) -> None:
+        if len(parts) > 1:
+            self._write(self._read(parts), _Part(parts[0].first, self._next_write(), parts[-1].load))
 
 
 class AppendedTable(Table):
@@ -155,11 +163,11 @@ class AppendedTable(Table):
 
     def _take(self, rows: DataFrame, load: int) -> None:
         number = self._next_write()
-        self._write(rows, _Write(number, number, load))
+        self._write(rows, _Part(number, number, load))
         current = self._current()
-        if len(current) > MAX_CURRENT_FOLDERS:
-            sizes = [self.folder.size_of(write.name) for write in current]
-            # A folder is left alone until the loads after it have grown as large as it is.
+        if len(current) > MAX_CURRENT_PARTS:
+            sizes = [self.folder.size_of(part.directory) for part in current]
+            # A part is left alone until the loads after it have grown as large as it is.
             outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
             self._rewrite(current[next(outgrown, -2) :])
 
@@ -177,8 +185,8 @@ class KeyedTable(AppendedTable):
     def _take(self, rows: DataFrame, load: int) -> None:
         super()._take(winners(rows.dropna(subset=self.keying.key), self.keying), load)
 
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return winners(super()._combine(parts), self.keying)
+    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
+        return winners(rows, self.keying)
 
 
 class SummedTable(AppendedTable):
@@ -188,22 +196,20 @@ class SummedTable(AppendedTable):
         super().__init__(spark, path, schema, layout)
         self.key = key
 
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
-        return super()._combine(parts).groupBy(*self.key).agg(*sums)
+        return rows.groupBy(*self.key).agg(*sums)
 
 
 class GroupedTable(AppendedTable):
     """A load replaces all stored rows of each lookup value that it holds; other values stay."""
 
-    def _combine(self, parts: Sequence[DataFrame]) -> DataFrame:
-        numbered = [part.withColumn("part_no", F.lit(at)) for at, part in enumerate(parts)]
-        later = super()._combine(numbered[1:])
-        rows = numbered[0].unionByName(later).join(self._owners(later), self.layout.lookup, "left")
-        return rows.where(F.col("part_no") == F.coalesce("owner", F.lit(0)))
+    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
+        owned = rows.join(self._owners(rows.where(F.col("part") != oldest)), self.layout.lookup, "left")
+        return owned.where(F.col("part") == F.coalesce("owner", F.lit(oldest)))
 
     def _owners(self, later: DataFrame) -> DataFrame:
-        return later.groupBy(self.layout.lookup).agg(F.max("part_no").alias("owner"))
+        return later.groupBy(self.layout.lookup).agg(F.max("part").alias("owner"))
 
 
 class CounterTable(GroupedTable):

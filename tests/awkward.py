@@ -148,7 +148,10 @@ def _events(draw: random.Random) -> list[dict]:
         "ts": [None, _RECEIVED],
         "user_id": [None, -3, 2**40],
         "event_type": [None, "view", "View", ""],
-        "props": [None, "", "{", "{}", '{"k": null}', '{"k": "a b"}', '{"j": 1, "k": -12}', '{"k": 1', '{"k": 1} x'],
+        "props": [
+            *(None, "{}", '{"k": null}', '{"k": "it\'s"}', '{"j": 1, "k": -12}', '[{"k": 1}]'),
+            *("", "{", '{"k": 1', '{"k": 1} x', "{'k': 1}"),
+        ],
     }
     return [
         {"event_id": number // 2} | {name: draw.choice(values) for name, values in columns.items()}

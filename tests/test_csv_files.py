@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reviewmill.columns import REVIEW_COLUMNS
-from reviewmill.sources import csv_files
+from reviewmill.sources import csv_blocks, csv_files, csv_records
+from reviewmill.sources.datasets import read_dataset
 from tests.compare import assert_same_rows
 from tests.rows import csv_text, export_of, frame, raw
 
@@ -59,8 +60,8 @@ def test_ragged_records_empty_lines_and_incomplete_headers(spark, tmp_path, eith
     (tmp_path / "ragged.csv").write_bytes(f"\r\n\n{HEADER},review_id\n\nR2,P2\r\n{plain},second,surplus".encode())
     (tmp_path / "narrow.csv").write_text(csv_text([raw()], REVIEW_COLUMNS[2:]))
     records = csv_files.split_folder(spark, str(tmp_path))
-    assert_same_rows(csv_files.reviews_in(records).drop("file_name"), [raw(), ("R2", "P2", *[None] * 5)])
-    [refused] = csv_files.incomplete_files(records).collect()
+    assert_same_rows(csv_records.reviews_in(records).drop("file_name"), [raw(), ("R2", "P2", *[None] * 5)])
+    [refused] = csv_records.incomplete_files(records).collect()
     assert refused.file_name.endswith("narrow.csv") and refused.missing_columns == "product_id,review_id"
 
 
@@ -77,14 +78,29 @@ def test_written_export_reads_back_unchanged(spark, tmp_path):
     assert_same_rows(read(spark, tmp_path / "export"), rows)
 
 
-def test_quote_inside_an_unquoted_field_is_an_ordinary_character(spark):
-    rows = [raw("R1", body='a 5" screen'), raw("R2")]
-    files = frame(spark, "content string", [("\n".join([HEADER, *map(",".join, rows)]),)])
-    assert_same_rows(csv_files.reviews_in(csv_files.split_files(files)), rows)
+def test_quote_inside_an_unquoted_field_is_an_ordinary_character(spark, tmp_path, either_reader):
+    rows = [raw("R1", body='a 5" screen'), raw("R2"), raw("R3", body='not ""two""'), raw("R4", body='or 7"')]
+    (tmp_path / "inches.csv").write_text("\n".join([HEADER, *map(",".join, rows)]))
+    assert_same_rows(read(spark, tmp_path), rows)
+
+
+def test_folder_and_rows_of_contents_give_the_same_reviews(spark, tmp_path, awkward_data, either_reader):
+    deliveries = read_dataset(spark, awkward_data, "review_files").select("content").dropna()
+    for number, (content,) in enumerate(deliveries.collect()):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    assert_same_rows(read(spark, tmp_path), csv_records.reviews_in(csv_records.split_files(deliveries)))
+
+
+@pytest.mark.parametrize("content", ["", "\n\n", "a,b\n1,2\n", f"junk\n{HEADER}\n{','.join(raw())}\n"])
+def test_file_without_a_usable_header_has_no_reviews(spark, tmp_path, either_reader, content):
+    (tmp_path / "only.csv").write_text(content)
+    records = csv_files.split_folder(spark, str(tmp_path / "only.csv"))
+    assert csv_records.reviews_in(records).collect() == []
+    assert csv_records.incomplete_files(records).count() == bool(content.strip())
 
 
 def test_large_file_with_an_unclosed_quote_is_named(spark, tmp_path, in_blocks, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 5)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 5)
     (tmp_path / "broken.csv").write_text(f'{HEADER}\nR0,"open\n' + csv_text([raw()] * 50))
     with pytest.raises(PySparkException, match="never closed in .*broken.csv"):
         read(spark, tmp_path)

@@ -12,7 +12,7 @@ from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import NO_LOAD, CounterTable, KeyedTable, SummedTable, Table
 from tests.compare import assert_same_rows
-from tests.rows import day, frame
+from tests.rows import day, frame, plan_of
 
 PAIRS = "key string, value bigint"
 COUNTS = "review_date date, product_id string, review_count bigint"
@@ -67,7 +67,7 @@ def test_unnumbered_loads_and_compaction_keep_the_load_number(summed, pairs):
 
 def test_failed_load_changes_nothing_and_can_be_repeated(spark, summed, pairs):
     summed.load(pairs(("a", 1)), 0)
-    failing = spark.range(4).select(F.lit("a").alias("key"), F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(1))
+    failing = spark.range(4).select(F.lit("a"), F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(1))
     with pytest.raises(Exception, match="lost"):
         summed.load(failing.toDF("key", "value"), 1)
     assert (summed.read().collect(), summed.last_load()) == ([("a", 1)], 0)
@@ -76,7 +76,7 @@ def test_failed_load_changes_nothing_and_can_be_repeated(spark, summed, pairs):
 
 
 def test_small_loads_are_merged_while_a_large_one_stays(summed, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CURRENT_FOLDERS", 3)
+    monkeypatch.setattr(tables, "MAX_CURRENT_PARTS", 3)
     summed.load(pairs(*((f"{number * 7919:x}", number) for number in range(20_000))), 0)
     large = set(summed.read().inputFiles())
     for number in range(1, 7):
@@ -104,6 +104,17 @@ def test_counter_table_replaces_and_empties_whole_days(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
+def test_small_load_is_sorted_within_each_file(spark, tmp_path, pairs):
+    table = Table(spark, str(tmp_path), PAIRS, ByKey("key", ("-value",)))
+    rows = pairs(*((f"k{value % 7}", value) for value in range(300)))
+    assert "Exchange" not in plan_of(table.layout.arrange(rows))
+    table.load(rows)
+    for file in data_files(tmp_path):
+        stored = [(row["key"], -row["value"]) for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(stored) > 7 and stored == sorted(stored)
+    assert table.find("k0").count() == 43
+
+
 def test_busy_key_is_sorted_over_several_files_of_one_directory(spark, tmp_path, pairs, many_tasks, monkeypatch):
     monkeypatch.setattr(layouts, "BYTES_PER_BUCKET", 1)
     monkeypatch.setattr(layouts, "MAX_BUCKETS", 4)
@@ -123,8 +134,12 @@ def test_busy_key_is_sorted_over_several_files_of_one_directory(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("monthly_from", "daily_from", "directories", "needed"),
-    [(10**9, 10**9, 2, ["2024-01-01"]), (0, 10**9, 4, ["2024-01-01", "2024-02-01"]), (0, 0, 6, ["2024-01-31", "2024-02-01"])],
-    ids=["year", "month", "day"],
+    [
+        (10**9, 10**9, 1, ["0001-01-01"]),
+        (0, 10**9, 4, ["2024-01-01", "2024-02-01"]),
+        (0, 0, 6, ["2024-01-31", "2024-02-01"]),
+    ],
+    ids=["small", "month", "day"],
 )
 def test_period_opens_only_its_directories(spark, tmp_path, monkeypatch, monthly_from, daily_from, directories, needed):
     monkeypatch.setattr(layouts, "MONTHLY_FROM_BYTES", monthly_from)
@@ -135,7 +150,7 @@ def test_period_opens_only_its_directories(spark, tmp_path, monkeypatch, monthly
 
     # Made-up damage to every directory that the period does not need.
     for file in data_files(tmp_path):
-        if file.parent.name.removeprefix("first_day=") not in needed:
+        if file.parent.parent.name.removeprefix("first_day=") not in needed:
             file.write_text("damaged")
     assert_same_rows(table.read(table.layout.between(day(31), day(32))), [(day(31), "A", 1), (day(32), "A", 1)])
 
