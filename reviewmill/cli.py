@@ -12,6 +12,7 @@ from reviewmill.operators.counters import COUNTERS
 from reviewmill.operators.numbering import DEFAULT_LIMIT, check_limit
 from reviewmill.plans.catalog import named_queries
 from reviewmill.sources.csv_files import arriving_files
+from reviewmill.storage.folders import Folder
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 from reviewmill.streaming.reviews import FileIngest
 
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reviewmill").setLevel(logging.INFO)
-    result = options.run(SparkSession.builder.appName("reviewmill").getOrCreate(), options)
+    result = options.run(options)
     if result is None:
         return
     if options.output:
@@ -69,8 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     top.add_argument("--limit", type=positive_limit, default=DEFAULT_LIMIT)
 
     query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="name", help='see the command "queries"')
     query.add_argument("data_dir")
+    command("queries", _queries, gives_rows=False)
     return parser
 
 
@@ -80,61 +82,79 @@ def positive_limit(text: str) -> int:
     return int(text)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _load(options: argparse.Namespace) -> DataFrame:
     """Load an export into the served tables, or resume a stopped load, and report their sizes."""
     tables = _TABLE_SETS[options.tables]
-    return etl.run_etl(spark, options.source, options.warehouse, options.source_format, tables).figures()
+    return etl.run_etl(_spark(), options.source, options.warehouse, options.source_format, tables).figures()
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+def _compact(options: argparse.Namespace) -> None:
     """Rewrite each served table as one folder, and print the folders that are no longer needed."""
-    for table in Warehouse(spark, options.warehouse).tables.values():
+    for table in _warehouse(options).tables.values():
         table.compact()
         for path in table.superseded():
             print(path)
 
 
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+def _ingest(options: argparse.Namespace) -> None:
     """Clean the CSV files that have landed in a folder since the last run, and append their reviews."""
-    FileIngest(spark, options.destination).start(arriving_files(spark, options.inbox), options.every).awaitTermination()
+    job = FileIngest(_spark(), options.destination)
+    job.start(arriving_files(_spark(), options.inbox), options.every).awaitTermination()
 
 
-def _product(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _product(options: argparse.Namespace) -> DataFrame:
     """A product's reviews, optionally of one star value."""
-    return _in_order(serving.product_reviews(Warehouse(spark, options.warehouse), options.product_id, options.stars))
+    return _in_order(serving.product_reviews(_warehouse(options), options.product_id, options.stars))
 
 
-def _product_stats(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _product_stats(options: argparse.Namespace) -> DataFrame:
     """A product's number of verified reviews and mean rating."""
-    return serving.product_stats(Warehouse(spark, options.warehouse), options.product_id)
+    return serving.product_stats(_warehouse(options), options.product_id)
 
 
-def _product_trend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _product_trend(options: argparse.Namespace) -> DataFrame:
     """A product's verified reviews per month."""
-    return _in_order(serving.product_trend(Warehouse(spark, options.warehouse), options.product_id))
+    return _in_order(serving.product_trend(_warehouse(options), options.product_id))
 
 
-def _customer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _customer(options: argparse.Namespace) -> DataFrame:
     """A customer's reviews, newest first."""
-    return _in_order(serving.customer_reviews(Warehouse(spark, options.warehouse), options.customer_id))
+    return _in_order(serving.customer_reviews(_warehouse(options), options.customer_id))
 
 
-def _customer_total(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _customer_total(options: argparse.Namespace) -> DataFrame:
     """A customer's number of verified reviews."""
-    return serving.customer_total(Warehouse(spark, options.warehouse), options.customer_id)
+    return serving.customer_total(_warehouse(options), options.customer_id)
 
 
-def _top(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _top(options: argparse.Namespace) -> DataFrame:
     """The leading products, verified customers, low raters or high raters of a day or a period."""
-    warehouse, counter = Warehouse(spark, options.warehouse), _COUNTERS[options.counter]
+    warehouse, counter = _warehouse(options), _COUNTERS[options.counter]
     if options.to is None:
         return _in_order(serving.top_of_day(warehouse, counter, options.day, options.limit))
     return _in_order(serving.top_of_period(warehouse, counter, options.day, options.to, options.limit))
 
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _query(options: argparse.Namespace) -> DataFrame:
     """Run a named query on the Parquet datasets of a data folder."""
-    return named_queries()[options.name](spark, options.data_dir)
+    return named_queries()[options.name](_spark(), options.data_dir)
+
+
+def _queries(options: argparse.Namespace) -> None:
+    """List the named queries with their purpose."""
+    for name, query in named_queries().items():
+        print(f"{name:32}{query.__doc__}")
+
+
+def _spark() -> SparkSession:
+    return SparkSession.builder.appName("reviewmill").getOrCreate()
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    """The warehouse that the options name. A mistyped path must not pass for one without reviews."""
+    if not Folder(_spark(), options.warehouse).names():
+        raise SystemExit(f"reviewmill: nothing has been loaded into {options.warehouse}")
+    return Warehouse(_spark(), options.warehouse)
 
 
 def _in_order(reply: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Comparing a DataFrame with DuckDB SQL over the same data folder."""
 
+import importlib
+import importlib.util
 import math
 import os
 
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from reviewmill.plans.catalog import Query
 from reviewmill.sources.datasets import SCHEMAS
 
 _SPARK_TYPES = {
@@ -19,6 +22,14 @@ _SPARK_TYPES = {
 }
 
 
+def sql_of(query: Query) -> str | None:
+    """The SQL that stands beside a named query, if there is any."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each dataset of the folder."""
     connection = duckdb.connect()

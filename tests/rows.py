@@ -53,8 +53,8 @@ def csv_text(rows: Iterable[Sequence], header: Sequence[str] = REVIEW_COLUMNS, *
     return text.getvalue()
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The text of ``explain("formatted")``."""
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The text that ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()

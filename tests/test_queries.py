@@ -1,21 +1,11 @@
 """Every named query against the DuckDB SQL that stands beside it."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from reviewmill.plans.catalog import named_queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_of
 
 QUERIES = named_queries()
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
-
-
 # Queries that take another path when a key is hot, a ranking is long or a join side is too large to broadcast.
 SIZE_DEPENDENT = (
     "answer_ranking_requests",
@@ -33,20 +23,20 @@ SIZE_DEPENDENT = (
 )
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(QUERIES[name])])
 def test_query_matches_its_sql(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(name))
+    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_data_give_the_same_rows(spark, awkward_data, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(name))
+    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_accepts_empty_datasets(spark, empty_data, name):
     result = QUERIES[name](spark, empty_data)
-    if sql := sql_of(name):
+    if sql := sql_of(QUERIES[name]):
         assert_matches_sql(result, empty_data, sql)
     else:
         assert result.collect() == []

@@ -8,6 +8,7 @@ from reviewmill import cli
 from reviewmill.jobs import serving
 from reviewmill.jobs.etl import load_export
 from reviewmill.operators.counters import BACKER, HATER, PRODUCT
+from reviewmill.plans.catalog import named_queries
 from reviewmill.storage.warehouse import Warehouse
 from reviewmill.streaming.reviews import FileIngest
 from tests.compare import assert_same_rows
@@ -90,6 +91,18 @@ def test_named_query_prints_its_first_rows(spark, data_root, capsys):
     assert "avg_rating" in printed and "only showing top 2 rows" in printed
 
 
+def test_every_named_query_is_listed_with_its_purpose(capsys):
+    cli.main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(named_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
+def test_mistyped_warehouse_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        cli.main(["product", str(tmp_path / "typo"), "A"])
+
+
 def test_compaction_keeps_rows_and_names_the_old_folders(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path))
     for load_seq, body in enumerate(["old", "new"]):
