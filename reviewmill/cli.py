@@ -29,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = options.run(options)
     if result is None:
         return
-    if options.output:
-        result.write.format(options.output_format).save(options.output)
+    if options.output or options.option:
+        writer = result.write.format(options.output_format).options(**dict(options.option))
+        writer.save(options.output, mode="append" if options.append else "errorifexists")
     else:
         result.show(options.show, truncate=60)
 
@@ -45,9 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         for location in locations:
             options.add_argument(location)
         if gives_rows:
-            options.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
-            options.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder instead")
-            options.add_argument("--output-format", choices=("parquet", "json"), default="parquet")
+            _add_output_arguments(options)
         return options
 
     load = command("load", _load, "source", "warehouse")
@@ -57,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "inbox", "destination", gives_rows=False)
     ingest.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" for example')
 
+    command("table", _table, "warehouse").add_argument("name", choices=(*ALL_TABLES, "rejected_files"))
     command("product", _product, "warehouse", "product_id").add_argument("--stars", type=int)
     command("product-stats", _product_stats, "warehouse", "product_id")
     command("product-trend", _product_trend, "warehouse", "product_id")
@@ -76,6 +76,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_output_arguments(command: argparse.ArgumentParser) -> None:
+    output = command.add_argument_group("output", "The first rows are printed unless a destination is given.")
+    output.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
+    output.add_argument("--output", metavar="FOLDER", help="write the whole result to a new folder")
+    output.add_argument("--output-format", default="parquet", metavar="NAME", help="a file format or a connector")
+    output.add_argument(
+        "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a setting of that format"
+    )
+    output.add_argument("--append", action="store_true", help="add to a destination that exists")
+
+
 def positive_limit(text: str) -> int:
     """A ranking's length as typed on the command line."""
     check_limit(int(text))
@@ -102,6 +113,12 @@ def _ingest(options: argparse.Namespace) -> None:
     job.start(arriving_files(_spark(), options.inbox), options.every).awaitTermination()
 
 
+def _table(options: argparse.Namespace) -> DataFrame:
+    """All rows of a stored table, for example to publish them to a database."""
+    warehouse = _warehouse(options)
+    return {**warehouse.tables, "rejected_files": warehouse.rejected_files}[options.name].read().drop("load_seq")
+
+
 def _product(options: argparse.Namespace) -> DataFrame:
     """A product's reviews, optionally of one star value."""
     return _in_order(serving.product_reviews(_warehouse(options), options.product_id, options.stars))

@@ -10,6 +10,7 @@ from reviewmill.sources.csv_records import reviews_in, split_files
 from reviewmill.storage.folders import Folder
 from reviewmill.storage.tables import KeyedTable
 from reviewmill.streaming.base import StreamJob
+from reviewmill.streaming.copies import first_sightings
 
 
 class AppendedReviews(StreamJob):
@@ -51,7 +52,7 @@ class DistinctReviews(AppendedReviews):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         strict = clean_strict(stream.select(*REVIEW_COLUMNS))
         digest = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256))
-        return self._append(strict.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest"))
+        return self._append(first_sightings(strict, digest))
 
 
 class ReviewUpserts(StreamJob):

@@ -10,6 +10,7 @@ from reviewmill.storage.layouts import AsWritten
 from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import SummedTable
 from reviewmill.streaming.base import StreamJob
+from reviewmill.streaming.copies import first_sightings
 
 WINDOW = "5 minutes"
 
@@ -36,8 +37,8 @@ class RequestTraffic(StreamJob):
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        first_sightings = parse_requests(stream).where("served").dropDuplicates(["request_id"])
-        return first_sightings.writeStream.foreachBatch(self._add)
+        requests = first_sightings(parse_requests(stream).where("served"), F.col("request_id"))
+        return requests.writeStream.foreachBatch(self._add)
 
     def _add(self, requests: DataFrame, batch_id: int) -> None:
         # Equal requests are counted first, so a popular question enters the join once per window.

@@ -98,6 +98,13 @@ def test_every_named_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_table_is_published_through_any_writer(root, tmp_path):
+    destination = ["--output-format", "csv", "--option", "path", str(tmp_path), "--option", "sep", ";", "--append"]
+    cli.main(["table", root, "customer_haters_by_date", *destination])
+    lines = [line for file in tmp_path.glob("*.csv") for line in file.read_text().splitlines()]
+    assert sorted(lines) == ["2024-02-01;10;1", "2024-02-01;9;1"]
+
+
 def test_mistyped_warehouse_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="nothing has been loaded"):
         cli.main(["product", str(tmp_path / "typo"), "A"])
