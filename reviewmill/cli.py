@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.jobs import etl, serving
 from reviewmill.operators.counters import COUNTERS
-from reviewmill.operators.numbering import DEFAULT_LIMIT, check_limit
+from reviewmill.operators.rankings import DEFAULT_LIMIT
 from reviewmill.plans.catalog import named_queries
+from reviewmill.scale.folders import Folder
+from reviewmill.scale.numbering import check_limit
 from reviewmill.sources.csv_files import arriving_files
-from reviewmill.storage.folders import Folder
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 from reviewmill.streaming.reviews import FileIngest
 
@@ -49,13 +50,14 @@ def _parser() -> argparse.ArgumentParser:
             _add_output_arguments(options)
         return options
 
-    load = command("load", _load, "source", "warehouse")
+    load = command("load", _load, "source", "warehouse", gives_rows=False)
     load.add_argument("--source-format", choices=etl.SOURCE_FORMATS, default="csv")
     load.add_argument("--tables", choices=_TABLE_SETS, default="all")
     command("compact", _compact, "warehouse", gives_rows=False)
     ingest = command("ingest", _ingest, "inbox", "destination", gives_rows=False)
     ingest.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" for example')
 
+    command("sizes", _sizes, "warehouse")
     command("table", _table, "warehouse").add_argument("name", choices=(*ALL_TABLES, "rejected_files"))
     command("product", _product, "warehouse", "product_id").add_argument("--stars", type=int)
     command("product-stats", _product_stats, "warehouse", "product_id")
@@ -93,10 +95,9 @@ def positive_limit(text: str) -> int:
     return int(text)
 
 
-def _load(options: argparse.Namespace) -> DataFrame:
-    """Load an export into the served tables, or resume a stopped load, and report their sizes."""
-    tables = _TABLE_SETS[options.tables]
-    return etl.run_etl(_spark(), options.source, options.warehouse, options.source_format, tables).figures()
+def _load(options: argparse.Namespace) -> None:
+    """Load an export into the served tables, or resume a stopped load."""
+    etl.run_etl(_spark(), options.source, options.warehouse, options.source_format, _TABLE_SETS[options.tables])
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -113,6 +114,11 @@ def _ingest(options: argparse.Namespace) -> None:
     job.start(arriving_files(_spark(), options.inbox), options.every).awaitTermination()
 
 
+def _sizes(options: argparse.Namespace) -> DataFrame:
+    """Per served table, its rows, the reviews they stand for and the keys it can be asked for."""
+    return _warehouse(options).figures()
+
+
 def _table(options: argparse.Namespace) -> DataFrame:
     """All rows of a stored table, for example to publish them to a database."""
     warehouse = _warehouse(options)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_high, is_low
-from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import with_customer
-from reviewmill.storage.scratch import Scratch, materialize
+from reviewmill.scale.joins import HotKeys
+from reviewmill.scale.scratch import Scratch, materialize
 
 MIN_SHARED_PRODUCTS = 3
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.graph.fixpoint import until_stable
 from reviewmill.graph.links import CUSTOMER, OTHER_SIDE, PRODUCT
-from reviewmill.operators.joins import HotKeys, with_group_figures
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.fixpoint import until_stable
+from reviewmill.scale.joins import HotKeys, with_group_figures
+from reviewmill.scale.scratch import materialize
 
 CORE_MIN_LINKS = 3
 

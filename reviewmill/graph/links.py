@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import with_customer
+from reviewmill.scale.joins import HotKeys
 
 CUSTOMER, PRODUCT = "customer_id", "product_id"
 OTHER_SIDE = {CUSTOMER: PRODUCT, PRODUCT: CUSTOMER}

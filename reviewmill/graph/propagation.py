@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.graph.links import CUSTOMER, PRODUCT, RatingGraph
-from reviewmill.storage.scratch import Scratch, materialize
+from reviewmill.scale.scratch import Scratch, materialize
 
 DAMPING = 0.85
 RANK_ITERATIONS = 10

@@ -14,12 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.jobs.parallel import run_together
 from reviewmill.operators import summaries
 from reviewmill.operators.cleaning import lenient_rows, strict_rows, type_reviews
 from reviewmill.operators.counters import COUNTERS, Counter, count_together, counter_load
+from reviewmill.scale.parallel import run_together
+from reviewmill.scale.scratch import Scratch
 from reviewmill.sources import csv_files, csv_records, datasets
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import Table
 from reviewmill.storage.warehouse import ALL_TABLES, REVIEW_TABLES, Warehouse
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewmill.columns import EXPORT_SCHEMA
 from reviewmill.operators import keyed, summaries
 from reviewmill.operators.cleaning import clean_lenient, clean_strict, rejected_rows
-from reviewmill.operators.numbering import top_per_group
+from reviewmill.scale.numbering import top_per_group
 from reviewmill.storage.layouts import AsWritten
 from reviewmill.storage.tables import Table
 

@@ -9,8 +9,8 @@ from reviewmill.columns import strict_schema
 from reviewmill.operators.changes import FIGURE_COLUMNS, product_figure_changes
 from reviewmill.operators.cleaning import clean_strict
 from reviewmill.operators.keyed import BY_REVIEW, Keying, winners
+from reviewmill.scale.scratch import materialize
 from reviewmill.storage.layouts import AsWritten, ByKey
-from reviewmill.storage.scratch import materialize
 from reviewmill.storage.tables import KeyedTable, SummedTable
 
 # The number of the export that all later loads follow.

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reviewmill.functions.dates import date_literal
 from reviewmill.operators.counters import Counter
 from reviewmill.operators.keyed import CUSTOMER_REVIEW_ORDER, PRODUCT_REVIEW_ORDER
-from reviewmill.operators.numbering import DEFAULT_LIMIT, number_rows, top_per_group
-from reviewmill.operators.rankings import top_each_day
+from reviewmill.operators.rankings import DEFAULT_LIMIT, top_each_day
+from reviewmill.scale.numbering import number_rows, top_per_group
 from reviewmill.storage.warehouse import Warehouse
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reviewmill.functions.values import STARS
 from reviewmill.graph.links import CUSTOMER, PRODUCT
 from reviewmill.graph.propagation import alternate
-from reviewmill.operators.joins import HotKeys
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.joins import HotKeys
+from reviewmill.scale.scratch import materialize
 
 # A bias is pulled toward zero as if its owner had this many more, perfectly average, ratings.
 SHRINKAGE = 5

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import month_number
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.scratch import materialize
 
 # In percent, how much of a month's weight the month before it gets.
 MEMORIES = (60, 30, 0)
@@ -32,7 +32,7 @@ class _Rule(NamedTuple):
 def forecast_month(trends: DataFrame, year: int, month: int) -> DataFrame:
     """Per product with earlier reviews: the month's ``forecast``, and the last and the actual count.
 
-    Only months before the target enter the forecast; the actual count is there to judge it by.
+    Only months before the target enter the forecast; the actual count is there to compare it with.
     """
     age = month_number(F.lit(year), F.lit(month)) - month_number(F.col("year"), F.col("month"))
     levels = (_level(memory, months_back) for memory in MEMORIES for months_back in (0, 1))

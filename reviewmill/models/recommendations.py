@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_high
 from reviewmill.graph.links import CUSTOMER, PRODUCT, RatingGraph
-from reviewmill.operators.joins import salted_join
-from reviewmill.operators.numbering import DEFAULT_LIMIT, number_large_groups, top_per_group
-from reviewmill.storage.scratch import Scratch, materialize
+from reviewmill.operators.rankings import DEFAULT_LIMIT
+from reviewmill.scale.joins import salted_join
+from reviewmill.scale.numbering import number_large_groups, top_per_group
+from reviewmill.scale.scratch import Scratch, materialize
 
 TASTES = tuple(f"taste_{number}" for number in range(10))
 ITERATIONS = 6

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_high, is_low
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.scratch import materialize
 
 SEGMENTS = 5
 SHARES = ("low_share", "high_share", "verified_share")

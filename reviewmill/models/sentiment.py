@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.text import words
 from reviewmill.functions.values import is_high, is_low
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.scratch import materialize
 
 # Every word falls into one of this many slots, which bounds the model that is broadcast.
 WORD_SLOTS = 2**20

@@ -6,8 +6,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.operators.numbering import number_all
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.numbering import number_all
+from reviewmill.scale.scratch import materialize
 
 # Every customer is credited with this many average reviews, so a few odd ones prove nothing.
 BENEFIT_OF_DOUBT = 5

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.operators.cleaning import clean_strict, strict_keeps, type_reviews
 from reviewmill.operators.counters import COUNTER_KEY, all_counters
-from reviewmill.operators.joins import HotKeys, broadcast_calendar, prefilter
 from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, BY_REVIEW, Keying, winners, with_customer
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.joins import HotKeys, broadcast_calendar, prefilter
+from reviewmill.scale.scratch import materialize
 
 # A review is late if it arrives this many days after its date, or more.
 LATE_AFTER_DAYS = 2
@@ -88,7 +88,8 @@ def stale_review_rows(strict: DataFrame) -> DataFrame:
     latest = F.max(F.struct("load_seq", *place)).alias("current")
     has_moved = (F.min(F.struct(*place)) != F.max(F.struct(*place))).alias("moved")
     moved = materialize(strict.groupBy("review_id").agg(latest, has_moved, F.count("*").alias("rows")).where("moved"))
-    places = strict.groupBy("review_id", *place).agg(F.max("load_seq").alias("load_seq"))
+    versions = prefilter(strict, moved.select("review_id"))
+    places = versions.groupBy("review_id", *place).agg(F.max("load_seq").alias("load_seq"))
     candidates = materialize(HotKeys(moved, ["review_id"], F.col("rows")).join(places, moved, spread=place))
     by_product = _left_behind(candidates, "reviews_by_product", BY_PRODUCT.up_to("customer_id"))
     by_customer = _left_behind(with_customer(candidates), "reviews_by_customer", BY_CUSTOMER.up_to("star_rating"))

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.operators.counters import COUNTER_KEY, CUSTOMER_COUNTERS, PRODUCT
-from reviewmill.operators.joins import HotKeys
 from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, winners, with_customer
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.joins import HotKeys, prefilter
+from reviewmill.scale.scratch import materialize
 
 
 def duplicate_reviews(strict: DataFrame) -> DataFrame:
     """Per review id with several rows: its copies, their disagreements and the keyed rows it gets."""
+    repeated_ids = materialize(strict.groupBy("review_id").count().where(F.col("count") > 1))
+    candidates = prefilter(strict, repeated_ids.select("review_id"))
     # Texts are only compared for equality, so their digests are shuffled in their place.
-    digested = strict.withColumn("review_body", F.sha2("review_body", 256))
+    digested = candidates.withColumn("review_body", F.sha2("review_body", 256))
     versions = digested.groupBy(*REVIEW_COLUMNS).agg(F.count("*").alias("copies"))
-    repeated_ids = materialize(strict.groupBy("review_id").count().where(F.col("count") > 1))
     hot = HotKeys(repeated_ids, ["review_id"], F.col("count"))
     repeated = hot.join(versions, repeated_ids, spread=REVIEW_COLUMNS, how="left_semi")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.counters import COUNTERS, Counter
 from reviewmill.operators.periods import join_periods
-from reviewmill.storage.scratch import materialize
+from reviewmill.scale.scratch import materialize
 
 # 2**14 entries per distinct-count sketch give a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import month_number
-from reviewmill.operators.joins import salted_join
+from reviewmill.scale.joins import salted_join
 
 # Up to this many (period, month) rows are broadcast, about 50 MB.
 MAX_BROADCAST_MONTHS = 1_000_000

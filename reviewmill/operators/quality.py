@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions import dates, values
 from reviewmill.operators.cleaning import clean_strict, strict_keeps, type_reviews
-from reviewmill.operators.joins import with_group_figures
+from reviewmill.scale.joins import with_group_figures
+from reviewmill.scale.scratch import materialize
 from reviewmill.sources.csv_records import split_files
-from reviewmill.storage.scratch import materialize
 
 
 def date_spellings(export: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.operators.counters import Counter
-from reviewmill.operators.numbering import DEFAULT_LIMIT, longest_limit, top_per_group
 from reviewmill.operators.periods import period_counts
+from reviewmill.scale.numbering import longest_limit, top_per_group
+
+# The length of a ranking unless another is asked for.
+DEFAULT_LIMIT = 10
 
 
 def top_each_day(counts: DataFrame, counter: Counter, limit: int = DEFAULT_LIMIT) -> DataFrame:

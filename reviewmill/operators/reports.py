@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.dates import month_number
 from reviewmill.functions.values import STARS, is_high, is_low
-from reviewmill.operators.joins import broadcast_calendar
+from reviewmill.scale.joins import broadcast_calendar
 
 # A burst is a day with at least this many low ratings ...
 BURST_MIN_RATINGS = 3

@@ -11,15 +11,10 @@ from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions.dates import parse_iso_date
 from reviewmill.functions.values import null_if_empty, parse_parameter_int
 from reviewmill.operators.counters import COUNTERS
-from reviewmill.operators.joins import HotKeys
-from reviewmill.operators.numbering import (
-    DEFAULT_LIMIT,
-    longest_limit,
-    number_large_groups,
-    number_small_groups,
-    top_per_group,
-)
-from reviewmill.storage.scratch import materialize
+from reviewmill.operators.rankings import DEFAULT_LIMIT
+from reviewmill.scale.joins import HotKeys
+from reviewmill.scale.numbering import longest_limit, number_large_groups, number_small_groups, top_per_group
+from reviewmill.scale.scratch import materialize
 
 REVIEW_ROUTES = ("product", "product_star", "customer")
 RANKING_ROUTES = tuple(counter.route for counter in COUNTERS)
@@ -57,12 +52,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 def reply_sizes(by_product: DataFrame, by_customer: DataFrame, counters: DataFrame) -> DataFrame:
     """For every question that has an answer, its number of ``stored_rows``."""
-    stars = by_product.groupBy("product_id", "star_rating").agg(F.count("*").alias("stored_rows"))
-    products = _as_product_replies(stars).groupBy(QUESTION).agg(F.sum("stored_rows").alias("stored_rows"))
-    customers = _as_customer_replies(by_customer.groupBy("customer_id").agg(F.count("*").alias("stored_rows")))
     days = counters.groupBy("counter", "review_date").agg(F.count("*").alias("stored_rows"))
     rankings = days.select(_route_of_counter(), F.col("review_date").cast("string").alias("asked"), "stored_rows")
-    return products.unionByName(customers.drop("customer_id")).unionByName(rankings)
+    return _review_reply_sizes(by_product, by_customer).unionByName(rankings)
 
 
 def reply_rows() -> Column:
@@ -89,14 +81,14 @@ def answer_review_requests(requests: DataFrame, by_product: DataFrame, by_custom
     A reply of ordinary length is joined and numbered after one shuffle. The few very long ones are
     joined with their broadcast questions and numbered in parallel ranges.
     """
-    questions = _questions(requests, REVIEW_ROUTES).drop("row_limit")
+    questions = materialize(_questions(requests, REVIEW_ROUTES).drop("row_limit"))
     # One leading sort value serves both orders: rising stars, or falling dates.
     of_products = by_product.select(*REVIEW_COLUMNS, F.col("star_rating").alias("lead"))
     of_customers = by_customer.select(*REVIEW_COLUMNS, (-F.unix_date("review_date")).alias("lead"))
     stored = _as_product_replies(of_products).unionByName(_as_customer_replies(of_customers))
     order = ["lead", "-review_id"]
 
-    hot = HotKeys.measure(stored, QUESTION)
+    hot = HotKeys(_review_reply_sizes(by_product, by_customer), QUESTION, F.col("stored_rows"))
     replies = number_small_groups(hot.other_rows(stored).join(questions, QUESTION), QUESTION, order, "row_no")
     if hot:
         long_replies = stored.join(F.broadcast(hot.hot_rows(questions)), QUESTION)
@@ -147,6 +139,13 @@ def _questions(requests: DataFrame, routes: tuple[str, ...]) -> DataFrame:
     return valid.groupBy(*QUESTION, "row_limit").agg(F.count_distinct("request_id").alias("request_count"))
 
 
+def _review_reply_sizes(by_product: DataFrame, by_customer: DataFrame) -> DataFrame:
+    stars = by_product.groupBy("product_id", "star_rating").agg(F.count("*").alias("stored_rows"))
+    products = _as_product_replies(stars).groupBy(QUESTION).agg(F.sum("stored_rows").alias("stored_rows"))
+    customers = _as_customer_replies(by_customer.groupBy("customer_id").agg(F.count("*").alias("stored_rows")))
+    return products.unionByName(customers.drop("customer_id"))
+
+
 def _product_and_star(product: Column, star: Column) -> Column:
     return F.concat(product, F.lit("/"), star.cast("string"))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.values import is_low
-from reviewmill.operators.joins import salted_join
 from reviewmill.operators.keyed import with_customer
+from reviewmill.scale.joins import salted_join
 
 MAX_GAP_DAYS = 3
 MIN_LOW_REVIEWS = 3

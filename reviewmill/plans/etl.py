@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from reviewmill.jobs import etl
 from reviewmill.jobs.loads import FIRST_LOAD, each_load
 from reviewmill.plans import inputs
+from reviewmill.scale.scratch import Scratch
 from reviewmill.sources import csv_files
 from reviewmill.sources.datasets import dataset_path
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 
 

@@ -6,8 +6,8 @@ from reviewmill.jobs.etl import load_export
 from reviewmill.jobs.loads import FIRST_LOAD, as_first_load
 from reviewmill.operators import counters, keyed, requests
 from reviewmill.operators.cleaning import clean_lenient, clean_strict
+from reviewmill.scale.scratch import Scratch
 from reviewmill.sources.datasets import read_dataset
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.warehouse import Warehouse
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmill.jobs.serving import top_of_day
 from reviewmill.operators import rankings
 from reviewmill.operators.counters import BACKER, HATER, PRODUCT, VERIFIED, Counter, daily_counts
-from reviewmill.operators.numbering import DEFAULT_LIMIT, check_limit
 from reviewmill.operators.periods import period_counts
+from reviewmill.operators.rankings import DEFAULT_LIMIT
 from reviewmill.plans import inputs
+from reviewmill.scale.numbering import check_limit
 
 # What a ranking asks for unless told otherwise.
 DAY = datetime.date(2024, 1, 15)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.plans import inputs
+from reviewmill.scale.scratch import materialize
 from reviewmill.sources.datasets import read_dataset
-from reviewmill.storage.scratch import materialize
 from reviewmill.streaming.replay import replay
 from reviewmill.streaming.reviews import DistinctReviews, FileIngest, ReviewUpserts
 from reviewmill.streaming.sprees import HaterSprees

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from reviewmill.storage.scratch import Scratch
+from reviewmill.scale.scratch import Scratch
 
 
 def until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], progress: Column) -> DataFrame:

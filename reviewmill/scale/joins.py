@@ -18,9 +18,9 @@ MAX_SALTS = 20_000
 # Bounds the broadcast list. A key beyond it is joined unsalted and has under 1/20,000 of the rows.
 MAX_HOT_KEYS = 20_000
 
-# The most that ``prefilter`` broadcasts, and what a key costs there beyond its own text.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 64
+# The 64-bit words of the Bloom filter that ``prefilter`` broadcasts. They take about 100 MB if all are in
+# use, and still exclude three quarters of the other rows for 40 million keys.
+FILTER_WORDS = 2**21
 
 
 class HotKeys:
@@ -94,18 +94,23 @@ def with_group_figures(rows: DataFrame, on: Sequence[str], spread: Sequence[str]
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """A superset of the rows that match ``keys``, found without shuffling them.
 
-    While the keys measure small enough to broadcast, only matching rows remain. Beyond that all
-    rows are returned, so the caller's result must not depend on the other rows being gone.
+    The keys, whose columns have the same names and types in ``rows``, are reduced to a Bloom filter of
+    bounded size. The more there are, the more other keys pass too, each with all its rows. So the
+    caller's result must not depend on the other rows being gone.
     """
-    entry_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
-    if (keys.agg(F.sum(entry_bytes)).first()[0] or 0) > MAX_BROADCAST_BYTES:
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    word_no = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS))
+    hashed, one = F.hash(*keys.columns), F.lit(1).cast("bigint")
+    # A shift uses the lowest six bits of its distance.
+    first, second = (F.call_function("shiftleft", one, distance) for distance in (hashed, F.shiftright(hashed, 6)))
+    bits = first.bitwiseOR(second)
+    words = keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    is_set = (F.col("word_no") == word_no) & (F.col("word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def broadcast_calendar(per_day: DataFrame) -> DataFrame:
     """Broadcast a few numbers per day or month.
 
-    Cleaning accepts the years 1 to 9999 only, so there are under 3.7 million days at any data size.
+    Dates lie in the years 1 to 9999, so there are under 3.7 million days at any data size.
     """
     return F.broadcast(per_day)

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.functions.ordering import sort_columns
-from reviewmill.operators.joins import HotKeys
-from reviewmill.storage.scratch import materialize
-
-DEFAULT_LIMIT = 10
+from reviewmill.scale.joins import HotKeys
+from reviewmill.scale.scratch import materialize
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:

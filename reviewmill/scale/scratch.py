@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.storage.folders import Folder
+from reviewmill.scale.folders import Folder
 
 
 class Scratch(Folder):

@@ -1 +1 @@
-"""Where results live: Parquet tables, the warehouse of nine served tables, and scratch space."""
+"""Where results live: Parquet tables, their layout, and the warehouse of nine served tables."""

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmill.operators.joins import broadcast_calendar
 from reviewmill.operators.keyed import Keying, winners
-from reviewmill.storage.folders import Folder
+from reviewmill.scale.folders import Folder
+from reviewmill.scale.joins import broadcast_calendar
 from reviewmill.storage.layouts import Layout
 
 # The ``last_load`` of a table that has taken no numbered load.

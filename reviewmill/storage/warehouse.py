@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reviewmill.columns import strict_schema
 from reviewmill.operators import keyed
 from reviewmill.operators.counters import COUNTERS, Counter
-from reviewmill.storage.folders import Folder
+from reviewmill.scale.folders import Folder
 from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
 from reviewmill.storage.tables import CounterTable, KeyedTable, Table
 

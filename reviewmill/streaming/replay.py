@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.storage.scratch import Scratch
+from reviewmill.scale.scratch import Scratch
 from reviewmill.streaming.base import StreamJob
 
 DELIVERIES = 3

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmill.columns import REVIEW_COLUMNS, STRICT_SCHEMA
 from reviewmill.operators.cleaning import clean_strict
+from reviewmill.scale.folders import Folder
 from reviewmill.sources.csv_records import reviews_in, split_files
-from reviewmill.storage.folders import Folder
 from reviewmill.storage.tables import KeyedTable
 from reviewmill.streaming.base import StreamJob
 from reviewmill.streaming.copies import first_sightings

@@ -1,15 +1,14 @@
 """Detecting sprees of low ratings while reviews stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmill.columns import strict_schema
 from reviewmill.operators.cleaning import clean_strict
-from reviewmill.operators.joins import prefilter
 from reviewmill.operators.sprees import LOW_RATING_COLUMNS, low_ratings, sprees
+from reviewmill.scale.joins import prefilter
+from reviewmill.scale.scratch import Scratch
 from reviewmill.storage.layouts import AsWritten, ByKey
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import AppendedTable, GroupedTable
 from reviewmill.streaming.base import StreamJob
 

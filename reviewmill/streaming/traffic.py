@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reviewmill.operators.joins import prefilter
 from reviewmill.operators.requests import QUESTION, parse_requests, reply_rows
+from reviewmill.scale.joins import prefilter
+from reviewmill.scale.scratch import Scratch
 from reviewmill.storage.layouts import AsWritten
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import SummedTable
 from reviewmill.streaming.base import StreamJob
 from reviewmill.streaming.copies import first_sightings

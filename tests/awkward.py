@@ -20,6 +20,8 @@ from tests.rows import csv_text, day, raw
 
 # The last two sort in this order by code point, but the other way round in UTF-16.
 _ODD_IDS = [None, "", " ", "p1", "P1 ", "P1/5", "0001", "é", "é", "～", "\U0001f600"]
+_INT_LIMITS = ["2147483647", "-2147483648", "2147483648"]
+_HUGE_RATINGS = ["2147483647", "3e9"]
 _USUAL = {
     "review_id": [f"R{number}" for number in range(150)],
     "product_id": [PRODUCT_ID] * 4 + [f"P{number}" for number in range(8)],
@@ -32,8 +34,8 @@ _USUAL = {
 _ODD = {
     "review_id": _ODD_IDS,
     "product_id": _ODD_IDS,
-    "customer_id": [None, "", "guest", "-1", "0", " 7\t", "007", "+7", "7.0", "2147483647", "-2147483648", "2147483648"],
-    "star_rating": [None, "", " ", "4.5", " 2 ", "-0.9", "10", "1e0", "five", "NaN", " nan ", "5d", "2147483647", "3e9"],
+    "customer_id": [None, "", "guest", "-1", "0", " 7\t", "007", "+7", "7.0", *_INT_LIMITS],
+    "star_rating": [None, "", " ", "4.5", " 2 ", "-0.9", "10", "1e0", "five", "NaN", " nan ", "5d", *_HUGE_RATINGS],
     "review_date": [
         *(None, "", " ", "soon", "2024-02-30", "0000-01-01", "2024-01-15 10:00", "01/15/2024"),
         *("05/06/24", "13/05/24", "12-31-69", "1-1-68", "2024-1- 5", " 2024/01/15\t", "1600-02-29", "9000-12-31"),

@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import math
 import os
+from typing import NamedTuple, Self
 
 import duckdb
 from pyspark.sql import DataFrame, Row
@@ -22,6 +23,17 @@ _SPARK_TYPES = {
 }
 
 
+class Result(NamedTuple):
+    """A computed DataFrame: the type of each column by its name, and all rows."""
+
+    types: dict[str, str]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> Self:
+        return cls(dict(frame.dtypes), frame.collect())
+
+
 def sql_of(query: Query) -> str | None:
     """The SQL that stands beside a named query, if there is any."""
     module = f"{query.__module__}_sql"
@@ -46,15 +58,15 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: Result, data_dir: str, sql: str) -> None:
     """Column names, their order, their types and all rows must agree."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        for (name, kind), expected_kind in zip(result.dtypes, expected.types):
+        assert list(result.types) == expected.columns
+        for (name, kind), expected_kind in zip(result.types.items(), expected.types):
             if not kind.startswith("array"):
                 assert kind == _SPARK_TYPES[str(expected_kind)], name
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(result.rows, expected.fetchall())
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from reviewmill.operators import joins, periods
+from reviewmill.operators import periods
+from reviewmill.scale import joins
+from reviewmill.storage import layouts
 from tests import awkward
 
 # Tests run many tiny jobs, which profit from a quick compiler, small buffers and no checksum files.
@@ -63,8 +65,11 @@ def either_ansi_mode(request, configure):
 def as_if_large(monkeypatch, configure):
     """Lower every size threshold, so that small data takes the paths meant for large and skewed data."""
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     monkeypatch.setattr(periods, "MAX_BROADCAST_MONTHS", 0)
+    monkeypatch.setattr(layouts, "BYTES_PER_BUCKET", 1)
+    monkeypatch.setattr(layouts, "MAX_BUCKETS", 3)
+    monkeypatch.setattr(layouts, "MONTHLY_FROM_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.windowGroupLimitThreshold": "3"})
 
 

@@ -11,7 +11,7 @@ from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.sources import csv_blocks, csv_files, csv_records
 from reviewmill.sources.datasets import read_dataset
 from tests.compare import assert_same_rows
-from tests.rows import csv_text, export_of, frame, raw
+from tests.rows import csv_text, export_of, raw
 
 HEADER = ",".join(REVIEW_COLUMNS)
 

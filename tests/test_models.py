@@ -88,11 +88,12 @@ def test_recommendations_beat_the_bestsellers(spark, sample):
             (backed if date < CUTOFF else backed_later)[customer].add(product)
     backers = Counter(product for products in backed.values() for product in products)
     ranking = sorted(backers, key=lambda product: (-backers[product], product))
-    bestsellers = {customer: set(islice((p for p in ranking if p not in reviewed[customer]), 10)) for customer in backed}
+    bestsellers = {c: set(islice((p for p in ranking if p not in reviewed[c]), 10)) for c in backed}
 
     lists = table_of(models.recommend_products(spark, sample)).groupby("customer_id").product_id.agg(set).to_dict()
     assert set(lists) == set(backed)
-    assert all(len(offers - reviewed[customer]) == 10 and offers <= backers.keys() for customer, offers in lists.items())
+    for customer, offers in lists.items():
+        assert len(offers - reviewed[customer]) == 10 and offers <= backers.keys()
     hits, plain_hits = (sum(bool(offers[c] & backed_later[c]) for c in backed) for offers in (lists, bestsellers))
     assert hits > plain_hits
 

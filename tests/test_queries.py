@@ -1,42 +1,38 @@
-"""Every named query against the DuckDB SQL that stands beside it."""
+"""Every named query against the DuckDB SQL that stands beside it, on awkward and on empty data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from reviewmill.plans.catalog import named_queries
-from tests.compare import assert_matches_sql, sql_of
+from tests.compare import Result, assert_matches_sql, sql_of
 
 QUERIES = named_queries()
-# Queries that take another path when a key is hot, a ranking is long or a join side is too large to broadcast.
-SIZE_DEPENDENT = (
-    "answer_ranking_requests",
-    "answer_review_requests",
-    "bias_adjusted_ratings",
-    "coordinated_raters",
-    "duplicate_review_audit",
-    "load_change_summary",
-    "lookup_product",
-    "request_outcomes",
-    "review_file_audit",
-    "stale_review_rows",
-    "stream_hater_sprees",
-    "top_products_period",
-)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(QUERIES[name])])
-def test_query_matches_its_sql(spark, awkward_data, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_paths_for_large_data_give_the_same_rows(spark, awkward_data, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_datasets(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if sql := sql_of(QUERIES[name]):
-        assert_matches_sql(result, empty_data, sql)
-    else:
-        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """The future result of each selected case. Tiny jobs leave most cores idle, so several run at once."""
+
+    def run(name: str, folder: str) -> Result:
+        return Result.of(QUERIES[name](spark.newSession(), folder))
+
+    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_query_matches_its_sql(request, running, name, data):
+    assert_matches_sql(running[name, data].result(), request.getfixturevalue(data), sql_of(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_of(query)])
+@pytest.mark.parametrize("data", ["empty_data"])
+def test_query_without_sql_finds_nothing_in_empty_data(running, name, data):
+    assert running[name, data].result().rows == []

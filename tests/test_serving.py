@@ -9,7 +9,7 @@ from reviewmill.jobs import serving
 from reviewmill.jobs.etl import load_export
 from reviewmill.operators.counters import BACKER, HATER, PRODUCT
 from reviewmill.plans.catalog import named_queries
-from reviewmill.storage.warehouse import Warehouse
+from reviewmill.storage.warehouse import ALL_TABLES, Warehouse
 from reviewmill.streaming.reviews import FileIngest
 from tests.compare import assert_same_rows
 from tests.rows import csv_text, day, export_of, plan_of, raw
@@ -50,6 +50,7 @@ def warehouse(spark, root) -> Warehouse:
         ("product-stats B", "avg_rating", [4.5]),
         ("product-trend B", "month", [None, 12]),
         ("customer-total 010", "verified_review_count", [2]),
+        ("table rejected_files", "file_name", []),
         ("top product 2024-02-01", "product_id", ["B", "A"]),
         ("top backer 2024-01-01 --limit 1", "customer_id", [9]),
         ("top hater 2024-01-01", "customer_id", []),
@@ -105,6 +106,12 @@ def test_table_is_published_through_any_writer(root, tmp_path):
     assert sorted(lines) == ["2024-02-01;10;1", "2024-02-01;9;1"]
 
 
+def test_sizes_cover_all_nine_tables(root, capsys):
+    cli.main(["sizes", root])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|reviews_by_product|7|7|3|" in printed and all(name in printed for name in ALL_TABLES)
+
+
 def test_mistyped_warehouse_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="nothing has been loaded"):
         cli.main(["product", str(tmp_path / "typo"), "A"])

@@ -3,14 +3,35 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmill.operators import joins, numbering
-from reviewmill.operators.joins import HotKeys
-from tests.compare import assert_same_rows
+from reviewmill.plans.catalog import named_queries
+from reviewmill.scale import joins, numbering
+from reviewmill.scale.joins import HotKeys
+from tests.compare import Result, assert_matches_sql, assert_same_rows, sql_of
 from tests.rows import frame, plan_of
 
 ROWS = [("hot" if value % 3 == 0 else None if value % 20 == 1 else f"k{value // 4}", value) for value in range(600)]
 PARTNERS = [("hot", "first"), ("hot", "second"), ("k1", "only"), (None, "never matched"), ("absent", "unused")]
 
+# Queries that take another path when a key is hot, a ranking is long, or a load or a join side is large.
+SIZE_DEPENDENT = (
+    "answer_ranking_requests",
+    "answer_review_requests",
+    "bias_adjusted_ratings",
+    "coordinated_raters",
+    "duplicate_review_audit",
+    "load_change_summary",
+    "lookup_customer",
+    "lookup_product",
+    "refresh_product_stats",
+    "request_outcomes",
+    "review_file_audit",
+    "stale_review_rows",
+    "stream_hater_sprees",
+    "top_haters_day",
+    "top_products_period",
+    "upsert_reviews",
+)
+
 
 @pytest.fixture
 def rows(spark, as_if_large, many_tasks):
@@ -48,10 +69,18 @@ def test_without_hot_keys_the_join_is_plain(partners):
     assert not hot and "salt" not in plan_of(hot.join(partners, partners.select("key"), ["note"]))
 
 
-def test_prefilter_broadcasts_only_keys_that_measure_small(rows, partners, monkeypatch):
-    assert joins.prefilter(rows, partners.select("key")) is rows
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
-    assert_same_rows(joins.prefilter(rows, partners.select("key")), [row for row in ROWS if row[0] in ("hot", "k1")])
+def test_prefilter_with_room_to_spare_keeps_only_matches(rows, partners, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1000)
+    kept = joins.prefilter(rows, partners.select("key").dropna())
+    assert_same_rows(kept, [row for row in ROWS if row[0] in ("hot", "k1")])
+
+
+def test_overfull_prefilter_lets_other_keys_pass_whole(rows):
+    wanted = {key for key, value in ROWS if value < 200}
+    kept = joins.prefilter(rows, rows.where("value < 200").select("key")).collect()
+    passed = {row.key for row in kept}
+    assert wanted < passed < {key for key, _ in ROWS}
+    assert_same_rows(kept, [row for row in ROWS if row[0] in passed])
 
 
 def test_large_and_small_groups_are_numbered_alike(rows):
@@ -66,3 +95,9 @@ def test_all_rows_are_numbered_across_tasks(rows):
 def test_short_and_long_rankings(rows, limit):
     expected = [row for row in numbered_by_falling_value() if row[2] <= limit]
     assert_same_rows(numbering.top_per_group(rows, ["key"], ["-value"], limit), expected)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_paths_for_large_data_give_the_same_rows(spark, awkward_data, as_if_large, name):
+    query = named_queries()[name]
+    assert_matches_sql(Result.of(query(spark, awkward_data)), awkward_data, sql_of(query))

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewmill.operators.keyed import Keying
+from reviewmill.scale.scratch import Scratch
 from reviewmill.storage import layouts, tables
 from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
-from reviewmill.storage.scratch import Scratch
 from reviewmill.storage.tables import NO_LOAD, CounterTable, KeyedTable, SummedTable, Table
 from tests.compare import assert_same_rows
 from tests.rows import day, frame, plan_of
