@@ -53,14 +53,13 @@ def period_reach(sketches: DataFrame, periods: DataFrame) -> DataFrame:
 
 def dominant_keys(strict: DataFrame) -> DataFrame:
     """Per counter, the ids that hold a large share of its rows over all days, found in one scan."""
-    tracked, merged = [], []
-    for counter in COUNTERS:
-        member = F.when(counter.includes(), F.col(counter.id_column).cast("string"))
-        sketch = F.call_function("approx_top_k_accumulate", member, F.lit(TRACKED_IDS))
-        tracked.append(F.struct(sketch.alias("sketch"), F.count(member).alias("rows")).alias(counter.name))
-        merged.append(_frequent_ids(counter))
-    groups = strict.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(*tracked)
-    counters = groups.agg(F.array(merged).alias("counters")).select(F.inline("counters"))
+    sketches = F.array([_frequency_sketch(counter) for counter in COUNTERS]).alias("sketches")
+    groups = strict.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(sketches)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_IDS))
+    # No more ids than this can reach the dominant share, even with overstated counts.
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / DOMINANT_SHARE)))
+    per_counter = groups.select(F.inline("sketches")).groupBy("counter", "id_column")
+    counters = per_counter.agg(F.sum("rows").alias("total_rows"), frequent.alias("frequent"))
     ids = counters.select("counter", "id_column", "total_rows", F.inline("frequent"))
     dominant = ids.where(F.col("item").isNotNull() & (F.col("count") >= DOMINANT_SHARE * F.col("total_rows")))
     return dominant.select(
@@ -90,13 +89,11 @@ def activity_quantiles(
     return summaries.select("measure", "population", F.inline(pairs)).select("measure", "pct", "population", "estimate")
 
 
-def _frequent_ids(counter: Counter) -> Column:
-    sketch = F.call_function("approx_top_k_combine", F.col(f"{counter.name}.sketch"), F.lit(TRACKED_IDS))
-    # No more ids than this can reach the dominant share, even with overstated counts.
-    candidates = F.lit(int(2 / DOMINANT_SHARE))
+def _frequency_sketch(counter: Counter) -> Column:
+    member = F.when(counter.includes(), F.col(counter.id_column).cast("string"))
     return F.struct(
         F.lit(counter.name).alias("counter"),
         F.lit(counter.id_column).alias("id_column"),
-        F.sum(f"{counter.name}.rows").alias("total_rows"),
-        F.call_function("approx_top_k_estimate", sketch, candidates).alias("frequent"),
+        F.count(member).alias("rows"),
+        F.call_function("approx_top_k_accumulate", member, F.lit(TRACKED_IDS)).alias("sketch"),
     )

@@ -70,7 +70,7 @@ def test_reach_follows_a_replaced_day(spark, crowd, tmp_path):
     assert rest.review_count == exact[0] and all(map(is_close, rest[2:], exact[1:]))
 
 
-def test_dominant_keys_lie_between_the_two_shares(crowd):
+def test_dominant_keys_lie_between_the_two_shares(crowd, many_tasks):
     reported = estimates.dominant_keys(crowd).collect()
     for counter in COUNTERS:
         counts = crowd.where(counter.includes()).groupBy(counter.id_column).count().toArrow().to_pydict()
@@ -83,6 +83,11 @@ def test_dominant_keys_lie_between_the_two_shares(crowd):
             assert abs(row.estimated_count - exact[key]) <= 0.001 * total
 
 
+def test_counters_without_rows_have_no_dominant_keys(spark):
+    strict = strict_of(spark, typed(product="007", customer=None), typed(product="007", stars=3, verified=False))
+    assert estimates.dominant_keys(strict).collect() == [("product", "007", None, 2, 2)]
+
+
 def test_quantiles_stand_near_their_rank(spark, awkward_data):
     lists = {
         "product_rows": f"SELECT count(*) FROM ({BY_PRODUCT}) GROUP BY product_id",
