@@ -21,7 +21,8 @@ _BLOCK = ["file_name", "block"]
 
 def split_lines(text: DataFrame) -> DataFrame:
     """The records, as ``csv_records`` describes them, of files that Spark's text source reads by line."""
-    lines = _paired(_placed(text))
+    # All later steps read this one shuffle, so the files are scanned once.
+    lines = _paired(_placed(text).repartition(*_BLOCK))
     line = F.col("line")
     without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     single = lines.where(~F.col("enclosed") & F.col("filled")).select(*_FILE, "is_header", without_cr.alias("record"))
@@ -69,7 +70,7 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     """Per block, what it needs to know about the blocks before it.
 
     A line that names no review column is as good as an empty header, so such lines are blanked and
-    reduced to one row per block before the shuffle.
+    reduced to one row per block before the first of them is chosen.
     """
     line = F.col("line")
     blanked = F.when(line.contains("_") & line.rlike("|".join(REVIEW_COLUMNS)), line).otherwise("").alias("line")
@@ -78,9 +79,10 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
     blocks = kinds.groupBy(_BLOCK).agg(F.sum("odd").alias("odd"), F.min_by("line", "line_no").alias("first_line"))
 
     so_far = Window.partitionBy("file_name").orderBy("block")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     summaries = blocks.select(
         *_BLOCK,
-        (F.sum("odd").over(so_far) - F.col("odd")).alias("odd_before_block"),
+        F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("odd_before_block"),
         (F.count("first_line").over(so_far) == 1).alias("has_header"),
         F.rtrim(F.first("first_line", ignorenulls=True).over(so_far), F.lit("\r")).alias("header"),
     )

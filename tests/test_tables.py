@@ -1,6 +1,7 @@
 """Stored tables: how loads combine, what survives a failure, and how rows lie in the files."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,3 +165,10 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, pairs)
             second = inner.advance(inner.advance(kept))
             assert second.collect() == [("a", 1)] and len(inner.names()) == 1
         assert inner.names() == [] and kept.collect() == [("a", 1)]
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        Scratch(cluster)
