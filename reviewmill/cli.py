@@ -12,7 +12,6 @@ from reviewmill.operators.counters import COUNTERS
 from reviewmill.operators.rankings import DEFAULT_LIMIT
 from reviewmill.plans.catalog import named_queries
 from reviewmill.scale.folders import Folder
-from reviewmill.scale.numbering import check_limit
 from reviewmill.sources.csv_files import arriving_files
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 from reviewmill.streaming.reviews import FileIngest
@@ -69,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     top.add_argument("counter", choices=_COUNTERS)
     top.add_argument("day", type=datetime.date.fromisoformat)
     top.add_argument("--to", type=datetime.date.fromisoformat, metavar="DAY", help="last day of a longer period")
-    top.add_argument("--limit", type=positive_limit, default=DEFAULT_LIMIT)
+    top.add_argument("--limit", type=_limit, default=DEFAULT_LIMIT)
 
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help='see the command "queries"')
@@ -89,9 +88,9 @@ def _add_output_arguments(command: argparse.ArgumentParser) -> None:
     output.add_argument("--append", action="store_true", help="add to a destination that exists")
 
 
-def positive_limit(text: str) -> int:
-    """A ranking's length as typed on the command line."""
-    check_limit(int(text))
+def _limit(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
     return int(text)
 
 
@@ -165,8 +164,7 @@ def _query(options: argparse.Namespace) -> DataFrame:
 
 def _queries(options: argparse.Namespace) -> None:
     """List the named queries with their purpose."""
-    for name, query in named_queries().items():
-        print(f"{name:32}{query.__doc__}")
+    print("\n".join(f"{name:32}{query.__doc__}" for name, query in named_queries().items()))
 
 
 def _spark() -> SparkSession:

@@ -37,6 +37,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        root = root.rstrip("/")
         self.product_reviews = Table(
             spark,
             f"{root}/product_reviews",
