@@ -100,7 +100,7 @@ def _load(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite each served table as one folder, and print the folders that are no longer needed."""
+    """Rewrite each served table as one part, and print the directories that are no longer needed."""
     for table in _warehouse(options).tables.values():
         table.compact()
         for path in table.superseded():
