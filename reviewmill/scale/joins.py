@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is hot, and gets one salt for each such number of rows.
 ROWS_PER_SALT = 100_000
+MIN_ROWS_PER_SALT = 100
 MAX_SALTS = 20_000
 # Bounds the broadcast list. A key beyond it is joined unsalted and has under 1/20,000 of the rows.
 MAX_HOT_KEYS = 20_000
 
-# The 64-bit words of the Bloom filter that ``prefilter`` broadcasts. They take about 100 MB if all are in
+# The 64-bit words of the Bloom filter that ``split_by_keys`` broadcasts. They take about 100 MB if all are in
 # use, and still exclude three quarters of the other rows for 40 million keys.
 FILTER_WORDS = 2**21
 
@@ -30,18 +31,19 @@ class HotKeys:
     balance: a join gives the same rows whatever they are. Without hot keys it is a plain join.
     """
 
-    def __init__(self, sizes: DataFrame, on: Sequence[str], size: Column):
-        heaviest = sizes.where(size > ROWS_PER_SALT).orderBy(size.desc()).limit(MAX_HOT_KEYS)
-        salts = F.least(F.ceil(size / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    def __init__(self, sizes: DataFrame, on: Sequence[str], size: Column, rows_per_salt: int | None = None):
+        rows_per_salt = rows_per_salt or ROWS_PER_SALT
+        heaviest = sizes.where(size > rows_per_salt).orderBy(size.desc()).limit(MAX_HOT_KEYS)
+        salts = F.least(F.ceil(size / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
         hot = heaviest.select(*(F.col(name).alias(f"hot_{name}") for name in on), salts.alias("salts"))
         found = hot.toArrow()
         self._hot = sizes.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
         self._on = list(on)
 
     @classmethod
-    def measure(cls, rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    def measure(cls, rows: DataFrame, on: Sequence[str], rows_per_salt: int | None = None) -> HotKeys:
         """Count the keys of ``rows``, which reads their key columns once."""
-        return cls(rows.groupBy(*on).count(), on, F.col("count"))
+        return cls(rows.groupBy(*on).count(), on, F.col("count"), rows_per_salt)
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -86,26 +88,44 @@ def salted_join(
     return HotKeys.measure(rows, on).join(rows, partners, spread, how)
 
 
+def fair_share(rows: DataFrame) -> int:
+    """The rows that each task of an even shuffle would get, as a threshold for hot keys. Counts the rows."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(rows.count() // partitions, MIN_ROWS_PER_SALT), ROWS_PER_SALT)
+
+
+def balanced_join(
+    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``salted_join`` for stored rows, which are cheap to count: a key is hot beyond a task's fair share."""
+    return HotKeys.measure(rows, on, fair_share(rows)).join(rows, partners, spread, how)
+
+
 def with_group_figures(rows: DataFrame, on: Sequence[str], spread: Sequence[str], *figures: Column) -> DataFrame:
     """The rows with aggregates of their group, like a window that no single task has to hold."""
     return salted_join(rows, rows.groupBy(*on).agg(*figures), on, spread)
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A superset of the rows that match ``keys``, found without shuffling them.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A superset of the rows that match ``keys`` and all other rows, told apart without shuffling them.
 
     The keys, whose columns have the same names and types in ``rows``, are reduced to a Bloom filter of
-    bounded size. The more there are, the more other keys pass too, each with all its rows. So the
-    caller's result must not depend on the other rows being gone.
+    bounded size. The more there are, the more other keys land in the superset, each with all its rows.
+    So the caller's result must not depend on which side those are on.
     """
     word_no = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_WORDS))
     hashed, one = F.hash(*keys.columns), F.lit(1).cast("bigint")
     # A shift uses the lowest six bits of its distance.
     first, second = (F.call_function("shiftleft", one, distance) for distance in (hashed, F.shiftright(hashed, 6)))
     bits = first.bitwiseOR(second)
-    words = keys.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
-    is_set = (F.col("word_no") == word_no) & (F.col("word").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    words = F.broadcast(keys.groupBy(word_no.alias("filter_word_no")).agg(F.bit_or(bits).alias("filter_word")))
+    is_set = (F.col("filter_word_no") == word_no) & (F.col("filter_word").bitwiseAND(bits) == bits)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The superset of ``split_by_keys`` alone."""
+    return split_by_keys(rows, keys)[0]
 
 
 def broadcast_calendar(per_day: DataFrame) -> DataFrame:
