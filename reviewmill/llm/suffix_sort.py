@@ -108,7 +108,8 @@ def _mergesort(suffixes: _Suffixes, group_sizes: np.ndarray) -> np.ndarray:
             high[undecided[stops]], low[undecided[~stops]] = middle[stops], middle[~stops] + 1
 
         merged = np.full(len(order), -1)
-        merged[movers + low - next_run[movers]] = order[movers]
+        # A collision can make comparisons contradict each other; the running maximum keeps the places apart.
+        merged[movers + np.maximum.accumulate(low) - next_run[movers]] = order[movers]
         merged[merged < 0] = np.delete(order, movers)
         order, width = merged, 2 * width
     return order
