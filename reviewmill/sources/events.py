@@ -35,8 +35,10 @@ def reviews_from_events(events: DataFrame) -> DataFrame:
 def _json_member(text: Column, name: str) -> Column:
     """A member of a JSON object as text; null if the JSON is malformed.
 
-    Spark's lookup alone ignores what follows the object, which the brackets bring into view, and it
-    accepts single quotes, so texts that have one are also checked by the strict parser.
+    Spark's lookup alone ignores what follows the object. Nothing can follow it if the text is valid both as
+    an array's element and as an object's member. The lookup also accepts single quotes, so texts that have
+    one are checked by the strict parser as well.
     """
     member = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), f"$[0].{name}")
-    return F.when(~text.contains("'") | F.try_parse_json(text).isNotNull(), member)
+    stands_alone = F.get_json_object(F.concat(F.lit('{"only":'), text, F.lit("}")), "$.only").isNotNull()
+    return F.when(stands_alone & (~text.contains("'") | F.try_parse_json(text).isNotNull()), member)
