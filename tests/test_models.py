@@ -155,6 +155,15 @@ def test_planted_complaints_become_topics(spark):
     )
 
 
+def test_rare_complaints_count_and_filler_makes_none(spark, monkeypatch):
+    monkeypatch.setattr(topics, "MAX_WORD_SLOTS", 2)
+    reviews = [typed(product="common", stars=1, body="Believe me. It broke, leaked, rusted")] * 200
+    reviews += [typed(product="rare", stars=1, body="It squeaks")] * 8
+    reviews += [typed(body="Believe me. It works"), typed(body="It works")] * 400
+    mixes = topics.complaint_topics(strict_of(spark, *reviews))
+    assert_same_rows(mixes.groupBy("product_id").sum("complaints"), [("common", 600), ("rare", 8)])
+
+
 def test_burst_of_low_ratings_leads_the_moderation_queue(spark):
     usual = [typed(customer=who, stars=1 + (who + on) % 5, on=on) for who in range(100) for on in range(1 + who % 4)]
     burst = [typed(customer=666, stars=1, verified=False)] * 25
