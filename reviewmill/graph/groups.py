@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.graph.links import CUSTOMER, OTHER_SIDE, PRODUCT
 from reviewmill.scale.fixpoint import until_stable
-from reviewmill.scale.joins import HotKeys, with_group_figures
+from reviewmill.scale.joins import HotKeys, prefilter, with_group_figures
 from reviewmill.scale.scratch import materialize
 
 CORE_MIN_LINKS = 3
@@ -36,19 +36,30 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def dense_core(links: DataFrame, min_links: int = CORE_MIN_LINKS) -> DataFrame:
-    """The largest set of links in which every customer and product has at least ``min_links``."""
-    links = materialize(links)
-    hot = {side: HotKeys.measure(links, [side]) for side in OTHER_SIDE}
-
-    def with_link_count(rows: DataFrame, side: str, name: str) -> DataFrame:
-        strong = rows.groupBy(side).agg(F.count("*").alias(name)).where(F.col(name) >= min_links)
-        return hot[side].join(rows, strong, spread=[OTHER_SIDE[side]])
-
-    def peel(rows: DataFrame) -> DataFrame:
-        of_strong_customers = with_link_count(rows.select(CUSTOMER, PRODUCT), CUSTOMER, "customer_links")
-        return with_link_count(of_strong_customers, PRODUCT, "product_links")
+    """The largest set of links in which every customer and product has at least ``min_links``.
 
-    return until_stable(links, peel, F.count("*")).select(CUSTOMER, PRODUCT, "customer_links", "product_links")
+    The links are stored once. Each step drops the nodes with too few links from a table of degrees, and
+    subtracts from their neighbours just the links of those nodes, which are all that it shuffles of them.
+    """
+    links = materialize(links)
+    ends = {side: F.concat(F.lit(side[0]), F.col(side).cast("string")) for side in OTHER_SIDE}
+    ways = (F.struct(ends[side].alias("node"), ends[other].alias("neighbour")) for side, other in OTHER_SIDE.items())
+    edges = links.select(F.inline(F.array(*ways)))
+    degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("links")))
+    hot = HotKeys(degrees, ["node"], F.col("links"))
+
+    def peel(nodes: DataFrame) -> DataFrame:
+        weak = nodes.where(F.col("links") < min_links).select("node")
+        cut = hot.join(prefilter(edges, weak), weak, spread=["neighbour"], how="left_semi")
+        losses = cut.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("lost"))
+        strong = nodes.where(F.col("links") >= min_links).join(losses, "node", "left")
+        return strong.select("node", (F.col("links") - F.coalesce("lost", F.lit(0))).alias("links"))
+
+    core = until_stable(degrees, peel, F.count("*"))
+    for side, name in {CUSTOMER: "customer_links", PRODUCT: "product_links"}.items():
+        counted = core.withColumnRenamed("links", name)
+        links = hot.join(links.withColumn("node", ends[side]), counted, spread=[OTHER_SIDE[side]])
+    return links.select(CUSTOMER, PRODUCT, "customer_links", "product_links")
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
