@@ -114,11 +114,23 @@ def stale_counter_rows(first: DataFrame, reloads: DataFrame) -> DataFrame:
 def withdrawn_reviews(first: DataFrame, reloads: DataFrame) -> DataFrame:
     """The reviews that a day once held and that its latest export no longer does, as they last stood.
 
-    A reload replaces a day's counts but only adds to the review tables, so these are still being served.
+    ``reloads`` are raw rows: a review that this or a later export holds unreadably was not withdrawn, and
+    neither was one that has moved to another day. A reload replaces a day's counts but only adds to the
+    review tables, so the withdrawn ones are still being served.
     """
-    last_seen = Keying(("review_date", "review_id"), ("load_seq", "product_id", "customer_id", "star_rating"))
-    reviews = winners(_on_reloaded_days(first, reloads), last_seen, F.max("latest_load").alias("latest_load_seq"))
-    return reviews.where(F.col("load_seq") < F.col("latest_load_seq")).withColumnRenamed("load_seq", "last_load_seq")
+    typed = materialize(type_reviews(reloads).withColumn("readable", strict_keeps()).drop("review_body"))
+    keying = Keying(("review_date", "review_id"), ("load_seq", "product_id", "customer_id", "star_rating"))
+    columns = [*keying.key, *keying.precedence]
+    on_days = _on_reloaded_days(first.select(columns), typed.where("readable").select(columns))
+    last_seen = winners(on_days, keying, F.max("latest_load").alias("latest_load_seq"))
+    missing = last_seen.where(F.col("load_seq") < F.col("latest_load_seq"))
+
+    sightings = typed.groupBy(F.col("review_id").alias("sent_id")).agg(
+        F.max("load_seq").alias("last_sent"), F.max(F.when(F.col("readable"), F.col("load_seq"))).alias("last_read")
+    )
+    came_back = (F.col("last_sent") >= F.col("latest_load_seq")) | (F.col("last_read") > F.col("load_seq"))
+    withdrawn = missing.join(sightings, (F.col("review_id") == F.col("sent_id")) & came_back, "left_anti")
+    return withdrawn.withColumnRenamed("load_seq", "last_load_seq")
 
 
 def _on_reloaded_days(first: DataFrame, reloads: DataFrame) -> DataFrame:

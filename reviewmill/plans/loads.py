@@ -56,7 +56,7 @@ def stale_counter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withdrawn_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that are still served although the latest export of their day no longer holds them."""
-    return changes.withdrawn_reviews(inputs.first_load(spark, data_dir), clean_strict(inputs.reloads(spark, data_dir)))
+    return changes.withdrawn_reviews(inputs.first_load(spark, data_dir), inputs.reloads(spark, data_dir))
 
 
 def stale_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,11 @@ WITHDRAWN_REVIEWS = f"""
         FROM ({sql.strict_of(sql.WITH_RELOADS, "load_seq")}))
     SELECT review_date, review_id, load_seq AS last_load_seq, product_id, customer_id, star_rating,
            latest_load_seq
-    FROM exported ANTI JOIN (SELECT * FROM exported WHERE load_seq = latest_load_seq) still_held
-         USING (review_date, review_id)
+    FROM exported own
+    WHERE NOT EXISTS (FROM review_reloads sent
+                      WHERE sent.review_id = own.review_id AND sent.load_seq >= own.latest_load_seq)
+      AND NOT EXISTS (FROM exported later WHERE later.review_id = own.review_id AND later.load_seq > own.load_seq)
+      AND load_seq < latest_load_seq
     QUALIFY row_number() OVER (
         PARTITION BY review_date, review_id
         ORDER BY load_seq DESC, product_id DESC, customer_id DESC NULLS LAST, star_rating DESC) = 1"""

@@ -1,14 +1,14 @@
 """Accounting for later loads, on rows whose outcome can be seen at a glance."""
 
-from reviewmill.columns import STRICT_SCHEMA
+from reviewmill.columns import EXPORT_SCHEMA, STRICT_SCHEMA
 from reviewmill.operators import changes
 from tests.compare import assert_same_rows
-from tests.rows import day, frame, typed
+from tests.rows import day, frame, raw, typed
 
 
-def loads_of(spark, loads: dict[int, list[tuple]]):
+def loads_of(spark, loads: dict[int, list[tuple]], schema: str = STRICT_SCHEMA):
     numbered = [(*row, load_seq) for load_seq, rows in loads.items() for row in rows]
-    return frame(spark, f"{STRICT_SCHEMA}, load_seq int", numbered)
+    return frame(spark, f"{schema}, load_seq int", numbered)
 
 
 def test_resend_starts_no_version_but_a_return_to_old_values_does(spark):
@@ -20,8 +20,15 @@ def test_resend_starts_no_version_but_a_return_to_old_values_does(spark):
 
 def test_only_the_latest_export_of_its_day_withdraws_a_review(spark):
     first = loads_of(spark, {0: [typed("gone"), typed("back again"), typed("other day", on=2)]})
-    reloads = loads_of(spark, {1: [typed("short-lived", stars=1)], 2: [typed("back again", stars=2)]})
+    reloads = loads_of(spark, {1: [raw("short-lived", stars="1")], 2: [raw("back again", stars="2")]}, EXPORT_SCHEMA)
     assert_same_rows(
         changes.withdrawn_reviews(first, reloads),
         [(day(1), "gone", 0, "P1", 1, 5, 2), (day(1), "short-lived", 1, "P1", 1, 1, 2)],
     )
+
+
+def test_review_sent_back_dirty_or_on_another_day_is_not_withdrawn(spark):
+    first = loads_of(spark, {0: [typed(review) for review in ("gone", "dirty", "undated", "moved", "moved early")]})
+    same_day = [raw("new"), raw("dirty", stars="five"), raw("undated", date=None), raw("moved", date="2024-01-09")]
+    reloads = loads_of(spark, {1: [raw("moved early", date="2024-01-08")], 2: same_day}, EXPORT_SCHEMA)
+    assert [row.review_id for row in changes.withdrawn_reviews(first, reloads).collect()] == ["gone"]
