@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # A doubled quote looks like one quoted run ending and the next beginning. The repetitions are
 # possessive, so matching takes linear time and no stack, however long a text is.
 _QUOTED = r'(?:"[^"]*")*+'
-_FIELD = rf"{_QUOTED}[^,\n]*(?<!\r(?=\n))"
-_RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z)(?>{_FIELD})(?:,{_FIELD})*+"
+_FIELD = rf"{_QUOTED}[^,\n]*(?<!\r(?=\n|\z))"
+_RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\r?\z)(?>{_FIELD})(?:,{_FIELD})*+"
+_LEFT_OPEN = rf'\A\x{{FEFF}}?+(?:{_QUOTED}(?!")[^,\n]*+[,\n])*+{_QUOTED}"'
 _FIELD_AND_COMMA = r'("[^"]*(?:""[^"]*)*+(?=",)|[^,]*)"?,'
 
 
@@ -37,6 +38,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '"'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line opens a quoted field without closing it, or closes one that it did not open."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def ends_inside_quote(text: Column) -> Column:
+    """Whether a text that begins with a field, be it a line or a whole file, leaves a quoted field open."""
+    return text.contains('"') & text.rlike(_LEFT_OPEN)
+
+
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at LF, without the CR before it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

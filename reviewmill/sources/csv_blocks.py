@@ -1,89 +1,118 @@
-"""Finding the records of a large CSV file in parallel blocks.
+"""Finding the records of a large CSV file in parallel blocks, by the grammar that splits small files.
 
-Review texts hold line breaks, and a task that starts in the middle of a file cannot tell whether it is
-inside one. Counting quotes settles that: lines with an odd number of them come in pairs that enclose
-one record, and every line outside such a pair is a record of its own.
+Review texts hold line breaks, and a task that starts in the middle of a file cannot tell whether it is inside
+a quoted field. So each line is judged for both cases: does it end inside a quoted field if it began outside,
+and if it began inside? These answers are composed along each block and then, from one summary per block,
+along the file. That tells every line its true state and the number of its record.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions import csv_text
-from reviewmill.sources.csv_records import LAYOUT_COLUMNS, bind_fields, with_header_layout
+from reviewmill.scale.scratch import materialize
+from reviewmill.sources.csv_records import bind_fields, with_header_layout
 
-# A quoted field that stays open for this many lines is taken for broken quoting.
-MAX_RECORD_LINES = 100_000
-
-_FILE = ["file_name", *LAYOUT_COLUMNS]
 _BLOCK = ["file_name", "block"]
+_STARTS = ("from_outside", "from_inside")
 
 
 def split_lines(text: DataFrame) -> DataFrame:
     """The records, as ``csv_records`` describes them, of files that Spark's text source reads by line."""
-    # All later steps read this one shuffle, so the files are scanned once.
-    lines = _paired(_placed(text).repartition(*_BLOCK))
-    line = F.col("line")
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    single = lines.where(~F.col("enclosed") & F.col("filled")).select(*_FILE, "is_header", without_cr.alias("record"))
+    lines = _placed(text).repartition(*_BLOCK)
+    blocks = materialize(_block_summaries(lines))
+    header_lines = _numbered(lines, blocks.where(F.col("records_before") <= F.col("header_no"))).where("is_header")
+    headers = with_header_layout(_records(header_lines).select("file_name", F.col("record").alias("header")))
 
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    pairs = lines.where("enclosed").groupBy(*_FILE, "pair_no")
-    texts = pairs.agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
-    # Two stray quotes, as in 5" screen, enclose several records.
-    records = F.explode(csv_text.split_records(F.concat("text", F.lit("\n")))).alias("record")
-    return bind_fields(single.unionByName(texts.select(*_FILE, "is_header", records)))
+    # A file that ends inside a quote has only its header, so the open field is never gathered.
+    described = blocks.join(headers, "file_name", "left")
+    numbered = _numbered(lines, described.where(~F.col("unclosed_quote")))
+    records = _records(numbered).where(F.col("record") != "")
+    broken = described.where(F.col("unclosed_quote") & (F.col("block") == 0)).withColumn("is_header", F.lit(True))
+    return bind_fields(records.unionByName(broken.select(records.columns[:-1]), allowMissingColumns=True))
 
 
 def _placed(text: DataFrame) -> DataFrame:
-    """Each line with its block and a ``line_no`` that rises within the block."""
+    """Each line with its block, a ``line_no`` that rises within the block, and its state for both starts."""
+    line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        csv_text.has_odd_quotes(F.col("value")).alias("odd"),
-        (~F.col("value").isin("", "\r")).alias("filled"),
+        line.alias("line"),
+        (~line.isin("", "\r")).alias("filled"),
+        csv_text.ends_inside_quote(line).alias("from_outside"),
+        csv_text.ends_inside_quote(F.concat(F.lit('"'), line)).alias("from_inside"),
     )
 
 
-def _paired(lines: DataFrame) -> DataFrame:
-    """Each line with its file's layout, whether a pair of odd lines has ``enclosed`` it, and which pair."""
-    so_far = Window.partitionBy(_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    last_odd_line = F.max(F.when(F.col("odd"), F.col("line_no"))).over(so_far)
-    counted = lines.join(_block_summaries(lines), _BLOCK).withColumns(
-        {
-            "odd_before": F.col("odd_before_block") + F.count_if("odd").over(so_far) - F.col("odd").cast("int"),
-            "lines_open": F.col("line_no") - F.coalesce(last_odd_line, F.min("line_no").over(so_far)),
-            "is_header": F.col("has_header") & F.col("filled") & (F.count_if("filled").over(so_far) == 1),
-        }
-    )
-    enclosed = F.col("odd") | (F.col("odd_before") % 2 == 1)
-    # Better to fail with the file's name than to gather the rest of it in one task.
-    broken = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file_name"))
-    is_endless = enclosed & (F.col("lines_open") > MAX_RECORD_LINES)
-    pair_no = F.when(is_endless, broken).otherwise(F.floor(F.col("odd_before") / 2))
-    return counted.withColumns({"enclosed": enclosed, "pair_no": pair_no})
+def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Steps with their two outcomes replaced by those of all steps up to them.
+
+    A step keeps the state, flips it, or settles it whatever it was. So only the last step that settled it,
+    and the flips since then, count.
+    """
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    counted = steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
+    outcomes = {name: F.coalesce(settled, F.lit(name == "from_inside")) != flipped for name in _STARTS}
+    return counted.withColumns(outcomes).drop("flipped")
 
 
 def _block_summaries(lines: DataFrame) -> DataFrame:
-    """Per block, what it needs to know about the blocks before it.
+    """Per block: whether it ``starts_inside`` a quote, the ``records_before`` it, and two facts about its file.
 
-    A line that names no review column is as good as an empty header, so such lines are blanked and
-    reduced to one row per block before the first of them is chosen.
+    Empty lines count as records, so ``header_no`` is the number of those that a file begins with.
     """
-    line = F.col("line")
-    blanked = F.when(line.contains("_") & line.rlike("|".join(REVIEW_COLUMNS)), line).otherwise("").alias("line")
-    first_filled = F.min(F.when(F.col("filled"), F.col("line_no"))).alias("line_no")
-    kinds = lines.groupBy(*_BLOCK, blanked).agg(F.count_if("odd").alias("odd"), first_filled)
-    blocks = kinds.groupBy(_BLOCK).agg(F.sum("odd").alias("odd"), F.min_by("line", "line_no").alias("first_line"))
-
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = blocks.select(
+    composed = _composed(lines.drop("line"), _along_block())
+    blocks = composed.groupBy(_BLOCK).agg(
+        *(F.max_by(name, "line_no").alias(name) for name in _STARTS),
+        *(F.count_if(~F.col(name)).alias(f"ends_{name}") for name in _STARTS),
+        (F.min(F.when(F.col("filled"), F.col("line_no"))) - F.min("line_no")).alias("empty_lines"),
+    )
+    along_file = Window.partitionBy("file_name").orderBy("block")
+    whole_file = along_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts_inside = F.lag("from_outside", 1, False).over(along_file)
+    started = _composed(blocks, along_file).withColumn("starts_inside", starts_inside)
+    ends = _as_started("ends_")
+    counted = started.withColumn("records_before", F.sum(ends).over(along_file) - ends)
+    header_no = F.first(F.col("records_before") + F.col("empty_lines"), ignorenulls=True).over(whole_file)
+    return counted.select(
         *_BLOCK,
-        F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("odd_before_block"),
-        (F.count("first_line").over(so_far) == 1).alias("has_header"),
-        F.rtrim(F.first("first_line", ignorenulls=True).over(so_far), F.lit("\r")).alias("header"),
+        "starts_inside",
+        "records_before",
+        F.when(header_no < F.sum(ends).over(whole_file), header_no).alias("header_no"),
+        F.last("from_outside").over(whole_file).alias("unclosed_quote"),
+    )
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of these blocks with their ``record_no``, and whether they are a ``whole`` record or the header."""
+    continues = F.col("continues")
+    stated = _composed(lines.join(blocks, _BLOCK), _along_block()).withColumn("continues", _as_started())
+    ended_before = F.count_if(~continues).over(_along_block().rowsBetween(Window.unboundedPreceding, -1))
+    is_continued = F.coalesce(F.lag(continues).over(_along_block()), "starts_inside")
+    numbered = stated.withColumns(
+        {"record_no": F.col("records_before") + ended_before, "whole": ~continues & ~is_continued}
     )
-    return with_header_layout(summaries)
+    working = [*_STARTS, "filled", "continues", "starts_inside", "records_before", "header_no"]
+    return numbered.withColumn("is_header", F.col("record_no") == F.col("header_no")).drop(*working)
+
+
+def _records(numbered: DataFrame) -> DataFrame:
+    """The columns that describe a line's file, and last its ``record``. Only those of several lines are shuffled."""
+    described = [name for name in numbered.columns if name not in ("block", "line_no", "line", "record_no", "whole")]
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
+    joined = numbered.where(~F.col("whole")).groupBy(*described, "record_no").agg(F.array_join(in_order, "\n"))
+    texts = numbered.where("whole").select(*described, "line").union(joined.drop("record_no"))
+    return texts.select(*described, csv_text.without_line_end(F.col("line")).alias("record"))
+
+
+def _as_started(prefix: str = "") -> Column:
+    """Of two columns for both starts, the one for the way in which the block really starts."""
+    return F.when(F.col("starts_inside"), F.col(f"{prefix}from_inside")).otherwise(F.col(f"{prefix}from_outside"))
+
+
+def _along_block() -> WindowSpec:
+    return Window.partitionBy(_BLOCK).orderBy("line_no")

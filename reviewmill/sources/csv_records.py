@@ -1,37 +1,37 @@
 """The records of CSV files, each bound by the header of its own file. Works on streams as well.
 
 *Records* have the columns that identify their file, ``is_header``, ``header_width``, ``record_width``,
-``missing_columns`` and the seven review columns as text.
+``missing_columns``, ``unclosed_quote`` (the file ends inside a quoted field) and the seven review columns as text.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions import csv_text
 from reviewmill.functions.barrier import evaluated_once
 
-LAYOUT_COLUMNS = ("header_width", "missing_columns", "positions")
+LAYOUT_COLUMNS = ("header_width", "missing_columns", "unclosed_quote", "positions")
 
 
 def split_files(files: DataFrame) -> DataFrame:
     """The records of files given as rows with a ``content``. A file without any has one row of nulls."""
     content = F.col("content")
-    described = with_header_layout(files.withColumn("header", csv_text.first_record(content)))
+    checked = files.withColumn("unclosed_quote", evaluated_once(csv_text.ends_inside_quote(content)))
+    described = with_header_layout(checked.withColumn("header", csv_text.first_record(content)))
     numbered = described.select("*", F.posexplode_outer(csv_text.split_records(content)).alias("record_no", "record"))
     return bind_fields(numbered.withColumn("is_header", F.col("record_no") == 0).drop("content", "record_no"))
 
 
 def reviews_in(records: DataFrame) -> DataFrame:
-    """The data records of the files whose header names all seven columns."""
-    data = records.where(~F.col("is_header") & F.isnull("missing_columns"))
+    """The data records of the files whose header names all seven columns and whose quotes are all closed."""
+    data = records.where(~F.col("is_header") & _is_complete())
     return data.drop("is_header", "record_width", *LAYOUT_COLUMNS)
 
 
 def incomplete_files(records: DataFrame) -> DataFrame:
-    """The files that ``reviews_in`` leaves out, with the columns their header lacks."""
-    refused = records.where(F.col("is_header") & F.col("missing_columns").isNotNull())
-    return refused.select("file_name", "missing_columns")
+    """The files that ``reviews_in`` leaves out, with what is wrong with them."""
+    return records.where(F.col("is_header") & ~_is_complete()).select("file_name", "missing_columns", "unclosed_quote")
 
 
 def with_header_layout(rows: DataFrame) -> DataFrame:
@@ -54,3 +54,7 @@ def bind_fields(records: DataFrame) -> DataFrame:
     picked = split.withColumns({"record_width": F.array_size("fields"), **fields})
     values = {name: csv_text.unquote(F.col(name)) for name in REVIEW_COLUMNS}
     return picked.withColumns(values).drop("record", "positions", "fields")
+
+
+def _is_complete() -> Column:
+    return F.isnull("missing_columns") & ~F.col("unclosed_quote")

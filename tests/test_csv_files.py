@@ -5,10 +5,10 @@ import gzip
 import random
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
-from reviewmill.sources import csv_blocks, csv_files, csv_records
+from reviewmill.sources import csv_files, csv_records
 from reviewmill.sources.datasets import read_dataset
 from tests.compare import assert_same_rows
 from tests.rows import csv_text, export_of, raw
@@ -99,8 +99,24 @@ def test_file_without_a_usable_header_has_no_reviews(spark, tmp_path, either_rea
     assert csv_records.incomplete_files(records).count() == bool(content.strip())
 
 
-def test_large_file_with_an_unclosed_quote_is_named(spark, tmp_path, in_blocks, monkeypatch):
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 5)
-    (tmp_path / "broken.csv").write_text(f'{HEADER}\nR0,"open\n' + csv_text([raw()] * 50))
-    with pytest.raises(PySparkException, match="never closed in .*broken.csv"):
-        read(spark, tmp_path)
+def test_file_that_ends_inside_a_quote_is_reported_and_left_out(spark, tmp_path, either_reader):
+    (tmp_path / "broken.csv").write_text(f'{csv_text([raw()])}R0,"open\n{csv_text([raw()] * 50)}')
+    (tmp_path / "broken_header.csv").write_text(f'"{csv_text([raw()] * 50)}')
+    (tmp_path / "whole.csv").write_text(csv_text([raw("R2")]))
+    records = csv_files.split_folder(spark, str(tmp_path))
+    assert_same_rows(csv_records.reviews_in(records).drop("file_name"), [raw("R2")])
+    refused = csv_records.incomplete_files(records).select(F.substring_index("file_name", "/", -1), "unclosed_quote")
+    assert_same_rows(refused, [("broken.csv", True), ("broken_header.csv", True)])
+
+
+@pytest.mark.parametrize("name", ["plain.csv", "packed.csv.gz"])
+def test_stray_quotes_among_multi_line_fields_read_alike_at_any_size(spark, tmp_path, either_reader, name):
+    draw, rows = random.Random(4), garbled_rows(150, seed=4)
+    lines = [csv_text([row], lineterminator="\r\n").partition("\r\n")[2][:-2] for row in rows]
+    for at in draw.sample(range(150), 7):
+        rows[at] = raw(f"R{at}", body='a 5" screen')
+        lines[at] = ",".join(rows[at])
+    header = '\ufeff\n"shop\r\n' + "and\n" * 300 + f'""branch""",{HEADER}\n'
+    content = (header + "".join(f"x,{line}" + draw.choice(["\n", "\r\n"]) for line in lines)).encode()
+    (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    assert_same_rows(read(spark, tmp_path), rows)
