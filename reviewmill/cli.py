@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.jobs import etl, serving
+from reviewmill.jobs import deletions, etl, exports, serving
 from reviewmill.operators.counters import COUNTERS
 from reviewmill.operators.rankings import DEFAULT_LIMIT
 from reviewmill.plans.catalog import named_queries
 from reviewmill.scale.folders import Folder
-from reviewmill.sources.csv_files import arriving_files
+from reviewmill.sources.csv_files import arriving_files, read_export
+from reviewmill.sources.datasets import fingerprint
+from reviewmill.storage.layouts import DEFAULT_BUCKETS, DEFAULT_PERIOD, PERIODS
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
-from reviewmill.streaming.reviews import FileIngest
+from reviewmill.streaming.reviews import FolderIngest
 
 _TABLE_SETS = {"all": ALL_TABLES, "collections": COLLECTIONS, "serving": SERVING_TABLES}
 _COUNTERS = {counter.name: counter for counter in COUNTERS}
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if options.output or options.option:
         writer = result.write.format(options.output_format).options(**dict(options.option))
-        writer.save(options.output, mode="append" if options.append else "errorifexists")
+        writer.save(options.output, mode=options.mode)
     else:
         result.show(options.show, truncate=60)
 
@@ -52,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "source", "warehouse", gives_rows=False)
     load.add_argument("--source-format", choices=etl.SOURCE_FORMATS, default="csv")
     load.add_argument("--tables", choices=_TABLE_SETS, default="all")
+    load.add_argument("--buckets", type=_limit, default=DEFAULT_BUCKETS, help="directories of new tables by id")
+    load.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD, help="directories of new tables by date")
+    publish = command("publish", _publish, "warehouse", "destination", gives_rows=False)
+    publish.add_argument("--overwrite", action="store_true", help="let Spark replace an earlier publication")
+    command("withdraw", _withdraw, "source", "warehouse", gives_rows=False)
+    command("erase", _erase, "customers", "source", "warehouse", gives_rows=False)
     command("compact", _compact, "warehouse", gives_rows=False)
     ingest = command("ingest", _ingest, "inbox", "destination", gives_rows=False)
     ingest.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" for example')
@@ -85,7 +93,9 @@ def _add_output_arguments(command: argparse.ArgumentParser) -> None:
     output.add_argument(
         "--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a setting of that format"
     )
-    output.add_argument("--append", action="store_true", help="add to a destination that exists")
+    modes = output.add_mutually_exclusive_group()
+    for mode, effect in {"append": "add to", "overwrite": "let Spark replace"}.items():
+        modes.add_argument(f"--{mode}", dest="mode", action="store_const", const=mode, help=f"{effect} a destination")
 
 
 def _limit(text: str) -> int:
@@ -96,20 +106,41 @@ def _limit(text: str) -> int:
 
 def _load(options: argparse.Namespace) -> None:
     """Load an export into the served tables, or resume a stopped load."""
-    etl.run_etl(_spark(), options.source, options.warehouse, options.source_format, _TABLE_SETS[options.tables])
+    tables, grain = _TABLE_SETS[options.tables], (options.buckets, options.period)
+    etl.run_etl(_spark(), options.source, options.warehouse, options.source_format, tables, *grain)
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Write each served table as plain Parquet to a folder of its name, for any client to read."""
+    locations = {name: f"{options.destination}/{name}" for name in ALL_TABLES}
+    exports.publish_tables(_warehouse(options), locations, options.overwrite)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Apply a CSV export of whole days to the review tables, deleting the reviews that those days have lost."""
+    warehouse = _warehouse(options)
+    load_seq = warehouse.begin_load(fingerprint(_spark(), options.source))
+    deletions.apply_whole_days(read_export(_spark(), options.source), warehouse, load_seq)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the customers in a text file, one id per line, and print the old folders that still have to go."""
+    customers = _spark().read.text(options.customers).toDF("customer_id")
+    for path in deletions.erase_customers(customers, read_export(_spark(), options.source), _warehouse(options)):
+        print(path)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite each served table as one part, and print the directories that are no longer needed."""
+    """Rewrite each served table in key order, and print the directories that are no longer needed."""
     for table in _warehouse(options).tables.values():
         table.compact()
-        for path in table.superseded():
+        for path in table.purge():
             print(path)
 
 
 def _ingest(options: argparse.Namespace) -> None:
     """Clean the CSV files that have landed in a folder since the last run, and append their reviews."""
-    job = FileIngest(_spark(), options.destination)
+    job = FolderIngest(_spark(), options.destination)
     job.start(arriving_files(_spark(), options.inbox), options.every).awaitTermination()
 
 

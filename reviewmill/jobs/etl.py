@@ -20,8 +20,9 @@ from reviewmill.operators.counters import COUNTERS, Counter, count_together, cou
 from reviewmill.scale.parallel import run_together
 from reviewmill.scale.scratch import Scratch
 from reviewmill.sources import csv_files, csv_records, datasets
+from reviewmill.storage.layouts import DEFAULT_BUCKETS, DEFAULT_PERIOD
 from reviewmill.storage.tables import Table
-from reviewmill.storage.warehouse import ALL_TABLES, REVIEW_TABLES, Warehouse
+from reviewmill.storage.warehouse import ALL_TABLES, COUNTER_TABLES, REVIEW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 # file per row. "parquet": Parquet with the seven review columns as text.
 SOURCE_FORMATS = ("csv", "deliveries", "parquet")
 
-_SUMMARIES = {
+SUMMARIES = {
     "product_reviews": summaries.product_review_stats,
     "customer_reviews": summaries.customer_verified_totals,
     "monthly_product_trends": summaries.product_month_trends,
@@ -37,7 +38,13 @@ _SUMMARIES = {
 
 
 def run_etl(
-    spark: SparkSession, source: str, output: str, source_format: str = "csv", tables: Sequence[str] = ALL_TABLES
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_format: str = "csv",
+    tables: Sequence[str] = ALL_TABLES,
+    buckets: int = DEFAULT_BUCKETS,
+    period: str = DEFAULT_PERIOD,
 ) -> Warehouse:
     """Load the export at ``source`` into the warehouse at ``output``, creating what is missing.
 
@@ -46,7 +53,7 @@ def run_etl(
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {', '.join(SOURCE_FORMATS)}, not {source_format!r}")
-    warehouse = Warehouse(spark, output)
+    warehouse = Warehouse(spark, output, buckets, period)
     load_seq = warehouse.begin_load(datasets.fingerprint(spark, source))
     if source_format == "csv":
         load_files(csv_files.split_folder(spark, source), warehouse, load_seq, tables)
@@ -59,7 +66,7 @@ def run_etl(
 
 
 def load_files(records: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str] = ALL_TABLES) -> None:
-    """Load the records of CSV files, and report the files whose header lacks a column.
+    """Load the records of CSV files, and report those whose header lacks a column or that end inside a quote.
 
     The files are parsed and typed once. Each table then reads only its columns of that copy.
     """
@@ -75,23 +82,28 @@ def load_files(records: DataFrame, warehouse: Warehouse, load_seq: int, tables:
 
 
 def load_export(export: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str] = ALL_TABLES) -> None:
-    """Load an export that is already columnar. Each table reads only its columns of it."""
-    _load_typed(type_reviews(export), warehouse, load_seq, _prepare(warehouse, load_seq, tables))
+    """Load an export that is already columnar. If several tables need it, it is typed once into a copy."""
+    pending, typed = _prepare(warehouse, load_seq, tables), type_reviews(export)
+    if set(pending).isdisjoint(REVIEW_TABLES):
+        typed = typed.drop("review_body")
+    with Scratch(warehouse.spark) as scratch:
+        is_shared = len(pending) > 1 and not set(pending) <= set(COUNTER_TABLES)
+        _load_typed(scratch.keep(typed) if is_shared else typed, warehouse, load_seq, pending)
 
 
 def _prepare(warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> list[str]:
     """Create the tables that are absent, and name those that still lack the load."""
     for name in tables:
         warehouse.tables[name].create()
-    pending = [name for name in tables if warehouse.tables[name].last_load() < load_seq]
+    pending = [name for name in tables if warehouse.tables[name].needs_load(load_seq)]
     log.info("load %d: writing %s", load_seq, ", ".join(pending) or "nothing")
     return pending
 
 
 def _report_files(incomplete: DataFrame, warehouse: Warehouse, load_seq: int) -> None:
-    warehouse.rejected_files.load(incomplete, load_seq)
+    _load_table(warehouse.rejected_files, incomplete, load_seq)
     if count := warehouse.rejected_files.read().count():
-        log.warning("files left out for lack of a column: %d, see %s", count, warehouse.rejected_files.folder.path)
+        log.warning("incomplete files left out: %d, see %s", count, warehouse.rejected_files.folder.path)
 
 
 def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> None:
@@ -100,8 +112,8 @@ def _load_typed(typed: DataFrame, warehouse: Warehouse, load_seq: int, tables: S
     if counters := [counter for counter in COUNTERS if counter.table in tables]:
         loads.append(partial(_load_counters, strict, warehouse, counters, load_seq))
     for name in tables:
-        if name in _SUMMARIES:
-            loads.append(partial(_load_table, warehouse.tables[name], _SUMMARIES[name](lenient_rows(typed)), load_seq))
+        if name in SUMMARIES:
+            loads.append(partial(_load_table, warehouse.tables[name], SUMMARIES[name](lenient_rows(typed)), load_seq))
         elif name in REVIEW_TABLES:
             loads.append(partial(_load_table, warehouse.tables[name], strict, load_seq))
     run_together(warehouse.spark, loads)
@@ -115,9 +127,10 @@ def _load_counters(strict: DataFrame, warehouse: Warehouse, counters: Sequence[C
 
     counts = count_together(strict, counters)
     with Scratch(warehouse.spark) as scratch:
-        shared = scratch.keep(counts) if len(counters) > 1 else counts
+        shared = scratch.keep(counts)
         run_together(warehouse.spark, [partial(load, counter, shared) for counter in counters])
 
 
 def _load_table(table: Table, rows: DataFrame, load_seq: int) -> None:
     table.load(rows.withColumn("load_seq", F.lit(load_seq)), load_seq)
+    table.purge()

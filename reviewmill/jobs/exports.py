@@ -1,35 +1,42 @@
-"""Tables written for other teams: the quarantine of rejected rows and the product documents."""
+"""Folders written for other teams: the served tables, the quarantine of rejected rows and product documents.
+
+Each replaces its earlier content as ``publish`` describes, and is returned as an outside client reads it.
+"""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.columns import EXPORT_SCHEMA
 from reviewmill.operators import keyed, summaries
 from reviewmill.operators.cleaning import clean_lenient, clean_strict, rejected_rows
 from reviewmill.scale.numbering import top_per_group
-from reviewmill.storage.layouts import AsWritten
-from reviewmill.storage.tables import Table
+from reviewmill.scale.parallel import run_together
+from reviewmill.storage.publications import publish
+from reviewmill.storage.warehouse import Warehouse
 
 NEWEST_REVIEWS = 5
-DOCUMENT_SCHEMA = (
-    "product_id string, total_reviews bigint, avg_rating double, "
-    "months array<struct<year: int, month: int, monthly_review_count: bigint>>, "
-    "newest_reviews array<struct<review_id: string, review_date: date, star_rating: int, review_body: string>>"
-)
 
 
-def quarantine_rejected(export: DataFrame, path: str) -> Table:
-    """Store the rows that strict cleaning drops, with their reason, in place of earlier ones."""
-    table = Table(export.sparkSession, path, f"{EXPORT_SCHEMA}, reason string", AsWritten("reason"))
-    table.load(rejected_rows(export))
-    return table
+def publish_tables(warehouse: Warehouse, locations: Mapping[str, str], overwrite: bool = False) -> dict[str, DataFrame]:
+    """Write the current rows of each named table as plain Parquet to its location."""
+    writes = [
+        partial(publish, warehouse.tables[name].read().drop("load_seq"), path, overwrite=overwrite)
+        for name, path in locations.items()
+    ]
+    return dict(zip(locations, run_together(warehouse.spark, writes)))
+
+
+def quarantine_rejected(export: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write the rows that strict cleaning drops, with their reason."""
+    return publish(rejected_rows(export), path, overwrite=overwrite)
 
 
-def export_product_documents(export: DataFrame, path: str) -> Table:
-    """Store one JSON document per product, ready for a document store, in place of earlier ones."""
-    table = Table(export.sparkSession, path, DOCUMENT_SCHEMA, AsWritten("product_id"), file_format="json")
-    table.load(product_documents(clean_lenient(export), keyed.reviews_by_product(clean_strict(export))))
-    return table
+def export_product_documents(export: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write one JSON document per product, ready for a document store."""
+    documents = product_documents(clean_lenient(export), keyed.reviews_by_product(clean_strict(export)))
+    return publish(documents, path, "json", overwrite)
 
 
 def product_documents(lenient: DataFrame, by_product: DataFrame) -> DataFrame:

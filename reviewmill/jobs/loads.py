@@ -9,9 +9,9 @@ from reviewmill.columns import strict_schema
 from reviewmill.operators.changes import FIGURE_COLUMNS, product_figure_changes
 from reviewmill.operators.cleaning import clean_strict
 from reviewmill.operators.keyed import BY_REVIEW, Keying, winners
-from reviewmill.scale.scratch import materialize
-from reviewmill.storage.layouts import AsWritten, ByKey
-from reviewmill.storage.tables import KeyedTable, SummedTable
+from reviewmill.scale.scratch import Scratch, materialize
+from reviewmill.storage.layouts import ByKey
+from reviewmill.storage.merging import KeyedTable, SummedTable
 
 # The number of the export that all later loads follow.
 FIRST_LOAD = 0
@@ -34,9 +34,11 @@ def as_first_load(rows: DataFrame) -> DataFrame:
 
 
 def merge_loads(table: KeyedTable, updates: DataFrame) -> None:
-    """Upsert the strict rows of each load in turn. Loads up to the table's latest are passed over."""
-    for load_seq, rows in each_load(updates):
-        table.load(clean_strict(rows), load_seq)
+    """Upsert the strict rows of each load in turn, also of those that are older than the table's latest."""
+    with Scratch(table.spark) as scratch:
+        for load_seq, rows in each_load(scratch.keep(clean_strict(updates))):
+            table.load(rows, load_seq)
+            table.purge()
 
 
 class ProductFigures:
@@ -51,7 +53,7 @@ class ProductFigures:
             spark,
             f"{path}/current_reviews",
             f"{strict_schema('review_id', *FIGURE_COLUMNS)}, load_seq int",
-            AsWritten("review_id"),
+            ByKey("review_id"),
             Keying(BY_REVIEW.key, FIGURE_COLUMNS).across_loads(),
         )
         self.figures = SummedTable(
@@ -72,22 +74,27 @@ class ProductFigures:
         per_product = self.reviews.read().where("verified_purchase").groupBy("product_id")
         sums = per_product.agg(F.count("*").alias("total_reviews"), F.sum("star_rating").alias("rating_sum"))
         self.figures.load(sums, FIRST_LOAD)
-        return self.read().select(F.lit(FIRST_LOAD).alias("load_seq"), "*")
+        return materialize(self.read().select(F.lit(FIRST_LOAD).alias("load_seq"), "*"))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply the loads that are new and return, per load, the figures of the products that it changed.
 
         The stored reviews are read once for all loads. They are updated last, so a run that is
-        repeated after a failure finds the same differences and adds only the missing ones.
+        repeated after a failure finds the same differences and adds only the missing ones. A load
+        that comes after a newer one raises ``ValueError`` before anything is changed.
         """
-        new = updates.where(F.col("load_seq") > self.reviews.last_load())
-        loads, strict = load_numbers(new), clean_strict(new)
-        moves = materialize(product_figure_changes(self.reviews.read(), strict))
-        changed = self._after_each(moves)
-        for load_seq in loads:
-            self.figures.load(moves.where(F.col("load_seq") == load_seq), load_seq)
+        done = self.reviews.last_load()
+        loads = [number for number in load_numbers(updates) if self.figures.needs_load(number) or number > done]
+        strict = clean_strict(updates.where(F.col("load_seq").isin(loads)))
+        with Scratch(self.reviews.spark) as scratch:
+            moves = scratch.keep(product_figure_changes(self.reviews.read(), strict))
+            changed = materialize(self._after_each(moves))
+            for load_seq in loads:
+                self.figures.load(moves.where(F.col("load_seq") == load_seq), load_seq)
         if loads:
             self.reviews.load(winners(strict, BY_REVIEW.across_loads()), loads[-1])
+        self.reviews.purge()
+        self.figures.purge()
         return changed
 
     def _after_each(self, moves: DataFrame) -> DataFrame:

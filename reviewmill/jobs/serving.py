@@ -62,8 +62,7 @@ def top_of_period(
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
     """The leaders in one counter summed over a period, both ends included."""
-    table = warehouse.counters[counter]
-    counts = table.read(table.layout.between(date_from, date_to))
+    counts = warehouse.counters[counter].between(date_from, date_to)
     period = date_literal(date_from).alias("date_from"), date_literal(date_to).alias("date_to")
     sums = counts.groupBy(*period, counter.id_column).agg(F.sum("review_count").alias("review_count"))
     return top_per_group(sums, ["date_from", "date_to"], counter.order, limit)

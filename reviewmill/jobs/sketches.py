@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from reviewmill.operators.estimates import daily_sketches
-from reviewmill.storage.layouts import AsWritten
-from reviewmill.storage.tables import GroupedTable
+from reviewmill.storage.layouts import ByDate
+from reviewmill.storage.merging import GroupedTable
 
 SKETCH_SCHEMA = "review_date date, review_count bigint, reviewers binary, products binary"
 
 
 def store_daily_sketches(strict: DataFrame, path: str) -> GroupedTable:
     """Summarize each day of ``strict`` in the table at ``path``; its other days stay."""
-    table = GroupedTable(strict.sparkSession, path, SKETCH_SCHEMA, AsWritten("review_date"))
+    table = GroupedTable(strict.sparkSession, path, SKETCH_SCHEMA, ByDate("review_date", grain="year"))
     table.load(daily_sketches(strict))
     return table

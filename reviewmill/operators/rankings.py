@@ -1,11 +1,13 @@
 """Rankings over a daily counter. Every order is total, so results never depend on partitioning."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.operators.counters import Counter
 from reviewmill.operators.periods import period_counts
-from reviewmill.scale.numbering import longest_limit, top_per_group
+from reviewmill.scale.numbering import by_ranking_length, top_per_group
 
 # The length of a ranking unless another is asked for.
 DEFAULT_LIMIT = 10
@@ -23,8 +25,12 @@ def top_each_period(counts: DataFrame, counter: Counter, periods: DataFrame) ->
     A period's ``row_limit`` is the length of its ranking: null means the default, below 1 none.
     """
     wanted = periods.fillna({"row_limit": DEFAULT_LIMIT}).where(F.col("row_limit") >= 1)
-    sums = period_counts(counts, counter.id_column, wanted).drop("active_days")
-    leaders = top_per_group(sums, ["period_id"], counter.order, longest_limit(wanted))
+
+    def leaders_of(some: DataFrame, limit: int) -> DataFrame:
+        sums = period_counts(counts, counter.id_column, some).drop("active_days")
+        return top_per_group(sums, ["period_id"], counter.order, limit)
+
+    leaders = reduce(DataFrame.unionByName, (leaders_of(*part) for part in by_ranking_length(wanted)))
     limited = leaders.join(wanted.select("period_id", "row_limit"), "period_id")
     in_reply = limited.where(F.col("place") <= F.col("row_limit"))
     return in_reply.select("period_id", "place", counter.id_column, "review_count")

@@ -4,16 +4,19 @@ A request asks a *question*: a route and an ``asked`` text, which is a product i
 and a star joined by a slash, a customer number or a day. Each distinct question is answered once.
 """
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.functions.dates import parse_iso_date
 from reviewmill.functions.values import null_if_empty, parse_parameter_int
-from reviewmill.operators.counters import COUNTERS
+from reviewmill.operators.counters import COUNTERS, Counter
 from reviewmill.operators.rankings import DEFAULT_LIMIT
-from reviewmill.scale.joins import HotKeys
-from reviewmill.scale.numbering import longest_limit, number_large_groups, number_small_groups, top_per_group
+from reviewmill.scale.joins import HotKeys, broadcast_calendar, salted_join
+from reviewmill.scale.numbering import by_ranking_length, number_large_groups, number_small_groups, top_per_group
 from reviewmill.scale.scratch import materialize
 
 REVIEW_ROUTES = ("product", "product_star", "customer")
@@ -96,15 +99,28 @@ def answer_review_requests(requests: DataFrame, by_product: DataFrame, by_custom
     return replies.select(*QUESTION, "row_no", "request_count", *REVIEW_COLUMNS)
 
 
+def asked_days(requests: DataFrame) -> dict[Counter, list[datetime.date]]:
+    """The days that valid ranking requests ask of each counter. The calendar bounds their number."""
+    asked = _ranking_questions(requests).select("route", "review_date").distinct().collect()
+    return {counter: [day for route, day in asked if route == counter.route] for counter in COUNTERS}
+
+
 def answer_ranking_requests(requests: DataFrame, counters: DataFrame) -> DataFrame:
-    """The reply to every valid ranking request in the log. A day is ranked once for all its limits."""
-    questions = materialize(_questions(requests, RANKING_ROUTES).withColumn("review_date", F.col("asked").cast("date")))
-    day = ["route", "review_date"]
+    """The reply to every valid ranking request in the log; ``counters`` need only hold the ``asked_days``.
+
+    An asked day is ranked once for all its limits. Only one with a very long limit is sorted whole.
+    """
+    questions, day = materialize(_ranking_questions(requests)), ["route", "review_date"]
+    longest = questions.groupBy(day).agg(F.max("row_limit").alias("row_limit"))
     counts = counters.withColumn("route", _route_of_counter())
-    limit = longest_limit(questions)
-    leaders = top_per_group(counts, day, ["-review_count", "product_id", "customer_id"], limit)
-    hot = HotKeys(counts.groupBy(day).count(), day, F.least("count", F.lit(limit)))
-    replies = hot.join(leaders, questions, spread=["place"]).where(F.col("place") <= F.col("row_limit"))
+
+    def leaders_of(days: DataFrame, limit: int) -> DataFrame:
+        order = ["-review_count", "product_id", "customer_id"]
+        ranked = top_per_group(counts.join(broadcast_calendar(days), day), day, order, limit)
+        return ranked.where(F.col("place") <= F.col("row_limit")).drop("row_limit")
+
+    leaders = materialize(reduce(DataFrame.unionByName, (leaders_of(*part) for part in by_ranking_length(longest))))
+    replies = salted_join(leaders, questions, day, spread=["place"]).where(F.col("place") <= F.col("row_limit"))
     return replies.select(*day, "row_limit", "place", "request_count", "product_id", "customer_id", "review_count")
 
 
@@ -139,6 +155,10 @@ def _questions(requests: DataFrame, routes: tuple[str, ...]) -> DataFrame:
     return valid.groupBy(*QUESTION, "row_limit").agg(F.count_distinct("request_id").alias("request_count"))
 
 
+def _ranking_questions(requests: DataFrame) -> DataFrame:
+    return _questions(requests, RANKING_ROUTES).withColumn("review_date", F.col("asked").try_cast("date"))
+
+
 def _review_reply_sizes(by_product: DataFrame, by_customer: DataFrame) -> DataFrame:
     stars = by_product.groupBy("product_id", "star_rating").agg(F.count("*").alias("stored_rows"))
     products = _as_product_replies(stars).groupBy(QUESTION).agg(F.sum("stored_rows").alias("stored_rows"))

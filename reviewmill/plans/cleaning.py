@@ -19,7 +19,7 @@ def reviews_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of rows that strict cleaning drops, each with its reason."""
-    return quarantine_rejected(inputs.export(spark, data_dir), inputs.new_output(spark)).read()
+    return quarantine_rejected(inputs.export(spark, data_dir), inputs.new_output(spark))
 
 
 def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,29 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.jobs import etl
+from reviewmill.jobs import deletions, etl
+from reviewmill.jobs.exports import publish_tables
 from reviewmill.jobs.loads import FIRST_LOAD, each_load
 from reviewmill.plans import inputs
-from reviewmill.scale.scratch import Scratch
+from reviewmill.scale.scratch import Scratch, materialize
 from reviewmill.sources import csv_files
 from reviewmill.sources.datasets import dataset_path
-from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
+from reviewmill.storage.warehouse import (
+    ALL_TABLES,
+    COLLECTIONS,
+    COUNT_COLUMNS,
+    REVIEW_TABLES,
+    SERVING_TABLES,
+    Warehouse,
+    stacked,
+)
+
+# Who is erased unless others are named.
+ERASED_CUSTOMERS = (10000008,)
 
 
 def summary_collections_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +60,60 @@ def full_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after a run that ends with four tables stored, and after starting it again."""
     source, output = dataset_path(data_dir, "raw_reviews"), inputs.new_output(spark)
     attempts = {"stopped": (*COLLECTIONS, "reviews_by_product"), "finished": ALL_TABLES}
-    reports = [
-        etl.run_etl(spark, source, output, "parquet", tables).figures().select(F.lit(phase).alias("phase"), "*")
-        for phase, tables in attempts.items()
-    ]
+    reports = []
+    for phase, tables in attempts.items():
+        figures = etl.run_etl(spark, source, output, "parquet", tables).figures()
+        reports.append(figures.select(F.lit(phase).alias("phase"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 
 def full_etl_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after loading the export and after each later export of whole days."""
     warehouse = Warehouse(spark, inputs.new_output(spark))
-    reloads = each_load(inputs.reloads(spark, data_dir))
     reports = []
-    for load_seq, export in [(FIRST_LOAD, inputs.export(spark, data_dir)), *reloads]:
+    for load_seq, export in _all_exports(spark, data_dir):
         etl.load_export(export, warehouse, load_seq)
-        reports.append(warehouse.figures().select(F.lit(load_seq).alias("load_seq"), "*"))
+        reports.append(materialize(warehouse.figures().select(F.lit(load_seq).alias("load_seq"), "*")))
     return reduce(DataFrame.unionByName, reports)
 
 
+def publish_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine tables after every export, and return what an outside client then reads."""
+    warehouse, root = Warehouse(spark, inputs.new_output(spark)), inputs.new_output(spark)
+    for load_seq, export in _all_exports(spark, data_dir):
+        etl.load_export(export, warehouse, load_seq)
+        published = publish_tables(warehouse, {name: f"{root}/{name}" for name in ALL_TABLES})
+    return _in_common_columns(stacked(published, "table_name"))
+
+
+def delete_withdrawn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both review tables after each export of whole days has also deleted the reviews that those days lost."""
+    warehouse = inputs.warehouse_with(spark, data_dir, *REVIEW_TABLES)
+    for load_seq, export in each_load(inputs.reloads(spark, data_dir)):
+        deletions.apply_whole_days(export, warehouse, load_seq)
+    review = ["review_id", "product_id", "star_rating", "customer_id", "review_date", "review_body"]
+    return warehouse.stored_rows(REVIEW_TABLES).select("table_name", *review, "verified_purchase", "load_seq")
+
+
+def erase_customers_job(spark: SparkSession, data_dir: str, customers: Sequence[int] = ERASED_CUSTOMERS) -> DataFrame:
+    """All nine tables after some customers and their share of every product figure have been erased."""
+    warehouse = inputs.warehouse_with(spark, data_dir, *ALL_TABLES)
+    listed = spark.createDataFrame(pa.table({"customer_id": pa.array(customers, pa.int64())}))
+    deletions.erase_customers(listed, inputs.export(spark, data_dir), warehouse)
+    return _in_common_columns(warehouse.stored_rows(ALL_TABLES))
+
+
+def _all_exports(spark: SparkSession, data_dir: str) -> list[tuple[int, DataFrame]]:
+    return [(FIRST_LOAD, inputs.export(spark, data_dir)), *each_load(inputs.reloads(spark, data_dir))]
+
+
+def _in_common_columns(rows: DataFrame) -> DataFrame:
+    """The rows of all nine tables with their different counts in one column."""
+    keys = ["product_id", "customer_id", "review_date", "star_rating", "review_id", "year", "month"]
+    count = F.coalesce(*COUNT_COLUMNS).alias("review_count")
+    return rows.select("table_name", *keys, "review_body", "verified_purchase", count, "avg_rating")
+
+
 def _run_from_csv(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
     with Scratch(spark) as scratch:
         delivery = f"{scratch.path}/export"

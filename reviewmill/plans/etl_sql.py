@@ -12,6 +12,10 @@ _COUNTER_TABLES = {
 }
 _FIRST_FOUR = ["product_reviews", "customer_reviews", "monthly_product_trends", "reviews_by_product"]
 _ALL_NINE = [*_FIRST_FOUR, "reviews_by_customer", *_COUNTER_TABLES.values()]
+_REVIEW_TABLES = f"""
+    SELECT 'reviews_by_product' AS table_name, * FROM ({sql.by_product("FROM clean", "load_seq")})
+    UNION ALL BY NAME
+    SELECT 'reviews_by_customer' AS table_name, * FROM ({sql.by_customer("FROM clean", "load_seq")})"""
 
 
 def _figures_after_each_load(source: str) -> str:
@@ -84,3 +88,47 @@ FULL_ETL_RESTART = f"""
     SELECT 'stopped', table_name, 0, 0, 0 FROM finished WHERE table_name NOT IN {_FIRST_FOUR}"""
 
 FULL_ETL_RELOAD = _figures_after_each_load(sql.WITH_RELOADS)
+
+
+def _nine_tables(source: str) -> str:
+    """The rows of the nine tables after all loads of a source."""
+    return f"""
+        WITH raw AS (SELECT * FROM {source}),
+        clean AS ({sql.strict_of("raw", "load_seq")}),
+        lenient AS (FROM ({sql.lenient_of("raw", "load_seq")}) WHERE load_seq = (SELECT max(load_seq) FROM raw)),
+        latest AS (FROM clean QUALIFY load_seq = max(load_seq) OVER (PARTITION BY review_date))
+        SELECT table_name, product_id, customer_id, review_date, star_rating, review_id, year, month,
+               review_body, verified_purchase, review_count, avg_rating
+        FROM (SELECT 'product_reviews' AS table_name, product_id, count(*) AS review_count,
+                     avg(star_rating) AS avg_rating
+              FROM lenient GROUP BY ALL
+              UNION ALL BY NAME
+              SELECT 'customer_reviews' AS table_name, customer_id, count(*) AS review_count
+              FROM lenient GROUP BY ALL
+              UNION ALL BY NAME
+              SELECT 'monthly_product_trends' AS table_name, product_id, year(review_date)::INTEGER AS year,
+                     month(review_date)::INTEGER AS month, count(*) AS review_count
+              FROM lenient GROUP BY ALL
+              UNION ALL BY NAME {_REVIEW_TABLES}
+              UNION ALL BY NAME
+              SELECT (MAP {_COUNTER_TABLES})[counter] AS table_name, * FROM ({sql.all_counters("FROM latest")}))"""
+
+
+PUBLISH_TABLES_JOB = _nine_tables(sql.WITH_RELOADS)
+
+ERASE_CUSTOMERS_JOB = _nine_tables(
+    f"""(SELECT *, 0 AS load_seq FROM raw_reviews
+         WHERE ({sql.integer(sql.trimmed("customer_id"))}) IS DISTINCT FROM 10000008)"""
+)
+
+DELETE_WITHDRAWN_JOB = f"""
+    WITH clean AS ({sql.strict_of(sql.WITH_RELOADS, "load_seq")}),
+    exported_days AS (SELECT DISTINCT load_seq, review_date FROM clean)
+    SELECT table_name, review_id, product_id, star_rating, customer_id, review_date, review_body,
+           verified_purchase, load_seq
+    FROM ({_REVIEW_TABLES}) own
+    WHERE NOT EXISTS (
+        FROM exported_days later
+        WHERE later.review_date = own.review_date AND later.load_seq > own.load_seq
+          AND NOT EXISTS (FROM review_reloads sent
+                          WHERE sent.load_seq = later.load_seq AND sent.review_id = own.review_id))"""

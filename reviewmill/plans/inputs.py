@@ -6,7 +6,7 @@ from reviewmill.jobs.etl import load_export
 from reviewmill.jobs.loads import FIRST_LOAD, as_first_load
 from reviewmill.operators import counters, keyed, requests
 from reviewmill.operators.cleaning import clean_lenient, clean_strict
-from reviewmill.scale.scratch import Scratch
+from reviewmill.scale.scratch import Scratch, materialize
 from reviewmill.sources.datasets import read_dataset
 from reviewmill.storage.warehouse import Warehouse
 
@@ -48,14 +48,15 @@ def periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of the full reply to every question that the export can answer."""
-    rows = strict(spark, data_dir)
-    by_product, by_customer = keyed.reviews_by_product(rows), keyed.reviews_by_customer(rows)
+    rows = materialize(strict(spark, data_dir).drop("review_body"))
+    by_product = keyed.reviews_by_product(rows, up_to="review_date")
+    by_customer = keyed.reviews_by_customer(rows, up_to="product_id")
     return requests.reply_sizes(by_product, by_customer, counters.all_counters(rows))
 
 
 def new_output(spark: SparkSession) -> str:
-    """An empty folder that lasts until the application ends."""
-    return Scratch(spark).path
+    """The path for a new folder that lasts until the application ends."""
+    return Scratch(spark).child("output").path
 
 
 def warehouse_with(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

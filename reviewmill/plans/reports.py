@@ -34,4 +34,4 @@ def low_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored JSON document per product with its totals, months and newest reviews."""
-    return export_product_documents(inputs.export(spark, data_dir), inputs.new_output(spark)).read()
+    return export_product_documents(inputs.export(spark, data_dir), inputs.new_output(spark))

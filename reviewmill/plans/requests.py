@@ -23,7 +23,8 @@ def answer_review_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_ranking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies to all logged ranking requests, from the stored counters."""
     warehouse = inputs.warehouse_with(spark, data_dir, *COUNTER_TABLES)
-    return requests.answer_ranking_requests(_log(spark, data_dir), warehouse.stored_counters())
+    log = _log(spark, data_dir)
+    return requests.answer_ranking_requests(log, warehouse.stored_counters(requests.asked_days(log)))
 
 
 def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:

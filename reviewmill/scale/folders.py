@@ -1,9 +1,14 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+from __future__ import annotations
+
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. Nothing outside them is ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A location on HDFS, an object store or a local disk."""
@@ -12,10 +17,27 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def child(self, name: str) -> Folder:
+        """A folder below this one."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._location)
 
+    def claim(self) -> None:
+        """Note that this run is about to make the folder, unless it exists already."""
+        if not self._files.exists(self._location):
+            _made_in_this_run.add(self.path)
+
+    def is_own(self) -> bool:
+        """Whether this run has made the folder."""
+        return self.path in _made_in_this_run
+
+    def remove_own(self, name: str = "") -> bool:
+        """Remove an entry, or the whole folder, if this run has made the folder. Tells whether it did."""
+        return self.is_own() and self._files.delete(self._entry(name) if name else self._location, True)
+
     def names(self) -> list[str]:
         """Names of the entries directly inside, hidden ones apart; none if the folder does not exist."""
         if not self._files.exists(self._location):
@@ -31,9 +53,28 @@ class Folder:
         """Put an empty file into the folder, unless it is there."""
         self._files.createNewFile(self._entry(name))
 
-    def size_of(self, name: str) -> int:
-        """Bytes held by an entry and everything below it."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all."""
+        stream = self._files.create(self._entry(f".{name}"), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(f".{name}", name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to another place inside this folder."""
+        self._files.mkdirs(self._entry(new_name).getParent())
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
     @cached_property
     def _location(self):

@@ -58,7 +58,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str], l
     rankings would lose that step, so they are numbered by group size instead.
     """
     check_limit(limit)
-    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if limit <= _longest_early_cut(rows):
         ranking = Window.partitionBy(*group).orderBy(*sort_columns(order))
         return rows.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
     leaders = number_rows(rows, group, order, "place").where(F.col("place") <= limit)
@@ -71,6 +71,15 @@ def check_limit(limit: int) -> None:
         raise ValueError(f"limit must be at least 1, not {limit}")
 
 
-def longest_limit(questions: DataFrame) -> int:
-    """The greatest ``row_limit`` asked for, and at least 1."""
-    return max(questions.agg(F.max("row_limit")).first()[0] or 1, 1)
+def by_ranking_length(groups: DataFrame) -> list[tuple[DataFrame, int]]:
+    """Groups with a ``row_limit``, divided into short rankings and, if any, long ones, each with its longest limit.
+
+    Ranked apart, a few long rankings do not cost all others the early cut of ``top_per_group``.
+    """
+    is_short = F.col("row_limit") <= _longest_early_cut(groups)
+    short, long = groups.agg(*(F.max(F.when(own, F.col("row_limit"))) for own in (is_short, ~is_short))).first()
+    return [(groups.where(is_short), short or 1), *([(groups.where(~is_short), long)] if long else [])]
+
+
+def _longest_early_cut(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

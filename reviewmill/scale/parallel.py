@@ -7,12 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run all actions to their end, so that one's last tasks do not idle the cluster.
 
     They share the caller's job group. If any fail, the first error is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -15,13 +15,11 @@ from reviewmill.scale.folders import Folder
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder that is removed when its ``with`` block or the application ends.
-
-    This is the only place where the library deletes anything, and only what it made here.
-    """
+    """A new, uniquely named folder that is removed when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{_shared_root(spark)}/reviewmill-{uuid.uuid4().hex}")
+        self.claim()
         self.create()
         self._files.deleteOnExit(self._location)
         self._latest_step: str | None = None
@@ -30,7 +28,7 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._location, True)
+        self.remove_own()
         self._files.cancelDeleteOnExit(self._location)
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -42,16 +40,10 @@ class Scratch(Folder):
         step = uuid.uuid4().hex
         kept = self._written(rows, step)
         if self._latest_step:
-            self._files.delete(self._entry(self._latest_step), True)
+            self.remove_own(self._latest_step)
         self._latest_step = step
         return kept
 
-    def move(self, name: str, new_name: str) -> None:
-        """Move an entry to another place inside this folder."""
-        self._files.mkdirs(self._entry(new_name).getParent())
-        if not self._files.rename(self._entry(name), self._entry(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
     def _written(self, rows: DataFrame, name: str) -> DataFrame:
         path = f"{self.path}/{name}"
         rows.write.parquet(path)

@@ -6,43 +6,54 @@ task, and it either alters CRLF inside a text or misreads files whose line ends
 read with the text source and split by column expressions, small ones whole and large ones in blocks.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.columns import REVIEW_COLUMNS
+from reviewmill.columns import EXPORT_SCHEMA, REVIEW_COLUMNS
 from reviewmill.sources.csv_blocks import split_lines
 from reviewmill.sources.csv_records import reviews_in, split_files
 
 # A file up to this size is split within one task, without a shuffle.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-EXPORT_RECORDS_PER_FILE = 20_000
 
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The reviews in a CSV file or a folder of them, with their ``file_name``."""
     return reviews_in(split_folder(spark, path))
 
 
-def split_folder(spark: SparkSession, path: str) -> DataFrame:
+def split_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The records of a CSV file or of all files below a folder, with their ``file_name``."""
     is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
     small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
     large_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    records = split_files(_named_contents(small_files))
+    records = split_files(small_files.select("_metadata.file_path", "value").toDF("file_name", "content"))
     return records if large_lines.isEmpty() else records.unionByName(split_lines(large_lines))
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of ``file_name`` and ``content`` for each file that lands in a folder, read whole."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named_contents(reader.text(path, wholetext=True, recursiveFileLookup=True))
+    """A stream with the ``file_name`` of each file that lands in a folder. No file is opened."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
+    return files.select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def read_listed(files: DataFrame) -> DataFrame:
+    """``read_export`` of one batch of ``arriving_files``, whose number that function bounds."""
+    # Spark reports a file as a URL but takes a path as a glob pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(row.file_name)) for row in files.collect()]
+    spark = files.sparkSession
+    return read_export(spark, paths) if paths else spark.createDataFrame([], f"file_name string, {EXPORT_SCHEMA}")
 
 
 def write_export(export: DataFrame, path: str) -> None:
     """Write an export to a new folder as CSV files from which ``read_export`` restores every text."""
-    export.select(*REVIEW_COLUMNS).write.option("maxRecordsPerFile", EXPORT_RECORDS_PER_FILE).csv(
+    export.select(*REVIEW_COLUMNS).write.csv(
         path,
         header=True,
         quoteAll=True,
@@ -51,7 +62,3 @@ def write_export(export: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def _named_contents(whole_texts: DataFrame) -> DataFrame:
-    return whole_texts.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))

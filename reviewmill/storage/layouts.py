@@ -1,16 +1,16 @@
-"""How a table's rows are arranged in Parquet, so that a lookup reads a sliver of it.
+"""How a table's rows are arranged in Parquet, the same way at every size.
 
-Every file is sorted on the lookup column and the served order, so Parquet statistics exclude the
-pages of other keys. A large load is also divided into directories and range-partitioned on the full
-sort key, which spreads a busy product or day over as many tasks and files as it needs. A small load
-has only a few files anyway, so it goes into one directory and is spared that shuffle.
-
-Directory names say how finely their load was divided, so one filter prunes loads of any size.
+Rows are divided into directories by their lookup value, so a lookup opens one directory and a load
+rewrites only those that it touches. They are then range-partitioned and sorted on the lookup column and
+the served order. Files therefore cover separate key ranges, which Parquet statistics exclude, and a busy
+product or day is spread over as many tasks and files as it needs.
 """
 
 import datetime
+import zlib
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,103 +18,76 @@ from pyspark.sql import functions as F
 from reviewmill.functions.dates import date_literal
 from reviewmill.functions.ordering import sort_columns
 
-_GIB = 2**30
-# A load gets one bucket directory for each such amount of input, up to a limit that keeps listing cheap.
-BYTES_PER_BUCKET = _GIB
-MAX_BUCKETS = 4096
-# From these amounts of input on, a load gets a directory per month or per day.
-MONTHLY_FROM_BYTES = _GIB
-DAILY_FROM_BYTES = 100 * _GIB
-
-
-class Layout(Protocol):
-    """The column that a table is asked by, its directory columns with their types, and its row order."""
-
-    lookup: str
-    directories: ClassVar[dict[str, str]]
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows with their directory columns, partitioned and sorted for writing."""
-
-    def holding(self, value) -> Column:
-        """The condition, with directory pruning, for rows of one lookup value."""
+# These suit up to some tens of gigabytes. Beyond, choose a bucket for every few gigabytes and a directory per day.
+DEFAULT_BUCKETS = 8
+DEFAULT_PERIOD = "month"
+# A period's directory is named by this many characters of an ISO date.
+PERIODS = {"year": 4, "month": 7, "day": 10}
 
 
 @dataclass(frozen=True)
-class AsWritten:
-    """No directories and no order, for tables that are read whole."""
+class Layout(ABC):
+    """The column that a table is asked by, the order of each value's rows, and the ``grain`` of its directories."""
 
     lookup: str
+    order: tuple[str, ...] = ()
+    grain: int | str = 1
 
-    directories: ClassVar = {}
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def holding(self, value) -> Column:
-        return F.col(self.lookup) == value
+    column: ClassVar[str]
 
+    @abstractmethod
+    def directory(self) -> Column:
+        """The name of a row's directory."""
 
-@dataclass(frozen=True)
-class ByKey:
-    """Directories by hash of an id; there are far too many ids for one directory each."""
+    @abstractmethod
+    def directory_of(self, value) -> str:
+        """The name of the directory that holds a lookup value."""
 
-    lookup: str
-    order: tuple[str, ...] = ()
+    def literal(self, value) -> Column:
+        """A lookup value as a column."""
+        return F.lit(value)
 
-    directories: ClassVar = {"buckets": "int", "bucket": "int"}
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their directory."""
+        return rows.withColumn(self.column, self.directory())
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        buckets = min(_input_bytes(rows) // BYTES_PER_BUCKET + 1, MAX_BUCKETS)
-        bucket = _bucket_of(F.col(self.lookup)) if buckets > 1 else F.lit(0)
-        placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", bucket)
-        return _sorted(placed, [*self.directories, self.lookup, *self.order], across_tasks=buckets > 1)
+    def ranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with their directory, shuffled into ranges of the stored order."""
+        return self.placed(rows).repartitionByRange(*self.sort_order())
 
-    def holding(self, value) -> Column:
-        return (F.col("bucket") == _bucket_of(F.lit(value))) & (F.col(self.lookup) == value)
+    def sort_order(self) -> list[Column]:
+        """It must begin with the directory, or Spark's writer replaces it by its own sort on that alone."""
+        return sort_columns([self.column, self.lookup, *self.order])
 
 
 @dataclass(frozen=True)
-class ByDate:
-    """Directories by day or month, each named after its first and last day."""
+class ByKey(Layout):
+    """``grain`` directories by hash of an id; there are far too many ids for one directory each."""
 
-    lookup: str
-    order: tuple[str, ...] = ()
+    grain: int = DEFAULT_BUCKETS
 
-    directories: ClassVar = {"first_day": "date", "last_day": "date"}
+    column: ClassVar = "bucket"
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        size, day = _input_bytes(rows), F.col(self.lookup)
-        if size >= DAILY_FROM_BYTES:
-            first, last = day, day
-        elif size >= MONTHLY_FROM_BYTES:
-            first, last = F.trunc(day, "month"), F.last_day(day)
-        else:
-            first, last = date_literal(datetime.date.min), date_literal(datetime.date.max)
-        placed = rows.withColumns({"first_day": first, "last_day": last})
-        return _sorted(placed, [*self.directories, self.lookup, *self.order], across_tasks=size >= MONTHLY_FROM_BYTES)
+    def directory(self) -> Column:
+        return F.coalesce(F.crc32(F.col(self.lookup).cast("string")) % self.grain, F.lit(0)).cast("string")
 
-    def holding(self, value: datetime.date) -> Column:
-        return self.between(value, value)
+    def directory_of(self, value: str | int) -> str:
+        return str(zlib.crc32(str(value).encode()) % self.grain)
 
-    def between(self, first: datetime.date, last: datetime.date) -> Column:
-        """The condition, with directory pruning, for the days from ``first`` to ``last``."""
-        start, end = date_literal(first), date_literal(last)
-        return (F.col("first_day") <= end) & (F.col("last_day") >= start) & F.col(self.lookup).between(start, end)
 
+@dataclass(frozen=True)
+class ByDate(Layout):
+    """A directory for each day, month or year, as ``grain`` says. Their names sort by time."""
 
-def _bucket_of(value: Column) -> Column:
-    # Hashing the text makes the bucket independent of the integer type a caller passes.
-    return F.pmod(F.hash(value.cast("string")), F.col("buckets"))
+    grain: str = DEFAULT_PERIOD
 
+    column: ClassVar = "period"
 
-def _sorted(rows: DataFrame, order: list[str], across_tasks: bool) -> DataFrame:
-    """``order`` must begin with all directory columns, or Spark replaces it by its own sort on these alone."""
-    columns = sort_columns(order)
-    return (rows.repartitionByRange(*columns) if across_tasks else rows).sortWithinPartitions(*columns)
+    def directory(self) -> Column:
+        return F.substring(F.col(self.lookup).cast("string"), 1, PERIODS[self.grain])
 
+    def directory_of(self, value: datetime.date) -> str:
+        return value.isoformat()[: PERIODS[self.grain]]
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the sources behind the rows, as ``explain("cost")`` shows it. No data is read."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    def literal(self, value: datetime.date) -> Column:
+        return date_literal(value)

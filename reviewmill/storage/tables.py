@@ -1,226 +1,161 @@
-"""Parquet tables that take loads without rewriting what they already hold.
+"""Parquet tables in which a load rewrites only the directories that it touches, so reading is a plain scan.
 
-Plain Parquet has no upsert, and rewriting a large table for every small load is out of the question.
-So each load is an ordinary Spark write to a new ``part`` directory, which counts once Spark has marked
-it ``_SUCCESS``: a load costs what it holds, a failed write changes nothing, and a running reader is
-never disturbed. Reading combines the current parts with one DataFrame step that depends on the kind of
-table. Nothing is ever deleted; ``superseded`` names what a retention policy may remove.
-
-A table has one writer at a time.
+A load is one Spark write to a new ``version`` folder, finished by a small file that lists the table's
+current directories. A failed load therefore changes nothing. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Sequence
+import datetime
+import json
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import cached_property
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewmill.operators.keyed import Keying, winners
 from reviewmill.scale.folders import Folder
-from reviewmill.scale.joins import broadcast_calendar
+from reviewmill.scale.joins import prefilter, salted_join, split_by_keys
 from reviewmill.storage.layouts import Layout
 
 # The ``last_load`` of a table that has taken no numbered load.
 NO_LOAD = -1
-# With more current parts than this, the newer and smaller ones are rewritten as one.
-MAX_CURRENT_PARTS = 12
-
-_PART_DIRECTORY = re.compile(r"part=(\d+)-(\d+)(?:-load-(\d+))?")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-class _Part(NamedTuple):
-    """One directory of a table. It stands for the writes ``first`` to ``last`` and loads up to ``load``."""
 
-    first: int
-    last: int
-    load: int
-
-    @property
-    def name(self) -> str:
-        """The value of the ``part`` column; current parts sort by it from oldest to newest."""
-        return f"{self.first:09d}-{self.last:09d}" + ("" if self.load == NO_LOAD else f"-load-{self.load}")
-
-    @property
-    def directory(self) -> str:
-        return f"part={self.name}"
+_STATE_FILE = "_current.json"
 
 
 class Table:
-    """A table that each load replaces whole.
+    """A table that each load replaces whole. It keeps the grain with which it was first written.
 
-    Loads may be numbered from 0 upward. A table passes over a load unless its number is above all it
-    has taken, which makes restarted jobs and replayed stream batches harmless.
+    Loads may be numbered from 0 upward. One that the table has taken is passed over, which makes restarted
+    jobs and replayed stream batches harmless. One that comes after a newer load raises ``ValueError``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
-        self.layout = layout
-        self.file_format = file_format
+        self._declared_layout = layout
 
     @cached_property
     def columns(self) -> list[str]:
         """Names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
+    @cached_property
+    def layout(self) -> Layout:
+        """How the rows are arranged."""
+        return replace(self._declared_layout, grain=self._state()["grain"])
+
     def create(self) -> None:
         """Make the table, empty, unless it exists."""
         self.folder.create()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows as they stand now, whatever is loaded later.
+    def read(self) -> DataFrame:
+        """All rows. They stay readable through later loads until the table is purged."""
+        return self._read(lambda name: True)
 
-        ``where`` may use the lookup and directory columns.
-        """
-        return self._read(self._current(), where)
+    def find(self, *values) -> DataFrame:
+        """The rows with one of these lookup values. Only their directories are listed and opened."""
+        rows = self._read(set(map(self.layout.directory_of, values)).__contains__)
+        return rows.where(F.col(self.layout.lookup).isin(list(map(self.layout.literal, values))))
 
-    def find(self, value) -> DataFrame:
-        """The rows with one value of the lookup column."""
-        return self.read(self.layout.holding(value))
+    def between(self, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The rows of a table by date from ``first`` to ``last``, read like ``find``."""
+        rows = self._read(lambda name: self.layout.directory_of(first) <= name <= self.layout.directory_of(last))
+        return rows.where(F.col(self.layout.lookup).between(self.layout.literal(first), self.layout.literal(last)))
 
     def load(self, rows: DataFrame, number: int | None = None) -> None:
-        """Take the rows in one step, unless the table already has the load of this ``number``."""
-        taken = self.last_load()
-        if number is None:
-            self._take(rows, taken)
-        elif number < 0:
-            raise ValueError(f"loads are numbered from 0, not {number}")
-        elif number > taken:
-            self._take(rows, number)
+        """Take the rows in one step."""
+        if self.needs_load(number):
+            self._take(rows.select(self.columns), number)
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame | None = None, number: int | None = None) -> None:
+        """In one step, delete the stored rows that equal one of ``keys`` in its columns, and add ``rows``."""
+        if self.needs_load(number):
+            touched = self._directories_of(keys if self.layout.lookup in keys.columns else prefilter(self.read(), keys))
+            suspects, carried = split_by_keys(self._read(touched.__contains__), keys)
+            spared = salted_join(suspects, keys, keys.columns, self.columns, "left_anti") if touched else suspects
+            changed = spared if rows is None else spared.unionByName(rows.select(self.columns))
+            self._write(self.layout.ranged(changed), touched, number, carried)
 
     def last_load(self) -> int:
         """The highest load number that the table has taken."""
-        return next((part.load for part in self._newest_first() if self._is_finished(part)), NO_LOAD)
-
-    def compact(self) -> None:
-        """Rewrite the table as one part, after which reading it needs no shuffle."""
-        self._rewrite(self._current())
-
-    def superseded(self) -> list[str]:
-        """Paths that no new reader needs: replaced content and writes that never finished."""
-        current = self._current()
-        older = (part for part in self._newest_first() if current and part.last < current[-1].last)
-        return [self._path(part) for part in older if part not in current]
-
-    def _take(self, rows: DataFrame, load: int) -> None:
-        self._write(rows, _Part(0, self._next_write(), load))
-
-    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
-        """What the rows of two or more parts stand for together; ``oldest`` is the first ``part``."""
-        return rows
-
-    def _newest_first(self) -> list[_Part]:
-        matches = filter(None, map(_PART_DIRECTORY.fullmatch, self.folder.names()))
-        parts = (_Part(*map(int, match.groups(NO_LOAD))) for match in matches)
-        return sorted(parts, key=lambda part: part.last, reverse=True)
-
-    def _current(self) -> list[_Part]:
-        """The finished parts that no later one stands for, oldest first."""
-        current: list[_Part] = []
-        for part in self._newest_first():
-            if (not current or part.last < current[0].first) and self._is_finished(part):
-                current.insert(0, part)
-        return current
-
-    def _is_finished(self, part: _Part) -> bool:
-        return self.folder.has(f"{part.directory}/_SUCCESS")
-
-    def _next_write(self) -> int:
-        return next((part.last + 1 for part in self._newest_first()), 0)
-
-    def _path(self, part: _Part) -> str:
-        return f"{self.folder.path}/{part.directory}"
-
-    def _read(self, parts: Sequence[_Part], where: Column | None = None) -> DataFrame:
-        if not parts:
-            fields = StructType.fromDDL(self.schema)
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
-        directories = (f"{name} {kind}" for name, kind in self.layout.directories.items())
-        schema = ", ".join([self.schema, "part string", *directories])
-        rows = self.spark.read.load(list(map(self._path, parts)), self.file_format, schema, basePath=self.folder.path)
-        if where is not None:
-            rows = rows.where(where)
-        if len(parts) > 1:
-            rows = self._combine(rows, parts[0].name)
-        return rows.select(self.columns)
-
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        writer = self.layout.arrange(rows.select(self.columns)).write.format(self.file_format)
-        writer.options(**_MARK_SUCCESS).partitionBy(*self.layout.directories).save(self._path(part))
-
-    def _rewrite(self, parts: Sequence[_Part]) -> None:
-        if len(parts) > 1:
-            self._write(self._read(parts), _Part(parts[0].first, self._next_write(), parts[-1].load))
-
-
-class AppendedTable(Table):
-    """A table in which each load is added to the earlier ones. Its subclasses merge them as well."""
-
-    def _take(self, rows: DataFrame, load: int) -> None:
-        number = self._next_write()
-        self._write(rows, _Part(number, number, load))
-        current = self._current()
-        if len(current) > MAX_CURRENT_PARTS:
-            sizes = [self.folder.size_of(part.directory) for part in current]
-            # A part is left alone until the loads after it have grown as large as it is.
-            outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
-            self._rewrite(current[next(outgrown, -2) :])
-
-
-class KeyedTable(AppendedTable):
-    """One row per key: a loaded row replaces the stored one if it ranks higher (an upsert).
-
-    A load may repeat a key. Rows with a null in the key cannot be looked up and are left out.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, keying: Keying):
-        super().__init__(spark, path, schema, layout)
-        self.keying = keying
-
-    def _take(self, rows: DataFrame, load: int) -> None:
-        super()._take(winners(rows.dropna(subset=self.keying.key), self.keying), load)
-
-    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
-        return winners(rows, self.keying)
+        return self._state()["last_load"]
 
+    def needs_load(self, number: int | None) -> bool:
+        """Whether the load of this number is still to be taken; one without a number always is."""
+        if number is None:
+            return True
+        if number < 0:
+            raise ValueError(f"loads are numbered from 0, not {number}")
+        state = self._state()
+        if any(before < number < after for before, after in state["gaps"]):
+            raise ValueError(f"load {number} comes too late: {self.folder.path} has load {state['last_load']}")
+        return number > state["last_load"]
 
-class SummedTable(AppendedTable):
-    """One row per key, also in a load: the other columns of a loaded row are added to the stored ones."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout, key: Sequence[str]):
-        super().__init__(spark, path, schema, layout)
-        self.key = key
-
-    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.key]
-        return rows.groupBy(*self.key).agg(*sums)
-
-
-class GroupedTable(AppendedTable):
-    """A load replaces all stored rows of each lookup value that it holds; other values stay."""
-
-    def _combine(self, rows: DataFrame, oldest: str) -> DataFrame:
-        owned = rows.join(self._owners(rows.where(F.col("part") != oldest)), self.layout.lookup, "left")
-        return owned.where(F.col("part") == F.coalesce("owner", F.lit(oldest)))
-
-    def _owners(self, later: DataFrame) -> DataFrame:
-        return later.groupBy(self.layout.lookup).agg(F.max("part").alias("owner"))
-
-
-class CounterTable(GroupedTable):
-    """Daily counts in which a load replaces whole days.
-
-    To replace a day on which it counts nothing, a load holds a row with a count of 0 for that day.
-    Readers never see such rows.
-    """
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        return super().read(where).where(F.col("review_count") > 0)
-
-    def _owners(self, later: DataFrame) -> DataFrame:
-        return broadcast_calendar(super()._owners(later))
+    def compact(self) -> None:
+        """Rewrite the table, so that its files cover separate key ranges again after many loads."""
+        self._write(self.layout.ranged(self.read()), self._directories(), None)
+
+    def purge(self) -> list[str]:
+        """Remove the replaced and unfinished files that this run wrote, and name those of earlier runs."""
+        state, left = self._state(), []
+        for version in self._versions():
+            folder = self.folder.child(version)
+            current = {path.partition("/")[2] for path in state["directories"] if path.startswith(f"{version}/")}
+            if current or version == state["version"]:
+                stale = [name for name in folder.names() if "=" in name and name not in current]
+                left += [folder.child(name).path for name in stale if not folder.remove_own(name)]
+            elif not folder.remove_own():
+                left.append(folder.path)
+        return left
+
+    def _take(self, rows: DataFrame, number: int | None) -> None:
+        self._write(self.layout.ranged(rows), self._directories(), number)
+
+    def _versions(self) -> list[str]:
+        return [name for name in reversed(self.folder.names()) if name.startswith("version=")]
+
+    def _state(self) -> dict:
+        for version in self._versions():
+            if self.folder.has(f"{version}/{_STATE_FILE}"):
+                return json.loads(self.folder.read_text(f"{version}/{_STATE_FILE}"))
+        grain = self._declared_layout.grain
+        return {"version": "", "grain": grain, "last_load": NO_LOAD, "gaps": [], "directories": {}}
+
+    def _directories(self) -> list[str]:
+        """The name of each current directory, once for every version that contributes to it."""
+        return list(self._state()["directories"].values())
+
+    def _directories_of(self, rows: DataFrame) -> set[str]:
+        stored = set(self._directories())
+        return stored and stored & {name for (name,) in rows.select(self.layout.directory()).distinct().collect()}
+
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+        paths = [f"{self.folder.path}/{path}" for path, name in self._state()["directories"].items() if wanted(name)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(self.schema)]
+        return self.spark.range(1).limit(0).select(nulls)
+
+    def _write(
+        self, ranged: DataFrame, replaced: Collection[str], number: int | None, carried: DataFrame | None = None
+    ) -> None:
+        """Store rows from ``layout.ranged``. Rows ``carried`` over from the replaced directories are not shuffled."""
+        state, newest = self._state(), next(iter(self._versions()), "version=0")
+        version = f"version={int(newest.partition('=')[2]) + 1:09d}"
+        folder = self.folder.child(version)
+        folder.claim()
+        rows = ranged.unionByName(self.layout.placed(carried)) if replaced and carried is not None else ranged
+        in_order = rows.select(*self.columns, self.layout.column).sortWithinPartitions(self.layout.sort_order())
+        in_order.write.partitionBy(self.layout.column).parquet(folder.path)
+
+        kept = {path: name for path, name in state["directories"].items() if name not in replaced}
+        written = {f"{version}/{entry}": entry.partition("=")[2] for entry in folder.names() if "=" in entry}
+        state |= {"version": version, "grain": self.layout.grain, "directories": kept | written}
+        if number is not None and number > state["last_load"]:
+            skipped = [[state["last_load"], number]] if number > state["last_load"] + 1 else []
+            state |= {"last_load": number, "gaps": state["gaps"] + skipped}
+        folder.write_text(_STATE_FILE, json.dumps(state))

@@ -1,6 +1,7 @@
 """The nine served tables: three summary collections, two keyed review tables, four daily counters."""
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from reviewmill.columns import strict_schema
 from reviewmill.operators import keyed
-from reviewmill.operators.counters import COUNTERS, Counter
+from reviewmill.operators.counters import COUNTER_KEY, COUNTERS, Counter
 from reviewmill.scale.folders import Folder
-from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
-from reviewmill.storage.tables import CounterTable, KeyedTable, Table
+from reviewmill.storage.layouts import DEFAULT_BUCKETS, DEFAULT_PERIOD, ByDate, ByKey
+from reviewmill.storage.merging import CounterTable, KeyedTable
+from reviewmill.storage.tables import Table
 
 COLLECTIONS = ("product_reviews", "customer_reviews", "monthly_product_trends")
 REVIEW_TABLES = ("reviews_by_product", "reviews_by_customer")
@@ -19,52 +21,58 @@ COUNTER_TABLES = tuple(counter.table for counter in COUNTERS)
 SERVING_TABLES = REVIEW_TABLES + COUNTER_TABLES
 ALL_TABLES = COLLECTIONS + SERVING_TABLES
 
-_COUNT_COLUMNS = ("total_reviews", "verified_review_count", "monthly_review_count", "review_count")
+COUNT_COLUMNS = ("total_reviews", "verified_review_count", "monthly_review_count", "review_count")
 
 
-def review_table(spark: SparkSession, path: str, keying: keyed.Keying, order: tuple[str, ...] = ()) -> KeyedTable:
+def review_table(
+    spark: SparkSession, path: str, keying: keyed.Keying, order: tuple[str, ...] = (), buckets: int = DEFAULT_BUCKETS
+) -> KeyedTable:
     """A table of strict rows with their ``load_seq``, looked up by the first column of the key."""
     schema = f"{strict_schema(*keying.key, *keying.precedence)}, load_seq int"
-    return KeyedTable(spark, path, schema, ByKey(keying.key[0], order), keying.across_loads())
+    return KeyedTable(spark, path, schema, ByKey(keying.key[0], order, buckets), keying.across_loads())
 
 
 class Warehouse:
     """The served tables below one root folder, each in a folder of its name.
 
     ``rejected_files`` lists the files that the latest load from CSV had to leave out, and the folder
-    ``loads`` records which source each run was started on.
+    ``loads`` records which source each run was started on. ``buckets`` and ``period`` say how finely new
+    tables by id and by date are divided into directories.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, period: str = DEFAULT_PERIOD):
         self.spark = spark
         root = root.rstrip("/")
         self.product_reviews = Table(
             spark,
             f"{root}/product_reviews",
             "product_id string, total_reviews bigint, avg_rating double",
-            ByKey("product_id"),
+            ByKey("product_id", grain=buckets),
         )
         self.customer_reviews = Table(
             spark,
             f"{root}/customer_reviews",
             "customer_id int, verified_review_count bigint",
-            ByKey("customer_id"),
+            ByKey("customer_id", grain=buckets),
         )
         self.monthly_product_trends = Table(
             spark,
             f"{root}/monthly_product_trends",
             "product_id string, year int, month int, monthly_review_count bigint",
-            ByKey("product_id", ("year", "month")),
+            ByKey("product_id", ("year", "month"), buckets),
         )
         self.reviews_by_product = review_table(
-            spark, f"{root}/reviews_by_product", keyed.BY_PRODUCT, keyed.PRODUCT_REVIEW_ORDER
+            spark, f"{root}/reviews_by_product", keyed.BY_PRODUCT, keyed.PRODUCT_REVIEW_ORDER, buckets
         )
         self.reviews_by_customer = review_table(
-            spark, f"{root}/reviews_by_customer", keyed.BY_CUSTOMER, keyed.CUSTOMER_REVIEW_ORDER
+            spark, f"{root}/reviews_by_customer", keyed.BY_CUSTOMER, keyed.CUSTOMER_REVIEW_ORDER, buckets
         )
-        self.counters = {counter: _counter_table(spark, root, counter) for counter in COUNTERS}
+        self.counters = {counter: _counter_table(spark, root, counter, period) for counter in COUNTERS}
         self.rejected_files = Table(
-            spark, f"{root}/rejected_files", "file_name string, missing_columns string", AsWritten("file_name")
+            spark,
+            f"{root}/rejected_files",
+            "file_name string, missing_columns string, unclosed_quote boolean",
+            ByKey("file_name", grain=1),
         )
         self.tables: dict[str, Table] = {name: getattr(self, name) for name in COLLECTIONS + REVIEW_TABLES}
         self.tables.update({counter.table: table for counter, table in self.counters.items()})
@@ -80,18 +88,25 @@ class Warehouse:
         self._loads.mark(f"{latest + 1}-{fingerprint}")
         return latest + 1
 
+    def purge(self) -> list[str]:
+        """Remove the old versions that this run wrote, and name those of earlier runs."""
+        return [path for table in (*self.tables.values(), self.rejected_files) for path in table.purge()]
+
     def stored_rows(self, names: Sequence[str]) -> DataFrame:
         """The rows of several tables, tagged by ``table_name``; columns a table lacks are null."""
-        return _stacked({name: self.tables[name].read() for name in names}, "table_name")
+        return stacked({name: self.tables[name].read() for name in names}, "table_name")
 
-    def stored_counters(self) -> DataFrame:
-        """The rows of the four counters, tagged by ``counter``; the unused id is null."""
-        stacked = _stacked({counter.name: table.read() for counter, table in self.counters.items()}, "counter")
-        return stacked.select("counter", "review_date", "product_id", "customer_id", "review_count", "load_seq")
+    def stored_counters(self, days: Mapping[Counter, Collection[datetime.date]] | None = None) -> DataFrame:
+        """The rows of the four counters, or of some days of each, tagged by ``counter``; the unused id is null."""
+        rows = {
+            counter.name: table.read() if days is None else table.find(*days[counter])
+            for counter, table in self.counters.items()
+        }
+        return stacked(rows, "counter").select(*COUNTER_KEY, "review_count", "load_seq")
 
     def figures(self) -> DataFrame:
         """Per table, its rows, the reviews they stand for and the distinct keys it can be asked for."""
-        entries = _stacked({name: _entries(table) for name, table in self.tables.items()}, "table_name")
+        entries = stacked({name: _entries(table) for name, table in self.tables.items()}, "table_name")
         names = F.explode(F.lit(list(self.tables))).alias("table_name")
         every_table = self.spark.range(1, numPartitions=1).select(names)
         return (
@@ -105,16 +120,17 @@ class Warehouse:
         )
 
 
-def _counter_table(spark: SparkSession, root: str, counter: Counter) -> CounterTable:
+def stacked(frames: dict[str, DataFrame], tag: str) -> DataFrame:
+    """Several DataFrames as one, with their names in the column ``tag``; columns that one lacks are null."""
+    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+
+
+def _counter_table(spark: SparkSession, root: str, counter: Counter, period: str) -> CounterTable:
     schema = f"{strict_schema('review_date', counter.id_column)}, review_count bigint, load_seq int"
-    return CounterTable(spark, f"{root}/{counter.table}", schema, ByDate("review_date", counter.order))
+    return CounterTable(spark, f"{root}/{counter.table}", schema, ByDate("review_date", counter.order, period))
 
 
 def _entries(table: Table) -> DataFrame:
-    reviews = next((name for name in table.columns if name in _COUNT_COLUMNS), "1L")
+    reviews = next((name for name in table.columns if name in COUNT_COLUMNS), "1L")
     return table.read().selectExpr(f"string({table.layout.lookup}) AS lookup_key", f"{reviews} AS reviews")
-
-
-def _stacked(frames: dict[str, DataFrame], tag: str) -> DataFrame:
-    tagged = (frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

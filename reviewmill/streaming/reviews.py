@@ -1,5 +1,7 @@
 """Streaming jobs that store reviews."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from reviewmill.columns import REVIEW_COLUMNS, STRICT_SCHEMA
 from reviewmill.operators.cleaning import clean_strict
 from reviewmill.scale.folders import Folder
+from reviewmill.scale.scratch import Scratch
+from reviewmill.sources.csv_files import read_listed
 from reviewmill.sources.csv_records import reviews_in, split_files
-from reviewmill.storage.tables import KeyedTable
+from reviewmill.storage.merging import KeyedTable
 from reviewmill.streaming.base import StreamJob
 from reviewmill.streaming.copies import first_sightings
 
@@ -33,7 +37,7 @@ class FileIngest(AppendedReviews):
     """Cleans arriving CSV files, each taken once, and appends their strict rows.
 
     The stream has one row per file: its ``content`` and the ``file_column`` that identifies it.
-    Files that are empty or lack a needed column add nothing and do not stop the stream.
+    Files that are empty or incomplete add nothing and do not stop the stream.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_column: str = "file_name string"):
@@ -43,6 +47,32 @@ class FileIngest(AppendedReviews):
         return self._append(clean_strict(reviews_in(split_files(stream))))
 
 
+class FolderIngest(StreamJob):
+    """``FileIngest`` for the stream of ``arriving_files``, which may be compressed or of any size.
+
+    Each batch reads its files as a batch job does and writes a folder of its own, which counts once it is
+    complete. A batch that is replayed after that is passed over.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.folder = Folder(spark, path)
+        self.folder.child("reviews").create()
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.schema(f"file_name string, {STRICT_SCHEMA}")
+        return reader.parquet(self.folder.child("reviews").path, recursiveFileLookup=True)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._append)
+
+    def _append(self, files: DataFrame, batch_id: int) -> None:
+        attempt, finished = f"attempts/{uuid.uuid4().hex}", f"reviews/batch={batch_id}"
+        if not self.folder.has(finished):
+            clean_strict(read_listed(files)).write.parquet(self.folder.child(attempt).path)
+            self.folder.move(attempt, finished)
+
+
 class DistinctReviews(AppendedReviews):
     """Appends each version of a review once, however much later a copy is resent.
 
@@ -70,4 +100,9 @@ class ReviewUpserts(StreamJob):
         return self.table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return clean_strict(stream).writeStream.foreachBatch(lambda batch, _: self.table.load(batch))
+        return clean_strict(stream).writeStream.foreachBatch(self._merge)
+
+    def _merge(self, strict: DataFrame, batch_id: int) -> None:
+        with Scratch(self.spark) as scratch:
+            self.table.load(scratch.keep(strict))
+        self.table.purge()

@@ -1,37 +1,47 @@
 """Detecting sprees of low ratings while reviews stream in."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reviewmill.columns import strict_schema
+from reviewmill.functions.dates import date_literal
 from reviewmill.operators.cleaning import clean_strict
-from reviewmill.operators.sprees import LOW_RATING_COLUMNS, low_ratings, sprees
+from reviewmill.operators.sprees import LOW_RATING_COLUMNS, MAX_GAP_DAYS, MIN_LOW_REVIEWS, low_ratings, sprees
 from reviewmill.scale.joins import prefilter
 from reviewmill.scale.scratch import Scratch
-from reviewmill.storage.layouts import AsWritten, ByKey
-from reviewmill.storage.tables import AppendedTable, GroupedTable
+from reviewmill.storage.layouts import DEFAULT_PERIOD, ByDate
+from reviewmill.storage.merging import AppendedTable
+from reviewmill.storage.tables import Table
 from reviewmill.streaming.base import StreamJob
 
+# A run that is too short for a spree lies within this many days of any rating that joins it.
+SHORT_RUN_DAYS = MAX_GAP_DAYS * (MIN_LOW_REVIEWS - 1)
+
 
 class HaterSprees(StreamJob):
     """The sprees of a stream of raw reviews, including those that are still open.
 
-    A late row may join two sprees of any age, so all low ratings are kept. They are kept in a table,
-    where a very busy customer spreads over many tasks, and not in per-customer state. Each batch
-    recomputes the sprees of its own customers. Sprees only grow, so a customer who had one always
-    has a new one to replace it.
+    A late row may join two sprees of any age, so all low ratings are kept. They are kept in a table by date,
+    where a very busy customer spreads over many tasks, and not in per-customer state. A batch reads only the
+    days around its own rows and those of the stored sprees that they touch, and replaces these sprees.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period: str = DEFAULT_PERIOD):
         super().__init__(spark, path)
         self.ratings = AppendedTable(
-            spark, f"{path}/low_ratings", strict_schema(*LOW_RATING_COLUMNS), AsWritten("customer_id")
+            spark,
+            f"{path}/low_ratings",
+            strict_schema(*LOW_RATING_COLUMNS),
+            ByDate("review_date", ("customer_id",), period),
         )
-        self.table = GroupedTable(
+        self.table = Table(
             spark,
             f"{path}/sprees",
             "customer_id int, first_date date, last_date date, low_reviews bigint, products bigint",
-            ByKey("customer_id", ("first_date",)),
+            ByDate("last_date", ("customer_id",), period),
         )
 
     def read(self) -> DataFrame:
@@ -43,5 +53,28 @@ class HaterSprees(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self.ratings.load(batch, batch_id)
         with Scratch(self.spark) as scratch:
-            histories = scratch.keep(prefilter(self.ratings.read(), batch.select("customer_id")))
-            self.table.load(sprees(histories), batch_id)
+            rated = scratch.keep(batch.select("customer_id", "review_date").distinct())
+            nearby = _days(rated.select(*(F.date_add("review_date", way * SHORT_RUN_DAYS) for way in (-1, 1))))
+            if nearby:
+                touched = scratch.keep(_touched_by(rated, self.table.between(min(nearby), datetime.date.max)))
+                history = self.ratings.find(*nearby | _days(touched.select("first_date", "last_date")))
+                found = sprees(scratch.keep(prefilter(history, rated.select("customer_id"))))
+                # Runs that the batch does not touch may have been read in part; they stay as stored.
+                grown = scratch.keep(_touched_by(rated, found))
+                self.table.replace_rows(touched.select("customer_id", "last_date"), grown, batch_id)
+        self.ratings.purge()
+        self.table.purge()
+
+
+def _touched_by(rated: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that one of the customer's ``rated`` days belongs to or extends."""
+    reach = F.date_sub("first_date", MAX_GAP_DAYS), F.date_add("last_date", MAX_GAP_DAYS)
+    touches = (F.col("customer_id") == F.col("rater")) & F.col("review_date").between(*reach)
+    return runs.join(rated.withColumnRenamed("customer_id", "rater"), touches, "left_semi")
+
+
+def _days(spans: DataFrame) -> set[datetime.date]:
+    """All days from the first to the second column of any row. The calendar bounds their number."""
+    days = spans.toDF("first", "last").distinct().select(F.explode(F.sequence("first", "last")).alias("day"))
+    real = days.where(F.col("day").between(date_literal(datetime.date.min), date_literal(datetime.date.max)))
+    return {row.day for row in real.distinct().collect()}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reviewmill.operators.cleaning import clean_lenient, clean_strict
 from reviewmill.operators.counters import COUNTER_KEY, all_counters
 from reviewmill.storage.layouts import ByDate, ByKey
-from reviewmill.storage.tables import SummedTable
+from reviewmill.storage.merging import SummedTable
 from reviewmill.streaming.base import StreamJob
 
 
@@ -36,6 +36,7 @@ class DailyCounters(StreamJob):
 
     def _add(self, strict: DataFrame, batch_id: int) -> None:
         self.table.load(all_counters(strict), batch_id)
+        self.table.purge()
 
 
 class ProductStats(StreamJob):
@@ -68,3 +69,4 @@ class ProductStats(StreamJob):
             F.sum("star_rating").alias("rating_sum"),
         )
         self.table.load(sums, batch_id)
+        self.table.purge()

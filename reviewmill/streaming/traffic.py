@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from reviewmill.operators.requests import QUESTION, parse_requests, reply_rows
 from reviewmill.scale.joins import prefilter
 from reviewmill.scale.scratch import Scratch
-from reviewmill.storage.layouts import AsWritten
-from reviewmill.storage.tables import SummedTable
+from reviewmill.storage.layouts import ByDate
+from reviewmill.storage.merging import SummedTable
 from reviewmill.streaming.base import StreamJob
 from reviewmill.streaming.copies import first_sightings
 
@@ -29,7 +29,7 @@ class RequestTraffic(StreamJob):
             f"{path}/traffic",
             "window_start timestamp_ntz, route string, requests bigint, invalid_requests bigint, "
             "empty_requests bigint, uncached_requests bigint, rows_served bigint",
-            AsWritten("window_start"),
+            ByDate("window_start", ("route",)),
             ["window_start", "route"],
         )
 
@@ -56,6 +56,7 @@ class RequestTraffic(StreamJob):
                 _total(reply_rows()).alias("rows_served"),
             )
             self.table.load(traffic, batch_id)
+        self.table.purge()
 
 
 def _total(per_request: Column) -> Column:

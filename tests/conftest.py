@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from reviewmill.operators import periods
 from reviewmill.scale import joins
-from reviewmill.storage import layouts
 from tests import awkward
 
 # Tests run many tiny jobs, which profit from a quick compiler, small buffers and no checksum files.
@@ -67,9 +66,6 @@ def as_if_large(monkeypatch, configure):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(joins, "FILTER_WORDS", 2)
     monkeypatch.setattr(periods, "MAX_BROADCAST_MONTHS", 0)
-    monkeypatch.setattr(layouts, "BYTES_PER_BUCKET", 1)
-    monkeypatch.setattr(layouts, "MAX_BUCKETS", 3)
-    monkeypatch.setattr(layouts, "MONTHLY_FROM_BYTES", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.windowGroupLimitThreshold": "3"})
 
 
@@ -81,7 +77,9 @@ def many_tasks(configure):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample datasets in three sizes."""
+    """The folder that holds the sample datasets in three sizes. Tests that need it are skipped if none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 

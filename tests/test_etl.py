@@ -52,14 +52,14 @@ def assert_holds(warehouse: Warehouse, expected: dict[str, list]) -> None:
 
 
 def fail_loads_of(patch: pytest.MonkeyPatch, *names: str) -> None:
-    load = Table.load
+    write = Table._write
 
     def failing(table: Table, *arguments) -> None:
         if table.folder.path.endswith(names):
             raise OSError("made-up outage")
-        load(table, *arguments)
+        write(table, *arguments)
 
-    patch.setattr(Table, "load", failing)
+    patch.setattr(Table, "_write", failing)
 
 
 def test_later_export_overwrites_upserts_and_replaces_days(spark, source, output, caplog):
@@ -67,7 +67,7 @@ def test_later_export_overwrites_upserts_and_replaces_days(spark, source, output
     warehouse = etl.run_etl(spark, str(source), str(output))
     assert_holds(warehouse, AFTER_FIRST)
     assert [row.missing_columns for row in warehouse.rejected_files.read().collect()] == ["review_body"]
-    assert "files left out for lack of a column: 1" in caplog.text
+    assert "incomplete files left out: 1" in caplog.text
 
     (source / "reviews.csv").write_text(csv_text([raw("R2", "A", "2", "3", "2024-01-02", body="edited")]))
     etl.run_etl(spark, str(source), str(output))
@@ -107,6 +107,14 @@ def test_only_the_latest_source_resumes_its_load(spark, output):
     assert warehouse.begin_load("A") == 12
 
 
+def test_product_figures_refuse_a_late_load(spark, output):
+    figures = ProductFigures(spark, str(output))
+    figures.start(export_of(spark, raw()))
+    figures.refresh(frame(spark, f"{EXPORT_SCHEMA}, load_seq int", [(*raw("R2"), 2)]))
+    with pytest.raises(ValueError, match="too late"):
+        figures.refresh(frame(spark, f"{EXPORT_SCHEMA}, load_seq int", [(*raw("R3"), 1)]))
+
+
 def test_unknown_source_format_is_refused(spark, source, output):
     with pytest.raises(ValueError, match="source_format"):
         etl.run_etl(spark, str(source), str(output), "xml")

@@ -1,5 +1,6 @@
 """Questions to the served tables, through the library and through the command line."""
 
+import gzip
 import json
 
 import pytest
@@ -7,10 +8,12 @@ import pytest
 from reviewmill import cli
 from reviewmill.jobs import serving
 from reviewmill.jobs.etl import load_export
+from reviewmill.operators import requests
 from reviewmill.operators.counters import BACKER, HATER, PRODUCT
 from reviewmill.plans.catalog import named_queries
+from reviewmill.sources.datasets import SCHEMAS
 from reviewmill.storage.warehouse import ALL_TABLES, Warehouse
-from reviewmill.streaming.reviews import FileIngest
+from reviewmill.streaming.reviews import FolderIngest
 from tests.compare import assert_same_rows
 from tests.rows import csv_text, day, export_of, plan_of, raw
 
@@ -81,9 +84,16 @@ def test_limit_below_one_is_refused(warehouse, root, limit):
 def test_questions_reach_the_scan(warehouse):
     lookup = plan_of(serving.product_reviews(warehouse, "A", 5))
     assert "EqualTo(product_id,A)" in lookup and "EqualTo(star_rating,5)" in lookup
-    assert "bucket" in lookup.partition("PartitionFilters")[2].splitlines()[0]
-    ranking = plan_of(serving.top_of_day(warehouse, BACKER, day(1)))
-    assert "first_day" in ranking.partition("PartitionFilters")[2].splitlines()[0]
+    for reply in (serving.product_reviews(warehouse, "A"), serving.top_of_day(warehouse, BACKER, day(1))):
+        assert len({file.rpartition("/")[0] for file in reply.inputFiles()}) == 1
+
+
+def test_ranking_requests_read_only_the_asked_days(spark, warehouse):
+    log = frame(spark, SCHEMAS["api_requests"], [(1, None, "most_backers", *[None] * 3, "2024-02-01", None, None)])
+    counters = warehouse.stored_counters(requests.asked_days(log))
+    [file] = counters.inputFiles()
+    assert f"/{BACKER.table}/" in file and "/period=2024-02/" in file
+    assert [row.customer_id for row in requests.answer_ranking_requests(log, counters).collect()] == [9]
 
 
 def test_named_query_prints_its_first_rows(spark, data_root, capsys):
@@ -106,6 +116,14 @@ def test_table_is_published_through_any_writer(root, tmp_path):
     assert sorted(lines) == ["2024-02-01;10;1", "2024-02-01;9;1"]
 
 
+def test_published_tables_can_be_overwritten(spark, root, tmp_path):
+    cli.main(["publish", root, str(tmp_path)])
+    haters = str(tmp_path / HATER.table)
+    cli.main(["table", root, HATER.table, "--output", haters, "--overwrite"])
+    assert_same_rows(spark.read.parquet(haters), [(day(32), 9, 1), (day(32), 10, 1)])
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == sorted(ALL_TABLES)
+
+
 def test_sizes_cover_all_nine_tables(root, capsys):
     cli.main(["sizes", root])
     printed = capsys.readouterr().out.replace(" ", "")
@@ -117,12 +135,12 @@ def test_mistyped_warehouse_is_refused(spark, tmp_path):
         cli.main(["product", str(tmp_path / "typo"), "A"])
 
 
-def test_compaction_keeps_rows_and_names_the_old_folders(spark, tmp_path, capsys):
+def test_compaction_keeps_rows_and_frees_what_this_run_wrote(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path))
     for load_seq, body in enumerate(["old", "new"]):
         load_export(export_of(spark, raw(body=body)), warehouse, load_seq, ["reviews_by_product"])
     cli.main(["compact", str(tmp_path)])
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert capsys.readouterr().out == "" and len(warehouse.reviews_by_product.folder.names()) == 1
     stored = warehouse.reviews_by_product.read()
     assert "Exchange" not in plan_of(stored) and [row.review_body for row in stored.collect()] == ["new"]
 
@@ -131,7 +149,9 @@ def test_ingest_takes_each_landed_file_once(spark, tmp_path):
     inbox, destination = tmp_path / "inbox", str(tmp_path / "ingested")
     inbox.mkdir()
     for number, rows in enumerate([EXPORT[:2], EXPORT[1:3]]):
-        (inbox / f"{number}.csv").write_text(csv_text(rows))
+        (inbox / f"export [{number}].csv").write_text(csv_text(rows[:1]))
+        (inbox / f"{number}.csv.gz").write_bytes(gzip.compress(csv_text(rows[1:]).encode()))
         (inbox / f"narrow-{number}.csv").write_text(csv_text(rows, ["review_id"]))
         cli.main(["ingest", str(inbox), destination])
-    assert sorted(row.review_id for row in FileIngest(spark, destination).read().collect()) == ["R1", "R2", "R2", "R3"]
+    ingested = FolderIngest(spark, destination).read().collect()
+    assert sorted(row.review_id for row in ingested) == ["R1", "R2", "R2", "R3"]

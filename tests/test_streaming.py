@@ -94,6 +94,19 @@ def test_late_rating_joins_two_sprees_and_leaves_other_customers_alone(spark, pa
     assert_same_rows(deliver(job, export_of(spark, *low("1", 3, 6)), crash=True), [(1, day(1), day(11), 7, 2), other])
 
 
+def test_spree_batch_reads_only_the_history_that_it_can_affect(spark, path, deliver):
+    def low(*days: int) -> DataFrame:
+        return export_of(spark, *(raw(f"R{number}", stars="1", date=str(day(number))) for number in days))
+
+    job = HaterSprees(spark, path, period="day")
+    deliver(job, low(1, 2, 3, 20, 23, 26, 29, 32, 50, 53))
+    # Made-up damage to the ratings of the first spree, which the next batch must not open.
+    damaged = [file.write_text("damaged") for file in Path(path).glob("low_ratings/*/period=2024-01-0?/*.parquet")]
+    sprees = deliver(job, low(35, 56)).select("first_date", "last_date", "low_reviews")
+    assert len(damaged) == 3
+    assert_same_rows(sprees, [(day(1), day(3), 3), (day(20), day(35), 6), (day(50), day(56), 3)])
+
+
 def test_request_logged_again_after_a_replayed_batch_counts_once(spark, path, deliver):
     noon = datetime.datetime(2024, 7, 1, 12)
 

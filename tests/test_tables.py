@@ -1,5 +1,7 @@
 """Stored tables: how loads combine, what survives a failure, and how rows lie in the files."""
 
+import re
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.keyed import Keying
 from reviewmill.scale.scratch import Scratch
-from reviewmill.storage import layouts, tables
-from reviewmill.storage.layouts import AsWritten, ByDate, ByKey
-from reviewmill.storage.tables import NO_LOAD, CounterTable, KeyedTable, SummedTable, Table
+from reviewmill.storage import merging
+from reviewmill.storage.layouts import ByDate, ByKey
+from reviewmill.storage.merging import CounterTable, KeyedTable, SummedTable
+from reviewmill.storage.tables import NO_LOAD, Table
 from tests.compare import assert_same_rows
 from tests.rows import day, frame, plan_of
 
@@ -26,7 +29,12 @@ def pairs(spark):
 
 @pytest.fixture
 def summed(spark, tmp_path):
-    return SummedTable(spark, str(tmp_path), PAIRS, AsWritten("key"), ["key"])
+    return SummedTable(spark, str(tmp_path), PAIRS, ByKey("key"), ["key"])
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path), PAIRS, ByKey("key"), Keying(("key",), ("value",)))
 
 
 def data_files(folder: Path) -> list[Path]:
@@ -37,21 +45,33 @@ def test_absent_table_reads_as_empty(spark, tmp_path):
     table = Table(spark, str(tmp_path / "absent"), PAIRS, ByKey("key"))
     assert table.find("a").collect() == []
     assert table.read().dtypes == [("key", "string"), ("value", "bigint")]
-    assert (table.last_load(), table.superseded()) == (NO_LOAD, [])
+    assert (table.last_load(), table.purge()) == (NO_LOAD, [])
 
 
 def test_load_replaces_the_content_without_disturbing_a_reader(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), PAIRS, AsWritten("key"))
+    table = Table(spark, str(tmp_path), PAIRS, ByKey("key"))
     table.load(pairs(("a", 1)))
     before = table.read()
     table.load(pairs(("b", 2)))
     assert (before.collect(), table.read().collect()) == ([("a", 1)], [("b", 2)])
-    assert len(table.superseded()) == 1
+    assert table.purge() == []
+    assert spark.read.parquet(str(tmp_path)).select("key", "value").collect() == [("b", 2)]
+
+
+def test_files_of_another_run_are_named_but_not_removed(spark, tmp_path, pairs):
+    Table(spark, str(tmp_path / "ours"), PAIRS, ByKey("key", grain=5)).load(pairs(("a", 1)))
+    shutil.copytree(tmp_path / "ours", tmp_path / "theirs")
+    table, theirs = Table(spark, str(tmp_path / "theirs"), PAIRS, ByKey("key")), data_files(tmp_path / "theirs")
+    assert table.layout.grain == 5 and table.find("a").collect() == [("a", 1)]
+    table.load(pairs(("b", 2)))
+    assert table.purge() == [str(theirs[0].parents[1])] and theirs[0].exists()
 
 
-def test_repeated_and_older_loads_are_passed_over(summed, pairs):
-    for number in (0, 0, 2, 1, 2):
+def test_repeated_loads_are_passed_over_and_a_late_one_is_refused(summed, pairs):
+    for number in (0, 0, 2, 0, 2):
         summed.load(pairs(("a", 10**number)), number)
+    with pytest.raises(ValueError, match="too late"):
+        summed.load(pairs(("a", 10)), 1)
     assert (summed.read().collect(), summed.last_load()) == ([("a", 101)], 2)
     with pytest.raises(ValueError, match="numbered from 0"):
         summed.load(pairs(), -1)
@@ -63,7 +83,7 @@ def test_unnumbered_loads_and_compaction_keep_the_load_number(summed, pairs):
     summed.compact()
     summed.load(pairs(("a", 1)), 7)
     assert_same_rows(summed.read(), [("a", 3), ("b", 5)])
-    assert len(summed.superseded()) == 2
+    assert summed.purge() == [] and len(summed.folder.names()) == 1
 
 
 def test_failed_load_changes_nothing_and_can_be_repeated(spark, summed, pairs):
@@ -76,22 +96,45 @@ def test_failed_load_changes_nothing_and_can_be_repeated(spark, summed, pairs):
     assert summed.read().collect() == [("a", 5)]
 
 
-def test_small_loads_are_merged_while_a_large_one_stays(summed, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CURRENT_PARTS", 3)
-    summed.load(pairs(*((f"{number * 7919:x}", number) for number in range(20_000))), 0)
-    large = set(summed.read().inputFiles())
+def test_appended_directory_is_folded_while_another_stays(summed, pairs, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_APPENDS", 3)
+    summed.load(pairs(("quiet", 1)), 0)
+    quiet = set(summed.read().inputFiles())
     for number in range(1, 7):
-        summed.load(pairs(("small", 1)), number)
-    files = set(summed.read().inputFiles())
-    assert large <= files and len({file.rpartition("/")[0] for file in files}) <= 3
-    assert summed.find("small").collect() == [("small", 6)]
+        summed.load(pairs(("busy", 1)), number)
+    assert quiet <= set(summed.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in summed.find("busy").inputFiles()}) <= 3
+    assert summed.find("busy").collect() == [("busy", 6)]
+
+
+def test_keyed_table_keeps_the_greatest_row_and_no_null_key(keyed, pairs):
+    keyed.load(pairs(("a", 5), ("a", 3), ("b", None), (None, 1)))
+    keyed.load(pairs(("a", None), ("b", 1), ("c", None)))
+    assert_same_rows(keyed.read(), [("a", 5), ("b", 1), ("c", None)])
 
 
-def test_keyed_table_keeps_the_greatest_row_and_no_null_key(spark, tmp_path, pairs):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, AsWritten("key"), Keying(("key",), ("value",)))
-    table.load(pairs(("a", 5), ("a", 3), ("b", None), (None, 1)))
-    table.load(pairs(("a", None), ("b", 1), ("c", None)))
-    assert_same_rows(table.read(), [("a", 5), ("b", 1), ("c", None)])
+def test_late_older_load_is_merged(keyed, pairs):
+    keyed.load(pairs(("a", 2)), 2)
+    keyed.load(pairs(("a", 1), ("new", 1)), 1)
+    assert_same_rows(keyed.read(), [("a", 2), ("new", 1)])
+    assert keyed.last_load() == 2
+
+
+def test_small_upsert_rewrites_one_directory_and_leaves_a_plain_scan(keyed, pairs):
+    keyed.load(pairs(*((f"k{number}", 0) for number in range(100))))
+    before, beside_key = set(keyed.read().inputFiles()), set(keyed.find("k7").inputFiles())
+    keyed.load(pairs(("k7", 1)))
+    assert before - set(keyed.read().inputFiles()) == beside_key < before
+    assert not re.search("Exchange|Aggregate|Sort", plan_of(keyed.read()))
+    assert_same_rows(keyed.read(), [(f"k{number}", int(number == 7)) for number in range(100)])
+
+
+def test_upsert_shuffles_its_rows_once_unless_a_key_is_hot(keyed, pairs, as_if_large):
+    def shuffles(*rows: tuple) -> list[str]:
+        return re.findall(r"Arguments: (\w+)partitioning", plan_of(keyed.ranged_winners(pairs(*rows), pairs())))
+
+    assert shuffles(("a", 1), ("a", 2), ("b", 1)) == ["range"]
+    assert shuffles(*[("a", 1)] * 9, ("b", 1)) == ["hash", "range"]
 
 
 def test_counter_table_replaces_and_empties_whole_days(spark, tmp_path):
@@ -105,20 +148,17 @@ def test_counter_table_replaces_and_empties_whole_days(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
-def test_small_load_is_sorted_within_each_file(spark, tmp_path, pairs):
-    table = Table(spark, str(tmp_path), PAIRS, ByKey("key", ("-value",)))
-    rows = pairs(*((f"k{value % 7}", value) for value in range(300)))
-    assert "Exchange" not in plan_of(table.layout.arrange(rows))
-    table.load(rows)
-    for file in data_files(tmp_path):
-        stored = [(row["key"], -row["value"]) for row in pq.ParquetFile(file).read().to_pylist()]
-        assert len(stored) > 7 and stored == sorted(stored)
+def test_files_of_a_directory_cover_separate_ranges_in_served_order(spark, tmp_path, pairs, many_tasks):
+    table = Table(spark, str(tmp_path), PAIRS, ByKey("key", ("-value",), grain=2))
+    table.load(pairs(*((f"k{value % 7}", value) for value in range(300))))
+    for directory in tmp_path.glob("*/bucket=*"):
+        files = data_files(directory)
+        stored = [(row["key"], -row["value"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) > 2 and stored == sorted(stored)
     assert table.find("k0").count() == 43
 
 
-def test_busy_key_is_sorted_over_several_files_of_one_directory(spark, tmp_path, pairs, many_tasks, monkeypatch):
-    monkeypatch.setattr(layouts, "BYTES_PER_BUCKET", 1)
-    monkeypatch.setattr(layouts, "MAX_BUCKETS", 4)
+def test_busy_key_is_sorted_over_several_files_of_one_directory(spark, tmp_path, pairs, many_tasks):
     table = Table(spark, str(tmp_path), PAIRS, ByKey("key", ("-value",)))
     table.load(pairs(*(("busy" if value % 2 else f"k{value}", value) for value in range(600))))
 
@@ -134,26 +174,19 @@ def test_busy_key_is_sorted_over_several_files_of_one_directory(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("monthly_from", "daily_from", "directories", "needed"),
-    [
-        (10**9, 10**9, 1, ["0001-01-01"]),
-        (0, 10**9, 4, ["2024-01-01", "2024-02-01"]),
-        (0, 0, 6, ["2024-01-31", "2024-02-01"]),
-    ],
-    ids=["small", "month", "day"],
+    ("period", "directories", "needed"),
+    [("year", 2, ["2024"]), ("month", 4, ["2024-01", "2024-02"]), ("day", 6, ["2024-01-31", "2024-02-01"])],
 )
-def test_period_opens_only_its_directories(spark, tmp_path, monkeypatch, monthly_from, daily_from, directories, needed):
-    monkeypatch.setattr(layouts, "MONTHLY_FROM_BYTES", monthly_from)
-    monkeypatch.setattr(layouts, "DAILY_FROM_BYTES", daily_from)
-    table = CounterTable(spark, str(tmp_path), COUNTS, ByDate("review_date"))
+def test_period_opens_only_its_directories(spark, tmp_path, period, directories, needed):
+    table = CounterTable(spark, str(tmp_path), COUNTS, ByDate("review_date", grain=period))
     table.load(frame(spark, COUNTS, [(day(number), "A", 1) for number in (0, 30, 31, 32, 33, 61)]))
     assert len({file.parent for file in data_files(tmp_path)}) == directories
 
     # Made-up damage to every directory that the period does not need.
     for file in data_files(tmp_path):
-        if file.parent.parent.name.removeprefix("first_day=") not in needed:
+        if file.parent.name.removeprefix("period=") not in needed:
             file.write_text("damaged")
-    assert_same_rows(table.read(table.layout.between(day(31), day(32))), [(day(31), "A", 1), (day(32), "A", 1)])
+    assert_same_rows(table.between(day(31), day(32)), [(day(31), "A", 1), (day(32), "A", 1)])
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, pairs):
