@@ -15,7 +15,7 @@ from reviewmill.sources.datasets import SCHEMAS
 from reviewmill.storage.warehouse import ALL_TABLES, Warehouse
 from reviewmill.streaming.reviews import FolderIngest
 from tests.compare import assert_same_rows
-from tests.rows import csv_text, day, export_of, plan_of, raw
+from tests.rows import csv_text, day, export_of, frame, plan_of, raw
 
 EXPORT = [
     raw("R1", "A", "9", "5", "2024-01-01"),
