@@ -36,7 +36,10 @@ class Folder:
 
     def remove_own(self, name: str = "") -> bool:
         """Remove an entry, or the whole folder, if this run has made the folder. Tells whether it did."""
-        return self.is_own() and self._files.delete(self._entry(name) if name else self._location, True)
+        removed = self.is_own() and self._files.delete(self._entry(name) if name else self._location, True)
+        if removed and not name:
+            _made_in_this_run.discard(self.path)
+        return removed
 
     def names(self) -> list[str]:
         """Names of the entries directly inside, hidden ones apart; none if the folder does not exist."""

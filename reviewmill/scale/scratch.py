@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.scale.folders import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Scratch(Folder):
-    """A new, uniquely named folder that is removed when its ``with`` block or the application ends."""
+    """A new, uniquely named folder that is removed when its ``with`` block, scope or application ends."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{_shared_root(spark)}/reviewmill-{uuid.uuid4().hex}")
@@ -23,6 +28,8 @@ class Scratch(Folder):
         self.create()
         self._files.deleteOnExit(self._location)
         self._latest_step: str | None = None
+        if scope := _scope.get():
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -51,10 +58,24 @@ class Scratch(Folder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once; the result stays readable until the application ends."""
+    """Compute the rows once; the result stays readable until the ``scratch_scope`` or the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch folders made in the block when it ends, so use up their DataFrames inside it.
+
+    A long-running application wraps each request or stage in one.
+    """
+    with ExitStack() as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -4,13 +4,14 @@ import re
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reviewmill.operators.keyed import Keying
-from reviewmill.scale.scratch import Scratch
+from reviewmill.scale.scratch import Scratch, materialize, scratch_scope
 from reviewmill.storage import merging
 from reviewmill.storage.layouts import ByDate, ByKey
 from reviewmill.storage.merging import CounterTable, KeyedTable, SummedTable
@@ -200,6 +201,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, pairs)
         assert inner.names() == [] and kept.collect() == [("a", 1)]
 
 
+def test_scope_frees_what_was_stored_inside_it(pairs):
+    before = materialize(pairs(("a", 1)))
+    with scratch_scope():
+        files = [Path(urlparse(file).path) for file in materialize(before).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files) and before.collect() == [("a", 1)]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
