@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.operators.counters import COUNTER_KEY, CUSTOMER_COUNTERS, PRODUCT
-from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, winners, with_customer
+from reviewmill.operators.keyed import BY_CUSTOMER, BY_PRODUCT, winners_without_text, with_customer
 from reviewmill.scale.joins import HotKeys, prefilter
 from reviewmill.scale.scratch import materialize
 
@@ -55,7 +55,7 @@ def _product_drift(strict: DataFrame) -> DataFrame:
 def _customer_drift(strict: DataFrame) -> DataFrame:
     """The aggregate that picks a key's stored row also counts its copies."""
     copies = [F.count_if(counter.counts()).alias(counter.name) for counter in CUSTOMER_COUNTERS]
-    stored = winners(with_customer(strict), BY_CUSTOMER, *copies)
+    stored = winners_without_text(with_customer(strict), BY_CUSTOMER, *copies)
     compared = [
         F.struct(
             F.lit(counter.name).alias("counter"),

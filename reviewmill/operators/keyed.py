@@ -11,6 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.scale.joins import prefilter, split_by_keys
+from reviewmill.scale.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Keying:
@@ -65,6 +68,19 @@ def winners(rows: DataFrame, keying: Keying, *figures: Column) -> DataFrame:
     return chosen.select(*keying.key, "winner.*", *chosen.columns[len(keying.key) + 1 :])
 
 
+def winners_without_text(strict: DataFrame, keying: Keying, *figures: Column) -> DataFrame:
+    """``winners`` without ``review_body``.
+
+    The text ranks only above the verified flag, so just the keys whose rows differ in that flag shuffle theirs.
+    """
+    narrow = replace(keying, precedence=tuple(name for name in keying.precedence if name != "review_body"))
+    is_disputed = (F.min("verified_purchase") != F.max("verified_purchase")).alias("disputed")
+    chosen = materialize(winners(strict, narrow, *figures, is_disputed))
+    disputed = chosen.where("disputed").select(*keying.key)
+    _, settled = split_by_keys(chosen.drop("disputed"), disputed)
+    return settled.unionByName(winners(prefilter(strict, disputed), keying, *figures).drop("review_body"))
+
+
 def with_customer(reviews: DataFrame) -> DataFrame:
     """The reviews whose customer is known; only these enter a table keyed by customer."""
     return reviews.where(F.col("customer_id").isNotNull())

@@ -31,6 +31,16 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_first_load(strict(spark, data_dir))
 
 
+def by_product_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the by-product table, for reports that need no review text."""
+    return keyed.winners_without_text(strict(spark, data_dir), keyed.BY_PRODUCT)
+
+
+def by_customer_without_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the by-customer table, for reports that need no review text."""
+    return keyed.winners_without_text(keyed.with_customer(strict(spark, data_dir)), keyed.BY_CUSTOMER)
+
+
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later loads of changes, all text."""
     return read_dataset(spark, data_dir, "review_updates")

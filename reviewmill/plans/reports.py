@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.jobs.exports import export_product_documents
-from reviewmill.operators import keyed, reports, summaries
+from reviewmill.operators import reports, summaries
 from reviewmill.plans import inputs
 
 
@@ -14,12 +14,12 @@ def review_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's star distribution, mean rating, reviewers and busiest day."""
-    return reports.product_scorecard(keyed.reviews_by_product(inputs.strict(spark, data_dir)))
+    return reports.product_scorecard(inputs.by_product_without_text(spark, data_dir))
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's verified, low and high counts and longest run of active days."""
-    return reports.customer_scorecard(keyed.reviews_by_customer(inputs.strict(spark, data_dir)))
+    return reports.customer_scorecard(inputs.by_customer_without_text(spark, data_dir))
 
 
 def product_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:

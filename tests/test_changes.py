@@ -1,9 +1,9 @@
 """Accounting for later loads, on rows whose outcome can be seen at a glance."""
 
 from reviewmill.columns import EXPORT_SCHEMA, STRICT_SCHEMA
-from reviewmill.operators import changes
+from reviewmill.operators import changes, keyed
 from tests.compare import assert_same_rows
-from tests.rows import day, frame, raw, typed
+from tests.rows import day, frame, raw, strict_of, typed
 
 
 def loads_of(spark, loads: dict[int, list[tuple]], schema: str = STRICT_SCHEMA):
@@ -11,6 +11,12 @@ def loads_of(spark, loads: dict[int, list[tuple]], schema: str = STRICT_SCHEMA):
     return frame(spark, f"{schema}, load_seq int", numbered)
 
 
+def test_text_still_breaks_ties_between_flags_when_it_is_left_out(spark):
+    rows = [typed("R1", body="a"), typed("R1", verified=False, body="b"), typed("R2", body="a"), typed("R2", body="b")]
+    chosen = keyed.winners_without_text(strict_of(spark, *rows), keyed.BY_PRODUCT)
+    assert_same_rows(chosen, [("P1", 5, "R1", day(1), 1, False), ("P1", 5, "R2", day(1), 1, True)])
+
+
 def test_resend_starts_no_version_but_a_return_to_old_values_does(spark):
     first = loads_of(spark, {0: [typed(body="old"), typed(body=None)]})
     later = loads_of(spark, {1: [typed(body="old")], 2: [typed(body=None)], 5: [typed(body="old")]})
