@@ -17,6 +17,8 @@ _LIGHTWEIGHT = {
         "-Xms1500m -Xmn600m -XX:+AlwaysPreTouch"
     ),
     "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
