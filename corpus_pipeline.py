@@ -10,7 +10,7 @@ from reviewmill.llm.exact_dedup import drop_exact_duplicates
 from reviewmill.llm.queries import mix_by_curriculum, read_table, toxicity_model
 from reviewmill.llm.simhash import drop_near_duplicates
 from reviewmill.llm.toxicity import drop_toxic
-from reviewmill.scale.scratch import Scratch
+from reviewmill.scale.scratch import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents; no documents give no rows.
 
     Each stage's result is written to the shared folder as Parquet and read back, so a lost executor costs
-    only part of one stage.
+    only part of one stage. The stage's input and working files are then freed.
     """
     scratch, docs = Scratch(spark), read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch.advance(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = scratch.advance(stage(spark, docs, sf_dir))
     return docs
