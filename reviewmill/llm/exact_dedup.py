@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -55,10 +56,23 @@ _ENTRY = pa.schema(
 class HashIndex:
     """The stored directory (one row per slot) and bucket files (one row per document)."""
 
-    depth: int
     directory: DataFrame
     entries: DataFrame
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The index that ``build_index`` wrote to a folder."""
+        entries = spark.read.schema(from_arrow_schema(_ENTRY)).parquet(f"{path}/buckets")
+        return cls(spark.read.parquet(f"{path}/directory"), entries)
+
+    def copies_of(self, text: str | None, key_of: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+        """The doc_id of each indexed copy of a text. The directory names its bucket, so only that one is read."""
+        probe = _keyed(self.directory.withColumn("text", F.lit(text or "")), key_of)
+        own_slot = probe.where(F.col("slot") == _slot(F.col("depth")))
+        bucket, key, digest = own_slot.select("bucket", "key", F.sha2("text", 256)).first()
+        same_key = self.entries.where((F.col("bucket") == bucket) & (F.col("key") == key))
+        return same_key.where(F.col("text_sha256") == digest).select("doc_id")
+
     def groups(self) -> DataFrame:
         """Per document: doc_id, keep_id, group_size, kept, text_sha256 and row_key."""
         columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key"]
@@ -79,31 +93,37 @@ class HashIndex:
 
 
 def build_index(
-    docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, key_of: Callable[[Column], Column] = F.xxhash64
+    docs: DataFrame,
+    bucket_bytes: int = BUCKET_BYTES,
+    key_of: Callable[[Column], Column] = F.xxhash64,
+    path: str | None = None,
 ) -> HashIndex:
     """Index all documents by their text, in which each run of spaces, tabs and line breaks counts as one space.
 
     Of equal texts exactly one row is kept: the one with the smallest doc_id, where null comes last.
     Repeated rows are copies like any other. Null and empty texts are equal, texts of any length are
     compared whole, and no documents give an empty index. The groups do not depend on ``key_of``.
+
+    The index is written to the new folder ``path``, or else to one that lasts until the application ends.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    rows = keyed_texts_of(docs).withColumn("text", _normalised(F.col("text")).cast("binary"))
-    rows = rows.withColumn("key", key_of(F.col("text")))
+    spark, rows = docs.sparkSession, _keyed(keyed_texts_of(docs), key_of)
+    path = path or Scratch(spark).path
 
-    depth, slots = _plan_directory(rows, bucket_bytes)
-    directory = scratch.keep(spark.createDataFrame(slots))
+    slots = _plan_directory(rows, bucket_bytes)
+    directory = spark.createDataFrame(slots)
+    directory.coalesce(1).write.parquet(f"{path}/directory")
     owners = slots["first_owner"][-1].as_py() + slots["pages"][-1].as_py() + 1
 
     overflows = (F.col("pages") > 0) & (F.col("key") == F.col("heaviest_key"))
     routed = (
-        rows.join(F.broadcast(directory), _slot(depth) == F.col("slot"))
+        rows.join(F.broadcast(directory), _slot(slots["depth"][0].as_py()) == F.col("slot"))
         .withColumn("page", F.when(overflows, F.pmod(F.xxhash64("doc_id"), "pages").cast("int") + 1))
         .repartitionById(owners, (F.col("first_owner") + F.coalesce("page", F.lit(0))).cast("int"))
         .sortWithinPartitions("key", F.asc_nulls_last("doc_id"), "row_key")
         .select("bucket", "page", "key", "doc_id", "row_key", "text")
     )
-    return HashIndex(depth, directory, scratch.keep(routed.mapInArrow(_own_key_range, from_arrow_schema(_ENTRY))))
+    routed.mapInArrow(_own_key_range, from_arrow_schema(_ENTRY)).write.parquet(f"{path}/buckets")
+    return HashIndex.open(spark, path)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -130,17 +150,19 @@ def split_buckets(loads: np.ndarray, heaviest: np.ndarray, capacity: float) -> t
             depth, local_depths = depth + 1, np.repeat(local_depths, 2)
 
 
-def _normalised(text: Column) -> Column:
+def _keyed(rows: DataFrame, key_of: Callable[[Column], Column]) -> DataFrame:
+    """The rows with their ``text`` as normalised bytes, and its ``key``."""
     # Single spaces are left unmatched, which spares most of the replacing.
-    return F.regexp_replace(text, r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+    normalised = F.regexp_replace("text", r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " ")
+    return rows.withColumn("text", normalised.cast("binary")).withColumn("key", key_of(F.col("text")))
 
 
-def _slot(depth: int) -> Column:
-    return F.shiftrightunsigned("key", 64 - depth)
+def _slot(depth: Column | int) -> Column:
+    return F.call_function("shiftrightunsigned", F.col("key"), 64 - F.lit(depth))
 
 
-def _plan_directory(rows: DataFrame, bucket_bytes: int) -> tuple[int, pa.Table]:
-    """The depth, and for each slot its bucket, that bucket's overflow pages and the first of its owners."""
+def _plan_directory(rows: DataFrame, bucket_bytes: int) -> pa.Table:
+    """For each slot the depth, its bucket, that bucket's overflow pages and the first of its owners."""
     capacity, loads, heaviest, heaviest_keys = _measure(rows, bucket_bytes)
     depth, first_slots = split_buckets(loads, heaviest, capacity)
     bucket_of_slot = np.searchsorted(first_slots, np.arange(2**depth), side="right") - 1
@@ -150,12 +172,13 @@ def _plan_directory(rows: DataFrame, bucket_bytes: int) -> tuple[int, pa.Table]:
     filled = np.ceil(heaviest[heaviest_cells] / capacity).astype(np.int64)
     pages = np.where(filled > 1, filled, 0)
     buckets = {
+        "depth": np.full(len(first_slots), depth, np.int32),
         "bucket": np.arange(len(first_slots), dtype=np.int32),
         "heaviest_key": heaviest_keys[heaviest_cells],
         "pages": pages,
         "first_owner": np.cumsum(pages + 1) - (pages + 1),
     }
-    return depth, pa.table(buckets).take(bucket_of_slot).append_column("slot", pa.array(np.arange(2**depth)))
+    return pa.table(buckets).take(bucket_of_slot).append_column("slot", pa.array(np.arange(2**depth)))
 
 
 def _measure(rows: DataFrame, bucket_bytes: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
@@ -166,11 +189,15 @@ def _measure(rows: DataFrame, bucket_bytes: int) -> tuple[float, np.ndarray, np.
         total = keys.agg(F.sum("load")).first()[0] or 1
         even_share = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
         capacity = min(bucket_bytes, max(even_share, MIN_BUCKET_BYTES))
-        bits = min(max(math.ceil(math.log2(total / capacity)), 0) + 3, MAX_DEPTH)
-        cells = keys.groupBy(_slot(bits)).agg(F.sum("load"), F.max("load"), F.max_by("key", "load")).toArrow()
-    figures = np.zeros((3, 2**bits), np.int64)
-    figures[:, cells[0].to_numpy()] = [column.to_numpy() for column in cells.columns[1:]]
-    return capacity, *figures
+        bits = max(math.ceil(math.log2(total / capacity)), 0)
+        # Longer prefixes are measured until no two heavy keys share one.
+        while True:
+            bits = min(bits + 3, MAX_DEPTH)
+            cells = keys.groupBy(_slot(bits)).agg(F.sum("load"), F.max("load"), F.max_by("key", "load")).toArrow()
+            loads, heaviest, heaviest_keys = figures = np.zeros((3, 2**bits), np.int64)
+            figures[:, cells[0].to_numpy()] = [column.to_numpy() for column in cells.columns[1:]]
+            if bits == MAX_DEPTH or (loads - heaviest).max() <= capacity:
+                return capacity, loads, heaviest, heaviest_keys
 
 
 def _own_key_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

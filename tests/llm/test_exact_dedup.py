@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmill.llm.exact_dedup import build_index, drop_exact_duplicates, split_buckets
+from reviewmill.llm.exact_dedup import HashIndex, build_index, drop_exact_duplicates, split_buckets
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.rows import plan_of
 
 SPELLINGS = ["a b", "a \t\r\n b", "a\x0bb", "a\nb", " a b", "\na b", "a b ", "A b", "a\u00a0b"]
 ROWS = [
@@ -49,6 +50,21 @@ def test_copies_of_one_text_are_spread_over_several_owners(spark):
     assert len(sizes) >= 5 and max(sizes) < 70
 
 
+def test_two_heavy_keys_with_a_long_common_prefix_are_parted(spark):
+    def close_keys(text):
+        return F.shiftleft(F.length(text).cast("bigint"), 54)
+
+    index = build_index(documents(spark, enumerate(["xx", "xxx"] * 100)), 9000, close_keys)
+    assert index.entries.where("page IS NULL").isEmpty() and index.entries.select("bucket").distinct().count() == 2
+
+
+def test_stored_index_is_probed_through_its_directory(spark, tmp_path):
+    build_index(documents(spark, ROWS), bucket_bytes=6000, path=str(tmp_path))
+    index = HashIndex.open(spark, str(tmp_path))
+    assert_same_rows(index.copies_of("a\tb"), [(0,), (1,), (2,), (3,)])
+    assert index.copies_of("unknown").collect() == [] and "EqualTo(bucket" in plan_of(index.copies_of(None))
+
+
 def test_only_overfull_buckets_are_split_and_the_directory_doubles_for_them():
     loads = np.array([6, 6, 1, 1, 1, 1, 1, 1])
     depth, first_slots = split_buckets(loads, np.ones(8, int), capacity=6)

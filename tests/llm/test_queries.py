@@ -4,11 +4,12 @@ import hashlib
 import re
 import zlib
 
+import duckdb
 import pytest
 
-from reviewmill.llm import queries
+from reviewmill.llm import queries, queries_sql
 from tests.compare import assert_same_rows
-from tests.llm import test_exact_dedup, test_secret_scan, test_simhash, test_suffix_dedup
+from tests.llm import test_secret_scan, test_simhash, test_suffix_dedup
 from tests.llm.corpus import sample_rows, words_of
 
 
@@ -36,9 +37,11 @@ def checksum(doc_id: int) -> int:
     return zlib.crc32(str(doc_id).encode())
 
 
-def test_exact_duplicates(run, texts):
+def test_exact_duplicates_match_their_sql(run, data_root):
     schema = "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string"
-    assert_same_rows(run(queries.exact_duplicates, schema), test_exact_dedup.brute_force(list(texts.items())))
+    documents = duckdb.read_parquet(f"{data_root}/sf0.01/documents.parquet")
+    expected = documents.query("documents", queries_sql.EXACT_DUPLICATES).fetchall()
+    assert_same_rows(run(queries.exact_duplicates, schema, "sf0.01"), expected)
 
 
 def test_language_model_learns_only_from_its_fold(run, texts):
