@@ -116,7 +116,9 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bit
     for _ in range(upper_steps):
         unflipped = unflipped.bitwiseAND(F.coalesce(F.try_subtract(unflipped, F.lit(1)), F.lit(_LONG_MAX)))
     halfway = _grid_point(F.col("lower").bitwiseXOR(unflipped), segment_bits)
-    return uppers.join(lowers, "cell").where(F.when(verified, F.col("cell") == halfway)).select("upper", "lower")
+    # The optimizer does not see how the cells multiply the rows, and would broadcast them for a small table.
+    in_range = uppers.hint("merge").join(lowers, "cell")
+    return in_range.where(F.when(verified, F.col("cell") == halfway)).select("upper", "lower")
 
 
 def _grid_point(fingerprint: Column, segment_bits: int) -> Column:
