@@ -148,9 +148,9 @@ def test_planted_complaints_become_topics(spark):
         mixes,
         [
             ("lamp", "battery died", 30, 1.0),
-            ("vase", "cracked glass", 30, 1.0),
+            ("vase", "glass cracked", 30, 1.0),
             ("both", "battery died", 2, 2 / 3),
-            ("both", "cracked glass", 1, 1 / 3),
+            ("both", "glass cracked", 1, 1 / 3),
         ],
     )
 
