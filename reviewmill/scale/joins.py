@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmill.scale.scratch import materialize_if_any
+
 # A key with more rows than this is hot, and gets one salt for each such number of rows.
 ROWS_PER_SALT = 100_000
 MIN_ROWS_PER_SALT = 100
@@ -36,8 +38,8 @@ class HotKeys:
         heaviest = sizes.where(size > rows_per_salt).orderBy(size.desc()).limit(MAX_HOT_KEYS)
         salts = F.least(F.ceil(size / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
         hot = heaviest.select(*(F.col(name).alias(f"hot_{name}") for name in on), salts.alias("salts"))
-        found = hot.toArrow()
-        self._hot = sizes.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+        # Stored, because both sides of a join must see the same list, also when a task is retried.
+        self._hot = materialize_if_any(hot)
         self._on = list(on)
 
     @classmethod

@@ -62,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame | None:
+    """``materialize`` for a few rows that are costly to find. Without any it gives None and writes nothing."""
+    rows.persist()
+    try:
+        return None if rows.isEmpty() else materialize(rows)
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free all scratch folders made in the block when it ends, so use up their DataFrames inside it.

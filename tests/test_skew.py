@@ -64,6 +64,12 @@ def test_keys_beyond_the_hot_list_lose_no_rows(rows, partners, monkeypatch):
     assert_same_rows(joins.salted_join(rows, partners, ["key"], ["value"]), rows.join(partners, "key"))
 
 
+def test_hot_keys_are_read_from_the_shared_folder(rows):
+    hot_rows = HotKeys.measure(rows, ["key"], rows_per_salt=100).hot_rows(rows)
+    assert hot_rows.inputFiles() and "InMemoryRelation" not in plan_of(hot_rows)
+    assert_same_rows(hot_rows, [row for row in ROWS if row[0] == "hot"])
+
+
 def test_without_hot_keys_the_join_is_plain(partners):
     hot = HotKeys.measure(partners, ["key"])
     assert not hot and "salt" not in plan_of(hot.join(partners, partners.select("key"), ["note"]))
