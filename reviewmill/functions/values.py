@@ -35,7 +35,7 @@ def parse_rating(text: Column) -> Column:
 
 def parse_stars(text: Column) -> Column:
     """The decimal number in the text cut toward zero; null if that exceeds 32 bits."""
-    return _plain_stars(text).when(_is_padded(text, _DECIMAL), text.try_cast("double").try_cast("int"))
+    return _plain_stars(text).when(_is_padded(text, _DECIMAL), _whole_part(text).try_cast("int"))
 
 
 def parse_customer_id(text: Column) -> Column:
@@ -80,6 +80,17 @@ def _plain_stars(text: Column) -> Column:
     return F.when(stars > 0, stars)
 
 
+def _whole_part(decimal: Column) -> Column:
+    """A decimal text cut toward zero, exactly for results of up to ten digits.
+
+    A double rounds 2.99999999999999999 up to 3. That shows in the text's digits, which then begin otherwise.
+    """
+    whole = decimal.try_cast("double").try_cast("bigint")
+    digits = F.rpad(F.regexp_replace(decimal, r"\A[\s+0.-]+|[eE].*|[\s.]", ""), 10, "0")
+    rounded_up = ~digits.startswith(F.ltrim(whole.cast("string"), F.lit("-")))
+    return whole - F.when(rounded_up, F.signum(whole).cast("int")).otherwise(0)
+
+
 def _is_padded(text: Column, pattern: str) -> Column:
     """Whether the text is ``pattern`` in any case, apart from outer ASCII white space."""
     return text.rlike(rf"\A\s*(?i:{pattern})\s*\z")

@@ -1,5 +1,8 @@
 """Typing of single values, and what each cleaning profile makes of whole rows."""
 
+from decimal import Decimal
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +47,16 @@ def test_values(spark, either_ansi_mode, parse):
     assert dict(texts.select("text", parse(F.col("text"))).collect()) == VALUES[parse]
 
 
+def test_stars_are_cut_exactly_at_any_number_of_digits(spark, either_ansi_mode):
+    wholes = ["0", "2", "009", "10", "299999999999999999", "2147483647", "2147483648", "9223372036854775808"]
+    fractions = ["", ".", ".5", "." + "9" * 17, "." + "9" * 60, "." + "0" * 30 + "1"]
+    spellings = map("".join, product(["", " +", "-"], wholes, fractions, ["", " ", "e1", "E-1\n", "e-17", "e400"]))
+    cut = {text: int(Decimal(text)) for text in spellings}
+    texts = frame(spark, "text string", [(text,) for text in cut]).repartition(1)
+    expected = {text: stars if -(2**31) <= stars < 2**31 else None for text, stars in cut.items()}
+    assert dict(texts.select("text", values.parse_stars(F.col("text"))).collect()) == expected
+
+
 def test_strict_cleaning_types_first_and_then_drops(spark, either_ansi_mode):
     assert_same_rows(
         clean_strict(export_of(spark, *EXPORT)),
