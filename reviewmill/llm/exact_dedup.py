@@ -77,18 +77,20 @@ class HashIndex:
         """Per document: doc_id, keep_id, group_size, kept, text_sha256 and row_key."""
         columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key"]
         overflow = self.entries.where(F.col("page").isNotNull())
+        precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "page")
         across_pages = (
             overflow.where("kept")
             .groupBy("key", "overflow_text")
             .agg(
                 F.min("keep_id").alias("keep_id"),
                 F.sum("group_size").alias("group_size"),
+                F.min_by("page", precedence).alias("kept_page"),
                 F.collect_list(F.struct("page", "link")).alias("links"),
             )
-            .select("key", "keep_id", "group_size", F.inline("links"))
+            .select("key", "keep_id", "group_size", "kept_page", F.inline("links"))
         )
         merged = overflow.drop("keep_id", "group_size").join(across_pages, ["key", "page", "link"])
-        merged = merged.withColumn("kept", F.col("kept") & F.col("doc_id").eqNullSafe(F.col("keep_id")))
+        merged = merged.withColumn("kept", F.col("kept") & (F.col("page") == F.col("kept_page")))
         return self.entries.where(F.col("page").isNull()).select(columns).unionByName(merged.select(columns))
 
 
@@ -115,9 +117,11 @@ def build_index(
     owners = slots["first_owner"][-1].as_py() + slots["pages"][-1].as_py() + 1
 
     overflows = (F.col("pages") > 0) & (F.col("key") == F.col("heaviest_key"))
+    # The input partition parts copies with equal or null ids. Unlike a row's place in it, it holds on a retry.
+    spread = F.xxhash64("doc_id", F.spark_partition_id())
     routed = (
         rows.join(F.broadcast(directory), _slot(slots["depth"][0].as_py()) == F.col("slot"))
-        .withColumn("page", F.when(overflows, F.pmod(F.xxhash64("doc_id"), "pages").cast("int") + 1))
+        .withColumn("page", F.when(overflows, F.pmod(spread, "pages").cast("int") + 1))
         .repartitionById(owners, (F.col("first_owner") + F.coalesce("page", F.lit(0))).cast("int"))
         .sortWithinPartitions("key", F.asc_nulls_last("doc_id"), "row_key")
         .select("bucket", "page", "key", "doc_id", "row_key", "text")

@@ -85,3 +85,12 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 
 def test_no_documents(spark):
     assert build_index(documents(spark, [])).groups().collect() == []
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_row_spread_over_pages_and_one_stays(spark, doc_id):
+    row = F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit("the same words " * 20).alias("text")
+    index = build_index(spark.range(0, 600, numPartitions=24).select(*row), bucket_bytes=20_000)
+    assert index.entries.groupBy("page").count().agg(F.max("count")).first()[0] < 200
+    verdicts = index.groups().groupBy("keep_id", "group_size", "kept").count()
+    assert_same_rows(verdicts, [(doc_id, 600, True, 1), (doc_id, 600, False, 599)])
