@@ -52,7 +52,8 @@ def train_toxicity(
     The lexicon takes the ``max_terms`` strongest terms of all labelled texts. The trees and their calibration
     are fitted on a sample of at most ``max_training_rows`` of them, chosen by a hash of the text.
 
-    Labels with a null are ignored. Copies of a text count once, as toxic if half of their labels say so.
+    Labels with a null are ignored. Copies of a text count once, as toxic if half of their labels say so; a label
+    does not weigh more because its document's row is repeated.
     Without toxic examples, or without any, the model scores everything 0.
     """
     with Scratch(docs.sparkSession) as scratch:
@@ -77,13 +78,15 @@ def _examples(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame
     """Each labelled text once, with ``toxic``, a ``lot`` from 0 to 1 and a ``fold``."""
     texts = keyed_texts_of(docs)
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("double")).dropna()
-    marked = texts.select("doc_id", "row_key", F.xxhash64("text").alias("digest")).join(marks, "doc_id")
+    # Both sides are reduced first, so the repeats of a row never pair up with the repeats of its label.
+    votes = marks.groupBy("doc_id").agg(F.sum(F.col("toxic") - 0.5).alias("lead"))
+    marked = texts.select("doc_id", "row_key", F.xxhash64("text").alias("digest")).distinct().join(votes, "doc_id")
     verdicts = marked.groupBy("digest").agg(
-        F.min("row_key").alias("row_key"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+        F.min("row_key").alias("row_key"), (F.sum("lead") >= 0).cast("int").alias("toxic")
     )
     verdicts = scratch.keep(verdicts)
     lot, fold = F.shiftrightunsigned("digest", 11) / 2**53, F.pmod("digest", F.lit(FOLDS))
-    examples = prefilter(texts, verdicts.select("row_key")).join(verdicts, "row_key").dropDuplicates(["row_key"])
+    examples = prefilter(texts, verdicts.select("row_key")).dropDuplicates(["row_key"]).join(verdicts, "row_key")
     return scratch.keep(examples.select("text", "toxic", lot.alias("lot"), fold.alias("fold")))
 
 

@@ -53,6 +53,14 @@ def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     assert score_toxicity(documents(spark, []), harmless).collect() == []
 
 
+def test_repeats_of_a_row_do_not_outvote_the_labels_of_its_copies(spark):
+    rude = [f"{prose(number, 10)} blazzard" for number in range(20)]
+    rows = [*enumerate(rude * 2), *[*enumerate(rude, 100)] * 5]
+    labels = [(doc_id, int(doc_id < 100)) for doc_id in dict(rows)]
+    lexicon = train_toxicity(documents(spark, rows), frame(spark, LABELS, labels)).lexicon
+    assert lexicon.strengths_of(pa.array(["blazzard"]))[0] > 0.8
+
+
 def test_features_of_short_texts():
     lexicon = Lexicon(pa.array(["dafter", "wexh*"]), np.array([0.8, 0.4]))
     rows = dense_features(pa.array(["YOU d4fter, big wexheads!", "", "dafter dafter", "you"]), lexicon)
