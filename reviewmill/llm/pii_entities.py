@@ -30,7 +30,7 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 # Kinds that are known by their format. Card numbers need no valid check digit: a mistyped one is still private.
 FORMATS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}][\p{L}\p{N}.-]{0,252}\.\p{L}{2,24}",
+    "email": r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+@[\p{L}\p{N}][\p{L}\p{M}\p{N}.-]{0,252}\.\p{L}{2,24}",
     "ip_address": rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
     "card": r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",

@@ -21,15 +21,29 @@ from reviewmill.llm.pii_entities import GIVEN_NAMES, dissected, has_entities, ki
 from reviewmill.scale.joins import balanced_join
 from reviewmill.scale.scratch import Scratch
 
-# A character is replaced from the alphabet of the first class that holds it. Other scripts become Latin.
+_LATIN_CONSONANTS = "bcdfghjklmnprstvwz"
+# A letter or digit is replaced from the alphabet of the first class that holds it. Other scripts become Latin.
 ALPHABETS = {
     r"\p{N}": string.digits,
     "[aeiouyàáâãäåèéêëìíîïòóôõöøùúûüý]": "aeiou",
+    r"\p{IsLatin}": _LATIN_CONSONANTS,
     "[аеёиоуыэюя]": "аеиоуя",
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхш",
     "[αεηιουωάέήίόύώ]": "αεηιουω",
     r"\p{IsGreek}": "βγδζθκλμνπρστφχ",
-    r"\p{L}": "bcdfghjklmnprstvwz",
+    "[աեէըիոօ]": "աեիո",
+    r"\p{IsArmenian}": "բգդզթլխկհմնպսվտր",
+    "[აეიოუ]": "აეიოუ",
+    r"\p{IsGeorgian}": "ბგდვზთკლმნპრსტ",
+    r"\p{IsHebrew}": "אבגדהוזחטילמנסעפקרשת",
+    r"\p{IsArabic}": "ابتجحدرزسشعفقكلمنهوي",
+    r"\p{IsDevanagari}": "कखगचजटतदनपबमयरलवसह",
+    r"\p{IsThai}": "กขคงจชดตทนบปพมยรลวสห",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしたちなのはまみやゆよりわ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシタチナノハマミヤユヨリワ",
+    r"\p{IsHangul}": "강경김도민박서성수연영우윤은이재정준지최하현호",
+    r"\p{IsHan}": "中井健光和大安山川平文明春本李村林森海清王田石美花英金高",
+    r"\p{L}": _LATIN_CONSONANTS,
 }
 # Endings that show the gender of a Slavic, Greek or Romance name. They are kept.
 GENDERED_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ova|ová|eva|ska|ov|ev|ski|ος|ου|ης|ας|η|α|а|я|a|o"
@@ -124,7 +138,7 @@ def _scrambled(template: Column, seed: Column) -> Column:
     def replace(character: Column, place: Column) -> Column:
         alphabet = F.coalesce(*(F.when(character.rlike(members), letters) for members, letters in ALPHABETS.items()))
         pick = let(alphabet, lambda own: F.substring(own, F.pmod(F.xxhash64(seed, place), F.length(own)) + 1, 1))
-        return F.coalesce(pick, character)
+        return F.when(character.rlike(r"[\p{L}\p{N}]"), pick).otherwise(character)
 
     return F.array_join(F.transform(F.split(template, ""), replace), "")
 

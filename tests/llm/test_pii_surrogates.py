@@ -23,6 +23,11 @@ FORMS = {
     "Dr. Hans Müller": (["given_name", "name"], rf"Dr\. ({'|'.join(GIVEN_NAMES['latin', 'male'])}) [A-Z][a-z]{{5}}"),
     "Анна Петрова": (["given_name", "name"], rf"({'|'.join(GIVEN_NAMES['cyrillic', 'female'])}) [А-Я][а-я]{{3}}ова"),
     "Νίκος Παπαδάκης": (["given_name", "name"], rf"({'|'.join(GIVEN_NAMES['greek', 'male'])}) [Α-Ω][α-ω]{{6}}ης"),
+    "Dr. Պետրոսյան": (["name"], r"Dr\. [Ա-Ֆ][ա-ֆ]{8}"),
+    "山田たろう@example.jp": (["email"], r"[一-龥]{2}[あ-ん]{3}@[a-z]{7}\.jp"),
+    "홍길동@example.kr": (["email"], r"[가-힣]{3}@[a-z]{7}\.kr"),
+    "سمير@example.org": (["email"], r"[\u0621-\u064a]{4}@[a-z]{7}\.org"),
+    "रामलाल@example.in": (["email"], r"[क-ह]\u093e[क-ह]{2}\u093e[क-ह]@[a-z]{7}\.in"),
 }
 RESPELLED = "Ms Lopez, JO.DOE7@MAIL.EXAMPLE.COM, 017.555.7713, 4111-1111-1111-1111; Lopez agreed."
 CLEAN = [(50, "Version 1.2.3.4.5 of 2024-01-15 costs 1,200.50 in New York, not 999.1.1.1 @home."), *odd_rows()]
