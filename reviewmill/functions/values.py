@@ -5,6 +5,8 @@ guards every cast because Spark also accepts spellings such as ``5d``, ``0x1p2``
 Unreadable text gives null, with ANSI mode on or off.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,7 +88,8 @@ def _whole_part(decimal: Column) -> Column:
     A double rounds 2.99999999999999999 up to 3. That shows in the text's digits, which then begin otherwise.
     """
     whole = decimal.try_cast("double").try_cast("bigint")
-    digits = F.rpad(F.regexp_replace(decimal, r"\A[\s+0.-]+|[eE].*|[\s.]", ""), 10, "0")
+    mantissa = F.translate(F.substring_index(F.lower(decimal), "e", 1), f"+-.{string.whitespace}", "")
+    digits = F.rpad(F.ltrim(mantissa, F.lit("0")), 10, "0")
     rounded_up = ~digits.startswith(F.ltrim(whole.cast("string"), F.lit("-")))
     return whole - F.when(rounded_up, F.signum(whole).cast("int")).otherwise(0)
 
