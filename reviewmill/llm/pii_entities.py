@@ -1,5 +1,7 @@
 """What counts as personal data, and finding it with column expressions."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+INITIALS = [f"{letter}." for letter in string.ascii_uppercase]
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 # Kinds that are known by their format. Card numbers need no valid check digit: a mistyped one is still private.
@@ -40,8 +43,9 @@ FORMATS = {
 }
 
 _NAME = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_OPENER = rf"(?:{'|'.join(TITLES)})\.?|{'|'.join(ALL_GIVEN_NAMES)}"
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_OPENER})(?: {_NAME}){{1,2}}"
+_TITLE = rf"(?:{'|'.join(TITLES)})\.?"
+_OPENER = rf"{_TITLE}(?: {_TITLE}){{0,2}}|{'|'.join(ALL_GIVEN_NAMES)}"
+_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_OPENER})(?: [A-Z]\.){{0,2}}(?: {_NAME}(?: [A-Z]\.){{0,2}})? {_NAME}"
 _NUMBER = "(?=[0-9+(])(?:" + "|".join(pattern for kind, pattern in FORMATS.items() if kind != "email") + ")"
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
 _ANY = "|".join([FORMATS["email"], _NUMBER, _PERSON])
@@ -55,8 +59,8 @@ def has_entities(text: Column) -> Column:
 def dissected(text: Column) -> Column:
     """A text as its ``mentions`` and the ``gaps`` before, between and after them.
 
-    A person is found by a title or a known given name. Each word of the name is a mention, and so is the
-    family name wherever else it stands in the same text.
+    A person is found by up to three titles or a known given name. Each word and initial of the name is a
+    mention, and so are its words wherever else they stand in the same text.
     """
 
     def is_person(match: Column) -> Column:
@@ -78,15 +82,17 @@ def dissected(text: Column) -> Column:
         )
 
     persons = F.regexp_extract_all(text, F.lit(_BEFORE + _PERSON + _AFTER), 0)
-    family_names = F.array_distinct(F.transform(persons, lambda person: F.substring_index(person, " ", -1)))
+    name_parts = F.array_distinct(F.flatten(F.transform(persons, words)))
+    names = F.filter(name_parts, lambda part: ~part.endswith(".") & ~part.isin(*TITLES))
     # In falling order a double name is tried before its first half.
-    alternatives = F.concat_ws("|", F.lit(_ANY), F.sort_array(family_names, asc=False))
+    alternatives = F.concat_ws("|", F.lit(_ANY), F.sort_array(names, asc=False))
     return let(F.concat(F.lit(_BEFORE), alternatives, F.lit(_AFTER)), dissect)
 
 
 def kind_of(mention: Column) -> Column:
-    """A key of ``FORMATS``, or title, given_name or name."""
-    kind = F.when(F.rtrim(mention, F.lit(".")).isin(*TITLES), "title").when(mention.isin(ALL_GIVEN_NAMES), "given_name")
+    """A key of ``FORMATS``, or title, given_name (also for an initial) or name."""
+    kind = F.when(F.rtrim(mention, F.lit(".")).isin(*TITLES), "title")
+    kind = kind.when(mention.isin(*ALL_GIVEN_NAMES, *INITIALS), "given_name")
     for name, pattern in FORMATS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
     return kind.otherwise("name")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions.barrier import evaluated_once
 from reviewmill.llm.documents import texts_of
 from reviewmill.llm.expressions import let, running_sums
-from reviewmill.llm.pii_entities import GIVEN_NAMES, dissected, has_entities, kind_of
+from reviewmill.llm.pii_entities import GIVEN_NAMES, INITIALS, dissected, has_entities, kind_of
 from reviewmill.scale.joins import balanced_join
 from reviewmill.scale.scratch import Scratch
 
@@ -60,7 +60,8 @@ def replace_pii(docs: DataFrame, secret: str) -> DataFrame:
 
     E-mail and IPv4 addresses, card, phone and social security numbers and names are replaced. Letter case,
     separators, top-level domains, a card's first digit and the validity of its check digit are kept. Known
-    given names are permuted within their script and gender. The same secret and corpus give the same result.
+    given names are permuted within their script and gender, and initials among themselves. The same secret and
+    corpus give the same result.
 
     Null texts become empty, and texts without personal data stay as they are and are not shuffled. Texts of
     any length are handled whole. Repeated rows and null ids are treated like any other; no documents give no
@@ -186,9 +187,9 @@ def _rendered(secret: str) -> Column:
 
 
 def _given_name_cycles(secret: str) -> Column:
-    """A map from each given name to the next of its list in a keyed order; no two names share one."""
+    """A map from each given name or initial to the next of its list in a keyed order; no two share one."""
     originals, successors = [], []
-    for names in GIVEN_NAMES.values():
+    for names in (*GIVEN_NAMES.values(), INITIALS):
         cycle = sorted(names, key=lambda name: _keyed(secret, name))
         originals += cycle
         successors += cycle[1:] + cycle[:1]

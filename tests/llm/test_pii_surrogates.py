@@ -21,6 +21,11 @@ FORMS = {
     "192.0.2.44": (["ip_address"], r"(1\d\d|2[0-4]\d|25[0-5])\.\d\.\d\.\d\d"),
     "Maria Lopez": (["given_name", "name"], rf"({'|'.join(GIVEN_NAMES['latin', 'female'])}) [A-Z][a-z]{{4}}"),
     "Dr. Hans Müller": (["given_name", "name"], rf"Dr\. ({'|'.join(GIVEN_NAMES['latin', 'male'])}) [A-Z][a-z]{{5}}"),
+    "Prof. Dr. Schmidt": (["name"], r"Prof\. Dr\. [A-Z][a-z]{6}"),
+    "Mr Drake": (["name"], r"Mr [A-Z][a-z]{4}"),
+    "Mrs. J. K. Stone": (["given_name", "given_name", "name"], r"Mrs\. [A-IK-Z]\. [A-JL-Z]\. [A-Z][a-z]{4}"),
+    "John F. Miller": (["given_name", "given_name", "name"], r"(?!John )[A-Z][a-z]+ [A-EG-Z]\. (?!Miller)\w{6}"),
+    "Dr. Orla T. Quill": (["name", "given_name", "name"], r"Dr\. (?!Orla)\w{3}a [A-SU-Z]\. (?!Quill)\w{5}"),
     "Анна Петрова": (["given_name", "name"], rf"({'|'.join(GIVEN_NAMES['cyrillic', 'female'])}) [А-Я][а-я]{{3}}ова"),
     "Νίκος Παπαδάκης": (["given_name", "name"], rf"({'|'.join(GIVEN_NAMES['greek', 'male'])}) [Α-Ω][α-ω]{{6}}ης"),
     "Dr. Պետրոսյան": (["name"], r"Dr\. [Ա-Ֆ][ա-ֆ]{8}"),
@@ -30,9 +35,11 @@ FORMS = {
     "रामलाल@example.in": (["email"], r"[क-ह]\u093e[क-ह]{2}\u093e[क-ह]@[a-z]{7}\.in"),
 }
 RESPELLED = "Ms Lopez, JO.DOE7@MAIL.EXAMPLE.COM, 017.555.7713, 4111-1111-1111-1111; Lopez agreed."
+RECALLED = "Maria waited. Dr. Orla T. Quill met Maria Lopez, and Orla told Maria of plan T. Dr and Tx stay."
 CLEAN = [(50, "Version 1.2.3.4.5 of 2024-01-15 costs 1,200.50 in New York, not 999.1.1.1 @home."), *odd_rows()]
 LONG = (None, f"{prose(1, 20_000)} {' '.join(f'user{number}@example.org' for number in range(500))}")
-ROWS = [*enumerate(f"\U0001f600 ask {mention}, please" for mention in FORMS), (40, RESPELLED), LONG, LONG, *CLEAN]
+ROWS = [*enumerate(f"\U0001f600 ask {mention}, please" for mention in FORMS), (40, RESPELLED), (41, RECALLED)]
+ROWS += [LONG, LONG, *CLEAN]
 
 
 def luhn_remainder(number: str) -> int:
@@ -72,6 +79,13 @@ def test_other_spellings_in_other_documents_get_the_same_surrogate(replaced, sur
     assert text == f"Ms {family}, {email}, {phone}, {card}; {family} agreed."
 
 
+def test_a_given_name_alone_still_refers_to_its_person(replaced, surrogates):
+    visitor, doctor = surrogates["Maria Lopez"], surrogates["Dr. Orla T. Quill"]
+    maria, orla = visitor.split()[0], doctor.split()[1]
+    [text] = [row.text for row in replaced if row.doc_id == 41]
+    assert text == f"{maria} waited. {doctor} met {visitor}, and {orla} told {maria} of plan T. Dr and Tx stay."
+
+
 def test_clean_and_odd_rows_stay_as_they_are(replaced):
     assert_same_rows([row[:2] for row in replaced if not row.entities], [(at, text or "") for at, text in CLEAN])
 
