@@ -1,5 +1,6 @@
 """Column expressions for the operators that stay inside the JVM."""
 
+import operator
 import string
 from collections.abc import Callable
 
@@ -12,6 +13,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
 
 
+def first_words(text: Column, words: Column) -> Column:
+    """The text up to the end of that many words, with its white space as it was."""
+    spaced_words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    return F.array_join(F.slice(spaced_words, 1, words.cast("int")), "")
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case, all else unchanged."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -22,15 +29,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """Each number of an array plus all before it.
+def running_sums(numbers: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """Each number of an array plus all before it. ``add`` may be any sum that ignores order, grouping and zeros.
 
     Distances double from step to step, which costs n log n where appending to an array would cost n².
     """
 
     def add_earlier(sums: Column, step: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(sums, lambda own, i: add(own, F.coalesce(F.get(sums, i - distance), F.lit(0))))
 
     def scan(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, add_earlier)
