@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.llm.expressions import ascii_lower
+from reviewmill.llm.expressions import ascii_lower, let, running_sums
 from reviewmill.scale.joins import HotKeys, fair_share, salted_join, with_group_figures
 from reviewmill.scale.scratch import Scratch
 
@@ -95,12 +95,7 @@ def _shape(path: Column) -> Column:
 def _with_merged_branches(leaves: DataFrame, scratch: Scratch) -> DataFrame:
     """The leaves with ``*`` for each segment at which their branch is merged with siblings."""
     segments, figures = F.col("segments"), ("pages", "labelled", "bad")
-
-    def step(segment: Column, depth: Column) -> Column:
-        node = F.xxhash64("host", depth, F.slice(segments, 1, depth))
-        return F.struct(node.alias("node"), segment.alias("segment"), depth.alias("depth"))
-
-    steps = leaves.select("leaf", *figures, F.inline(F.transform(segments, step))).where(F.col("depth") > 0)
+    steps = leaves.select("leaf", *figures, F.inline(_steps(F.col("host"), segments))).where(F.col("depth") > 0)
     branches = scratch.keep(steps.groupBy("node", "segment").agg(*(F.sum(name).alias(name) for name in figures)))
     with_siblings = with_group_figures(
         branches,
@@ -120,6 +115,24 @@ def _with_merged_branches(leaves: DataFrame, scratch: Scratch) -> DataFrame:
     return leaves.join(depths, "leaf", "left").withColumn("segments", starred).drop("depths")
 
 
+def _steps(host: Column, segments: Column) -> Column:
+    """Each segment of a path with its depth and the ``node`` that it branches from. The host is the root.
+
+    A node's key is the running XOR of the hashes above it, so a deep path is not hashed again at every level.
+    """
+
+    def mark(segment: Column, depth: Column) -> Column:
+        return F.xxhash64(depth, F.when(depth == 0, host).otherwise(segment))
+
+    def below(nodes: Column) -> Column:
+        def step(segment: Column, depth: Column) -> Column:
+            return F.struct(F.get(nodes, depth - 1).alias("node"), segment.alias("segment"), depth.alias("depth"))
+
+        return F.transform(segments, step)
+
+    return let(running_sums(F.transform(segments, mark), lambda own, above: own.bitwiseXOR(above)), below)
+
+
 def _differs_from_siblings() -> Column:
     """The two-proportion z-test of a branch's labels against those of the node's other branches."""
     own, others = F.col("labelled"), F.col("node_labelled") - F.col("labelled")

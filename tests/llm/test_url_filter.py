@@ -70,6 +70,13 @@ def test_repeated_rows_null_ids_and_no_pages(spark):
     assert judged(spark, []).collect() == []
 
 
+def test_branches_merge_at_the_end_of_a_very_deep_path(spark):
+    stem = "/a/b" * 25_000
+    labelled = [(f"http://deep{stem}/{end}", True) for end in ("left", "right")] * 5
+    found = judged(spark, [*labelled, (f"http://other{stem}/left", None)]).select("host", "template", "verdict")
+    assert set(found.collect()) == {("deep", f"{stem}/*", "block"), ("other", f"{stem}/left", "allow")}
+
+
 def test_unknown_verdict_is_refused(spark):
     with pytest.raises(ValueError, match="allow or block"):
         judged(spark, [], [Rule("deny", "net", "/")])
