@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewmill.llm.documents import keyed_texts_of
+from reviewmill.llm.expressions import let
 from reviewmill.llm.suffix_sort import sort_suffixes
 from reviewmill.llm.words import GOLDEN, PIECE_BYTES, pieces
 from reviewmill.scale.joins import HotKeys, balanced_join, fair_share, prefilter, split_by_keys
@@ -104,11 +105,12 @@ def _segments(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     fields = ["key", "start", "length", "lead", "stretch"]
     per_text = anchors.groupBy("row_key").agg(F.collect_set(F.struct(*fields)).alias("anchors"))
 
-    def with_data(anchor: Column) -> Column:
-        return anchor.withField("data", F.substring("text", anchor["start"] + 1, anchor["length"]))
+    def cut_from(text: Column) -> Column:
+        return F.transform("anchors", lambda at: at.withField("data", F.substring(text, at["start"] + 1, at["length"])))
 
     joined = prefilter(texts, per_text.select("row_key")).join(per_text, "row_key")
-    return joined.select("row_key", F.inline(F.transform("anchors", with_data))).drop("length")
+    # Spark copies a binary column whenever it is read, so the text is read once for all its anchors.
+    return joined.select("row_key", F.inline(let(F.col("text"), cut_from))).drop("length")
 
 
 def _identified(segments: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def test_passages_copies_periodic_texts_and_odd_rows(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)), brute_force(rows, 400))
 
 
+def test_a_repeat_of_several_megabytes_is_removed_to_the_byte(spark):
+    repeat = random.Random(1).randbytes(1_500_000).hex()
+    found = remove_repeats(documents(spark, [(1, f"<{repeat}>"), (2, f"[[{repeat}]")]))
+    assert_same_rows(found, [(1, 3_000_002, [(1, 3_000_001)], b"<>"), (2, 3_000_003, [(2, 3_000_002)], b"[[]")])
+
+
 @pytest.mark.parametrize("window", [1, 14])
 def test_random_texts_of_two_letters(spark, window):
     draw = random.Random(window)
