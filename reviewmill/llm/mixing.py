@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reviewmill.llm.documents import text_or_empty
-from reviewmill.llm.expressions import running_sums, word_count
-from reviewmill.scale.joins import HotKeys, fair_share
+from reviewmill.llm.expressions import first_words, running_sums, word_count
+from reviewmill.scale.joins import HotKeys, balanced_join, fair_share
 from reviewmill.scale.scratch import materialize
 
 MAX_EPOCHS = 3
@@ -29,11 +29,24 @@ class Mix:
 
     ``draws`` has one row per use of a document, stored in files that are range-sorted by position: doc_id,
     source, epoch (from 0), words, position, first_word (words trained on before it) and row_no.
-    ``sized`` has one row per input row: row_no, doc_id, source, size, source_size and target.
+    ``sized`` has one row per input row: row_no, doc_id, source, size, source_size, target and text_key.
+    ``texts`` has the ``text`` of each text_key; only ``training_texts`` reads it.
     """
 
     draws: DataFrame
     sized: DataFrame
+    texts: DataFrame
+
+    def training_texts(self) -> DataFrame:
+        """The draws with their ``text``, range-sorted into training order and ready to be written as shards.
+
+        A source's last draw is cut after its ``words``. The draws of a much repeated row are spread over tasks.
+        """
+        drawn = materialize(self.draws.join(self.sized.select("row_no", "size", "text_key"), "row_no"))
+        filled = balanced_join(drawn, self.texts, ["text_key"], ["first_word"])
+        text, words = F.col("text"), F.col("words")
+        cut = filled.withColumn("text", F.when(words < F.col("size"), first_words(text, words)).otherwise(text))
+        return cut.select(*self.draws.drop("row_no").columns, "text").orderBy("first_word")
 
     def usage(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, target, taken (words, repeats counted), source, positions."""
@@ -80,12 +93,13 @@ def plan_mix(
     sources = materialize(sources.join(curves, "origin", "left").fillna({"weight": 0.0}))
     targets = sources.withColumn("target", _water_filled(sources, budget_share, max_epochs))
     sized = HotKeys(sources, ["origin"], F.col("docs"), fair_share(rows)).join(queued, targets, ["lot"])
-    sized = sized.withColumn("source", F.col("origin.source"))
+    sized = sized.withColumns({"source": F.col("origin.source"), "text_key": F.struct("doc_id", "lot")})
 
     draws = running_total(_draws(sized, max_epochs), ["position", "source", "start"], "words", "first_word")
     return Mix(
         draws.select("doc_id", "source", "epoch", "words", "position", "first_word", F.col("drawn").alias("row_no")),
-        sized.select("row_no", "doc_id", "source", "size", "source_size", "target"),
+        sized.select("row_no", "doc_id", "source", "size", "source_size", "target", "text_key"),
+        docs.select(F.struct(doc_id, lot).alias("text_key"), text.alias("text")).dropDuplicates(["text_key"]),
     )
 
 

@@ -58,6 +58,25 @@ def test_sources_without_weight_give_nothing_and_repeats_are_spread_evenly(spark
     assert sorted(row.taken for row in usage.collect()) == [0] * 6 + [20, 20, 30, 30]
 
 
+def test_training_texts_come_in_order_with_just_the_words_drawn(spark, as_if_large, many_tasks):
+    rows = [(*row, [None, "b"][number % 2]) for number, row in enumerate(odd_rows())] + [(7, "said again", "b")] * 30
+    schedules = frame(spark, SCHEDULES, [(None, [1.0, 3.0]), ("b", [1.0])])
+    mix = plan_mix(documents(spark, rows, SCHEMA), schedules)
+    stream, trained = mix.training_texts().collect(), 0
+    assert_same_rows([row[:-1] for row in stream], mix.draws.drop("row_no"))
+    for row in stream:
+        assert (row.first_word, row.words) == (trained, len(words_of(row.text)))
+        assert any((text or "").startswith(row.text) for doc_id, text, _ in rows if doc_id == row.doc_id)
+        trained += row.words
+    assert trained == sum(len(words_of(text)) for _, text, _ in rows)
+
+
+@pytest.mark.parametrize(("rows", "expected"), [([(None, " a\nb\tc d ", "s")], [" a\nb\tc d ", " a\nb"]), ([], [])])
+def test_a_last_draw_is_cut_at_a_word_and_keeps_its_white_space(spark, rows, expected):
+    mix = plan_mix(documents(spark, rows, SCHEMA), frame(spark, SCHEDULES, [("s", [1.0])]), budget_share=1.5)
+    assert [row.text for row in mix.training_texts().collect()] == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, "", "a")]], ids=["no_documents", "no_words"])
 def test_nothing_to_mix(spark, rows):
     usage = mix_by_curriculum(documents(spark, rows, SCHEMA))
