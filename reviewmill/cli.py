@@ -12,8 +12,9 @@ from reviewmill.operators.counters import COUNTERS
 from reviewmill.operators.rankings import DEFAULT_LIMIT
 from reviewmill.plans.catalog import named_queries
 from reviewmill.scale.folders import Folder
-from reviewmill.sources.csv_files import arriving_files, read_export
-from reviewmill.sources.datasets import fingerprint
+from reviewmill.sources.csv_files import arriving_files, read_export, split_listing
+from reviewmill.sources.csv_records import reviews_in
+from reviewmill.sources.datasets import fingerprint, list_files
 from reviewmill.storage.layouts import DEFAULT_BUCKETS, DEFAULT_PERIOD, PERIODS
 from reviewmill.storage.warehouse import ALL_TABLES, COLLECTIONS, SERVING_TABLES, Warehouse
 from reviewmill.streaming.reviews import FolderIngest
@@ -118,9 +119,9 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _withdraw(options: argparse.Namespace) -> None:
     """Apply a CSV export of whole days to the review tables, deleting the reviews that those days have lost."""
-    warehouse = _warehouse(options)
-    load_seq = warehouse.begin_load(fingerprint(_spark(), options.source))
-    deletions.apply_whole_days(read_export(_spark(), options.source), warehouse, load_seq)
+    warehouse, listing = _warehouse(options), list_files(_spark(), options.source)
+    load_seq = warehouse.begin_load(fingerprint(listing))
+    deletions.apply_whole_days(reviews_in(split_listing(listing, options.source)), warehouse, load_seq)
 
 
 def _erase(options: argparse.Namespace) -> None:

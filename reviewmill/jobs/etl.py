@@ -53,10 +53,10 @@ def run_etl(
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source_format must be one of {', '.join(SOURCE_FORMATS)}, not {source_format!r}")
-    warehouse = Warehouse(spark, output, buckets, period)
-    load_seq = warehouse.begin_load(datasets.fingerprint(spark, source))
+    warehouse, listing = Warehouse(spark, output, buckets, period), datasets.list_files(spark, source)
+    load_seq = warehouse.begin_load(datasets.fingerprint(listing))
     if source_format == "csv":
-        load_files(csv_files.split_folder(spark, source), warehouse, load_seq, tables)
+        load_files(csv_files.split_listing(listing, source), warehouse, load_seq, tables)
     elif source_format == "deliveries":
         files = datasets.read_as(spark, source, "review_files").select("file_name", "content")
         load_files(csv_records.split_files(files), warehouse, load_seq, tables)

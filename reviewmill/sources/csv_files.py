@@ -3,7 +3,7 @@
 Spark's CSV source does not fit these deliveries. It binds all files by the positions in one header,
 while their column order differs. With line breaks in review texts it reads each file in a single
 task, and it either alters CRLF inside a text or misreads files whose line ends differ. So files are
-read with the text source and split by column expressions, small ones whole and large ones in blocks.
+read as plain text and split by column expressions, small ones whole and large ones in blocks.
 """
 
 import re
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reviewmill.columns import EXPORT_SCHEMA, REVIEW_COLUMNS
 from reviewmill.sources.csv_blocks import split_lines
 from reviewmill.sources.csv_records import reviews_in, split_files
+from reviewmill.sources.datasets import list_files
 
 # A file up to this size is split within one task, without a shuffle.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -29,11 +30,21 @@ def read_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def split_folder(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The records of a CSV file or of all files below a folder, with their ``file_name``."""
+    return split_listing(list_files(spark, path), path)
+
+
+def split_listing(files: DataFrame, path: str | list[str]) -> DataFrame:
+    """The records, with their ``file_name``, of the CSV files that ``list_files`` found at a path.
+
+    The path is listed a second time only if it holds a large or compressed file, which is read by line.
+    """
     is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | F.col("_metadata.file_name").rlike(_COMPRESSED)
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    large_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    records = split_files(small_files.select("_metadata.file_path", "value").toDF("file_name", "content"))
-    return records if large_lines.isEmpty() else records.unionByName(split_lines(large_lines))
+    small_files = files.where(~is_large).select("_metadata.file_path", F.col("content").cast("string"))
+    records = split_files(small_files.toDF("file_name", "content"))
+    if files.where(is_large).isEmpty():
+        return records
+    lines = files.sparkSession.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return records.unionByName(split_lines(lines.where(is_large)))
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -41,7 +41,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of all files below a path. None is opened."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All files below a path, listed once however often the result is used. Only reading ``content`` opens them."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+
+
+def fingerprint(files: DataFrame) -> str:
+    """A digest of the names, sizes and modification times in a result of ``list_files``."""
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.sources import csv_files, csv_records
-from reviewmill.sources.datasets import read_dataset
+from reviewmill.sources.datasets import fingerprint, list_files, read_dataset
 from tests.compare import assert_same_rows
 from tests.rows import csv_text, export_of, raw
 
@@ -72,6 +72,24 @@ def test_compressed_files_beside_plain_ones(spark, tmp_path):
     assert_same_rows(read(spark, tmp_path), rows)
 
 
+def test_small_files_are_fingerprinted_and_read_from_one_listing(spark, tmp_path):
+    (tmp_path / "early.csv").write_text(csv_text([raw("R1")]))
+    listing = list_files(spark, str(tmp_path))
+    digest = fingerprint(listing)
+    (tmp_path / "late.csv").write_text(csv_text([raw("R2")]))
+    records = csv_files.split_listing(listing, str(tmp_path))
+    assert_same_rows(csv_records.reviews_in(records).drop("file_name"), [raw("R1")])
+    assert digest == fingerprint(listing) != fingerprint(list_files(spark, str(tmp_path)))
+
+
+def test_a_large_file_beside_small_ones_is_never_loaded_whole(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 500)
+    configure({"spark.sql.sources.binaryFile.maxLength": "500"})
+    (tmp_path / "small.csv").write_text(csv_text([raw()]))
+    (tmp_path / "large.csv").write_text(csv_text([raw()] * 99))
+    assert_same_rows(read(spark, tmp_path), [raw()] * 100)
+
+
 def test_written_export_reads_back_unchanged(spark, tmp_path):
     rows = garbled_rows(300, seed=3) + [(None,) * 7, raw(body='"' * 50_000)]
     csv_files.write_export(export_of(spark, *rows), str(tmp_path / "export"))

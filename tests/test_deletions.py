@@ -23,6 +23,16 @@ def test_only_reviews_absent_from_the_export_of_their_day_are_deleted(spark, tmp
         assert_same_rows(by_customer.select("review_id", "load_seq"), [*untouched, ("moved", 0)])
 
 
+def test_withdraw_command_applies_a_csv_export(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    warehouse = Warehouse(spark, root)
+    load_export(export_of(spark, raw("stays"), raw("gone")), warehouse, warehouse.begin_load("first"), REVIEW_TABLES)
+    (tmp_path / "day.csv").write_text(csv_text([raw("stays")]))
+    cli.main(["withdraw", str(tmp_path / "day.csv"), root])
+    for name in REVIEW_TABLES:
+        assert_same_rows(warehouse.tables[name].read().select("review_id", "load_seq"), [("stays", 1)])
+
+
 def test_erasure_corrects_product_figures_and_leaves_no_old_version(spark, tmp_path, capsys):
     export = [raw("R1", "A", "1"), raw("R1", "A", " 07"), raw("R2", "B", "7", "1"), raw("R3", "A", None, "2")]
     (tmp_path / "export.csv").write_text(csv_text(export))
