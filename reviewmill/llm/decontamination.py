@@ -1,9 +1,9 @@
 """Finding copies of benchmark items in training documents, also edited ones, by seed and extend.
 
-1. One pass counts how often each trigram of the benchmark occurs in the corpus.
-2. An item's rare trigrams become its seeds.
-3. A second pass cuts out the passages around seeds. They are joined to the items by those seeds.
-4. Smith-Waterman alignment scores each pair of passage and item.
+1. Every trigram of an item is a seed. None is left out for being frequent, as those of a much-copied item are.
+2. One pass over the corpus cuts out the passages around seeds.
+3. Each distinct passage is paired once with every item whose seed it holds. Frequent seeds are salted.
+4. Smith-Waterman alignment scores each pair, and a match counts for all documents with that passage.
 
 Words are compared in lower case and without punctuation. Only a Bloom filter of bounded size is
 broadcast, so the benchmark may be of any size, and only the passages are shuffled, not the corpus.
@@ -16,14 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewmill.llm.alignment import MATCH, align
 from reviewmill.llm.documents import keyed_texts_of, without
 from reviewmill.llm.words import extend_grams, hash_strings, pieces, split_words
-from reviewmill.scale.joins import balanced_join, salted_join
+from reviewmill.scale.joins import balanced_join
 from reviewmill.scale.scratch import Scratch, materialize
 
 MIN_SIMILARITY = 0.5
@@ -32,9 +32,6 @@ SEED_WORDS = 3
 MIN_MATCH_WORDS = 8
 # Similarity is measured against the item's length, but a match worth this many words is a full copy of any item.
 FULL_MATCH_WORDS = 100
-# A trigram is rare up to this share of the corpus's trigrams or this count, beyond what copies of its item explain.
-RARE_SHARE = 1e-6
-RARE_COUNT = 20
 # A passage is a tile of this many words that holds a seed, with the tile before and the tile after it.
 TILE_WORDS = 128
 # The Bloom filter has at most 2^22 words of 64 bits.
@@ -46,7 +43,7 @@ _PASSAGE = pa.schema(
     {"row_key": pa.binary(), "first_word": pa.int64(), "passage": pa.binary(), "grams": pa.list_(pa.int64())}
 )
 _MATCH = pa.schema(
-    {"row_key": pa.binary(), "item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
+    {"digest": pa.binary(), "item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 
 
@@ -93,59 +90,25 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float) -> Da
     scratch, texts = Scratch(docs.sparkSession), keyed_texts_of(docs)
     items = keyed_texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).distinct()
     items = scratch.keep(items.mapInArrow(_hash_items, _ITEM))
-    item_grams = items.select("item_key", F.size("grams").alias("size"), F.posexplode("grams").alias("place", "gram"))
-    seeds = scratch.keep(_rare_seeds(item_grams, *_corpus_counts(texts, item_grams)))
-    passages = scratch.keep(_passages(texts, seeds).withColumn("passage_no", F.monotonically_increasing_id()))
+    seeds = items.select("item_key", F.explode(F.array_distinct("grams")).alias("gram"))
+    passages = scratch.keep(_passages(texts, seeds).withColumn("digest", F.unhex(F.md5("passage"))))
 
-    hits = passages.select("passage_no", F.explode("grams").alias("gram"))
-    pairs = scratch.keep(balanced_join(hits, seeds, ["gram"], ["passage_no"]).drop("gram").distinct())
-    candidates = balanced_join(pairs, items.drop("grams"), ["item_key"], ["passage_no"]).join(passages, "passage_no")
+    hits = scratch.keep(passages.select("digest", F.explode("grams").alias("gram")).distinct())
+    pairs = scratch.keep(balanced_join(hits, seeds, ["gram"], ["digest"]).drop("gram").distinct())
+    distinct_passages = passages.select("digest", "passage").dropDuplicates(["digest"])
+    candidates = balanced_join(pairs, items.drop("grams"), ["item_key"], ["digest"]).join(distinct_passages, "digest")
 
     def align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scored = (_scored(pair, min_similarity) for pair in batch.to_pylist())
             yield pa.RecordBatch.from_pylist([match for match in scored if match], _MATCH)
 
-    pair_columns = ["row_key", "first_word", "passage", "item_id", "item"]
-    return candidates.select(pair_columns).mapInArrow(align_pairs, from_arrow_schema(_MATCH))
-
-
-def _corpus_counts(texts: DataFrame, item_grams: DataFrame) -> tuple[DataFrame, int]:
-    """The ``occurrences`` of the benchmark's trigrams, and of a few others, and the corpus's number of trigrams."""
-    sieve = _broadcast_sieve(item_grams)
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            grams = _hashed(piece["text"]).grams
-            found, counts = np.unique(grams[_sifted(grams, sieve.value)].view(np.int64), return_counts=True)
-            # The null trigram stands for all.
-            with_total = pa.array([None, *found.tolist()], pa.int64())
-            yield pa.record_batch({"gram": with_total, "count": np.append(len(grams), counts)})
-
-    partial = texts.select("text").mapInArrow(count_grams, "gram bigint, count bigint")
-    counts = materialize(partial.groupBy("gram").agg(F.sum("count").alias("occurrences")))
-    return counts, counts.agg(F.max("occurrences")).first()[0] or 0
-
-
-def _rare_seeds(item_grams: DataFrame, counts: DataFrame, corpus_grams: int) -> DataFrame:
-    """Each item's rare trigrams, and the rarest one of each run of ``MIN_MATCH_WORDS`` words.
-
-    A trigram's cost is the number of pairs that it would join. It is held against the item's cheapest, so an
-    item keeps its seeds however often it has leaked.
-    """
-    holders = item_grams.groupBy("gram").count().join(counts, "gram", "left")
-    costs = holders.select("gram", (F.col("count").cast("double") * F.coalesce("occurrences", F.lit(0))).alias("cost"))
-    of_item, run = Window.partitionBy("item_key"), MIN_MATCH_WORDS - SEED_WORDS + 1
-    rated = salted_join(item_grams, costs, ["gram"], ["item_key"]).withColumns(
-        {
-            "lowest_cost": F.min("cost").over(of_item),
-            "rarest": F.min(F.struct("cost", "gram")).over(of_item.orderBy("place").rowsBetween(0, run - 1)),
-        }
-    )
-    is_rare = F.col("cost") <= 2 * F.col("lowest_cost") + max(RARE_COUNT, RARE_SHARE * corpus_grams)
-    starts_run = (F.col("place") == 0) | (F.col("place") + run <= F.col("size"))
-    chosen = F.array(F.when(is_rare, F.col("gram")), F.when(starts_run, F.col("rarest.gram")))
-    return rated.select("item_key", F.explode(F.array_compact(chosen)).alias("gram")).distinct()
+    pair_columns = ["digest", "passage", "item_id", "item"]
+    aligned = candidates.select(pair_columns).mapInArrow(align_pairs, from_arrow_schema(_MATCH))
+    places = passages.select("digest", "row_key", "first_word")
+    placed = balanced_join(places, scratch.keep(aligned), ["digest"], ["row_key", "first_word"])
+    span = ((F.col("first_word") + F.col(edge)).alias(edge) for edge in ("start", "end"))
+    return placed.select("row_key", "item_id", "similarity", *span)
 
 
 def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -181,8 +144,7 @@ def _scored(pair: dict, min_similarity: float) -> dict | None:
     found = align(item, passage, max(min_similarity * full_points, MATCH * min(len(item), MIN_MATCH_WORDS)))
     if found is None:
         return None
-    span = {"start": pair["first_word"] + found.start, "end": pair["first_word"] + found.end}
-    return pair | span | {"similarity": min(found.points / full_points, 1.0)}
+    return pair | {"similarity": min(found.points / full_points, 1.0), "start": found.start, "end": found.end}
 
 
 def _hashed(texts: pa.Array) -> _Hashed:

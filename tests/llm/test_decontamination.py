@@ -62,6 +62,22 @@ def test_leaks_at_the_end_of_a_long_text_in_repeated_rows_and_under_a_null_id(sp
     assert_same_rows(found.select("doc_id", "matches.item_id"), expected)
 
 
+@pytest.mark.parametrize("verbatim", [[], [(5000, ITEMS[10])]], ids=["alone", "beside_a_verbatim_copy"])
+def test_an_edited_copy_is_found_however_many_documents_share_it(spark, benchmark, verbatim):
+    copy, stray_seed = edited(ITEMS[10], 5, "other"), " ".join(ITEMS[11].split()[20:23])
+    rows = [(number, f"{prose(1000 + number, 10)} {copy}" if number % 2 else copy) for number in range(2000)]
+    rows += [(2000, f"{stray_seed} {copy}"), *verbatim]
+    found = find_contamination(documents(spark, rows), benchmark).where("contaminated").collect()
+    assert len(found) == len(rows)
+    assert {(row.item_id, row.similarity) for row in found if row.doc_id <= 2000} == {(10, 0.7)}
+
+
+def test_equal_passages_keep_their_own_positions(spark, benchmark):
+    text = embedded(ITEMS[12], 1)
+    found = find_contamination(documents(spark, [(1, text), (2, f"{prose(78, 256)} {text}")]), benchmark)
+    assert {row.doc_id: row.matches for row in found.collect()} == {1: [(12, 1.0, 250, 290)], 2: [(12, 1.0, 506, 546)]}
+
+
 def test_dropping_keeps_the_clean_rows_whole(spark, benchmark):
     docs = documents(spark, ROWS)
     assert_same_rows(drop_contaminated(docs, benchmark), documents(spark, ROWS[len(LEAKS) :]))
