@@ -30,6 +30,8 @@ MIN_SIMILARITY = 0.5
 SEED_WORDS = 3
 # A match must be worth this many equal words, or the whole of a shorter item. Any such run holds a seed.
 MIN_MATCH_WORDS = 8
+# A match worth this many equal words counts whatever its similarity, so long items cannot leak in parts.
+SUFFICIENT_MATCH_WORDS = 13
 # Similarity is measured against the item's length, but a match worth this many words is a full copy of any item.
 FULL_MATCH_WORDS = 100
 # A passage is a tile of this many words that holds a seed, with the tile before and the tile after it.
@@ -61,7 +63,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_similarity: fl
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. ``matches`` lists each copied item once, as (item_id,
     similarity, start, end), with positions in words. It is ordered by falling similarity, then item_id.
-    Similarity is 1 for a whole copy, and 0.5 for half an item or for all of it with every third word replaced.
+    Similarity is 1 for a whole copy, 0.5 for half an item and about 0.6 with every fourth word replaced. A match
+    counts from ``min_similarity`` on, and below that if it is worth ``SUFFICIENT_MATCH_WORDS`` equal words.
+    A copy must keep three words in a row somewhere: one with every third word replaced has no seed and is not found.
 
     Null texts and those of under three words match nothing, on either side. Texts of any length are searched
     whole. Repeated rows and null ids are judged like any other, and an empty benchmark contaminates nothing.
@@ -141,7 +145,8 @@ def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
 def _scored(pair: dict, min_similarity: float) -> dict | None:
     item, passage = np.frombuffer(pair["item"], np.uint64), np.frombuffer(pair["passage"], np.uint64)
     full_points = MATCH * min(len(item), FULL_MATCH_WORDS)
-    found = align(item, passage, max(min_similarity * full_points, MATCH * min(len(item), MIN_MATCH_WORDS)))
+    enough_points = min(min_similarity * full_points, MATCH * SUFFICIENT_MATCH_WORDS)
+    found = align(item, passage, max(enough_points, MATCH * min(len(item), MIN_MATCH_WORDS)))
     if found is None:
         return None
     return pair | {"similarity": min(found.points / full_points, 1.0), "start": found.start, "end": found.end}

@@ -78,6 +78,13 @@ def test_equal_passages_keep_their_own_positions(spark, benchmark):
     assert {row.doc_id: row.matches for row in found.collect()} == {1: [(12, 1.0, 250, 290)], 2: [(12, 1.0, 506, 546)]}
 
 
+def test_thirteen_words_mark_a_document_whatever_the_length_of_the_item(spark, benchmark):
+    excerpts = [(6, 13), (30, 13), (30, 49), (30, 12)]
+    texts = [embedded(" ".join(ITEMS[item_id].split()[10 : 10 + words]), words) for item_id, words in excerpts]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark).orderBy("doc_id").collect()
+    assert [row[1:4] for row in found] == [(True, 6, 0.325), (True, 30, 0.13), (True, 30, 0.49), (False, None, 0.0)]
+
+
 def test_dropping_keeps_the_clean_rows_whole(spark, benchmark):
     docs = documents(spark, ROWS)
     assert_same_rows(drop_contaminated(docs, benchmark), documents(spark, ROWS[len(LEAKS) :]))
