@@ -3,6 +3,7 @@
 1. Numbers and ids in a path become typed wildcards. Paths that are then equal form one leaf of the host's tree.
 2. At every node, branches are merged into the wildcard ``*`` if they are among many small ones, or if their
    labels show them to be like their siblings. A branch whose labels differ significantly stays apart.
+   Merging a level joins the subtrees below it, so this is repeated until no segment changes.
 3. A template is rejected if its share of bad labels, smoothed towards the host's, is high enough.
 
 So a few labelled pages decide about all URLs of their template. Everything runs inside the JVM, and no step
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.expressions import ascii_lower, let, running_sums
+from reviewmill.scale.fixpoint import until_stable
 from reviewmill.scale.joins import HotKeys, fair_share, salted_join, with_group_figures
 from reviewmill.scale.scratch import Scratch
 
@@ -28,8 +30,6 @@ MIN_VARIANTS = 10
 MIN_LABELS = 5
 # The square of the z-score from which a branch differs from its siblings, at the 5% level.
 SIGNIFICANT = 3.84
-# Merging a level joins the subtrees below it, so each further pass can generalise one more nested level.
-PASSES = 2
 # Words typical of gambling, pharmacy, adult and link-farm spam.
 SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "payday", "pills", "porn", "spam", "viagra", "xxx")
 
@@ -47,7 +47,7 @@ class Rule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), min_purity: float = MIN_PURITY, passes: int = PASSES
+    pages: DataFrame, is_bad: Column, rules: Sequence[Rule] = (), min_purity: float = MIN_PURITY
 ) -> DataFrame:
     """Per row of ``page_id`` and ``url``: page_id, host, path, rule, verdict, template and purity.
 
@@ -69,9 +69,8 @@ def judge_urls(
     leaves = urls.groupBy("leaf", "host", F.split("shape", "/").alias("segments")).agg(
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
-    leaves = scratch.keep(leaves)
-    for _ in range(passes):
-        leaves = scratch.keep(_with_merged_branches(leaves, scratch))
+    wildcards = F.sum(F.size(F.filter("segments", lambda segment: segment == "*")))
+    leaves = until_stable(leaves, lambda tree: _with_merged_branches(tree, scratch), wildcards)
     large_leaves = HotKeys(leaves, ["leaf"], F.col("pages"), fair_share(urls))
     rated = large_leaves.join(urls, _purities(leaves), ["page_id", "path"])
 
@@ -96,7 +95,7 @@ def _with_merged_branches(leaves: DataFrame, scratch: Scratch) -> DataFrame:
     """The leaves with ``*`` for each segment at which their branch is merged with siblings."""
     segments, figures = F.col("segments"), ("pages", "labelled", "bad")
     steps = leaves.select("leaf", *figures, F.inline(_steps(F.col("host"), segments))).where(F.col("depth") > 0)
-    branches = scratch.keep(steps.groupBy("node", "segment").agg(*(F.sum(name).alias(name) for name in figures)))
+    branches = scratch.advance(steps.groupBy("node", "segment").agg(*(F.sum(name).alias(name) for name in figures)))
     with_siblings = with_group_figures(
         branches,
         ["node"],

@@ -64,6 +64,17 @@ def test_templates_carry_labels_to_unlabelled_urls(spark, as_if_large):
     assert len(rows) == len(expected) + len(labelled) and not re.search("Python|InArrow", plan_of(found))
 
 
+@pytest.mark.parametrize("levels", [3, 5])
+def test_all_nested_variable_levels_are_merged(spark, levels):
+    paths = ("/".join(invented_word(100 * level + number) for level in range(levels)) for number in range(31))
+    unseen, *spam = (f"http://forum/user/{path}" for path in paths)
+    news = [(f"http://forum/news/{number}", False) for number in range(30)]
+    found = judged(spark, [(unseen, None), *((url, True) for url in spam), *news]).collect()
+    assert sum(row.verdict == "block" for row in found) == 31
+    expected = {("/user" + "/*" * levels, "block"), ("/news/{n}", "allow")}
+    assert {(row.template, row.verdict) for row in found} == expected
+
+
 def test_repeated_rows_null_ids_and_no_pages(spark):
     rows = [(None, "http://a/1", True)] * 9
     assert [row.verdict for row in judge_urls(documents(spark, rows, PAGES), F.col("bad")).collect()] == ["block"] * 9
