@@ -3,6 +3,9 @@
 The lexicon is learned from all labelled texts, so it fits their languages. The features of a training text
 come from a lexicon that was learned without its fold. Otherwise its own rare words would give its label
 away, and the trees would trust the lexicon more than new texts warrant.
+
+The lexicon may be of any size. Its strongest terms travel with each task; any others are stored and joined
+to the texts that use them. Scores do not depend on which way a term takes.
 """
 
 from collections.abc import Iterator
@@ -14,34 +17,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.llm.boosting import CalibratedTrees, fit_calibrated
-from reviewmill.llm.documents import keyed_texts_of, text_or_empty
+from reviewmill.llm.documents import keyed_texts_of, row_key, text_or_empty
 from reviewmill.llm.toxicity_features import FEATURES, STRENGTHS, Lexicon, dense_features, read
 from reviewmill.llm.words import piece_slices, pieces
-from reviewmill.scale.joins import prefilter
-from reviewmill.scale.scratch import Scratch
+from reviewmill.scale.joins import balanced_join, prefilter
+from reviewmill.scale.scratch import Scratch, materialize
 
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 30_000
+# So many terms of the lexicon travel with a task.
 MAX_TERMS = 20_000
 FOLDS = 5
 
+# A term's strength without each fold, and last with all folds.
+_STRENGTH_COLUMNS = [f"strength_{left_out}" for left_out in range(FOLDS + 1)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of at most ``MAX_TERMS`` terms and the calibrated trees; small enough to travel with a task."""
+    """The strongest terms and the calibrated trees, which travel with a task, and a table of any other terms.
+
+    That table stays readable until the ``scratch_scope`` of the training or the application ends.
+    """
 
     lexicon: Lexicon
     trees: CalibratedTrees
+    other_terms: DataFrame | None = None
 
-    def score(self) -> Column:
-        """The probability that a row's ``text`` is toxic. Null is scored as empty, and any length whole."""
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` as a struct, and as ``score`` the probability that its ``text`` is toxic.
+
+        Null is scored as empty, and any length whole.
+        """
+        lexicon, trees = self.lexicon, self.trees
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            rows = [dense_features(texts[part], self.lexicon) for part in piece_slices(texts)]
-            return pa.array(self.trees.probabilities(np.vstack([np.zeros((0, len(FEATURES))), *rows])))
+        def toxicity(texts: pa.Array, joined: pa.Array) -> pa.Array:
+            rows = [dense_features(texts[part], _widened(lexicon, joined[part], FOLDS)) for part in piece_slices(texts)]
+            return pa.array(trees.probabilities(np.vstack([np.zeros((0, len(FEATURES))), *rows])))
 
-        return toxicity(text_or_empty())
+        texts = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"), text_or_empty().alias("text"))
+        return _with_joined_terms(texts, self.other_terms).select("row", toxicity("text", "joined").alias("score"))
 
 
 def train_toxicity(
@@ -49,8 +65,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by doc_id as ``toxic`` (1) or not (0).
 
-    The lexicon takes the ``max_terms`` strongest terms of all labelled texts. The trees and their calibration
-    are fitted on a sample of at most ``max_training_rows`` of them, chosen by a hash of the text.
+    The lexicon takes every telling term of all labelled texts; those beyond the ``max_terms`` strongest are
+    joined. The trees and their calibration are fitted on a sample of at most ``max_training_rows`` texts,
+    chosen by a hash of the text.
 
     Labels with a null are ignored. Copies of a text count once, as toxic if half of their labels say so; a label
     does not weigh more because its document's row is repeated.
@@ -58,24 +75,25 @@ def train_toxicity(
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = _examples(docs, labels, scratch)
-        lexicons = _learn_lexicons(examples, max_terms)
-        sample = _featured_sample(examples, lexicons, max_training_rows)
+        lexicons, other_terms = _split_lexicons(scratch.keep(_learn_terms(examples)), max_terms)
+        sample = _featured_sample(examples, lexicons, other_terms, max_training_rows)
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return ToxicityModel(lexicons[FOLDS], fit_calibrated(rows, sample["toxic"].to_numpy(), sample["fold"].to_numpy()))
+    trees = fit_calibrated(rows, sample["toxic"].to_numpy(), sample["fold"].to_numpy())
+    return ToxicityModel(lexicons[FOLDS], trees, other_terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and ``score`` for each input row, also for repeated rows and null ids."""
-    return docs.select(F.col("doc_id").cast("bigint"), model.score().alias("score"))
+    return model.scored(docs).select(F.col("row.doc_id").cast("bigint").alias("doc_id"), "score")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns. Nothing is shuffled."""
-    return docs.where(model.score() < threshold)
+    """The rows that score below the threshold, with all their columns. Only ``other_terms`` cause a shuffle."""
+    return model.scored(docs).where(F.col("score") < threshold).select("row.*")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each labelled text once, with ``toxic``, a ``lot`` from 0 to 1 and a ``fold``."""
+    """Each labelled text once, with its ``row_key``, ``toxic``, a ``lot`` from 0 to 1 and a ``fold``."""
     texts = keyed_texts_of(docs)
     marks = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("double")).dropna()
     # Both sides are reduced first, so the repeats of a row never pair up with the repeats of its label.
@@ -87,38 +105,77 @@ def _examples(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame
     verdicts = scratch.keep(verdicts)
     lot, fold = F.shiftrightunsigned("digest", 11) / 2**53, F.pmod("digest", F.lit(FOLDS))
     examples = prefilter(texts, verdicts.select("row_key")).dropDuplicates(["row_key"]).join(verdicts, "row_key")
-    return scratch.keep(examples.select("text", "toxic", lot.alias("lot"), fold.alias("fold")))
+    return scratch.keep(examples.select("row_key", "text", "toxic", lot.alias("lot"), fold.alias("fold")))
+
 
+def _term_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each kind of term, the distinct terms and the numbers of term and text, once for each text that uses one."""
+    reading = read(texts)
+    for terms in reading.terms():
+        encoded = terms.dictionary_encode(null_encoding="encode")
+        term_of_word = encoded.indices.to_numpy().astype(np.int64)[reading.codes]
+        uses = np.sort(term_of_word * len(texts) + reading.words.owner)
+        yield encoded.dictionary, *np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
 
-def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
-    """One lexicon without each fold, and last the one from all folds."""
+
+def _learn_terms(examples: DataFrame) -> DataFrame:
+    """Every term with its strengths, if one of them is high enough to count in a feature."""
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            reading = read(piece["text"])
             cell_of_text = piece["toxic"].to_numpy() * FOLDS + piece["fold"].to_numpy()
-            for terms in reading.terms():
-                encoded = terms.dictionary_encode(null_encoding="encode")
-                term_of_word = encoded.indices.to_numpy().astype(np.int64)[reading.codes]
-                uses = np.sort(term_of_word * len(piece) + reading.words.owner)
-                term_no, text_no = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(piece))
-                size = len(encoded.dictionary)
+            for terms, term_no, text_no in _term_uses(piece["text"]):
+                size = len(terms)
                 counts = np.bincount(cell_of_text[text_no] * size + term_no, minlength=len(cells) * size)
-                yield pa.record_batch([encoded.dictionary, *counts.reshape(len(cells), size)], ["term", *cells])
+                yield pa.record_batch([terms, *counts.reshape(len(cells), size)], ["term", *cells])
 
     def strength_without(left_out: int) -> Column:
         folds = [fold for fold in range(FOLDS) if fold != left_out]
         toxic, clean = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("toxic", "clean"))
-        return _lowest_likely_share(toxic, clean).alias(f"strength_{left_out}")
+        return _lowest_likely_share(toxic, clean).alias(_STRENGTH_COLUMNS[left_out])
 
     partial = examples.mapInArrow(count_terms, ", ".join(["term string", *(f"{cell} bigint" for cell in cells)]))
     counts = partial.dropna().groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
     rated = counts.select("term", *map(strength_without, range(FOLDS + 1)))
-    strongest = F.greatest(*rated.columns[1:])
-    kept = rated.where(strongest >= STRENGTHS[0]).orderBy(strongest.desc(), "term").limit(max_terms).toArrow()
-    terms = kept["term"].combine_chunks()
-    return [Lexicon(terms, strengths.to_numpy()) for strengths in kept.columns[1:]]
+    return rated.where(F.greatest(*_STRENGTH_COLUMNS) >= STRENGTHS[0])
+
+
+def _split_lexicons(terms: DataFrame, max_terms: int) -> tuple[list[Lexicon], DataFrame | None]:
+    """The strongest terms as one lexicon without each fold and one from all folds, and the other terms, if any."""
+    strongest = terms.orderBy(F.greatest(*_STRENGTH_COLUMNS).desc(), "term").limit(max_terms)
+    carried = strongest.toArrow()
+    names = carried["term"].combine_chunks()
+    lexicons = [Lexicon(names, carried[column].to_numpy()) for column in _STRENGTH_COLUMNS]
+    if terms.count() <= max_terms:
+        return lexicons, None
+    return lexicons, materialize(terms.join(F.broadcast(strongest.select("term")), "term", "left_anti"))
+
+
+def _with_joined_terms(texts: DataFrame, terms: DataFrame | None) -> DataFrame:
+    """Rows of ``row_key`` and ``text`` with ``joined``: those of the stored terms that the text uses, or null."""
+    if terms is None:
+        fields = ", ".join(f"{column}: double" for column in _STRENGTH_COLUMNS)
+        return texts.withColumn("joined", F.lit(None).cast(f"array<struct<term: string, {fields}>>"))
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            for used, term_no, text_no in _term_uses(piece["text"]):
+                yield pa.record_batch({"row_key": piece["row_key"].take(text_no), "term": used.take(term_no)})
+
+    scratch = Scratch(texts.sparkSession)
+    uses = texts.select("row_key", "text").mapInArrow(list_terms, "row_key binary, term string").dropna()
+    uses = scratch.advance(prefilter(uses, terms.select("term")).distinct())
+    rated = balanced_join(uses, terms, ["term"], ["row_key"])
+    per_text = rated.groupBy("row_key").agg(F.collect_list(F.struct("term", *_STRENGTH_COLUMNS)).alias("joined"))
+    return texts.join(scratch.advance(per_text), "row_key", "left")
+
+
+def _widened(lexicon: Lexicon, joined: pa.Array, left_out: int) -> Lexicon:
+    """The lexicon together with the terms that were joined to some texts."""
+    entries = joined.flatten()
+    terms = pa.concat_arrays([lexicon.terms, entries.field("term").cast(lexicon.terms.type)])
+    return Lexicon(terms, np.append(lexicon.strengths, entries.field(_STRENGTH_COLUMNS[left_out]).to_numpy()))
 
 
 def _lowest_likely_share(hits: Column, misses: Column) -> Column:
@@ -126,14 +183,16 @@ def _lowest_likely_share(hits: Column, misses: Column) -> Column:
     return (hits + 2 - 2 * F.sqrt(hits / F.greatest(hits + misses, F.lit(1)) * misses + 1)) / (hits + misses + 4)
 
 
-def _featured_sample(examples: DataFrame, lexicons: list[Lexicon], max_rows: int) -> pa.Table:
+def _featured_sample(
+    examples: DataFrame, lexicons: list[Lexicon], other_terms: DataFrame | None, max_rows: int
+) -> pa.Table:
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fold in range(FOLDS):
                 for piece in pieces([batch.filter(batch["fold"].to_numpy() == fold)]):
-                    features = dense_features(piece["text"], lexicons[fold])
-                    yield piece.drop_columns("text").append_column("features", pa.array(features.tolist()))
+                    features = dense_features(piece["text"], _widened(lexicons[fold], piece["joined"], fold))
+                    yield piece.select(["toxic", "lot", "fold"]).append_column("features", pa.array(features.tolist()))
 
-    drawn = examples.where(F.col("lot") <= max_rows / max(examples.count(), 1))
+    drawn = _with_joined_terms(examples.where(F.col("lot") <= max_rows / max(examples.count(), 1)), other_terms)
     featured = drawn.mapInArrow(featurise, "toxic int, lot double, fold bigint, features array<double>")
     return featured.orderBy("lot").limit(max_rows).toArrow()

@@ -45,6 +45,16 @@ def test_dropping_sees_through_disguises_and_keeps_clean_rows_whole(spark, model
     assert_same_rows(drop_toxic(documents(spark, [disguised, *odd_rows()]), model), documents(spark, odd_rows()))
 
 
+@pytest.mark.parametrize("max_terms", [0, 2])
+def test_scores_do_not_depend_on_how_many_terms_travel_with_a_task(spark, max_terms):
+    docs, labels = documents(spark, ROWS), frame(spark, LABELS, [(at, int(at % 5 == 0)) for at in range(300)])
+    carried, joined = train_toxicity(docs, labels), train_toxicity(docs, labels, max_terms=max_terms)
+    kept = drop_toxic(docs, joined).collect()
+    assert len(ROWS) - len(kept) == 80
+    assert_same_rows(kept, drop_toxic(docs, carried).collect())
+    assert_same_rows(score_toxicity(docs, joined), score_toxicity(docs, carried))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]], ids=["no_labels", "none_toxic"])
 def test_nothing_is_toxic_without_toxic_examples(spark, labels):
     docs = documents(spark, ROWS[:10])
