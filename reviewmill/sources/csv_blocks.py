@@ -4,10 +4,20 @@ Review texts hold line breaks, and a task that starts in the middle of a file ca
 a quoted field. So each line is judged for both cases: does it end inside a quoted field if it began outside,
 and if it began inside? These answers are composed along each block and then, from one summary per block,
 along the file. That tells every line its true state and the number of its record.
+
+A task reads a block's lines in order, so it follows them batch by batch and never holds or sorts a block.
+What is broadcast has one row per block, like Spark's own list of the splits to read.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmill.functions import csv_text
 from reviewmill.scale.scratch import materialize
@@ -15,17 +25,24 @@ from reviewmill.sources.csv_records import bind_fields, with_header_layout
 
 _BLOCK = ["file_name", "block"]
 _STARTS = ("from_outside", "from_inside")
+# For each start of its block: whether a line begins and ends inside a quote, and the records that end before it.
+_TRACES = {
+    f"{trace}_{start}": kind
+    for trace, kind in {"continued": "boolean", "continues": "boolean", "ended": "bigint"}.items()
+    for start in _STARTS
+}
 
 
 def split_lines(text: DataFrame) -> DataFrame:
     """The records, as ``csv_records`` describes them, of files that Spark's text source reads by line."""
-    lines = _placed(text).repartition(*_BLOCK)
+    lines = _placed(text)
     blocks = materialize(_block_summaries(lines))
     header_lines = _numbered(lines, blocks.where(F.col("records_before") <= F.col("header_no"))).where("is_header")
-    headers = with_header_layout(_records(header_lines).select("file_name", F.col("record").alias("header")))
+    header_records = _records(header_lines.withColumn("whole", F.lit(False)))
+    headers = with_header_layout(header_records.select("file_name", F.col("record").alias("header")))
 
     # A file that ends inside a quote has only its header, so the open field is never gathered.
-    described = blocks.join(headers, "file_name", "left")
+    described = materialize(blocks.join(headers, "file_name", "left"))
     numbered = _numbered(lines, described.where(~F.col("unclosed_quote")))
     records = _records(numbered).where(F.col("record") != "")
     broken = described.where(F.col("unclosed_quote") & (F.col("block") == 0)).withColumn("is_header", F.lit(True))
@@ -33,19 +50,53 @@ def split_lines(text: DataFrame) -> DataFrame:
 
 
 def _placed(text: DataFrame) -> DataFrame:
-    """Each line with its block, a ``line_no`` that rises within the block, and its state for both starts."""
-    line = F.col("value")
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
+    """Each line with its block."""
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_BLOCK, "line")
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """Each line with a ``line_no`` that rises within its block, and its state for both starts."""
+    line = F.col("line")
+    return lines.select(
+        "*",
         F.monotonically_increasing_id().alias("line_no"),
-        line.alias("line"),
         (~line.isin("", "\r")).alias("filled"),
         csv_text.ends_inside_quote(line).alias("from_outside"),
         csv_text.ends_inside_quote(F.concat(F.lit('"'), line)).alias("from_inside"),
     )
 
 
+def _traced(judged: DataFrame) -> DataFrame:
+    """Whole blocks of lines, still in the order in which they are read, with their ``_TRACES``."""
+    traces = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _TRACES.items()))
+    return judged.mapInArrow(_trace_lines, StructType([*judged.schema, *traces]))
+
+
+def _trace_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_composed`` along each block. Only the state and the record count of both starts pass between batches."""
+    latest_block = None
+    for block, lines in _by_block(batches):
+        if block != latest_block:
+            latest_block, state, ended = block, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+        outside, inside = (lines[name].to_numpy(zero_copy_only=False) for name in _STARTS)
+        flipped = np.logical_xor.accumulate(outside & ~inside)
+        settled_at = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+        continues = np.where(settled_at >= 0, (outside != flipped)[settled_at], state) != flipped
+        states, counts = np.hstack([state, continues]), np.hstack([ended, ~continues]).cumsum(axis=1)
+        state, ended = states[:, -1:], counts[:, -1:]
+        traces = [*states[:, :-1], *continues, *counts[:, :-1]]
+        yield pa.record_batch([*lines.columns, *traces], [*lines.column_names, *_TRACES])
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches, divided where a block ends, each with its block."""
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK))
+        cuts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield [batch[name][start].as_py() for name in _BLOCK], batch[start:stop]
+
+
 def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Steps with their two outcomes replaced by those of all steps up to them.
 
@@ -65,10 +116,10 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
 
     Empty lines count as records, so ``header_no`` is the number of those that a file begins with.
     """
-    composed = _composed(lines.drop("line"), _along_block())
-    blocks = composed.groupBy(_BLOCK).agg(
-        *(F.max_by(name, "line_no").alias(name) for name in _STARTS),
-        *(F.count_if(~F.col(name)).alias(f"ends_{name}") for name in _STARTS),
+    traced = _traced(_judged(lines).drop("line"))
+    blocks = traced.groupBy(_BLOCK).agg(
+        *(F.max_by(f"continues_{name}", "line_no").alias(name) for name in _STARTS),
+        *(F.count_if(~F.col(f"continues_{name}")).alias(f"ends_{name}") for name in _STARTS),
         (F.min(F.when(F.col("filled"), F.col("line_no"))) - F.min("line_no")).alias("empty_lines"),
     )
     along_file = Window.partitionBy("file_name").orderBy("block")
@@ -89,14 +140,11 @@ def _block_summaries(lines: DataFrame) -> DataFrame:
 
 def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The lines of these blocks with their ``record_no``, and whether they are a ``whole`` record or the header."""
-    continues = F.col("continues")
-    stated = _composed(lines.join(blocks, _BLOCK), _along_block()).withColumn("continues", _as_started())
-    ended_before = F.count_if(~continues).over(_along_block().rowsBetween(Window.unboundedPreceding, -1))
-    is_continued = F.coalesce(F.lag(continues).over(_along_block()), "starts_inside")
-    numbered = stated.withColumns(
-        {"record_no": F.col("records_before") + ended_before, "whole": ~continues & ~is_continued}
-    )
-    working = [*_STARTS, "filled", "continues", "starts_inside", "records_before", "header_no"]
+    wanted = lines.join(F.broadcast(blocks), _BLOCK, "left_semi")
+    traced = _traced(_judged(wanted)).join(F.broadcast(blocks), _BLOCK)
+    is_whole = ~_as_started("continued_") & ~_as_started("continues_")
+    numbered = traced.withColumns({"record_no": F.col("records_before") + _as_started("ended_"), "whole": is_whole})
+    working = [*_STARTS, *_TRACES, "filled", "starts_inside", "records_before", "header_no"]
     return numbered.withColumn("is_header", F.col("record_no") == F.col("header_no")).drop(*working)
 
 
@@ -112,7 +160,3 @@ def _records(numbered: DataFrame) -> DataFrame:
 def _as_started(prefix: str = "") -> Column:
     """Of two columns for both starts, the one for the way in which the block really starts."""
     return F.when(F.col("starts_inside"), F.col(f"{prefix}from_inside")).otherwise(F.col(f"{prefix}from_outside"))
-
-
-def _along_block() -> WindowSpec:
-    return Window.partitionBy(_BLOCK).orderBy("line_no")

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from reviewmill.columns import REVIEW_COLUMNS
 from reviewmill.sources import csv_files, csv_records
 from reviewmill.sources.datasets import fingerprint, list_files, read_dataset
 from tests.compare import assert_same_rows
-from tests.rows import csv_text, export_of, raw
+from tests.rows import csv_text, export_of, plan_of, raw
 
 HEADER = ",".join(REVIEW_COLUMNS)
 
@@ -138,3 +139,18 @@ def test_stray_quotes_among_multi_line_fields_read_alike_at_any_size(spark, tmp_
     content = (header + "".join(f"x,{line}" + draw.choice(["\n", "\r\n"]) for line in lines)).encode()
     (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
     assert_same_rows(read(spark, tmp_path), rows)
+
+
+def test_blocks_of_a_large_file_are_neither_gathered_nor_sorted(spark, tmp_path, in_blocks):
+    (tmp_path / "large.csv").write_text(csv_text([raw()] * 99))
+    plan = plan_of(csv_files.read_export(spark, str(tmp_path)))
+    assert not re.search(r"\) (Sort|Window)\b|partitioning\([^)]*\bblock#", plan)
+
+
+@pytest.mark.parametrize("lines_per_batch", ["1", "7"])
+def test_open_quotes_are_followed_from_batch_to_batch(spark, tmp_path, in_blocks, configure, lines_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch, "spark.sql.files.openCostInBytes": "1"})
+    rows = garbled_rows(90, seed=5) + [raw(body="a long text\n" * 90)]
+    for number, part in enumerate([rows[:2], rows[2:4], rows[4:6], rows[6:]]):
+        (tmp_path / f"{number}.csv").write_bytes(csv_text(part).encode())
+    assert_same_rows(read(spark, tmp_path), rows)
