@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewmill.llm import suffix_dedup
@@ -79,5 +81,20 @@ def test_suffixes_are_sorted_within_groups_despite_collisions(base):
     assert (found.order.tolist(), found.shared.tolist()) == (sum(orders, []), sum(shared, []))
 
 
+def test_a_large_batch_of_segments_is_sorted_in_little_memory():
+    draw = random.Random(6)
+    texts = [text for _ in range(3_333) for text in [draw.randbytes(600)] * 3]
+    rows = [{"key": at // 3, "segment_id": at, "lead": 100, "data": text, "copies": 1} for at, text in enumerate(texts)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    tracemalloc.start()
+    try:
+        covers = pa.Table.from_batches(suffix_dedup._cover_segments([batch[:9_001], batch[9_001:]], 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert covers.to_pylist() == [{"segment_id": at, "first": 0, "last": 600} for at in range(len(texts))]
+    assert peak < 80 * 2**20
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
