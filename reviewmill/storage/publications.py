@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reviewmill.scale.compression import DENSE_PARQUET
 from reviewmill.scale.folders import Folder
 
 
@@ -17,5 +18,5 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", overwrite:
         mode = "overwrite"
     else:
         mode = "errorifexists" if folder.names() else "append"
-    rows.write.save(path, file_format, mode)
+    rows.write.save(path, file_format, mode, **(DENSE_PARQUET if file_format == "parquet" else {}))
     return rows.sparkSession.read.load(path, file_format, rows.schema)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewmill.scale.compression import DENSE_PARQUET
 from reviewmill.scale.folders import Folder
 from reviewmill.scale.joins import prefilter, salted_join, split_by_keys
 from reviewmill.storage.layouts import Layout
@@ -150,7 +151,7 @@ class Table:
         folder.claim()
         rows = ranged.unionByName(self.layout.placed(carried)) if replaced and carried is not None else ranged
         in_order = rows.select(*self.columns, self.layout.column).sortWithinPartitions(self.layout.sort_order())
-        in_order.write.partitionBy(self.layout.column).parquet(folder.path)
+        in_order.write.options(**DENSE_PARQUET).partitionBy(self.layout.column).parquet(folder.path)
 
         kept = {path: name for path, name in state["directories"].items() if name not in replaced}
         written = {f"{version}/{entry}": entry.partition("=")[2] for entry in folder.names() if "=" in entry}

@@ -1,10 +1,15 @@
 """Folders for outside clients: a second export replaces the first, and foreign files are safe."""
 
+import random
+
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
-from reviewmill.jobs.exports import export_product_documents, quarantine_rejected
+from reviewmill.jobs.etl import load_export
+from reviewmill.jobs.exports import export_product_documents, publish_tables, quarantine_rejected
 from reviewmill.storage.publications import publish
+from reviewmill.storage.warehouse import Warehouse
 from tests.rows import export_of, raw
 
 
@@ -24,3 +29,25 @@ def test_folder_of_another_run_is_replaced_only_on_request(spark, tmp_path):
         publish(spark.range(5, 6), folder)
     assert spark.read.parquet(folder).collect() == [(0,)]
     assert publish(spark.range(5, 6), folder, overwrite=True).collect() == [(5,)]
+
+
+def test_stored_and_published_texts_take_far_less_room_than_default_parquet(spark, tmp_path):
+    # Made-up review texts of random words, of which a few are frequent and most are rare, as in prose.
+    draw = random.Random(1)
+    words = [draw.randbytes(3).hex() for _ in range(200)]
+    frequencies = [1 / rank for rank in range(1, 201)]
+    texts = [" ".join(draw.choices(words, frequencies, k=60)) for _ in range(2_000)]
+    export, name = export_of(spark, *(raw(f"R{at}", body=text) for at, text in enumerate(texts))), "reviews_by_product"
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    load_export(export, warehouse, 0, [name])
+    publish_tables(warehouse, {name: str(tmp_path / "published")})[name].write.parquet(str(tmp_path / "default"))
+
+    def size(folder: str) -> int:
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+
+    assert max(size("stored"), size("published")) < 0.7 * size("default")
+    for folder in ("stored", "published"):
+        codecs = duckdb.sql(f"SELECT DISTINCT compression FROM parquet_metadata('{tmp_path}/{folder}/**/*.parquet')")
+        assert codecs.fetchall() == [("ZSTD",)]
+    published = duckdb.read_parquet(f"{tmp_path}/published/*.parquet").select("review_body").fetchall()
+    assert sorted(text for (text,) in published) == sorted(texts)
