@@ -26,11 +26,12 @@ def apply_whole_days(export: DataFrame, warehouse: Warehouse, load_seq: int) ->
     """
 
     def apply(table: KeyedTable, strict: DataFrame, scratch: Scratch) -> None:
-        table.load(strict, load_seq)
         days = broadcast_calendar(strict.select("review_date").distinct())
         on_those_days = table.read().join(days, "review_date", "left_semi").select(*table.keying.key)
         sent = export.select("review_id").distinct()
-        table.replace_rows(scratch.keep(salted_join(on_those_days, sent, ["review_id"], table.keying.key, "left_anti")))
+        # The upsert touches only ids that were sent, so the lost ones are known before it and share its write.
+        lost = scratch.keep(salted_join(on_those_days, sent, ["review_id"], table.keying.key, "left_anti"))
+        table.load(strict, load_seq, deleted=lost)
         table.purge()
 
     with Scratch(warehouse.spark) as scratch:

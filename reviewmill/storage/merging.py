@@ -27,11 +27,18 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, layout)
         self.keying = keying
 
-    def load(self, rows: DataFrame, number: int | None = None) -> None:
-        """Upsert the rows in one step. Only they and the stored rows that they may replace are shuffled."""
-        rows = rows.select(self.columns).dropna(subset=self.keying.key)
-        touched = self._directories_of(rows)
-        rivals, carried = split_by_keys(self._read(touched.__contains__), rows.select(*self.keying.key))
+    def load(self, rows: DataFrame, number: int | None = None, deleted: DataFrame | None = None) -> None:
+        """In one step, delete the stored rows whose key is in ``deleted`` and upsert the rows.
+
+        Only they and the stored rows that may be replaced or deleted are shuffled.
+        """
+        key = list(self.keying.key)
+        rows = rows.select(self.columns).dropna(subset=key)
+        changes = rows if deleted is None else rows.unionByName(deleted, allowMissingColumns=True)
+        touched = self._directories_of(changes)
+        rivals, carried = split_by_keys(self._read(touched.__contains__), changes.select(key))
+        if deleted is not None:
+            rivals = rivals.join(deleted, key, "left_anti")
         self._write(self.ranged_winners(rows, rivals), touched, number, carried)
 
     def ranged_winners(self, rows: DataFrame, stored: DataFrame) -> DataFrame:

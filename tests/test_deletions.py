@@ -23,6 +23,15 @@ def test_only_reviews_absent_from_the_export_of_their_day_are_deleted(spark, tmp
         assert_same_rows(by_customer.select("review_id", "load_seq"), [*untouched, ("moved", 0)])
 
 
+def test_upsert_and_deletion_share_one_write_of_each_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_export(export_of(spark, raw("stays"), raw("gone"), raw("gone too", "P2", "2")), warehouse, 0, REVIEW_TABLES)
+    apply_whole_days(export_of(spark, raw("stays", body="edited"), raw("new")), warehouse, 1)
+    for table in (warehouse.tables[name] for name in REVIEW_TABLES):
+        assert_same_rows(table.read().select("review_id", "review_body"), [("stays", "edited"), ("new", "fine")])
+        assert table.folder.names() == ["version=000000002"]
+
+
 def test_withdraw_command_applies_a_csv_export(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     warehouse = Warehouse(spark, root)
