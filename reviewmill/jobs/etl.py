@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewmill.operators import summaries
 from reviewmill.operators.cleaning import lenient_rows, strict_rows, type_reviews
 from reviewmill.operators.counters import COUNTERS, Counter, count_together, counter_load
+from reviewmill.scale.compression import DENSE_PARQUET
 from reviewmill.scale.parallel import run_together
 from reviewmill.scale.scratch import Scratch
 from reviewmill.sources import csv_files, csv_records, datasets
@@ -76,7 +77,7 @@ def load_files(records: DataFrame, warehouse: Warehouse, load_seq: int, tables:
     if set(pending).isdisjoint(REVIEW_TABLES):
         records = records.drop("review_body")
     with Scratch(warehouse.spark) as scratch:
-        typed = scratch.keep(type_reviews(records))
+        typed = scratch.keep(type_reviews(records), **DENSE_PARQUET)
         _report_files(csv_records.incomplete_files(typed), warehouse, load_seq)
         _load_typed(csv_records.reviews_in(typed), warehouse, load_seq, pending)
 
@@ -88,7 +89,7 @@ def load_export(export: DataFrame, warehouse: Warehouse, load_seq: int, tables:
         typed = typed.drop("review_body")
     with Scratch(warehouse.spark) as scratch:
         is_shared = len(pending) > 1 and not set(pending) <= set(COUNTER_TABLES)
-        _load_typed(scratch.keep(typed) if is_shared else typed, warehouse, load_seq, pending)
+        _load_typed(scratch.keep(typed, **DENSE_PARQUET) if is_shared else typed, warehouse, load_seq, pending)
 
 
 def _prepare(warehouse: Warehouse, load_seq: int, tables: Sequence[str]) -> list[str]:

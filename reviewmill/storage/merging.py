@@ -46,7 +46,7 @@ class KeyedTable(Table):
 
         Only keys with too many copies for one task are reduced by a shuffle of their own before.
         """
-        if hot := HotKeys.measure(rows, self.keying.key):
+        if hot := HotKeys.among_distinct(rows, self.keying.key):
             rows = hot.other_rows(rows).unionByName(winners(hot.hot_rows(rows), self.keying))
         in_directory = replace(self.keying, key=(self.layout.column, *self.keying.key))
         return winners(self.layout.ranged(rows.unionByName(stored)), in_directory)

@@ -138,6 +138,15 @@ def test_upsert_shuffles_its_rows_once_unless_a_key_is_hot(keyed, pairs, as_if_l
     assert shuffles(*[("a", 1)] * 9, ("b", 1)) == ["hash", "range"]
 
 
+def test_upsert_counts_only_the_keys_that_can_be_hot(keyed, pairs, as_if_large, monkeypatch):
+    measure = Mock(wraps=merging.HotKeys.measure)
+    monkeypatch.setattr(merging.HotKeys, "measure", measure)
+    single = [(f"k{number}", 0) for number in range(100)]
+    keyed.load(pairs(*single, *(("hot", value) for value in range(9))))
+    assert_same_rows(measure.call_args.args[0].select("key"), [("hot",)] * 9)
+    assert_same_rows(keyed.read(), [*single, ("hot", 8)])
+
+
 def test_counter_table_replaces_and_empties_whole_days(spark, tmp_path):
     table = CounterTable(spark, str(tmp_path), COUNTS, ByDate("review_date"))
     table.load(frame(spark, COUNTS, [(day(1), "A", 1), (day(2), "A", 2), (day(2), "B", 2), (day(3), "A", 3)]))
