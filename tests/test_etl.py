@@ -1,14 +1,18 @@
 """The load job: first loads, reloads, restarts and repeated runs."""
 
+import re
+from unittest.mock import Mock
+
 import pytest
 
 from reviewmill.columns import EXPORT_SCHEMA, REVIEW_COLUMNS
 from reviewmill.jobs import etl
 from reviewmill.jobs.loads import ProductFigures
+from reviewmill.sources import csv_files
 from reviewmill.storage.tables import Table
-from reviewmill.storage.warehouse import Warehouse
+from reviewmill.storage.warehouse import COLLECTIONS, Warehouse
 from tests.compare import assert_same_rows
-from tests.rows import csv_text, day, export_of, frame, raw
+from tests.rows import csv_text, day, export_of, frame, plan_of, raw
 
 FIRST = [
     raw("R1", "A", "1", "5", "2024-01-01"),
@@ -100,6 +104,15 @@ def test_failed_run_is_finished_by_the_next_and_then_left_alone(spark, source, o
     assert set(output.rglob("*.parquet")) == finished
 
 
+def test_collections_load_from_a_large_file_without_sorting_its_lines(spark, source, output, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(etl, "load_files", load_files := Mock(wraps=etl.load_files))
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    warehouse = etl.run_etl(spark, str(source), str(output), tables=COLLECTIONS)
+    assert_holds(warehouse, {name: AFTER_FIRST[name] for name in COLLECTIONS})
+    assert not re.search(r"\) (Sort|Window)\b", plan_of(load_files.call_args.args[0]))
+
+
 def test_only_the_latest_source_resumes_its_load(spark, output):
     warehouse = Warehouse(spark, str(output))
     assert [warehouse.begin_load(source) for source in "AABA"] == [0, 0, 1, 2]
